@@ -49,19 +49,21 @@ def parse_manifest(text: Column) -> Column:
 
     A key that is absent or holds anything but a string is null.
     """
-    keys = ", ".join(f"{key}: variant" for key in MANIFEST_KEYS)
 
-    def as_list(ending: str) -> Column:
+    def as_list(ending: str, value_type: str) -> Column:
+        keys = ", ".join(f"{key}: {value_type}" for key in MANIFEST_KEYS)
         listed = F.concat(F.lit("["), text, F.lit(ending))
         return F.from_json(listed, f"array<struct<{keys}>>", _STRICT_JSON)
 
     # Spark ignores whatever follows a complete JSON value. Inside a list it has to read on, and
     # it reaches an appended element only if the text was one whole value.
-    alone, followed = as_list("]"), as_list(", {}]")
-    manifest = F.get(alone, 0)
-    is_object = (F.array_size(alone) == 1) & (F.array_size(followed) == 2) & manifest.isNotNull()
-    strings = (
-        F.when(F.schema_of_variant(manifest[key]) == "STRING", manifest[key].cast("string")).alias(key)
-        for key in MANIFEST_KEYS
-    )
-    return F.when(is_object, F.struct(*strings))
+    as_text, typed = as_list("]", "string"), as_list(", {}]", "variant")
+    is_one_value = (F.array_size(as_text) == 1) & (F.array_size(typed) == 2)
+
+    def string_at(key: str) -> Column:
+        value, variant = F.get(as_text, 0)[key], F.get(typed, 0)[key]
+        is_string = (F.schema_of_variant(variant) == "STRING") & (variant.cast("string") == value)
+        return F.when(is_string, value).alias(key)
+
+    is_object = is_one_value & F.get(as_text, 0).isNotNull()
+    return F.when(is_object, F.struct(*map(string_at, MANIFEST_KEYS)))

@@ -37,10 +37,10 @@ def cluster_unit_profiles(models: DataFrame, n_clusters: int = 6, seed: int = 1)
     # Statistics are small integers, so far fewer distinct points than units are iterated over.
     distinct, n_distinct = measured(checkpoint, points.groupBy("features").count(), F.count("*"))
     if n_distinct == 0:
-        assigned = points.withColumn("cluster", F.lit(0))
-    else:
-        k_means = KMeans(k=n_clusters, seed=seed, weightCol="count", predictionCol="cluster")
-        assigned = k_means.fit(distinct).transform(points)
+        return units.selectExpr("datasheet_id", "0 as cluster", "0d as squared_distance")
+    # The default solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=n_clusters, seed=seed, weightCol="count", solver="row")
+    assigned = k_means.fit(distinct).transform(points).withColumnRenamed("prediction", "cluster")
 
     centres = assigned.groupBy("cluster").agg(*(F.avg(name).alias(f"mean_{name}") for name in names))
     distance = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in names)

@@ -55,12 +55,16 @@ def _label_components(edges: DataFrame, edges_per_task: int, seed: int) -> DataF
     if n_tasks == 1:
         return stage(stars.withColumnRenamed("root", "label"))
 
-    # A node has at most one row per task, which bounds this window.
-    label = F.min_by("root", F.xxhash64("root", F.lit(seed))).over(Window.partitionBy("node"))
-    stars = stage(stars.withColumn("label", label))
-    between_tasks = stars.select(F.col("label").alias("a"), F.col("root").alias("b"))
+    # A node has at most one root per task, which bounds these sets.
+    nodes = stage(
+        stars.groupBy("node").agg(
+            F.min_by("root", F.xxhash64("root", F.lit(seed))).alias("label"),
+            F.collect_set("root").alias("roots"),
+        )
+    )
+    between_tasks = nodes.select(F.col("label").alias("a"), F.explode("roots").alias("b"))
     merged = _label_components(between_tasks, edges_per_task, seed + 1).toDF("label", "merged")
-    relabelled = lookup_join(stars.where("root = label"), merged, ["label"], "left")
+    relabelled = lookup_join(nodes.drop("roots"), merged, ["label"], "left")
     return stage(relabelled.select("node", F.coalesce("merged", "label").alias("label")))
 
 

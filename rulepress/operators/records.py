@@ -84,11 +84,12 @@ class BlockedFiles:
             tail = delimited.without_last(F.element_at(pieces, -1))
             return F.size(pieces) - is_blank(tail).cast("int")
 
-        entered = self._entered_blocks(layouts.select("file_id", "width", "extent"), "shape")
+        # Blank lines neither close a record nor make one, so the count is known at the last text.
+        last_text = F.coalesce("extent.last_filled_block", "extent.first_block").alias("last_text")
+        files = layouts.select("file_id", "width", "extent", last_text)
+        blocks = self._entered_blocks(files, "shape").where("block = last_text")
         in_block = let(_pieces(F.col("shape"), F.col("entry.state"), self._sep), count)
-        return entered.where("is_last").select(
-            "file_id", (F.col("entry.closed") + in_block).alias("n_records")
-        )
+        return blocks.select("file_id", (F.col("entry.closed") + in_block).alias("n_records"))
 
     def _entered_blocks(self, layouts: DataFrame, *block_columns: str) -> DataFrame:
         """One row per block, with its file's layout and the state in which it is entered."""
@@ -255,17 +256,17 @@ def _layouts(blocks: DataFrame, sep: str) -> DataFrame:
         delimited.without_byte_order_mark(F.min_by("first_line", "block")).alias("header"),
         F.sum(F.when(F.col("at") > 0, 0).otherwise(F.col("n_lines"))).alias("n_lines"),
         F.bool_and("rest_is_blank").alias("rests_are_blank"),
-        F.max(F.when(~F.col("is_blank"), F.col("block"))).alias("last_filled_block"),
         F.collect_set("n_pipes").alias("terminated_at"),
         F.struct(
             F.min("block").alias("first_block"),
             F.max("block").alias("last_block"),
+            F.max(F.when(~F.col("is_blank"), F.col("block"))).alias("last_filled_block"),
             F.collect_set("lane").alias("lanes"),
         ).alias("extent"),
     )
     header_pipes = count_character(F.col("header"), sep)
     one_more = F.array_contains("terminated_at", header_pipes + 1).cast("int")
-    later_text = F.coalesce(F.col("last_filled_block") > F.col("extent.first_block"), F.lit(False))
+    later_text = F.expr("(extent.last_filled_block > extent.first_block) is true")
     return files.select(
         "file_id",
         "is_utf8",

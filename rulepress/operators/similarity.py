@@ -94,7 +94,7 @@ def _candidate_kinds(kinds: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _signatures(overlap: Column, with_pairs: Column, with_singles: Column) -> Column:
     """Keys of which a set has at least one in common with any set that overlaps it that much."""
-    spare = (F.size("shared") - overlap).cast("int")
+    spare = F.greatest(F.size("shared") - overlap, F.lit(-1)).cast("int")
 
     def pairs(leading: Column) -> Column:
         def with_earlier(feature: Column, at: Column) -> Column:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +11,13 @@ from rulepress.functions.arrays import empty_strings, or_empty
 from rulepress.functions.delimited import pick_fields
 from rulepress.functions.text import scrub
 from rulepress.operators.records import BlockedFiles, parse_delimited, repair_split_records
+from rulepress.session import concurrently
 from rulepress.sources.archive import Archive
 from rulepress.sources.tables import table_path
 from rulepress.spec import RULE_EXPORT, ExportSpec
 from rulepress.storage.scratch import stage, store
 
 LOADED = "loaded"
-CONCURRENT_WRITES = 6
 
 
 def read_export(lines: DataFrame, sep: str = "|") -> DataFrame:
@@ -76,7 +74,7 @@ class CheckedFiles:
 
     def __init__(self, archive: Archive, spec: ExportSpec = RULE_EXPORT):
         self.spec = spec
-        self._datasets = archive.datasets
+        self.datasets = archive.datasets
         declared = archive.named(*spec.file_names).files
         declared = stage(declared.withColumn("table_name", spec.table_of(F.col("file_name"))))
         self._text = BlockedFiles(archive.with_files(declared).own_lines(), spec.sep)
@@ -122,7 +120,7 @@ class CheckedFiles:
 
         Meant for an archive with one download per file, such as :meth:`Archive.current`.
         """
-        expected = self._datasets.select(
+        expected = self.datasets.select(
             "dataset", F.explode(F.lit(self.spec.names)).alias("table_name")
         )
         counts = self._text.record_counts(self._layouts.where(F.col("status") == LOADED))
@@ -149,18 +147,16 @@ def load_report(archive: Archive, spec: ExportSpec = RULE_EXPORT) -> DataFrame:
 
 def store_catalog(catalog: Catalog, folder: str) -> dict[str, DataFrame]:
     """Store every table, cleaned, below ``folder`` and register a view under its name."""
-    spark = catalog.raw.sparkSession
     staged = catalog.staged()
 
-    @inheritable_thread_target(spark)
     def store_table(name: str) -> DataFrame:
         rows = staged[name].drop("file_id", "fetched_at")
         table = store(rows, table_path(folder, name))
         table.createOrReplaceTempView(name)
         return table
 
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as writers:
-        return dict(zip(catalog.spec.names, writers.map(store_table, catalog.spec.names)))
+    names = catalog.spec.names
+    return dict(zip(names, concurrently(catalog.raw.sparkSession, store_table, names)))
 
 
 def open_catalog(

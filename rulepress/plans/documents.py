@@ -144,19 +144,22 @@ def source_errata(catalog: Tables) -> DataFrame:
     )
 
 
-def keyword_documents(datasheets: DataFrame, keywords: DataFrame) -> DataFrame:
+def keyword_documents(
+    datasheets: DataFrame, keywords: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
     """Per keyword, whatever its case: its usual spelling and the units and factions that use it."""
-    units = units_up_to(datasheets, "faction_id").select(F.col("id").alias("datasheet_id"), "faction_id")
+    units = units_up_to(datasheets, "faction_id", scope).withColumnRenamed("id", "datasheet_id")
     marked = F.bool_or(F.lower("is_faction_keyword") == "true").alias("is_faction_keyword")
     uses = (
         keywords.where("keyword != ''")
-        .groupBy(F.lower("keyword").alias("keyword_key"), "datasheet_id")
+        .groupBy(*scope, F.lower("keyword").alias("keyword_key"), "datasheet_id")
         .agg(marked, F.collect_set("keyword").alias("spellings"))
     )
+    # A unit counts for each of its spellings, and for the keyword with the first of them.
     spellings = (
-        lookup_join(uses, units, ["datasheet_id"])
+        lookup_join(uses, units.drop("name"), [*scope, "datasheet_id"])
         .select("*", F.posexplode("spellings").alias("at", "keyword"))
-        .groupBy("keyword_key", "keyword")
+        .groupBy(*scope, "keyword_key", "keyword")
         .agg(
             F.count("*").alias("n_spelled"),
             F.count_if(F.col("at") == 0).alias("n_datasheets"),
@@ -164,35 +167,43 @@ def keyword_documents(datasheets: DataFrame, keywords: DataFrame) -> DataFrame:
             F.collect_set(non_empty("faction_id")).alias("faction_ids"),
         )
     )
-    return spellings.groupBy("keyword_key").agg(
+    factions = F.array_distinct(F.flatten(F.collect_list("faction_ids")))
+    return spellings.groupBy(*scope, "keyword_key").agg(
         most_frequent("keyword", "n_spelled").alias("keyword"),
         F.bool_or("is_faction_keyword").alias("is_faction_keyword"),
         F.sum("n_datasheets").alias("n_datasheets"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("faction_ids")))).alias("faction_ids"),
+        F.sort_array(factions).alias("faction_ids"),
     )
 
 
-def unit_documents(tables: Tables) -> DataFrame:
-    """Per unit of one dataset: its profiles, weapons, prices, keywords, abilities and followers."""
+def unit_documents(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
+    """Per unit: its profiles, weapons, prices, keywords, abilities and the units it can lead."""
+
+    def per_unit(rows: DataFrame, entries: Column, owner: str = "datasheet_id") -> DataFrame:
+        return rows.groupBy(*scope, F.col(owner).alias("id")).agg(entries.alias("entries"))
+
+    resolved = resolve_unit_abilities(tables["abilities"], tables["datasheets_abilities"], scope)
+    followers = sorted_set(non_empty("attached_id"))
+    lists = {
+        "keywords": per_unit(tables["datasheets_keywords"], sorted_set(non_empty("keyword"))),
+        "ability_ids": per_unit(resolved, sorted_set("master_id")),
+        "leads": per_unit(tables["datasheets_leader"], followers, owner="leader_id"),
+    }
+    for name, (table, fields) in UNIT_DETAILS.items():
+        lists[name] = per_unit(tables[table], _in_line_order(fields.split()))
+
     factions = (
         tables["factions"]
         .where("id != ''")
-        .groupBy(F.col("id").alias("faction_id"))
+        .groupBy(*scope, F.col("id").alias("faction_id"))
         .agg(F.min("name").alias("faction_name"))
     )
-    resolved = resolve_unit_abilities(tables["abilities"], tables["datasheets_abilities"])
-    lists = {
-        "keywords": (tables["datasheets_keywords"], "datasheet_id", sorted_set(non_empty("keyword"))),
-        "ability_ids": (resolved, "datasheet_id", sorted_set("master_id")),
-        "leads": (tables["datasheets_leader"], "leader_id", sorted_set(non_empty("attached_id"))),
-    } | {
-        name: (tables[table], "datasheet_id", _in_line_order(fields.split()))
-        for name, (table, fields) in UNIT_DETAILS.items()
-    }
-    units = lookup_join(units_up_to(tables["datasheets"], "loadout"), factions, ["faction_id"], "left")
-    for name, (rows, owner, entries) in lists.items():
-        units = units.join(rows.groupBy(F.col(owner).alias("id")).agg(entries.alias(name)), "id", "left")
-    return units.select("id", "name", "faction_id", "faction_name", "role", "loadout", *map(or_empty, lists))
+    units = units_up_to(tables["datasheets"], "loadout", scope)
+    units = lookup_join(units, factions, [*scope, "faction_id"], "left")
+    for name, entries in lists.items():
+        units = units.join(entries.withColumnRenamed("entries", name), [*scope, "id"], "left")
+    own = ("id", "name", "faction_id", "faction_name", "role", "loadout")
+    return units.select(*scope, *own, *map(or_empty, lists))
 
 
 def _in_line_order(fields: Sequence[str]) -> Column:

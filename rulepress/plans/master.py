@@ -118,26 +118,31 @@ def build_entity_master(
     )
 
 
-def resolve_unit_abilities(abilities: DataFrame, links: DataFrame) -> DataFrame:
+def resolve_unit_abilities(
+    abilities: DataFrame, links: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
     """Every ability row of a unit with its ``origin``, its ``master_id`` and the master's text."""
-    own = ("datasheet_id", "line", "type", "parameter")
-    links = stage(links.select(*own, "ability_id", *WORDING))
+    place = (*scope, "datasheet_id", "line")
+    links = stage(links.select(*place, "ability_id", *DEFINITION, "parameter"))
+    master_id = F.col("id").alias("master_id")
 
-    wordings = dedupe_by_key(abilities.select("id", *WORDING), ["id"])
-    wordings = wordings.select(F.col("id").alias("ability_id"), F.col("id").alias("master_id"), *WORDING)
+    wordings = dedupe_by_key(abilities.select(*scope, "id", *WORDING), [*scope, "id"])
     linked = lookup_join(
-        linked_rows(links, "ability_id").drop(*WORDING), wordings, ["ability_id"], "left"
+        linked_rows(links, "ability_id").drop(*WORDING),
+        wordings.select(*scope, F.col("id").alias("ability_id"), master_id, *WORDING),
+        [*scope, "ability_id"],
+        "left",
     ).withColumn("origin", F.when(F.isnull("master_id"), "unknown").otherwise("catalog"))
 
-    generated = generated_abilities(abilities, links).where("not clashes")
+    generated = generated_abilities(abilities, links, scope).where("not clashes")
     inline = lookup_join(
         inline_rows(links, "ability_id").withColumn("digest", _definition_digest()),
-        generated.select(_definition_digest().alias("digest"), F.col("id").alias("master_id")),
-        ["digest"],
+        generated.select(*scope, _definition_digest().alias("digest"), master_id),
+        [*scope, "digest"],
         "left",
     ).withColumn("origin", F.lit("inline"))
 
-    columns = ("datasheet_id", "line", "origin", "master_id", *DEFINITION, "parameter")
+    columns = (*place, "origin", "master_id", *DEFINITION, "parameter")
     return union_entities(linked.select(*columns), inline.select(*columns))
 
 

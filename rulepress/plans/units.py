@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,15 +11,16 @@ from rulepress.functions import values
 from rulepress.functions.text import trim_text
 from rulepress.operators.joins import lookup_join
 from rulepress.operators.relational import dedupe_by_key
+from rulepress.spec import RULE_EXPORT
 from rulepress.storage.scratch import stage
 
 MODEL_STATISTICS = ("m", "t", "sv", "inv_sv", "w", "ld", "oc")
 PRICE_ORDER = ("points", "line", "description", "cost")
 
 
-def dedupe_datasheets(datasheets: DataFrame) -> DataFrame:
+def dedupe_datasheets(datasheets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The unit table: per non-empty id its least row, with the ``n_rows`` that had the id."""
-    return dedupe_by_key(datasheets.where("id != ''"), ["id"], count_as="n_rows")
+    return dedupe_by_key(datasheets.where("id != ''"), [*scope, "id"], count_as="n_rows")
 
 
 def unit_ids(datasheets: DataFrame) -> DataFrame:
@@ -25,13 +28,14 @@ def unit_ids(datasheets: DataFrame) -> DataFrame:
     return datasheets.select("id").where("id != ''").distinct()
 
 
-def units_up_to(datasheets: DataFrame, last_column: str) -> DataFrame:
+def units_up_to(datasheets: DataFrame, last_column: str, scope: Sequence[str] = ()) -> DataFrame:
     """The leading columns of :func:`dedupe_datasheets`.
 
     Rows compare column by column, so the later ones, which hold the prose, need not be read.
     """
-    leading = datasheets.columns[: datasheets.columns.index(last_column) + 1]
-    return dedupe_datasheets(datasheets.select(*leading)).drop("n_rows")
+    declared = RULE_EXPORT.table("datasheets").columns
+    leading = declared[: declared.index(last_column) + 1]
+    return dedupe_datasheets(datasheets.select(*scope, *leading), scope).drop("n_rows")
 
 
 def typed_model_profiles(models: DataFrame) -> DataFrame:

@@ -4,3 +4,26 @@ A job that writes tables or documents writes them to scratch space here and retu
 back; call the function in :mod:`rulepress.plans` to choose the folders. The ``*_sql`` modules
 state the same results in DuckDB's SQL, as an independent check.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def available() -> dict[str, Query]:
+    """All queries by name: the public functions of this package's modules."""
+    names = (found.name for found in pkgutil.iter_modules(__path__, f"{__name__}."))
+    modules = (import_module(name) for name in names if not name.endswith("_sql"))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

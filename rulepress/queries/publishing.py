@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulepress.plans import documents
-from rulepress.plans.catalog import Catalog, current_catalog
+from rulepress.plans import documents, publishing
+from rulepress.plans.catalog import Catalog, CheckedFiles, current_catalog
 from rulepress.sources import documents as sink
 from rulepress.sources.archive import Archive
 from rulepress.sources.tables import FieldTables, read_table
@@ -55,6 +55,13 @@ def build_unit_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish("units", documents.unit_documents(FieldTables(spark, data_dir)))
 
 
+def publish_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six kinds of documents published for every dataset: the outcome and count of each."""
+    checked = CheckedFiles(Archive.read(spark, data_dir).current())
+    output = sink.OutputFolder(spark, scratch_path(spark, "output"))
+    return publishing.publish_all_documents(checked, output)
+
+
 def unit_detachment_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unit and detachment, the stratagems, enhancements and abilities that it can use."""
     tables = (table for pair in documents.UNIT_RULES.values() for table in pair)

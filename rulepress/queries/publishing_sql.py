@@ -96,6 +96,23 @@ SELECT id, name, faction_id,
 FROM units p
 """
 
+PUBLISH_ALL_DOCUMENTS = f"""{EXPORT_VIEWS},
+document_keys AS (
+    SELECT dataset, if(table_name = 'datasheets', 'units', table_name) AS kind, fields[1] AS key
+    FROM loaded WHERE table_name IN ('datasheets', 'factions', 'detachments', 'enhancements')
+    UNION SELECT dataset, 'abilities', id FROM ready LEFT JOIN masters USING (dataset)
+    UNION SELECT k.dataset, 'keywords', if(u.id <> '', lower(keyword), '')
+    FROM loaded_datasheets_keywords k
+    LEFT JOIN loaded_datasheets u ON u.dataset = k.dataset AND u.id = datasheet_id
+    WHERE k.dataset IN (SELECT dataset FROM loaded_datasheets))
+SELECT dataset, kind, if(n_documents IS NULL, 'failed', 'published') AS outcome, n_documents
+FROM (SELECT dataset, unnest(
+    ['units', 'abilities', 'keywords', 'factions', 'detachments', 'enhancements']) AS kind
+    FROM datasets)
+LEFT JOIN (SELECT dataset, kind, count(nullif(key, '')) AS n_documents
+    FROM document_keys GROUP BY ALL) USING (dataset, kind)
+"""
+
 _RULE_KINDS = {
     "stratagem": "stratagems",
     "enhancement": "enhancements",

@@ -1,16 +1,26 @@
-"""A Spark session with the settings that suit these jobs. Results never depend on them."""
+"""Start a Spark session, and run independent jobs in it side by side."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CONCURRENT_JOBS = 6
+
+# Settings that suit these jobs. Results never depend on them.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when that costs the following aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # A sync has more stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -19,3 +29,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start a session, or return the running one. Under ``spark-submit`` leave ``master`` out."""
     builder = SparkSession.builder.appName("rulepress").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """``job(item)`` for every item, several at a time, so that small jobs fill idle executors."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as threads:
+        futures = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
+        return [future.result() for future in futures]

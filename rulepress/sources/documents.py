@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rulepress.functions.control_files import MANIFEST_KEYS
+from rulepress.operators.joins import lookup_join
 from rulepress.operators.sizing import task_count
 from rulepress.sources.folders import name_in_url
 from rulepress.storage import hadoop
@@ -50,14 +51,16 @@ class OutputFolder:
     def publish(self, kind: str, documents: DataFrame, datasets: DataFrame) -> DataFrame:
         """Replace one kind of documents for the given datasets, and leave all else untouched.
 
-        ``documents`` has ``dataset`` and ``id`` columns. Returns ``(dataset, n_documents)``.
+        The first two columns of ``documents`` are ``dataset`` and the documents' key. Returns
+        ``(dataset, n_documents)``.
         """
-        documents = stage(documents)
+        datasets = datasets.select("dataset")
+        documents = lookup_join(stage(documents), datasets, ["dataset"], "left_semi")
         # Ranges keep a small dataset in one file and spread a large one over many.
-        ranged = documents.repartitionByRange(task_count(documents), "dataset", "id")
+        ranged = documents.repartitionByRange(task_count(documents), *documents.columns[:2])
         _replacing(ranged, kind).json(self.root, ignoreNullFields=False)
 
-        totals = datasets.select("dataset").join(documents.groupBy("dataset").count(), "dataset", "left")
+        totals = datasets.join(documents.groupBy("dataset").count(), "dataset", "left")
         counts, any_empty = measured(
             checkpoint,
             totals.select("dataset", F.coalesce("count", F.lit(0)).alias("n_documents")),

@@ -34,7 +34,6 @@ _START, _LINE, _END = range(3)
 class _Folder:
     def __init__(self, url: str):
         self._file_system, self._root = FileSystem.from_uri(url)
-        self._file_system.create_dir(self._root)
 
     def draft(self, chunks: Iterable[bytes]) -> str:
         draft = f"{self._root}/.draft-{uuid4().hex}"
@@ -104,6 +103,7 @@ def _runs_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.R
 def _in_tasks(
     rows: DataFrame, root: str, write: Callable[[_Folder, Iterator[pa.RecordBatch]], None]
 ) -> None:
+    hadoop.make_folder(rows.sparkSession, root)
     scheme, _, location = hadoop.qualify(rows.sparkSession, root).partition(":")
     url = f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}"
 

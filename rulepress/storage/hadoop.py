@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with the scheme of the file system it lies on."""
     file_system, location = _locate(spark, path)

@@ -58,3 +58,21 @@ def repaired_records(files: dict[int, bytes], trust_header: bool = False) -> lis
         if file
         for number, lines in enumerate(file.records, 1)
     ]
+
+
+def connected_groups(nodes: list[str], edges: list[tuple]) -> list[tuple[str, str, int]]:
+    """Rows of ``(node, least node of its group, nodes in its group)``."""
+    neighbours = defaultdict(set)
+    for a, b in edges:
+        neighbours[a].add(b)
+        neighbours[b].add(a)
+    rows, waiting = [], set(nodes)
+    while waiting:
+        reached, frontier = set(), {min(waiting)}
+        while frontier:
+            reached |= frontier
+            frontier = set().union(*(neighbours[vertex] for vertex in frontier)) - reached
+        group = sorted(reached & waiting)
+        rows += [(node, group[0], len(group)) for node in group]
+        waiting -= reached
+    return rows

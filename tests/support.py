@@ -3,22 +3,58 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from random import Random
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rulepress.sources.archive import LINES_SCHEMA
 
-def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    """A DataFrame of literal rows."""
+LARGE_DATA_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of literal rows."""
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def lines_of(spark: SparkSession, files: dict[int, bytes], step: int = 1) -> DataFrame:
+    """Files, each ending in LF, as rows of lines in no particular order."""
+    rows = [
+        (file_id, at * step, line)
+        for file_id, data in files.items()
+        for at, line in enumerate(data.split(b"\n")[:-1], 1)
+    ]
+    return table(spark, LINES_SCHEMA, Random(0).sample(rows, len(rows)))
+
+
+def write_files(root: Path, files: dict[str, str | bytes]) -> str:
+    """Write files, given by their paths below ``root``, and return the root."""
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(root)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable) -> list:
+    """A column function's result for each of some texts."""
+    rows = table(spark, "at int, text string", enumerate(texts))
+    return [row[1] for row in sorted(rows.select("at", function(rows["text"])).collect())]
 
 
 def _hashable(value):
