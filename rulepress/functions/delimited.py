@@ -21,11 +21,29 @@ PADDING = WHITE_SPACE + "\x1f"
 PADDING_CLASS = r"\p{IsWhite_Space}\x1F"
 
 
-def delimiter_pattern(sep: str) -> str:
-    """A regular expression for the delimiter, valid inside and outside a character class."""
+def _checked(sep: str) -> str:
     if len(sep) != 1 or sep.isalnum() or sep.isspace():
         raise ValueError(f"the delimiter must be one punctuation character, not {sep!r}")
-    return "\\" + sep
+    return sep
+
+
+def delimiter_pattern(sep: str) -> str:
+    """A regular expression for the delimiter, valid inside and outside a character class."""
+    return "\\" + _checked(sep)
+
+
+def row_text() -> Column:
+    """A row of a lines table as text with its LF. Bytes that are not UTF-8 stay as they are."""
+    return F.concat(F.col("content").cast("string"), F.lit("\n"))
+
+
+def inferred_width(header_pipes: Column, terminated_at: Column) -> Column:
+    """The delimiters of a complete record, given the counts on a file's terminated lines.
+
+    That is as many as the header has, or one more if any such line has one more, because the
+    header may lack the final delimiter.
+    """
+    return header_pipes + F.array_contains(terminated_at, header_pipes + 1).cast("int")
 
 
 def count_character(text: Column, character: str) -> Column:
@@ -40,7 +58,7 @@ def is_blank(text: Column) -> Column:
 
 def is_terminated(text: Column, sep: str = "|") -> Column:
     """Whether a text ends in the delimiter, padding aside."""
-    return text.endswith(sep) | F.rtrim(text, F.lit(PADDING)).endswith(sep)
+    return text.endswith(_checked(sep)) | F.rtrim(text, F.lit(PADDING)).endswith(sep)
 
 
 def without_last(text: Column) -> Column:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -131,10 +132,14 @@ def scrub_columns(
     """Clean the named columns in place, by default all text columns. Unknown names are ignored."""
     if columns is None:
         columns = [name for name, kind in rows.dtypes if kind == "string"]
-    present = set(rows.columns)
-    return rows.withColumns(
-        {name: scrub(column_named(name), rules) for name in columns if name in present}
-    )
+    present = set(rows.columns).intersection(columns)
+    return rows.withColumns({name: _scrub_named(name, tuple(rules)) for name in present})
+
+
+@lru_cache(maxsize=1024)
+def _scrub_named(name: str, rules: tuple[TextRule, ...]) -> Column:
+    """Kept because building the chain takes longer than cleaning a small table."""
+    return scrub(column_named(name), rules)
 
 
 def column_named(name: str) -> Column:

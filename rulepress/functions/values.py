@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rulepress.functions.text import non_empty
+
 _DICE = r"\A(\d{1,4})?d(\d{1,4})(?:\+(\d{1,4}))?\z"
 _MODEL_RANGE = r"\A(\d{1,4})(?:-(\d{1,4}))? "
 
 
 def _captured(text: Column | str, pattern: str, group: int = 1) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
+    # A failed ``try_cast`` throws and catches an exception, which is slow, so no cast may fail.
+    return non_empty(F.regexp_extract(text, pattern, group)).cast("int")
+
+
+def line_number(text: Column | str) -> Column:
+    """The position that a ``line`` value gives a row within its unit."""
+    return _captured(text, r"\A(\d{1,9})\z")
 
 
 def model_statistic(text: Column | str) -> Column:

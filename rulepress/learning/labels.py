@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from rulepress.functions.arrays import let, or_empty
 from rulepress.functions.text import words
 from rulepress.learning.holdout import Predictions, evaluate, held_out
-from rulepress.operators.relational import assign_surrogate_ids
-from rulepress.plans.master import DEFINITION, inline_definitions
+from rulepress.plans.master import generated_abilities
 from rulepress.plans.units import MODEL_STATISTICS, typed_model_profiles, units_up_to
 from rulepress.storage.scratch import stage
 
@@ -47,9 +46,8 @@ def predict_ability_type(links: DataFrame) -> Predictions:
         pairs = F.transform(each, lambda word, at: F.concat_ws(" ", F.get(each, at - 1), word))
         return F.concat(each, pairs)
 
-    definitions = assign_surrogate_ids(inline_definitions(links), DEFINITION)
     tokens = F.array_distinct(F.concat(words("name"), let(words("description"), with_pairs)))
-    return _classify(definitions, "type", tokens, split_by="description")
+    return _classify(generated_abilities(links), "type", tokens, split_by="description")
 
 
 def _classify(rows: DataFrame, label: str, tokens: Column, split_by: str) -> Predictions:

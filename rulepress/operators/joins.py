@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulepress.operators.sizing import fits_broadcast
+from rulepress.operators.sizing import fits_broadcast, shuffle_partitions
 from rulepress.storage.scratch import checkpoint, stage
 
 ROWS_PER_SALT = 200_000
@@ -20,9 +20,16 @@ ROWS_PER_SALT = 200_000
 # rows, and is joined like any other.
 MAX_HOT_KEYS = 100_000
 
+# More salts than this would not spread a key any further.
+_SALTS_PER_PARTITION = 8
+
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join rows whose keys may be skewed to a table with few rows per key.
 
@@ -32,7 +39,7 @@ def lookup_join(
     if not fits_broadcast(lookup):
         lookup = stage(lookup)
         if not fits_broadcast(lookup):
-            return salted_join(rows, lookup, keys, how)
+            return salted_join(rows, lookup, keys, how, rows_per_salt)
     return rows.join(F.broadcast(lookup), list(keys), how)
 
 
@@ -48,23 +55,24 @@ def salted_join(
     Only the hot keys' rows of ``other`` are repeated. The keys must have the same types on both
     sides.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    most_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     hot_keys = checkpoint(
-        rows.groupBy(key_hash.alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_hot_key")
+        rows.groupBy(key_hash)
+        .agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(most_salts)).alias("_salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), "_key_hash")
         .limit(MAX_HOT_KEYS)
     )
 
-    def with_salt(side: DataFrame, salt) -> DataFrame:
-        marked = side.withColumn("_hot_key", key_hash).join(F.broadcast(hot_keys), "_hot_key", "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
-    salts = F.coalesce("_salts", F.lit(1))
     # The partition number separates exact copies and, unlike a random number, is the same when a
     # lost task is run again.
-    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    one_salt = F.when(F.isnull("_salts"), 0).otherwise(F.pmod(row_hash, "_salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
     joined = with_salt(rows, one_salt).join(with_salt(other, every_salt), [*keys, "_salt"], how)
     return joined.drop("_salt")

@@ -1,18 +1,9 @@
-"""Rejoin records that stray line breaks have split, in files of any size.
+"""Headers, records and fields of delimited files whose records stray line breaks have split.
 
 The input is a table of ``(file_id, line_no, content)``: the bytes of each file cut at LF, stored
 in any order. After the header, lines are appended to one another until the text has more than
-``width`` delimiters, or exactly ``width`` and ends in one, or the file ends.
-
-Whether a line starts a record depends on all lines before it, but only through one small number:
-the delimiters in the record that is still open. So a file is gathered into blocks of rows, and
-
-1. each block is reduced to its *shape*, the delimiters and line ends without the text;
-2. the shapes tell, by a prefix scan, in which state each block is entered;
-3. each block's text is cut into records on its own, starting from that state;
-4. the pieces at block edges are put together.
-
-Text only ever moves by block, so one huge file spreads as evenly as many small ones.
+``width`` delimiters, or exactly ``width`` and ends in one, or the file ends. Files that are not
+valid UTF-8 give no rows.
 """
 
 from __future__ import annotations
@@ -21,138 +12,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulepress.functions import delimited
-from rulepress.functions.arrays import concat_in_order, let
-from rulepress.functions.delimited import count_character, delimiter_pattern, is_blank
-from rulepress.operators.block_scan import FAN_IN, with_entry_states
-from rulepress.operators.sizing import fits_broadcast, task_count
-from rulepress.storage.scratch import measured, stage
-
-BLOCK_ROWS = 1024
-
-# A file's layout reaches its blocks through at most this many join keys.
-LANES = 4096
-
-# Stands for any text that is neither a delimiter nor padding.
-_FILLER = "x"
-
-
-class BlockedFiles:
-    """Files stored as blocks of text, and the way from there to their records.
+from rulepress.functions.delimited import count_character, is_terminated
+from rulepress.operators.block_scan import FAN_IN
+from rulepress.operators.blocks import BLOCK_ROWS, BlockedFiles
 
-    ``layouts`` has one row per file that has lines: ``file_id``, ``is_utf8``, ``header``,
-    ``names``, ``header_pipes``, ``width``, ``n_lines``, ``has_records`` and ``extent``. Callers
-    filter it, join it or change ``width``, and hand it to :meth:`records` or
-    :meth:`record_counts`.
-    """
-
-    def __init__(
-        self, lines: DataFrame, sep: str = "|", block_rows: int = BLOCK_ROWS, fan_in: int = FAN_IN
-    ):
-        self._sep = sep
-        self._fan_in = fan_in
-        blocks = _describe(_gather_blocks(lines, block_rows), sep)
-        self._blocks, spread = measured(stage, blocks, F.max("block") - F.min("block"))
-        self._n_places = (spread or 0) + 1
-        self.layouts = _layouts(self._blocks, sep)
-
-    def records(self, layouts: DataFrame, keep_blank_tail: bool = False) -> DataFrame:
-        """The records of the files in ``layouts``, whose columns are carried along.
-
-        Adds ``record_no`` (from 1), ``record`` and ``lines``, the record with an LF after each of
-        its lines. A file's last record is left out if it is blank, unless more lines may follow
-        and ``keep_blank_tail`` is set.
-        """
-        carried = [name for name in layouts.columns if name not in ("file_id", "extent")]
-        entered = stage(self._entered_blocks(layouts))
-        pieces = self._cut(entered, carried)
-        whole = pieces.where("not at_edge").select("file_id", "record_no", *carried, "lines")
-        mended = (
-            pieces.where("has_neighbour and at_edge")
-            .groupBy("file_id", "record_no")
-            .agg(
-                *(F.first(name).alias(name) for name in carried),
-                concat_in_order("lines", by="block").alias("lines"),
-            )
-        )
-        records = whole.unionByName(mended).withColumn("record", F.replace("lines", F.lit("\n")))
-        return records if keep_blank_tail else records.where(~is_blank(F.col("lines")))
-
-    def record_counts(self, layouts: DataFrame) -> DataFrame:
-        """``(file_id, n_records)`` for the files in ``layouts``, from their shapes alone."""
 
-        def count(pieces: Column) -> Column:
-            tail = delimited.without_last(F.element_at(pieces, -1))
-            return F.size(pieces) - is_blank(tail).cast("int")
+def file_headers(lines: DataFrame, sep: str = "|") -> DataFrame:
+    """``(file_id, names)``, the column names in each file's first line."""
+    files = lines.groupBy("file_id").agg(
+        F.bool_and(F.is_valid_utf8(delimited.row_text())).alias("is_utf8"),
+        F.min_by("content", "line_no").alias("content"),
+    )
+    first_line = F.substring_index(delimited.unify_line_breaks(delimited.row_text()), "\n", 1)
+    names = delimited.split_fields(delimited.without_byte_order_mark(first_line), sep)
+    return files.where("is_utf8").select("file_id", names.alias("names"))
 
-        # Blank lines neither close a record nor make one, so the count is known at the last text.
-        last_text = F.coalesce("extent.last_filled_block", "extent.first_block").alias("last_text")
-        files = layouts.select("file_id", "width", "extent", last_text)
-        blocks = self._entered_blocks(files, "shape").where("block = last_text")
-        in_block = let(_pieces(F.col("shape"), F.col("entry.state"), self._sep), count)
-        return blocks.select("file_id", (F.col("entry.closed") + in_block).alias("n_records"))
 
-    def _entered_blocks(self, layouts: DataFrame, *block_columns: str) -> DataFrame:
-        """One row per block, with its file's layout and the state in which it is entered."""
-        lanes = layouts.withColumn("lane", F.explode("extent.lanes"))
-        blocks = self._blocks.select("file_id", "lane", "block", "shape").join(
-            lanes.hint("shuffle_hash"), ["file_id", "lane"]
-        )
-        place = F.col("block") - F.col("extent.first_block")
-        placed = blocks.withColumns(
+def infer_record_width(lines: DataFrame, sep: str = "|") -> DataFrame:
+    """``(file_id, header_pipes, width, n_lines)``, from one pass that shuffles only counts."""
+    line = F.col("line")
+    in_row = F.split(delimited.without_last(F.col("text")), "\n")
+    counted = (
+        lines.withColumns(
             {
-                "place": place,
-                "is_last": F.col("block") == F.col("extent.last_block"),
-                "shape": _body(F.col("shape"), place),
+                "is_utf8": F.is_valid_utf8(delimited.row_text()),
+                "text": delimited.unify_line_breaks(delimited.row_text()),
             }
         )
-        steps = placed.select(
-            *(name for name in layouts.columns if name != "extent"),
-            *block_columns,
-            "block",
-            "place",
-            "is_last",
-            F.when(~F.col("is_last"), _moves(F.col("shape"), self._sep)).alias("moves"),
-        )
-        return with_entry_states(steps, self._n_places, self._fan_in)
-
-    def _cut(self, entered: DataFrame, carried: list[str]) -> DataFrame:
-        """The text of every block cut at record ends; ``at_edge`` marks parts of records."""
-        strategy = "broadcast" if fits_broadcast(entered) else "shuffle_hash"
-        blocks = self._blocks.select("file_id", "block", "text").join(
-            entered.hint(strategy), ["file_id", "block"]
-        )
-        pieces = _pieces(_body(F.col("text"), F.col("place")), F.col("entry.state"), self._sep)
-        piece, at = F.col("piece"), F.col("at")
-        is_open = ~piece.endswith("\n")
-        follows, precedes = F.col("place") > 0, ~F.col("is_last")
-        return blocks.select("*", F.posexplode(pieces).alias("at", "piece")).select(
-            "file_id",
-            "block",
-            *carried,
-            (F.col("entry.closed") + at + 1).alias("record_no"),
-            F.when(is_open, delimited.without_last(piece)).otherwise(piece).alias("lines"),
-            (follows | precedes).alias("has_neighbour"),
-            ((follows & (at == 0)) | (precedes & is_open)).alias("at_edge"),
+        .select("*", F.posexplode(in_row).alias("at", "line"))
+        .groupBy("file_id", count_character(line, sep).alias("n_pipes"))
+        .agg(
+            F.bool_and("is_utf8").alias("is_utf8"),
+            F.bool_or(is_terminated(line, sep)).alias("is_terminated"),
+            F.min(F.when(F.col("at") == 0, F.col("line_no"))).alias("first_row"),
+            F.count("*").alias("n_lines"),
         )
-
-
-def file_layouts(lines: DataFrame, sep: str = "|") -> DataFrame:
-    """Header and width of every file that is valid UTF-8, in one pass that shuffles no text."""
-    rows = lines.select(
-        "file_id",
-        F.col("line_no").alias("block"),
-        F.concat(F.col("content").cast("string"), F.lit("\n")).alias("text"),
     )
-    return _layouts(_describe(rows, sep), sep).where("is_utf8").drop("is_utf8", "extent")
-
-
-def infer_record_width(lines: DataFrame, sep: str = "|") -> DataFrame:
-    """How many delimiters a complete record has: ``(file_id, header_pipes, width, n_lines)``.
-
-    That is as many as the header has, or one more if any terminated line has one more, because
-    the header may lack the final delimiter.
-    """
-    return file_layouts(lines, sep).select("file_id", "header_pipes", "width", "n_lines")
+    header_pipes = F.min_by("n_pipes", "first_row")
+    terminated_at = F.collect_list(F.when(F.col("is_terminated"), F.col("n_pipes")))
+    files = counted.groupBy("file_id").agg(
+        header_pipes.alias("header_pipes"),
+        delimited.inferred_width(header_pipes, terminated_at).alias("width"),
+        F.sum("n_lines").alias("n_lines"),
+        F.bool_and("is_utf8").alias("is_utf8"),
+    )
+    return files.where("is_utf8").drop("is_utf8")
 
 
 def header_width() -> Column:
@@ -167,19 +71,20 @@ def repair_split_records(
     block_rows: int = BLOCK_ROWS,
     fan_in: int = FAN_IN,
 ) -> DataFrame:
-    """The records of every file that is valid UTF-8.
+    """The records of all files.
 
-    Beside the columns of :meth:`BlockedFiles.records`, each has the header's ``names`` and its own
-    ``n_lines`` and ``n_pipes``. ``width`` replaces the inferred width, and may be an expression
-    over the columns of :attr:`BlockedFiles.layouts`.
+    Beside the columns of :meth:`ScannedBlocks.records`, each has the header's ``names`` and its
+    own ``n_lines`` and ``n_pipes``. ``width`` replaces the inferred width, and may be an
+    expression over the columns of :attr:`BlockedFiles.layouts`.
     """
     files = BlockedFiles(lines, sep, block_rows, fan_in)
     chosen = F.col("width") if width is None else F.lit(width).alias("width")
     layouts = files.layouts.where("is_utf8").select("file_id", "names", chosen, "extent")
-    n_lines = F.octet_length("lines") - F.octet_length("record")
-    return files.records(layouts).withColumns(
-        {"n_lines": n_lines.cast("bigint"), "n_pipes": count_character(F.col("record"), sep)}
-    )
+    counts = {
+        "n_lines": (F.octet_length("lines") - F.octet_length("record")).cast("bigint"),
+        "n_pipes": count_character(F.col("record"), sep),
+    }
+    return files.scan(layouts).records().withColumns(counts)
 
 
 def parse_delimited(records: DataFrame, sep: str = "|") -> DataFrame:
@@ -195,124 +100,10 @@ def diagnose_records(records: DataFrame, sep: str = "|") -> DataFrame:
     ``merged`` records have swallowed part of another, ``extra_fields`` would be cut off and
     ``incomplete`` records would be padded.
     """
-    pipe = delimiter_pattern(sep)
+    pipe = delimited.delimiter_pattern(sep)
     n_pipes, expected = F.col("n_pipes"), header_width()
-    sound = (n_pipes == expected) & delimited.is_terminated(F.col("record"), sep)
+    sound = (n_pipes == expected) & is_terminated(F.col("record"), sep)
     on_two_lines = F.col("lines").rlike(rf"\A[^{pipe}]*+{pipe}[^\n]*+\n[^{pipe}]*+{pipe}")
     too_wide = F.when(on_two_lines, "merged").otherwise("extra_fields")
     reason = F.when(n_pipes > expected, too_wide).when(~sound, "incomplete")
     return records.withColumns({"expected_pipes": expected, "reason": reason})
-
-
-def _gather_blocks(lines: DataFrame, block_rows: int) -> DataFrame:
-    """``(file_id, block, text)`` with at most ``block_rows`` rows in each text."""
-    rows = lines.select(
-        "file_id",
-        F.expr(f"line_no div {block_rows}").alias("block"),
-        "line_no",
-        F.concat(F.col("content").cast("string"), F.lit("\n")).alias("text"),
-    )
-    return (
-        rows.repartition(task_count(lines), "file_id", "block")
-        .groupBy("file_id", "block")
-        .agg(concat_in_order("text", by="line_no").alias("text"))
-    )
-
-
-def _describe(blocks: DataFrame, sep: str) -> DataFrame:
-    """Give each text LF line ends, its ``shape``, and what it adds to the layout of its file."""
-    pipe = delimiter_pattern(sep)
-    text, shape = F.col("text"), F.col("shape")
-    field_content = rf"[^{pipe}{delimited.PADDING_CLASS}][^{pipe}\n]*+"
-    terminated = F.filter(
-        F.array_distinct(F.split(shape, "\n")), lambda line: delimited.is_terminated(line, sep)
-    )
-    first_line = F.substring_index(text, "\n", 1)
-    return (
-        blocks.withColumns(
-            {"is_utf8": F.is_valid_utf8(text), "text": delimited.unify_line_breaks(text)}
-        )
-        .withColumn("shape", F.regexp_replace(text, field_content, _FILLER))
-        .withColumns(
-            {
-                "lane": F.pmod(F.hash("block"), F.lit(LANES)),
-                "first_line": first_line,
-                "n_lines": count_character(shape, "\n"),
-                "is_blank": is_blank(shape),
-                "rest_is_blank": is_blank(_after_first_line(shape)),
-                "terminated_at": F.array_distinct(
-                    F.transform(terminated, lambda line: count_character(line, sep))
-                ),
-            }
-        )
-    )
-
-
-def _layouts(blocks: DataFrame, sep: str) -> DataFrame:
-    # One row per block and delimiter count; a block's lines are counted on the first of them.
-    counts = blocks.select("*", F.posexplode_outer("terminated_at").alias("at", "n_pipes"))
-    files = counts.groupBy("file_id").agg(
-        F.bool_and("is_utf8").alias("is_utf8"),
-        delimited.without_byte_order_mark(F.min_by("first_line", "block")).alias("header"),
-        F.sum(F.when(F.col("at") > 0, 0).otherwise(F.col("n_lines"))).alias("n_lines"),
-        F.bool_and("rest_is_blank").alias("rests_are_blank"),
-        F.collect_set("n_pipes").alias("terminated_at"),
-        F.struct(
-            F.min("block").alias("first_block"),
-            F.max("block").alias("last_block"),
-            F.max(F.when(~F.col("is_blank"), F.col("block"))).alias("last_filled_block"),
-            F.collect_set("lane").alias("lanes"),
-        ).alias("extent"),
-    )
-    header_pipes = count_character(F.col("header"), sep)
-    one_more = F.array_contains("terminated_at", header_pipes + 1).cast("int")
-    later_text = F.expr("(extent.last_filled_block > extent.first_block) is true")
-    return files.select(
-        "file_id",
-        "is_utf8",
-        "header",
-        delimited.split_fields(F.col("header"), sep).alias("names"),
-        header_pipes.alias("header_pipes"),
-        (header_pipes + one_more).alias("width"),
-        "n_lines",
-        (later_text | ~F.col("rests_are_blank")).alias("has_records"),
-        "extent",
-    )
-
-
-def _after_first_line(text: Column) -> Column:
-    return F.substr(text, F.instr(text, "\n") + 1)
-
-
-def _body(text: Column, place: Column) -> Column:
-    """A block's lines without the header, which is the first line of a file's first block."""
-    return F.when(place == 0, _after_first_line(text)).otherwise(text)
-
-
-def _pieces(text: Column, state: Column, sep: str) -> Column:
-    """Cut LF-ended lines after every record, ``state`` delimiters of the first being read already.
-
-    The last piece is what remains open, possibly nothing, followed by one filler character.
-    """
-    pipe = delimiter_pattern(sep).replace("%", "%%")
-    field = f"[^{pipe}]*+{pipe}"
-    line_ends_here = rf"(?<={pipe})[{delimited.PADDING_CLASS}&&[^\n]]*+\n"
-    line_of_next_pipe = rf"{field}[^\n]*+\n"
-    record = rf"(?:{field}){{%d}}+(?:{line_ends_here}|{line_of_next_pipe})"
-    pattern = F.format_string(rf"\A{record}|(?!\A){record}|(?s).+", F.col("width") - state, "width")
-    return F.regexp_extract_all(F.concat(text, F.lit(_FILLER)), pattern, 0)
-
-
-def _moves(shape: Column, sep: str) -> Column:
-    """For every state a block can be entered in: the state it ends in and the records it closes."""
-
-    def move(state: Column) -> Column:
-        def outcome(pieces: Column) -> Column:
-            closed = F.size(pieces) - 1
-            inherited = F.when(closed == 0, state).otherwise(0)
-            left_open = inherited + count_character(F.element_at(pieces, -1), sep)
-            return F.struct(left_open.alias("state"), closed.alias("closed"))
-
-        return let(_pieces(shape, state, sep), outcome)
-
-    return F.transform(F.sequence(F.lit(0), "width"), move)

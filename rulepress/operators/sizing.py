@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 BYTES_PER_TASK = 16 << 20
 SMALLEST_SPLIT = 4 << 20
@@ -20,15 +20,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with, before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(rows: DataFrame) -> int:
     """Partitions for CPU-heavy work on the rows.
 
     At least one per core, because adaptive execution merges partitions by their compressed size
-    alone, and at most the session's number of shuffle partitions.
+    alone, and otherwise at most the session's number of shuffle partitions.
     """
     spark = rows.sparkSession
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    needed = min(estimated_bytes(rows) // BYTES_PER_TASK, most)
+    needed = min(estimated_bytes(rows) // BYTES_PER_TASK, shuffle_partitions(spark))
     return max(needed, spark.sparkContext.defaultParallelism)
 
 

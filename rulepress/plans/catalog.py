@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulepress.functions.arrays import empty_strings, or_empty
 from rulepress.functions.delimited import pick_fields
-from rulepress.functions.text import scrub
-from rulepress.operators.records import BlockedFiles, parse_delimited, repair_split_records
+from rulepress.functions.text import scrub, scrub_columns
+from rulepress.operators.blocks import BlockedFiles, ScannedBlocks
+from rulepress.operators.records import parse_delimited, repair_split_records
 from rulepress.session import concurrently
 from rulepress.sources.archive import Archive
 from rulepress.sources.tables import table_path
 from rulepress.spec import RULE_EXPORT, ExportSpec
-from rulepress.storage.scratch import stage, store
+from rulepress.storage.scratch import checkpoint, stage, store
 
 LOADED = "loaded"
 
+_FILE_COLUMNS = ("file_id", "dataset", "table_name", "fetched_at")
+_NEEDED_TO_LOAD = ("positions", "width", "extent")
+
 
 def read_export(lines: DataFrame, sep: str = "|") -> DataFrame:
     """Files of any layout as ``(file_id, record_no, names, fields)``, repaired and cleaned."""
@@ -45,9 +50,10 @@ class Catalog:
     def __getitem__(self, name: str) -> DataFrame:
         """One table with its declared columns."""
         columns = self.spec.table(name).columns
-        values = (scrub(F.get("fields", at)).alias(column) for at, column in enumerate(columns))
+        values = (F.get("fields", at).alias(column) for at, column in enumerate(columns))
         known = (column for column in self.raw.columns if column not in ("table_name", "fields"))
-        return self.raw.where(F.col("table_name") == name).select(*known, *values)
+        table = self.raw.where(F.col("table_name") == name).select(*known, *values)
+        return scrub_columns(table, columns)
 
     def records(self) -> DataFrame:
         """All records, with the cleaned values in the array ``fields``."""
@@ -59,6 +65,10 @@ class Catalog:
         pairs = F.inline(F.arrays_zip(names, F.col("fields").alias("raw_value")))
         return self.raw.select("dataset", "table_name", pairs).withColumn("value", scrub("raw_value"))
 
+    def only(self, *names: str) -> Catalog:
+        """The catalog narrowed to some tables. The files of the others are not even cut."""
+        return Catalog(self.raw.where(F.col("table_name").isin(*names)), self.spec.only(*names))
+
     def staged(self) -> Catalog:
         """The catalog stored by table, for jobs that read several tables or one of them twice."""
         return replace(self, raw=stage(self.raw, "table_name"))
@@ -76,8 +86,8 @@ class CheckedFiles:
         self.spec = spec
         self.datasets = archive.datasets
         declared = archive.named(*spec.file_names).files
-        declared = stage(declared.withColumn("table_name", spec.table_of(F.col("file_name"))))
-        self._text = BlockedFiles(archive.with_files(declared).own_lines(), spec.sep)
+        declared = checkpoint(declared.withColumn("table_name", spec.table_of(F.col("file_name"))))
+        self._blocks = BlockedFiles(archive.with_files(declared).own_lines(), spec.sep)
 
         columns = spec.columns_of(F.col("table_name"))
         absent = F.array_except(columns, "names")
@@ -87,33 +97,33 @@ class CheckedFiles:
             .when(F.size(absent) > 0, "bad_schema")
             .otherwise(LOADED)
         )
-        self._layouts = declared.join(self._text.layouts, "file_id", "left").withColumns(
-            {
-                "status": status,
-                "missing_columns": F.when(status == "bad_schema", absent).otherwise(empty_strings()),
-                "positions": F.transform(
-                    columns, lambda name: F.array_position("names", name).cast("int") - 1
-                ),
-            }
+        missing = F.when(status == "bad_schema", absent).otherwise(empty_strings())
+        positions = F.transform(columns, lambda name: F.array_position("names", name) - 1)
+        self._layouts = stage(
+            declared.join(self._blocks.layouts, "file_id", "left").select(
+                *declared.columns,
+                status.alias("status"),
+                missing.alias("missing_columns"),
+                positions.cast("array<int>").alias("positions"),
+                "width",
+                "extent",
+            )
         )
-        self.files = self._layouts.select(*declared.columns, "status", "missing_columns")
+        self.files = self._layouts.drop(*_NEEDED_TO_LOAD)
 
     def loaded(self) -> DataFrame:
         """``(file_id, dataset, table_name, fetched_at)`` of the files that load."""
-        good = self.files.where(F.col("status") == LOADED)
-        return good.select("file_id", "dataset", "table_name", "fetched_at")
+        return self.files.where(F.col("status") == LOADED).select(*_FILE_COLUMNS)
 
     def catalog(self, files: DataFrame | None = None) -> Catalog:
         """Load all good files, or some rows of :meth:`loaded`, whose columns are carried along."""
-        needed = ("width", "extent", "positions")
         if files is None:
-            files = self.loaded()
-            layouts = self._layouts.where(F.col("status") == LOADED).select(*files.columns, *needed)
+            scanned, carried = self._all_scanned, _FILE_COLUMNS
         else:
-            layouts = files.join(self._layouts.select("file_id", *needed), "file_id")
-        fields = pick_fields(F.col("record"), F.col("positions"), self.spec.sep)
-        records = self._text.records(layouts)
-        return Catalog(records.select(*files.columns, "record_no", fields.alias("fields")), self.spec)
+            layouts = files.join(self._layouts.select("file_id", *_NEEDED_TO_LOAD), "file_id")
+            scanned, carried = self._blocks.scan(layouts), files.columns
+        fields = pick_fields(F.col("record"), F.col("positions"), self.spec.sep).alias("fields")
+        return Catalog(scanned.records().select(*carried, "record_no", fields), self.spec)
 
     def report(self) -> DataFrame:
         """One row per listed dataset and declared table; ``missing`` where there is no file.
@@ -123,8 +133,7 @@ class CheckedFiles:
         expected = self.datasets.select(
             "dataset", F.explode(F.lit(self.spec.names)).alias("table_name")
         )
-        counts = self._text.record_counts(self._layouts.where(F.col("status") == LOADED))
-        found = self.files.join(counts, "file_id", "left")
+        found = self.files.join(self._all_scanned.record_counts(), "file_id", "left")
         return expected.join(found, ["dataset", "table_name"], "left").select(
             "dataset",
             "table_name",
@@ -134,6 +143,17 @@ class CheckedFiles:
             or_empty("missing_columns"),
         )
 
+    def datasets_with(self, *tables: str) -> DataFrame:
+        """The datasets in which all of these tables load."""
+        loaded = self.loaded().where(F.col("table_name").isin(*tables))
+        found = loaded.groupBy("dataset").agg(F.collect_set("table_name").alias("tables"))
+        return found.where(F.size("tables") == len(tables)).select("dataset")
+
+    @cached_property
+    def _all_scanned(self) -> ScannedBlocks:
+        good = self._layouts.where(F.col("status") == LOADED)
+        return self._blocks.scan(good.select(*_FILE_COLUMNS, *_NEEDED_TO_LOAD))
+
 
 def current_catalog(archive: Archive, spec: ExportSpec = RULE_EXPORT) -> Catalog:
     """The declared tables as each dataset's current files have them. Bad files give no rows."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rulepress.functions.arrays import or_empty, sorted_list, sorted_set
 from rulepress.functions.text import non_empty
-from rulepress.functions.values import leading_date
+from rulepress.functions.values import leading_date, line_number
 from rulepress.operators.joins import lookup_join
 from rulepress.operators.relational import dedupe_by_key, most_frequent, union_entities
 from rulepress.plans.master import resolve_unit_abilities
@@ -208,7 +208,7 @@ def unit_documents(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
 
 def _in_line_order(fields: Sequence[str]) -> Column:
     """Aggregate: the distinct structs by line number, those without a usable number last."""
-    number = F.regexp_extract("line", r"\A\d{1,9}\z", 0).try_cast("int")
+    number = line_number("line")
     entry = F.struct(*(F.col(name).alias(name) for name in fields)).alias("entry")
     return sorted_set(F.struct(number.isNull(), number, entry))["entry"]
 

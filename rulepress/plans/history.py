@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rulepress.functions.values import points
 from rulepress.operators.ordering import number_rows, with_previous
-from rulepress.operators.records import file_layouts
+from rulepress.operators.records import file_headers
 from rulepress.plans.catalog import Catalog, CheckedFiles
 from rulepress.sources.archive import DOWNLOAD_ORDER, Archive
 from rulepress.spec import RULE_EXPORT, ExportSpec
@@ -27,8 +27,8 @@ _FINGERPRINT_WORDS = 3
 
 def header_drift(archive: Archive, sep: str = "|") -> DataFrame:
     """The readable downloads whose column names differ from those of the one before."""
-    headers = file_layouts(archive.lines, sep).select("file_id", "names")
-    files = with_previous(archive.files.join(headers, "file_id"), SAME_FILE, DOWNLOAD_ORDER, ["names"])
+    headed = archive.files.join(file_headers(archive.lines, sep), "file_id")
+    files = with_previous(headed, SAME_FILE, DOWNLOAD_ORDER, ["names"])
     new, old = F.col("names"), F.col("previous.names")
     return files.where(new != old).select(
         "file_id",

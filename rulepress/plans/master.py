@@ -22,12 +22,14 @@ from rulepress.operators.relational import (
     union_entities,
     with_empty_array,
 )
-from rulepress.storage.scratch import stage
+from rulepress.storage.scratch import checkpoint, stage
 
 WORDING = ("name", "description")
 DEFINITION = (*WORDING, "type")
 MASTER_COLUMNS = ("id", *DEFINITION, "faction_ids")
 
+_LIKE_GENERATED_ID = rf"\A(?!0)\d{{{len(str(FIRST_GENERATED_ID))},}}\z"
+
 
 def catalog_definitions(
     abilities: DataFrame, scope: Sequence[str] = (), order_by: str | None = None
@@ -88,20 +90,9 @@ def linked_abilities(
     return used.select(*scope, *MASTER_COLUMNS)
 
 
-def generated_abilities(
-    abilities: DataFrame, links: DataFrame, scope: Sequence[str] = ()
-) -> DataFrame:
-    """The numbered inline definitions; ``clashes`` marks ids that a linked ability has too."""
-
-    def high_ids(rows: DataFrame, column: str) -> DataFrame:
-        ids = rows.select(*scope, F.col(column).alias("id"))
-        return ids.where(F.col("id").try_cast("bigint") >= FIRST_GENERATED_ID).distinct()
-
-    keys = [*scope, "id"]
-    taken = high_ids(abilities, "id").join(high_ids(links, "ability_id"), keys, "left_semi")
-    numbered = assign_surrogate_ids(inline_definitions(links, scope), DEFINITION, scope)
-    marked = numbered.join(taken.withColumn("clashes", F.lit(True)), keys, "left")
-    return marked.withColumn("clashes", F.col("clashes").isNotNull())
+def generated_abilities(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The inline definitions with their ``n_rows``, numbered in the order of their text."""
+    return assign_surrogate_ids(inline_definitions(links, scope), DEFINITION, scope)
 
 
 def build_entity_master(
@@ -111,11 +102,15 @@ def build_entity_master(
 
     Where a generated id is also a catalog id, the catalog wins and no number shifts.
     """
-    generated = generated_abilities(abilities, links, scope).where("not clashes")
-    return union_entities(
-        linked_abilities(abilities, links, scope),
-        with_empty_array(generated, "faction_ids").select(*scope, *MASTER_COLUMNS),
-    )
+    linked = stage(linked_abilities(abilities, links, scope))
+    generated = _without_clashes(generated_abilities(links, scope), linked, scope)
+    return union_entities(linked, with_empty_array(generated.drop("n_rows"), "faction_ids"))
+
+
+def _without_clashes(generated: DataFrame, linked: DataFrame, scope: Sequence[str]) -> DataFrame:
+    # Few catalog ids even look like generated ones, so the definitions are hardly ever shuffled.
+    rivals = linked.where(F.col("id").rlike(_LIKE_GENERATED_ID)).select(*scope, "id")
+    return lookup_join(generated, rivals, [*scope, "id"], "left_anti")
 
 
 def resolve_unit_abilities(
@@ -124,17 +119,17 @@ def resolve_unit_abilities(
     """Every ability row of a unit with its ``origin``, its ``master_id`` and the master's text."""
     place = (*scope, "datasheet_id", "line")
     links = stage(links.select(*place, "ability_id", *DEFINITION, "parameter"))
+    used = stage(linked_abilities(abilities, links, scope).select(*scope, "id", *WORDING))
     master_id = F.col("id").alias("master_id")
 
-    wordings = dedupe_by_key(abilities.select(*scope, "id", *WORDING), [*scope, "id"])
     linked = lookup_join(
         linked_rows(links, "ability_id").drop(*WORDING),
-        wordings.select(*scope, F.col("id").alias("ability_id"), master_id, *WORDING),
+        used.select(*scope, F.col("id").alias("ability_id"), master_id, *WORDING),
         [*scope, "ability_id"],
         "left",
     ).withColumn("origin", F.when(F.isnull("master_id"), "unknown").otherwise("catalog"))
 
-    generated = generated_abilities(abilities, links, scope).where("not clashes")
+    generated = _without_clashes(generated_abilities(links, scope), used, scope)
     inline = lookup_join(
         inline_rows(links, "ability_id").withColumn("digest", _definition_digest()),
         generated.select(*scope, _definition_digest().alias("digest"), master_id),
@@ -175,11 +170,9 @@ def master_loss_report(abilities: DataFrame, links: DataFrame) -> DataFrame:
     n_rows = F.when(F.isnull("n_links"), F.col("n_entries")).otherwise(
         F.coalesce(F.col("n_entries") - F.col("n_chosen"), "n_links")
     )
-    unused = catalog.join(link_summary(links), "id", "full").select(
-        reason.alias("reason"), "id", n_rows.alias("n_rows")
-    )
-    clashing = generated_abilities(abilities, links).where("clashes")
+    ids = checkpoint(catalog.join(link_summary(links).drop("type"), "id", "full"))
+    clashing = generated_abilities(links).join(ids.dropna(), "id", "left_semi")
     return union_entities(
-        unused.where("n_rows > 0"),
+        ids.select(reason.alias("reason"), "id", n_rows.alias("n_rows")).where("n_rows > 0"),
         clashing.select(F.lit("id_clash").alias("reason"), "id", "n_rows"),
     )

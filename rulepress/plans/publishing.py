@@ -58,13 +58,11 @@ def publish_all_documents(checked: CheckedFiles, output: OutputFolder) -> DataFr
     ``published``, and the dataset keeps its earlier documents of that kind.
     """
     catalog = checked.catalog().staged()
-    loaded = checked.loaded().groupBy("dataset").agg(F.collect_set("table_name").alias("tables"))
-    datasets = checkpoint(checked.datasets.select("dataset").join(loaded, "dataset", "left"))
+    datasets = checked.datasets.select("dataset")
 
     def publish(name: str) -> DataFrame:
         kind = DOCUMENT_KINDS[name]
-        ready = datasets.where(F.array_size(F.array_except(F.lit(list(kind.needs)), "tables")) == 0)
-        counts = output.publish(name, kind.build(catalog), ready)
+        counts = output.publish(name, kind.build(catalog), checked.datasets_with(*kind.needs))
         outcome = F.when(F.isnull("n_documents"), "failed").otherwise("published")
         return datasets.join(counts, "dataset", "left").select(
             "dataset", F.lit(name).alias("kind"), outcome.alias("outcome"), "n_documents"

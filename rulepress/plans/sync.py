@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulepress.operators.joins import lookup_join
 from rulepress.plans.catalog import CheckedFiles
 from rulepress.plans.master import build_entity_master, linked_abilities
 from rulepress.plans.versions import compare_versions, load_sync_state, read_source_versions
@@ -126,18 +127,12 @@ def load_reports(spark: SparkSession, output_dir: str) -> KeyedTable:
 def master_per_dataset(archive: Archive, spec: ExportSpec = RULE_EXPORT) -> DataFrame:
     """The documents that a sync would write from the archive's current files."""
     checked = CheckedFiles(archive.current(), spec.only(*ABILITY_TABLES))
-    return _full_master(*_ability_tables(checked, _ability_files(checked)))
+    master = _full_master(*_ability_tables(checked))
+    return lookup_join(master, checked.datasets_with(*ABILITY_TABLES), ["dataset"])
 
 
-def _ability_files(checked: CheckedFiles) -> DataFrame:
-    """The files of the two ability tables, for the datasets in which both load."""
-    files = checked.loaded().where(F.col("table_name").isin(*ABILITY_TABLES))
-    sets = files.groupBy("dataset").agg(F.collect_list(F.struct(*files.columns)).alias("files"))
-    return checkpoint(sets.where(F.size("files") == len(ABILITY_TABLES)).select(F.inline("files")))
-
-
-def _ability_tables(checked: CheckedFiles, files: DataFrame) -> list[DataFrame]:
-    catalog = checked.catalog(files).staged()
+def _ability_tables(checked: CheckedFiles) -> list[DataFrame]:
+    catalog = checked.catalog().only(*ABILITY_TABLES).staged()
     return [catalog[name] for name in ABILITY_TABLES]
 
 
@@ -145,9 +140,8 @@ def _publish_abilities(
     checked: CheckedFiles, output: OutputFolder, build: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
     load_reports(checked.files.sparkSession, output.root).write(checked.report())
-    files = _ability_files(checked)
-    documents = build(*_ability_tables(checked, files))
-    counts = output.publish(ABILITY_DOCUMENTS, documents, files.select("dataset").distinct())
+    documents = build(*_ability_tables(checked))
+    counts = output.publish(ABILITY_DOCUMENTS, documents, checked.datasets_with(*ABILITY_TABLES))
     log.info("Published ability documents and the load report below %s", output.root)
     return counts
 

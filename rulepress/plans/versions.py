@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rulepress.functions.arrays import concat_in_order
 from rulepress.functions.control_files import announced_version, holds_version, parse_manifest
-from rulepress.functions.delimited import without_byte_order_mark
+from rulepress.functions.delimited import row_text, without_byte_order_mark
 from rulepress.operators.joins import lookup_join
 from rulepress.sources.archive import Archive
 from rulepress.spec import RULE_EXPORT, ExportSpec
@@ -24,8 +24,7 @@ _GROWTH = 16
 
 def file_versions(archive: Archive, sep: str = "|") -> DataFrame:
     """The archive's ``files`` with the ``version`` that each announces, null if it has none."""
-    text = F.concat(F.col("content").cast("string"), F.lit("\n"))
-    lines = checkpoint(archive.own_lines().select("file_id", "line_no", text.alias("text")))
+    lines = checkpoint(archive.own_lines().select("file_id", "line_no", row_text().alias("text")))
     unreadable = lines.where(~F.is_valid_utf8("text")).select("file_id").distinct()
     versions = _read_versions(lines, _LINES_AT_FIRST, sep).join(unreadable, "file_id", "left_anti")
     return archive.files.join(versions, "file_id", "left")

@@ -70,8 +70,7 @@ def linked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct inline definitions, numbered consecutively in the order of their text."""
-    definitions = master.inline_definitions(_links(spark, data_dir))
-    return relational.assign_surrogate_ids(definitions, DEFINITION).select("id", *DEFINITION)
+    return master.generated_abilities(_links(spark, data_dir)).select("id", *DEFINITION)
 
 
 def with_empty_array(spark: SparkSession, data_dir: str) -> DataFrame:

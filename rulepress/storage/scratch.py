@@ -62,14 +62,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str, options: dict | None = None) -> DataFrame:
     """Compute rows once as a Parquet table. For results whose readers prune or need their size."""
-    return store(rows, scratch_path(rows.sparkSession, "stage"), *partition_by)
+    return store(rows, scratch_path(rows.sparkSession, "stage"), *partition_by, options=options)
 
 
-def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def store(rows: DataFrame, path: str, *partition_by: str, options: dict | None = None) -> DataFrame:
     """Write rows as the Parquet table at ``path``, replacing an earlier one, and read it back."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = rows.write.mode("overwrite").options(**(options or {}))
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

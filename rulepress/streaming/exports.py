@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulepress.functions.delimited import count_character, is_terminated
-from rulepress.operators.records import BlockedFiles, header_width
+from rulepress.operators.blocks import BlockedFiles
+from rulepress.operators.records import header_width
 from rulepress.plans.catalog import LOADED, CheckedFiles
 from rulepress.sources.archive import LINES_SCHEMA, Archive
 from rulepress.spec import RULE_EXPORT, ExportSpec
 from rulepress.storage.batched import AppendTable, KeyedTable
-from rulepress.storage.scratch import checkpoint
+from rulepress.storage.scratch import checkpoint, stage
 from rulepress.streaming.job import StreamJob
 
 
@@ -94,7 +95,7 @@ class RecordRepair(StreamJob):
             "stack(2, start - 2, binary(header), start - 1, binary(unfinished)) as (line_no, content)",
         )
         text = BlockedFiles(lines.unionByName(lead_in), self._sep)
-        files = checkpoint(
+        files = stage(
             text.layouts.join(resumed.select("file_id", "n_records"), "file_id", "left")
             .select("file_id", "header", header_width().alias("width"), "extent", "n_records")
             .fillna({"n_records": 0})
@@ -102,8 +103,9 @@ class RecordRepair(StreamJob):
 
         record = F.col("record")
         reached = count_character(record, self._sep) + is_terminated(record, self._sep).cast("int")
+        scanned = text.scan(files.drop("header"))
         records = checkpoint(
-            text.records(files.drop("header"), keep_blank_tail=True).select(
+            scanned.records(keep_blank_tail=True).select(
                 "file_id",
                 (F.col("n_records") + F.col("record_no")).alias("record_no"),
                 "record",

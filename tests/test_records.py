@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from rulepress.operators import records
+from rulepress.operators.blocks import BlockedFiles
 from rulepress.plans.catalog import read_export
 from rulepress.plans.quality import quarantine_damaged_records
 from tests import brute_force
@@ -77,16 +78,17 @@ def test_header_width(spark, as_if_large):
 def test_layouts_and_counts_need_no_records(spark):
     files = random_files(300, seed=2)
     parsed = {at: file for at, data in files.items() if (file := brute_force.parse_file(data))}
-    expected = [
-        (at, file.names, file.header_pipes, file.width, file.n_lines) for at, file in parsed.items()
-    ]
-    columns = ("file_id", "names", "header_pipes", "width", "n_lines")
-    assert_same_rows(records.file_layouts(lines_of(spark, files)).select(*columns), expected)
+    lines = lines_of(spark, files)
+    assert_same_rows(
+        records.infer_record_width(lines).join(records.file_headers(lines), "file_id"),
+        [(at, f.header_pipes, f.width, f.n_lines, f.names) for at, f in parsed.items()],
+    )
 
-    blocked = records.BlockedFiles(lines_of(spark, files), block_rows=2)
+    blocked = BlockedFiles(lines, block_rows=2)
     layouts = blocked.layouts.where("is_utf8")
+    counts = blocked.scan(layouts).record_counts()
     assert_same_rows(
-        blocked.record_counts(layouts).join(layouts.select("file_id", "has_records"), "file_id"),
+        counts.join(layouts.select("file_id", "has_records"), "file_id"),
         [(at, len(file.records), bool(file.records)) for at, file in parsed.items()],
     )
 
