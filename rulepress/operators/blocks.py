@@ -83,10 +83,7 @@ class BlockedFiles:
             F.when(block == F.col("extent.last_text"), F.col("shape")).alias("last_shape"),
             F.when(~is_last, shapes.moves("shape", self._sep)).alias("moves"),
         )
-        in_block = shapes.record_count("last_shape", "entry.state", self._sep)
-        n_records = F.when(F.isnotnull("last_shape"), F.col("entry.closed") + in_block)
-        entered = with_entry_states(steps, self._n_places, self._fan_in)
-        entries = stage(entered).withColumn("n_records", n_records)
+        entries = stage(with_entry_states(steps, self._n_places, self._fan_in))
         texts = self._blocks.select("file_id", "block", "text")
         return ScannedBlocks(texts, entries, carried, self._sep)
 
@@ -102,7 +99,9 @@ class ScannedBlocks:
 
     def record_counts(self) -> DataFrame:
         """``(file_id, n_records)``, without reading any text."""
-        return self.entries.select("file_id", "n_records").dropna()
+        in_block = shapes.record_count("last_shape", "entry.state", self.sep)
+        n_records = (F.col("entry.closed") + in_block).alias("n_records")
+        return self.entries.where("last_shape is not null").select("file_id", n_records)
 
     def records(self, keep_blank_tail: bool = False) -> DataFrame:
         """``file_id``, ``record_no`` (from 1), the carried columns, ``lines`` and ``record``.
@@ -125,7 +124,7 @@ class ScannedBlocks:
 
     def _cut(self) -> DataFrame:
         """The text of every block cut at record ends; ``at_edge`` marks parts of records."""
-        entries = self.entries.drop("last_shape", "n_records")
+        entries = self.entries.drop("last_shape")
         strategy = "broadcast" if fits_broadcast(entries) else "shuffle_hash"
         blocks = self.texts.join(entries.hint(strategy), ["file_id", "block"])
         bodies = blocks.withColumn("text", _body(F.col("text"), F.col("place")))

@@ -10,9 +10,7 @@ from pyspark.sql.types import StructType
 from rulepress.functions.control_files import MANIFEST_KEYS
 from rulepress.operators.joins import lookup_join
 from rulepress.operators.sizing import task_count
-from rulepress.sources.folders import name_in_url
-from rulepress.storage import hadoop
-from rulepress.storage.files import write_small_files
+from rulepress.storage.files import read_small_files, write_small_files
 from rulepress.storage.scratch import checkpoint, measured, stage
 
 MANIFEST_FILE = "manifest.json"
@@ -86,21 +84,13 @@ class OutputFolder:
 
     def write_manifests(self, manifests: DataFrame) -> None:
         """Store rows of ``(dataset, manifest)``. Each file is replaced in one step."""
-        path = F.concat(F.lit("dataset="), _partition_name(F.col("dataset")), F.lit(f"/{MANIFEST_FILE}"))
-        files = manifests.select(path.alias("path"), F.col("manifest").alias("content"))
+        files = manifests.select(_manifest_path(), F.col("manifest").alias("content"))
         write_small_files(files.dropna(subset="content"), self.root)
 
     def manifests(self, datasets: DataFrame) -> DataFrame:
-        """``(dataset, manifest)`` for the given datasets; the text is null where there is none."""
-        names = datasets.select("dataset")
-        if not hadoop.exists(self._spark, self.root):
-            return names.withColumn("manifest", F.lit(None).cast("string"))
-        files = self._spark.read.text(
-            self.root, wholetext=True, pathGlobFilter=MANIFEST_FILE, recursiveFileLookup=True
-        )
-        folder = F.regexp_extract("_metadata.file_path", r"/dataset=([^/]*)/[^/]+\z", 1)
-        stored = files.select(name_in_url(folder).alias("dataset"), F.col("value").alias("manifest"))
-        return names.join(stored, "dataset", "left")
+        """``(dataset, manifest)`` as stored right now; the text is null where there is none."""
+        files = read_small_files(datasets.select("dataset", _manifest_path()), self.root)
+        return checkpoint(files.select("dataset", F.col("content").cast("string").alias("manifest")))
 
 
 def _replacing(rows: DataFrame, kind: str) -> DataFrameWriter:
@@ -115,9 +105,10 @@ def render_manifest(version: Column, last_sync_run: Column) -> Column:
     return F.to_json(F.struct(*(value.alias(key) for key, value in zip(MANIFEST_KEYS, values))))
 
 
-def _partition_name(value: Column) -> Column:
+def _manifest_path() -> Column:
     def encode(character: Column) -> Column:
         escape = F.format_string("%%%02X", F.ascii(character))
         return F.when(character.rlike(_ENCODED_IN_PARTITIONS), escape).otherwise(character)
 
-    return F.array_join(F.transform(F.split(value, ""), encode), "")
+    folder = F.array_join(F.transform(F.split("dataset", ""), encode), "")
+    return F.format_string(f"dataset=%s/{MANIFEST_FILE}", folder).alias("path")

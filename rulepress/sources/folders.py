@@ -1,6 +1,7 @@
 """Landing folders: ``<root>/<dataset>/<file name>``, as a downloader leaves them.
 
-A very large file may also be a folder of that name that holds ``part-<number>`` files.
+A very large file may also be a folder of that name that holds ``part-<number>`` files. Names that
+could not be a folder or file, or that Spark would take for hidden, are percent-encoded.
 """
 
 from __future__ import annotations
@@ -17,33 +18,20 @@ from rulepress.storage import hadoop
 from rulepress.storage.files import write_line_files
 from rulepress.storage.scratch import stage
 
-# Up to this many dataset names are put into the scan, so that other folders are not even opened.
-MAX_NAMED_DATASETS = 10_000
+# Up to this many folder and file names are put into a scan, so that other files are not opened.
+MAX_NAMES_IN_SCAN = 10_000
 
-# Line numbers leave room for this many bytes in each part of a file.
-_PART_BYTES = 1 << 40
-# ``monotonically_increasing_id`` counts a task's rows below this number.
-_TASK_ROWS = 1 << 33
+# Each part of a file has this many line numbers, enough for half as many bytes.
+_LINES_PER_PART = 1 << 40
 
-
-def folder_name(name: Column) -> Column:
-    """A name percent-encoded so that it is one path element, and not one that Spark would hide."""
-    encoded = F.replace(F.replace(F.url_encode(name), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
-    return F.regexp_replace(F.regexp_replace(encoded, r"\A_", "%5F"), r"\A\.", "%2E")
-
-
-def name_in_url(element: Column) -> Column:
-    """The name behind one element of a file's URL, which is a folder name encoded once more."""
-    for _ in range(2):
-        element = F.coalesce(F.try_url_decode(F.replace(element, F.lit("+"), F.lit("%2B"))), element)
-    return element
+# ``monotonically_increasing_id`` counts the rows of a task in these bits.
+_ROW_IN_TASK = (1 << 33) - 1
 
 
 def restore_folders(archive: Archive, root: str) -> None:
     """Write the downloads of an archive, at most one per dataset and name, into an empty folder."""
-    path = F.concat_ws("/", folder_name(F.col("dataset")), folder_name(F.col("file_name")))
-    files = stage(archive.files.select("file_id", path.alias("path")))
-    write_line_files(files, archive.lines, root)
+    path = F.concat_ws("/", _encoded("dataset"), _encoded("file_name"))
+    write_line_files(stage(archive.files.select("file_id", path.alias("path"))), archive.lines, root)
 
 
 class LandingFolder:
@@ -54,20 +42,22 @@ class LandingFolder:
     """
 
     def __init__(self, spark: SparkSession, root: str, file_id: Column | None = None):
-        self._prefix = hadoop.url_path(spark, root) + "/"
+        self._root_url = hadoop.folder_url(spark, root)
         self._text = spark.read.text(root, recursiveFileLookup=True)
-        urls = hadoop.listed_files(self._text)
-        listing = spark.createDataFrame(
-            pa.table({"url": pa.array(urls, pa.string()), "index": pa.array(range(len(urls)), pa.int64())})
-        )
-        path = self._relative(F.col("url"))
-        part = F.regexp_extract(path, r"/.*/part-(\d+)\z", 1).try_cast("bigint")
-        parts = listing.where(path.rlike(r"\A[^/]+/[^/]+(/part-\d{1,7})?\z")).select(
-            "index",
-            path.alias("path"),
-            _element(path, 1).alias("dataset"),
-            _element(path, 2).alias("file_name"),
-            F.coalesce(part, F.lit(0)).alias("part"),
+
+        # An empty file gives no rows, so the files are taken from Spark's listing instead.
+        paths = [url.removeprefix(self._root_url) for url in hadoop.listed_files(self._text)]
+        columns = pa.array(paths, pa.string()), pa.array(range(len(paths)), pa.int64())
+        listing = spark.createDataFrame(pa.table(columns, names=["path", "index"]))
+
+        path = F.col("path")
+        part = F.regexp_substr(_element(path, 3), F.lit(r"\d+")).cast("bigint")
+        parts = listing.where(path.rlike(r"\A[^/]+/[^/]+(/part-\d{1,6})?\z")).withColumns(
+            {
+                "dataset": _decoded(_element(path, 1)),
+                "file_name": _decoded(_element(path, 2)),
+                "first_line_no": F.coalesce(part, F.lit(0)) * _LINES_PER_PART,
+            }
         )
         first_index = F.min("index").over(Window.partitionBy("dataset", "file_name"))
         numbers = {
@@ -80,46 +70,64 @@ class LandingFolder:
         self, datasets: DataFrame | None = None, file_names: Sequence[str] | None = None
     ) -> Archive:
         """The files as an archive, optionally only those of some datasets or with some names."""
-        path = self._relative(F.col("_metadata.file_path"))
-        text, parts = self._text, self._parts
+        parts, text = self._parts, self._text
+        path = F.substr("_metadata.file_path", F.lit(len(self._root_url) + 1))
         if file_names is not None:
-            text = text.where(_element(path, 2).isin(*file_names))
             parts = parts.where(F.col("file_name").isin(*file_names))
-        if datasets is None:
-            datasets = parts.select("dataset").distinct()
-        else:
-            text = text.where(_may_be_among(_element(path, 1), datasets))
+        if datasets is not None:
             parts = parts.join(datasets, "dataset", "left_semi")
-
-        rows = text.select(
-            path.alias("path"), _position().alias("position"), F.col("value").cast("binary").alias("content")
+        if parts is not self._parts:
+            parts = stage(parts)
+            text = text.where(_may_be_among(path, parts))
+
+        content = F.col("value").cast("binary")
+        rows = _with_positions(text).select(path.alias("path"), "at", content.alias("content"))
+        lines = lookup_join(rows, parts.select("path", "file_id", "first_line_no"), ["path"])
+        fetched_at = F.lit(None).cast("timestamp_ntz").alias("fetched_at")
+        return Archive(
+            parts.select("dataset").distinct() if datasets is None else datasets,
+            parts.where("is_first").select("file_id", "dataset", "file_name", fetched_at),
+            lines.selectExpr("file_id", "first_line_no + at as line_no", "content"),
         )
-        lines = lookup_join(rows, parts.select("path", "file_id", "part"), ["path"]).select(
-            "file_id", (F.col("part") * _PART_BYTES + F.col("position")).alias("line_no"), "content"
-        )
-        files = parts.where("is_first").select(
-            "file_id", "dataset", "file_name", F.lit(None).cast("timestamp_ntz").alias("fetched_at")
-        )
-        return Archive(datasets, files, lines)
 
-    def _relative(self, url: Column) -> Column:
-        path = F.regexp_replace(url, r"\A[^/]*(//[^/]*)?", "")
-        return F.substr(path, F.lit(len(self._prefix) + 1))
+
+def _encoded(name: str) -> Column:
+    encoded = F.url_encode(name)
+    for pattern, escape in {r"\+": "%20", r"\*": "%2A", r"\A_": "%5F", r"\A\.": "%2E"}.items():
+        encoded = F.regexp_replace(encoded, pattern, escape)
+    return encoded
+
+
+def _decoded(element: Column) -> Column:
+    """The name behind one element of a file's URL, where it has been encoded a second time."""
+    for _ in range(2):
+        decoded = F.try_url_decode(F.replace(element, F.lit("+"), F.lit("%2B")))
+        element = F.coalesce(decoded, element)
+    return element
 
 
 def _element(path: Column, number: int) -> Column:
-    return name_in_url(F.split_part(path, F.lit("/"), F.lit(number)))
+    return F.split_part(path, F.lit("/"), F.lit(number))
 
 
-def _may_be_among(dataset: Column, datasets: DataFrame) -> Column:
-    names = [row.dataset for row in datasets.select("dataset").take(MAX_NAMED_DATASETS + 1)]
-    return dataset.isin(names) if len(names) <= MAX_NAMED_DATASETS else F.lit(True)
+def _may_be_among(path: Column, parts: DataFrame) -> Column:
+    """A condition that all of the parts meet, and that Spark checks before it opens a file."""
+    elements = F.explode(F.slice(F.split("path", "/"), 1, 2))
+    names = [name for (name,) in parts.select(elements).distinct().take(MAX_NAMES_IN_SCAN + 1)]
+    if len(names) > MAX_NAMES_IN_SCAN:
+        return F.lit(True)
+    literals = [F.lit(name) for name in names]
+    return _element(path, 1).isin(literals) & _element(path, 2).isin(literals)
 
 
-def _position() -> Column:
-    """A number that rises with a file's lines: the offset of their split plus a row count.
+def _with_positions(text: DataFrame) -> DataFrame:
+    """Add ``at``, which rises with a file's lines: twice the offset of their split plus a count.
 
-    It stays below the next split's offset because a line has at least one byte, and because Spark
-    gives every split but a file's last a task of its own.
+    Splits cannot overlap because a line has at least one byte, and because Spark gives every split
+    but a file's last a task of its own, unless the number of tasks is capped.
     """
-    return F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_TASK_ROWS - 1)
+    start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
+    has_room = (F.col("row") < 2 * length) | (start + length >= F.col("_metadata.file_size"))
+    overrun = F.raise_error("too many splits in one task; raise spark.sql.files.maxPartitionNum")
+    counted = text.withColumn("row", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK))
+    return counted.withColumn("at", F.when(has_room, 2 * start + F.col("row")).otherwise(overrun))

@@ -1,8 +1,8 @@
-"""Write files with names of our own choosing from inside Spark tasks.
+"""Read and write files with names of our own choosing from inside Spark tasks.
 
 Spark's writers name their output themselves. These functions use ``pyarrow.fs`` instead, which
-reaches local and network disks, HDFS, S3 and GCS. Every file is written under a hidden name and
-then renamed, so a reader sees it whole or not at all and a lost task can simply run again.
+reaches mounted disks, HDFS, S3 and GCS. Every file is written under a hidden name and then
+renamed, so a reader sees it whole or not at all and a lost task can simply run again.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rulepress.operators.joins import lookup_join
 from rulepress.operators.sizing import task_count
@@ -28,13 +29,24 @@ from rulepress.storage import hadoop
 # The task code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Batches = Iterator[pa.RecordBatch]
+
 _START, _LINE, _END = range(3)
 
 
 class _Folder:
+    """A folder as a task sees it."""
+
     def __init__(self, url: str):
         self._file_system, self._root = FileSystem.from_uri(url)
 
+    def read(self, path: str) -> bytes | None:
+        try:
+            with self._file_system.open_input_file(f"{self._root}/{path}") as file:
+                return file.read()
+        except FileNotFoundError:
+            return None
+
     def draft(self, chunks: Iterable[bytes]) -> str:
         draft = f"{self._root}/.draft-{uuid4().hex}"
         with self._file_system.open_output_stream(draft) as stream:
@@ -47,52 +59,62 @@ class _Folder:
         self._file_system.move(draft, target)
 
 
+def read_small_files(files: DataFrame, root: str) -> DataFrame:
+    """Add ``content``, the bytes of the file ``root/path`` or null, without listing any folder."""
+    url = _arrow_url(files.sparkSession, root)
+
+    def read(batches: Batches) -> Batches:
+        folder = _Folder(url)
+        for batch in batches:
+            contents = [folder.read(path) for path in batch["path"].to_pylist()]
+            yield batch.append_column("content", pa.array(contents, pa.binary()))
+
+    return files.mapInArrow(read, StructType([*files.schema]).add("content", "binary"))
+
+
 def write_small_files(files: DataFrame, root: str) -> None:
     """Write each row of ``(path, content)`` as the file ``root/path``."""
 
-    def write(folder: _Folder, batches: Iterator[pa.RecordBatch]) -> None:
+    def write(folder: _Folder, batches: Batches) -> None:
         for batch in batches:
             for file in batch.to_pylist():
                 folder.publish(folder.draft([file["content"]]), file["path"])
 
-    _in_tasks(files.select("path", F.col("content").cast("binary")), root, write)
+    _write_in_tasks(files.select("path", F.col("content").cast("binary")), root, write)
 
 
 def write_line_files(files: DataFrame, lines: DataFrame, root: str) -> None:
     """Write the ``lines`` of each row of ``(file_id, path)`` as the file ``root/path``.
 
-    A file that spans several tasks becomes a folder of that name with numbered parts.
+    A file that spans several tasks becomes a folder of that name with numbered parts. A task knows
+    that it has a whole file if it sees the marker rows before and after the file's lines.
     """
-
-    def marker(section: int) -> DataFrame:
-        return files.select("file_id", "path", F.lit(section).alias("section"), F.lit(b"").alias("content"))
-
-    body = lookup_join(lines, files.select("file_id", "path"), ["file_id"]).withColumns(
-        {"section": F.lit(_LINE), "content": F.concat("content", F.lit(b"\n"))}
-    )
+    markers = files.withColumn("section", F.explode(F.lit([_START, _END])))
+    body = lookup_join(lines, files, ["file_id"]).withColumn("section", F.lit(_LINE))
     order = ("file_id", "section", "line_no")
     rows = (
-        body.unionByName(marker(_START).union(marker(_END)), allowMissingColumns=True)
+        body.unionByName(markers, allowMissingColumns=True)
         .repartitionByRange(task_count(lines), *order)
         .sortWithinPartitions(*order)
     )
-    _in_tasks(rows.select("path", "section", "content"), root, _write_sorted_lines)
+    content = F.coalesce(F.concat("content", F.lit(b"\n")), F.lit(b"")).alias("content")
+    _write_in_tasks(rows.select("path", "section", content), root, _write_sorted_lines)
 
 
-def _write_sorted_lines(folder: _Folder, batches: Iterator[pa.RecordBatch]) -> None:
+def _write_sorted_lines(folder: _Folder, batches: Batches) -> None:
     def chunks(runs: Iterable[tuple[str, pa.RecordBatch]], seen: set[int]) -> Iterator[bytes]:
         for _, run in runs:
             seen.update((run["section"][0].as_py(), run["section"][-1].as_py()))
             yield b"".join(run["content"].to_numpy(zero_copy_only=False))
 
-    part = f"part-{TaskContext.get().partitionId():07d}"
+    part = f"part-{TaskContext.get().partitionId():06d}"
     for path, runs in groupby(_runs_by_path(batches), key=itemgetter(0)):
         sections: set[int] = set()
         draft = folder.draft(chunks(runs, sections))
         folder.publish(draft, path if {_START, _END} <= sections else f"{path}/{part}")
 
 
-def _runs_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+def _runs_by_path(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
         paths = pc.run_end_encode(batch["path"])
         ends = paths.run_ends.to_pylist()
@@ -100,15 +122,17 @@ def _runs_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.R
             yield path, batch.slice(start, end - start)
 
 
-def _in_tasks(
-    rows: DataFrame, root: str, write: Callable[[_Folder, Iterator[pa.RecordBatch]], None]
-) -> None:
+def _write_in_tasks(rows: DataFrame, root: str, write: Callable[[_Folder, Batches], None]) -> None:
     hadoop.make_folder(rows.sparkSession, root)
-    scheme, _, location = hadoop.qualify(rows.sparkSession, root).partition(":")
-    url = f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}"
+    url = _arrow_url(rows.sparkSession, root)
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def task(batches: Batches) -> Batches:
         write(_Folder(url), batches)
         return iter(())
 
     rows.mapInArrow(task, "nothing int").write.format("noop").mode("append").save()
+
+
+def _arrow_url(spark: SparkSession, path: str) -> str:
+    scheme, _, location = hadoop.qualify(spark, path).partition(":")
+    return f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}"

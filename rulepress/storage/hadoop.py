@@ -12,11 +12,6 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
@@ -28,10 +23,10 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def url_path(spark: SparkSession, path: str) -> str:
-    """A path as it appears inside the URLs that Spark reports for the files it reads."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().getRawPath().rstrip("/")
+def folder_url(spark: SparkSession, path: str) -> str:
+    """What the URLs that Spark reports for the files in a folder start with."""
+    _, location = _locate(spark, qualify(spark, path))
+    return location.toUri().toString().rstrip("/") + "/"
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -42,11 +37,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 def listed_files(scan: DataFrame) -> list[str]:
     """The URLs that Spark has listed for a scan, empty files included.
 
-    The same as ``scan.inputFiles()``, in one call to the JVM instead of one for each file.
+    Like ``scan.inputFiles()``, but in one call to the JVM instead of one for each file, and
+    written as in ``_metadata.file_path``.
     """
     strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
     joined = strings.join("\n", scan._jdf.inputFiles())
-    return joined.split("\n") if joined else []
+    return joined.replace(":///", ":/").split("\n") if joined else []
 
 
 class TemporaryFolder:

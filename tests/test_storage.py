@@ -55,8 +55,8 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     outside = scratch.stage(spark.range(3))
     with scratch.scratch_scope(spark):
         inside = scratch.stage(spark.range(3)).inputFiles()[0]
-        assert hadoop.exists(spark, inside)
-    assert not hadoop.exists(spark, inside)
+        assert hadoop.glob(spark, inside)
+    assert not hadoop.glob(spark, inside)
     assert outside.count() == 3
 
 
