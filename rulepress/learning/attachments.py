@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rulepress.operators.joins import lookup_join
 from rulepress.operators.ordering import number_rows
 from rulepress.plans.related import known_attachments
-from rulepress.plans.units import units_up_to
+from rulepress.plans.units import keyword_tags, units_up_to
 from rulepress.storage.scratch import stage
 
 # A keyword is judged as if this many more units carried it without playing the part, so that one
@@ -35,25 +35,29 @@ def suggest_leader_attachments(
     """
     units = stage(units_up_to(datasheets, "faction_id").drop("name"))
     known = stage(known_attachments(units, leaders))
-    tags = stage(
-        keywords.select(F.col("datasheet_id").alias("id"), F.lower("keyword").alias("keyword")).distinct()
-    ).where("keyword != ''")
+    tags = keyword_tags(keywords)
     leading = _in_classes(units, tags, known, "leader").where("leader_pairs > 0")
     following = _in_classes(units, tags, known, "attached")
+    classified = lookup_join(known, leading, ["leader_id"])
 
-    # A leader's own id and its known followers may stand at the top of the ranking.
-    depth = F.col("leader_pairs") + per_leader + 1
-    depths = leading.groupBy("leader_class").agg(F.max(depth).alias("depth"))
-    classified = lookup_join(lookup_join(known, leading, ["leader_id"]), following, ["attached_id"])
-    affinities = classified.groupBy("leader_class", "attached_class").agg(F.count("*").alias("n_pairs"))
-    ranking = _rank_followers(lookup_join(affinities, depths, ["leader_class"]), following)
-
-    asked = leading.withColumn("rank", F.explode(F.sequence(F.lit(1), depth)))
-    unknown = (
-        lookup_join(asked, ranking, ["leader_class", "rank"])
-        .where("leader_id != attached_id")
-        .join(known, ["leader_id", "attached_id"], "left_anti")
+    # A leader itself and its known followers may all stand at the top of the ranking.
+    depth = (F.max("leader_pairs") + 1 + per_leader).alias("depth")
+    affinities = (
+        lookup_join(classified, following, ["attached_id"])
+        .groupBy("leader_class", "attached_class")
+        .agg(F.count("*").alias("n_pairs"))
     )
+    depths = leading.groupBy("leader_class").agg(depth)
+    ranking = _rank_followers(stage(lookup_join(affinities, depths, ["leader_class"])), following)
+
+    # The first free ranks of a leader lie just after the top or just after a rank that is taken.
+    excluded = classified.unionByName(leading.withColumn("attached_id", F.col("leader_id")))
+    taken = stage(lookup_join(excluded, ranking, ["leader_class", "attached_id"]))
+    starts = taken.select(*leading.columns, "rank").union(leading.withColumn("rank", F.lit(0)))
+    next_ranks = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + per_leader))
+    free = starts.withColumn("rank", next_ranks).join(taken, ["leader_id", "rank"], "left_anti")
+    unknown = lookup_join(free.distinct(), ranking, ["leader_class", "rank"])
+
     place = F.row_number().over(Window.partitionBy("leader_id").orderBy("rank"))
     return (
         unknown.withColumn("place", place)
@@ -100,13 +104,18 @@ def _rank_followers(affinities: DataFrame, following: DataFrame) -> DataFrame:
     """Each leader class's followers by descending ``pull``, exact down to the class's ``depth``."""
     by_share = following.withColumn("order", -F.col("attached_share"))
     within_class = number_rows(by_share, ["attached_class"], ["order", "attached_id"], "nth")
-    wanted = affinities.withColumn("nth", F.explode(F.sequence(F.lit(1), "depth")))
+    needed = affinities.groupBy("attached_class").agg(F.max("depth").alias("needed"))
+    tops = lookup_join(within_class, needed, ["attached_class"]).where("nth <= needed")
     pull = F.col("n_pairs") * F.col("attached_share")
-    candidates = lookup_join(wanted, within_class, ["attached_class", "nth"]).select(
-        "leader_class",
-        "attached_id",
-        F.col("attached_class.keyword").alias("attached_keyword"),
-        pull.alias("pull"),
-        (-pull).alias("order"),
+    candidates = (
+        lookup_join(tops, affinities, ["attached_class"])
+        .where("nth <= depth")
+        .select(
+            "leader_class",
+            "attached_id",
+            F.col("attached_class.keyword").alias("attached_keyword"),
+            pull.alias("pull"),
+            (-pull).alias("order"),
+        )
     )
-    return number_rows(candidates, ["leader_class"], ["order", "attached_id"], "rank").drop("order")
+    return stage(number_rows(candidates, ["leader_class"], ["order", "attached_id"], "rank"))

@@ -21,6 +21,9 @@ from rulepress.storage.scratch import stage
 MAX_VOCABULARY = 1 << 16
 MIN_ROWS_PER_TOKEN = 3
 
+# The tokens of a unit are hashed into this many buckets, however many rows it has.
+MAX_TOKENS_PER_UNIT = 1 << 20
+
 # Every row has this token, so that the vocabulary is never empty.
 _CONSTANT_TOKEN = ""
 
@@ -28,12 +31,13 @@ _CONSTANT_TOKEN = ""
 def predict_unit_role(datasheets: DataFrame, models: DataFrame, keywords: DataFrame) -> Predictions:
     """``predicted_role`` for every unit, from its model profiles and keywords."""
     statistics = F.array(*(F.concat(F.lit(f"{name}="), name) for name in MODEL_STATISTICS))
+    bucket = F.pmod(F.hash("token"), F.lit(MAX_TOKENS_PER_UNIT)).cast("string")
     tokens = (
         typed_model_profiles(models)
         .select("datasheet_id", F.explode(statistics).alias("token"))
         .union(keywords.select("datasheet_id", F.concat(F.lit("keyword="), F.lower("keyword"))))
         .groupBy(F.col("datasheet_id").alias("id"))
-        .agg(F.collect_set("token").alias("tokens"))
+        .agg(F.collect_set(bucket).alias("tokens"))
     )
     units = units_up_to(datasheets, "role").join(tokens, "id", "left")
     return _classify(units, "role", or_empty("tokens"), split_by="id")

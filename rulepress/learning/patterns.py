@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulepress.operators.joins import lookup_join
-from rulepress.plans.units import typed_model_profiles
+from rulepress.plans.units import keyword_tags, typed_model_profiles
 from rulepress.storage.scratch import checkpoint, measured, stage
 
 ARCHETYPE_STATISTICS = ("t", "sv", "w", "ld", "oc")
@@ -42,7 +42,8 @@ def cluster_unit_profiles(models: DataFrame, n_clusters: int = 6, seed: int = 1)
     k_means = KMeans(k=n_clusters, seed=seed, weightCol="count", solver="row")
     assigned = k_means.fit(distinct).transform(points).withColumnRenamed("prediction", "cluster")
 
-    centres = assigned.groupBy("cluster").agg(*(F.avg(name).alias(f"mean_{name}") for name in names))
+    means = (F.avg(name).alias(f"mean_{name}") for name in names)
+    centres = assigned.groupBy("cluster").agg(*means)
     distance = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in names)
     return assigned.join(F.broadcast(centres), "cluster").select(
         "datasheet_id", "cluster", distance.alias("squared_distance")
@@ -51,20 +52,16 @@ def cluster_unit_profiles(models: DataFrame, n_clusters: int = 6, seed: int = 1)
 
 def frequent_keyword_sets(keywords: DataFrame, percent: int = 1, at_least: int = 3) -> DataFrame:
     """The sets of two or more keywords that this percentage of the units, and this many, share."""
-    tags = stage(keywords.select("datasheet_id", F.lower("keyword").alias("keyword")).distinct())
-    tags = tags.where("datasheet_id != '' and keyword != ''")
-    n_units = tags.select("datasheet_id").distinct().count()
+    tags = keyword_tags(keywords)
+    n_units = tags.select("id").distinct().count()
     needed = max(at_least, -(-n_units * percent // 100))
 
     # Rare keywords cannot be in a frequent set. Leaving them out bounds the size of a basket.
     common = tags.groupBy("keyword").count().where(F.col("count") >= needed).select("keyword")
-    baskets, n_baskets = measured(
-        stage,
-        lookup_join(tags, common, ["keyword"])
-        .groupBy("datasheet_id")
-        .agg(F.collect_list("keyword").alias("items")),
-        F.count("*"),
-    )
+    listed = F.collect_list("keyword").alias("items")
+    baskets = lookup_join(tags, common, ["keyword"]).groupBy("id").agg(listed)
+    baskets, n_baskets = measured(stage, baskets, F.count("*"))
+
     # Half a unit less keeps floating-point error from moving the threshold.
     support = (needed - 0.5) / max(n_baskets, needed)
     found = FPGrowth(minSupport=support).fit(baskets).freqItemsets

@@ -23,9 +23,6 @@ from rulepress.storage.scratch import stage
 ROLE_BUCKETS = 128
 RIDGE = 1e-3
 
-_WEAPON_MEASURES = ("n_weapons", "strength", "range_inches", "piercing", "best_damage", "total_damage")
-_MEASURES = ("n_models", *MODEL_STATISTICS, *_WEAPON_MEASURES)
-
 
 def predict_points_cost(tables: Tables) -> Predictions:
     """``predicted_points`` for every unit with a base price, from its role, size and statistics.
@@ -58,7 +55,8 @@ def _measured_units(tables: Tables) -> DataFrame:
     models = typed_model_profiles(tables["datasheets_models"])
     profiles = models.groupBy(unit).agg(*(F.avg(name).alias(name) for name in MODEL_STATISTICS))
     damage = F.col("mean_attacks") * F.col("mean_damage")
-    weapons = typed_weapon_profiles(tables["datasheets_wargear"]).groupBy(unit).agg(
+    wargear = typed_weapon_profiles(tables["datasheets_wargear"])
+    weapons = wargear.groupBy(unit).agg(
         F.count("*").alias("n_weapons"),
         F.max("strength").alias("strength"),
         F.max("range_inches").alias("range_inches"),
@@ -68,17 +66,18 @@ def _measured_units(tables: Tables) -> DataFrame:
     )
     return (
         units_up_to(tables["datasheets"], "role")
+        .select("id", "role")
         .join(base_prices(tables["datasheets_models_cost"]), "id")
         .join(profiles, "id", "left")
         .join(weapons, "id", "left")
-        .select("id", "points", held_out("id").alias("held_out"), "role", *_MEASURES)
+        .withColumn("held_out", held_out("id"))
     )
 
 
 def _vectorize(units: DataFrame) -> DataFrame:
     """Add ``features``: the role, and for each measure its logarithm and whether it is missing."""
     numbers = {}
-    for name in _MEASURES:
+    for name in units.drop("id", "role", "points", "held_out").columns:
         numbers[f"log_{name}"] = F.coalesce(F.log(F.greatest(name, F.lit(1))), F.lit(0.0))
         numbers[f"no_{name}"] = F.isnull(name).cast("double")
     roles = FeatureHasher(inputCols=["role"], outputCol="roles", numFeatures=ROLE_BUCKETS)

@@ -20,8 +20,8 @@ def with_entry_states(blocks: DataFrame, n_places: int, fan_in: int = FAN_IN) ->
     """Replace ``moves`` by ``entry``, the state and the records closed before each block.
 
     ``blocks`` has ``file_id``, ``place`` (the block's order in its file, from 0 to below
-    ``n_places``, gaps allowed) and ``moves``, an array of ``struct<state, closed>`` indexed by entry
-    state. A file starts in state 0. The moves of its last block are never used and may be null.
+    ``n_places``, gaps allowed) and ``moves``, an array of ``struct<state, closed>`` indexed by
+    entry state. A file starts in state 0. The moves of its last block are unused and may be null.
     """
     carried = [name for name in blocks.columns if name not in ("file_id", "place", "moves")]
     members = sorted_list(F.struct("place", "moves", *carried)).alias("members")

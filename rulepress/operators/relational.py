@@ -84,7 +84,8 @@ def dedupe_by_key(
         F.min(F.struct(*order_by, *others)).alias("_least"),
         *(F.count("*").alias(name) for name in counts),
     )
-    return least.select(*(name if name in keys else f"_least.{name}" for name in rows.columns), *counts)
+    columns = (name if name in keys else f"_least.{name}" for name in rows.columns)
+    return least.select(*columns, *counts)
 
 
 def most_frequent(value: Column | str, count: Column | str) -> Column:

@@ -44,7 +44,9 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     pairs = lookup_join(_suffixed(ids, "a"), matches, ["kind_a"])
     pairs = salted_join(pairs, _suffixed(ids, "b"), ["kind_b"], rows_per_salt=_ROWS_PER_TILE)
     return pairs.where("kind_a != kind_b or id_a < id_b").select(
-        F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "similarity"
+        F.least("id_a", "id_b").alias("id_a"),
+        F.greatest("id_a", "id_b").alias("id_b"),
+        "similarity",
     )
 
 
@@ -86,7 +88,8 @@ def _candidate_kinds(kinds: DataFrame, threshold: Fraction) -> DataFrame:
             F.explode(signatures).alias("signature"),
         )
 
-    met = salted_join(signed(asked, "a"), signed(offered, "b"), ["signature"], "inner", _ROWS_PER_TILE)
+    larger, smaller = signed(asked, "a"), signed(offered, "b")
+    met = salted_join(larger, smaller, ["signature"], rows_per_salt=_ROWS_PER_TILE)
     in_order = "size_b < size_a or (size_b = size_a and kind_b <= kind_a)"
     large_enough = F.col("size_b") >= _at_least(threshold, F.col("size_a"))
     return met.where(in_order).where(large_enough).select("kind_a", "kind_b").distinct()

@@ -17,7 +17,7 @@ from rulepress.session import concurrently
 from rulepress.sources.archive import Archive
 from rulepress.sources.tables import table_path
 from rulepress.spec import RULE_EXPORT, ExportSpec
-from rulepress.storage.scratch import checkpoint, stage, store
+from rulepress.storage.scratch import stage, store
 
 LOADED = "loaded"
 
@@ -63,7 +63,8 @@ class Catalog:
         """One row per record and declared column: ``column_name``, ``raw_value`` and ``value``."""
         names = self.spec.columns_of(F.col("table_name")).alias("column_name")
         pairs = F.inline(F.arrays_zip(names, F.col("fields").alias("raw_value")))
-        return self.raw.select("dataset", "table_name", pairs).withColumn("value", scrub("raw_value"))
+        cells = self.raw.select("dataset", "table_name", pairs)
+        return cells.withColumn("value", scrub("raw_value"))
 
     def only(self, *names: str) -> Catalog:
         """The catalog narrowed to some tables. The files of the others are not even cut."""
@@ -85,9 +86,9 @@ class CheckedFiles:
     def __init__(self, archive: Archive, spec: ExportSpec = RULE_EXPORT):
         self.spec = spec
         self.datasets = archive.datasets
-        declared = archive.named(*spec.file_names).files
-        declared = checkpoint(declared.withColumn("table_name", spec.table_of(F.col("file_name"))))
-        self._blocks = BlockedFiles(archive.with_files(declared).own_lines(), spec.sep)
+        archive = archive.named(*spec.file_names).trimmed()
+        declared = archive.files.withColumn("table_name", spec.table_of(F.col("file_name")))
+        self._blocks = BlockedFiles(archive.lines, spec.sep)
 
         columns = spec.columns_of(F.col("table_name"))
         absent = F.array_except(columns, "names")

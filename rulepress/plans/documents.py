@@ -74,7 +74,8 @@ def detachment_documents(catalog: Tables) -> DataFrame:
         entry = F.struct(*rules.drop("dataset", "detachment_id").columns)
         listed = rules.groupBy("dataset", "detachment_id").agg(sorted_list(entry).alias(name))
         detachments = detachments.join(listed.withColumnRenamed("detachment_id", "id"), KEY, "left")
-    return detachments.select(*KEY, "name", "faction_id", "faction_name", *map(or_empty, DETACHMENT_RULES))
+    lists = map(or_empty, DETACHMENT_RULES)
+    return detachments.select(*KEY, "name", "faction_id", "faction_name", *lists)
 
 
 def enhancement_documents(catalog: Tables) -> DataFrame:
@@ -112,15 +113,13 @@ def unit_detachment_options(catalog: Tables) -> DataFrame:
         rule = F.col(rule_id).alias("rule_id")
         return catalog[table].select("dataset", F.lit(kind).alias("kind"), rule, other)
 
-    rules = union_entities(
-        *(of_kind(kind, table, "id", "detachment_id") for kind, (table, _) in UNIT_RULES.items())
-    )
-    pairs = union_entities(
-        *(of_kind(kind, table, f"{kind}_id", "datasheet_id") for kind, (_, table) in UNIT_RULES.items())
-    )
+    rules, pairs = [], []
+    for kind, (rule_table, pair_table) in UNIT_RULES.items():
+        rules.append(of_kind(kind, rule_table, "id", "detachment_id"))
+        pairs.append(of_kind(kind, pair_table, f"{kind}_id", "datasheet_id"))
     options = lookup_join(
-        _of_known_units(pairs.distinct(), catalog),
-        rules.where("rule_id != ''").distinct(),
+        _of_known_units(union_entities(*pairs).distinct(), catalog),
+        union_entities(*rules).where("rule_id != ''").distinct(),
         ["dataset", "kind", "rule_id"],
     )
     lists = (

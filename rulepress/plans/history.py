@@ -67,7 +67,8 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
         for word in range(_FINGERPRINT_WORDS)
     )
     fingerprint = F.struct(F.sum("n_bytes").alias("n_bytes"), *sums).alias("fingerprint")
-    return number_rows(digests, ["file_id"], ["line_no"], "rank").groupBy("file_id").agg(fingerprint)
+    ranked = number_rows(digests, ["file_id"], ["line_no"], "rank")
+    return ranked.groupBy("file_id").agg(fingerprint)
 
 
 def export_change_feed(archive: Archive, spec: ExportSpec = RULE_EXPORT) -> DataFrame:
@@ -119,7 +120,7 @@ def ability_history(archive: Archive) -> DataFrame:
 
 
 def _successive_downloads(archive: Archive, spec: ExportSpec, with_first: bool) -> Catalog:
-    """The good downloads, each with the step that leads ``into`` it and the one ``out_of`` it.
+    """The good downloads, each with its ``step_in`` from the last and ``step_out`` to the next.
 
     A step is named after its newer download. ``with_first`` adds one from nothing to the first.
     """
@@ -130,11 +131,11 @@ def _successive_downloads(archive: Archive, spec: ExportSpec, with_first: bool)
             "file_id",
             "dataset",
             "table_name",
-            F.when(F.lit(with_first) | F.isnotnull("previous"), step).alias("into"),
+            F.when(F.lit(with_first) | F.isnotnull("previous"), step).alias("step_in"),
         )
     )
-    onward = files.select(F.col("into.previous_file_id").alias("file_id"), F.col("into").alias("out_of"))
-    compared = files.join(onward, "file_id", "left").dropna("all", subset=["into", "out_of"])
+    onward = files.selectExpr("step_in.previous_file_id as file_id", "step_in as step_out")
+    compared = files.join(onward, "file_id", "left").dropna("all", subset=["step_in", "step_out"])
     return checked.catalog(compared)
 
 
@@ -144,7 +145,7 @@ def _successive_table(archive: Archive, name: str, with_first: bool) -> DataFram
 
 def _per_step(rows: DataFrame) -> DataFrame:
     """Each row once for every ``step`` it takes part in, on the side that ``is_new`` tells."""
-    steps = F.explode(F.create_map(F.lit(True), "into", F.lit(False), "out_of"))
+    steps = F.explode(F.create_map(F.lit(True), "step_in", F.lit(False), "step_out"))
     return rows.select("*", steps.alias("is_new", "step")).dropna(subset="step")
 
 

@@ -16,7 +16,6 @@ from rulepress.plans.sync import ABILITY_DOCUMENTS, ABILITY_TABLES
 from rulepress.session import concurrently
 from rulepress.sources.documents import OutputFolder
 from rulepress.sources.tables import Tables
-from rulepress.storage.scratch import checkpoint
 
 PER_DATASET = ("dataset",)
 

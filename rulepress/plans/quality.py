@@ -35,7 +35,8 @@ def check_references(catalog: Catalog) -> DataFrame:
     The dangling counts are null where the table that the key points to is not loaded.
     """
     is_id = F.col("column_name") == "id"
-    target = F.when(is_id, F.col("table_name")).otherwise(look_up(FOREIGN_KEYS, F.col("column_name")))
+    pointed_at = look_up(FOREIGN_KEYS, F.col("column_name"))
+    target = F.when(is_id, F.col("table_name")).otherwise(pointed_at)
     counts = (
         catalog.cells()
         .withColumn("target", target)
@@ -76,7 +77,8 @@ def check_keys(catalog: Catalog) -> DataFrame:
         F.array(*(F.min(value) != F.max(value) for value in values)).alias("differs"),
     )
     differing = F.filter(declared, lambda _, at: F.get("differs", at))
-    return ids.where("id = '' or n_rows > 1").withColumn("differing_columns", differing).drop("differs")
+    faulty = ids.where("id = '' or n_rows > 1")
+    return faulty.withColumn("differing_columns", differing).drop("differs")
 
 
 def column_profile(catalog: Catalog) -> DataFrame:
@@ -142,11 +144,10 @@ def ability_wording_variants(links: DataFrame) -> DataFrame:
         .groupBy(F.lower("name").alias("name_key"), "description")
         .agg(F.count("*").alias("n_rows"))
     ).where("name_key != ''")
-    usual = (
-        wordings.groupBy("name_key")
-        .agg(most_frequent("description", "n_rows").alias("usual"), F.count("*").alias("n_wordings"))
-        .where("n_wordings > 1")
+    names = wordings.groupBy("name_key").agg(
+        most_frequent("description", "n_rows").alias("usual"), F.count("*").alias("n_wordings")
     )
+    usual = names.where("n_wordings > 1")
     is_usual = F.col("description") == F.col("usual")
     edits = F.levenshtein("description", "usual", MAX_EDIT_DISTANCE)
     distance = F.when(is_usual, 0).otherwise(let(edits, lambda n: F.when(n >= 0, n)))
@@ -157,9 +158,11 @@ def ability_wording_variants(links: DataFrame) -> DataFrame:
 
 def shared_abilities(abilities: DataFrame) -> DataFrame:
     """Wordings of catalog abilities that at least two datasets print, whatever ids they use."""
-    entries = abilities.where("id != '' and name != ''").select("name", "description", "dataset", "id")
-    per_dataset = entries.distinct().groupBy("name", "description", "dataset").agg(
-        F.count("*").alias("n_entries"), F.min("id").alias("first_id")
+    entries = abilities.select("name", "description", "dataset", "id").distinct()
+    per_dataset = (
+        entries.where("id != '' and name != ''")
+        .groupBy("name", "description", "dataset")
+        .agg(F.count("*").alias("n_entries"), F.min("id").alias("first_id"))
     )
     wordings = per_dataset.groupBy("name", "description").agg(
         F.count("*").alias("n_datasets"),
@@ -182,9 +185,10 @@ def _occurrences(items: Column) -> Column:
         tag = F.lit(stands_for_row).alias("stands_for_row")
         return F.transform(values, lambda item: F.struct(item.alias("item"), tag))
 
-    return F.inline(
-        let(items, lambda found: F.concat(tagged(found, False), tagged(F.array_distinct(found), True)))
-    )
+    def all_and_distinct(found: Column) -> Column:
+        return F.concat(tagged(found, False), tagged(F.array_distinct(found), True))
+
+    return F.inline(let(items, all_and_distinct))
 
 
 def _occurrence_counts() -> tuple[Column, Column]:

@@ -45,7 +45,8 @@ def ability_families(master: DataFrame) -> DataFrame:
         digest = F.base64(F.unhex(F.sha2(F.lower(non_empty(column)), 224)))
         return F.concat(F.lit(f" {column} "), digest)
 
-    abilities = stage(master.select("id", F.array(vertex("name"), vertex("description")).alias("texts")))
+    texts = F.array(vertex("name"), vertex("description")).alias("texts")
+    abilities = stage(master.select("id", texts))
     edges = abilities.select(F.explode("texts").alias("a"), F.col("id").alias("b"))
     return connected_groups(abilities, edges).toDF("id", "family_id", "family_size")
 
@@ -56,10 +57,11 @@ def similar_units(tables: Tables, threshold: Fraction = NEAR_COPY) -> DataFrame:
     def feature(kind: str, column: str) -> Column:
         return F.concat(F.lit(f"{kind}:"), F.lower(non_empty(column)))
 
+    ability = F.coalesce(feature("link", "ability_id"), feature("inline", "name"))
     kinds = {
         "datasheets_keywords": feature("keyword", "keyword"),
         "datasheets_wargear": feature("weapon", "name"),
-        "datasheets_abilities": F.coalesce(feature("link", "ability_id"), feature("inline", "name")),
+        "datasheets_abilities": ability,
     }
     features = stage(
         union_entities(

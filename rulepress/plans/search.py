@@ -54,7 +54,8 @@ def keyword_mentions(master: DataFrame, keyword_keys: DataFrame) -> DataFrame:
             F.size("words").alias("length"),
         )
     )
-    texts = stage(master.repartition(task_count(master), "id").select("id", words("description").alias("words")))
+    spread_out = master.repartition(task_count(master), "id")
+    texts = stage(spread_out.select("id", words("description").alias("words")))
 
     openers = phrases.groupBy("word").agg(F.collect_set("length").alias("lengths"))
     placed = texts.select("id", F.posexplode("words").alias("at", "word"))

@@ -38,11 +38,18 @@ def units_up_to(datasheets: DataFrame, last_column: str, scope: Sequence[str] =
     return dedupe_datasheets(datasheets.select(*scope, *leading), scope).drop("n_rows")
 
 
+def keyword_tags(keywords: DataFrame) -> DataFrame:
+    """The distinct pairs of a unit's ``id`` and a ``keyword`` in lower case, neither empty."""
+    tags = keywords.select(F.col("datasheet_id").alias("id"), F.lower("keyword").alias("keyword"))
+    return stage(tags.distinct()).where("id != '' and keyword != ''")
+
+
 def typed_model_profiles(models: DataFrame) -> DataFrame:
     """The distinct model profiles as numbers; ``unparsed`` names values that could not be read."""
     numbers = {name: values.model_statistic(name) for name in MODEL_STATISTICS}
     failures = (
-        F.when(number.isNull() & ~F.col(name).isin("", "-"), name) for name, number in numbers.items()
+        F.when(number.isNull() & ~F.col(name).isin("", "-"), name)
+        for name, number in numbers.items()
     )
     return models.distinct().select(
         "datasheet_id",
@@ -78,8 +85,9 @@ def _priced(costs: DataFrame) -> DataFrame:
 
 def _cheapest(priced: DataFrame) -> DataFrame:
     """``(datasheet_id, base)``: a unit's cheapest row that is no add-on."""
-    standalone = priced.withColumn("base", F.when(~F.col("is_addon") & F.isnotnull("points"), F.struct(*PRICE_ORDER)))
-    return standalone.groupBy("datasheet_id").agg(F.min("base").alias("base")).dropna(subset="base")
+    standalone = ~F.col("is_addon") & F.isnotnull("points")
+    base = F.min(F.when(standalone, F.struct(*PRICE_ORDER))).alias("base")
+    return priced.groupBy("datasheet_id").agg(base).dropna(subset="base")
 
 
 def unit_cost_options(costs: DataFrame) -> DataFrame:
@@ -128,9 +136,8 @@ def cost_rollup(datasheets: DataFrame, costs: DataFrame) -> DataFrame:
 
 def leader_attachments(datasheets: DataFrame, leaders: DataFrame, costs: DataFrame) -> DataFrame:
     """Which known unit can lead which other, with their names and their cheapest joint price."""
-    units = stage(
-        units_up_to(datasheets, "faction_id").join(base_prices(costs).drop("n_models"), "id", "left")
-    )
+    prices = base_prices(costs).select("id", "points")
+    units = stage(units_up_to(datasheets, "faction_id").join(prices, "id", "left"))
     either_way = Window.partitionBy(F.sort_array(F.array("leader_id", "attached_id")))
     pairs = (
         leaders.distinct()
@@ -140,14 +147,14 @@ def leader_attachments(datasheets: DataFrame, leaders: DataFrame, costs: DataFra
     for side in ("leader", "attached"):
         named = units.toDF(*(f"{side}_{name}" for name in units.columns))
         pairs = lookup_join(pairs, named, [f"{side}_id"])
-    return pairs.select(
+    return pairs.selectExpr(
         "leader_id",
         "attached_id",
         "leader_name",
         "attached_name",
-        F.expr("leader_faction_id = attached_faction_id and leader_faction_id != ''").alias("same_faction"),
+        "leader_faction_id = attached_faction_id and leader_faction_id != '' as same_faction",
         "mutual",
-        (F.col("leader_points").cast("bigint") + F.col("attached_points")).alias("min_points"),
+        "bigint(leader_points) + attached_points as min_points",
     )
 
 
@@ -195,8 +202,8 @@ def top_abilities_per_faction(datasheets: DataFrame, resolved: DataFrame, n: int
         .agg(F.count_distinct("datasheet_id").alias("n_units"))
     )
     # Spark applies the limit within each task before the shuffle, so no faction is sorted whole.
-    place = F.row_number().over(Window.partitionBy("faction_id").orderBy(F.desc("n_units"), "master_id"))
-    top = counts.withColumn("place", place).where(F.col("place") <= n)
+    by_use = Window.partitionBy("faction_id").orderBy(F.desc("n_units"), "master_id")
+    top = counts.withColumn("place", F.row_number().over(by_use)).where(F.col("place") <= n)
     return top.join(units.groupBy("faction_id").count(), "faction_id").select(
         "faction_id",
         "place",

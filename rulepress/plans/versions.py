@@ -24,7 +24,8 @@ _GROWTH = 16
 
 def file_versions(archive: Archive, sep: str = "|") -> DataFrame:
     """The archive's ``files`` with the ``version`` that each announces, null if it has none."""
-    lines = checkpoint(archive.own_lines().select("file_id", "line_no", row_text().alias("text")))
+    archive = archive.trimmed()
+    lines = checkpoint(archive.lines.select("file_id", "line_no", row_text().alias("text")))
     unreadable = lines.where(~F.is_valid_utf8("text")).select("file_id").distinct()
     versions = _read_versions(lines, _LINES_AT_FIRST, sep).join(unreadable, "file_id", "left_anti")
     return archive.files.join(versions, "file_id", "left")
@@ -55,7 +56,8 @@ def _read_versions(lines: DataFrame, n_lines: int, sep: str) -> DataFrame:
     versions = read.where("decided").drop("decided")
     if all_decided:
         return versions
-    longer = lookup_join(lines, read.where("not decided").select("file_id"), ["file_id"], "left_semi")
+    undecided = read.where("not decided").select("file_id")
+    longer = lookup_join(lines, undecided, ["file_id"], "left_semi")
     return versions.unionByName(_read_versions(longer, n_lines * _GROWTH, sep))
 
 
@@ -90,7 +92,7 @@ def refresh_reason(announced: Column, stored: Column) -> Column:
 
 
 def compare_versions(versions: DataFrame, state: DataFrame) -> DataFrame:
-    """Every dataset with ``source_version``, ``stored_version`` and the ``reason`` to refresh it."""
+    """Every dataset with ``source_version``, ``stored_version`` and any ``reason`` to refresh."""
     announced = versions.select("dataset", F.col("version").alias("source_version"))
     stored = state.select("dataset", F.col("version").alias("stored_version"))
     reason = refresh_reason(F.col("source_version"), F.col("stored_version"))

@@ -51,9 +51,10 @@ def attach_link_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw ability rows narrowed to the columns that the master needs; fails if one is absent."""
+    """The raw ability rows narrowed to the columns that the master needs, all required."""
     links = read_table(spark, data_dir, "datasheets_abilities")
-    return relational.select_contract(links, ["ability_id", *DEFINITION, "parameter", "datasheet_id"])
+    needed = ["ability_id", *DEFINITION, "parameter", "datasheet_id"]
+    return relational.select_contract(links, needed)
 
 
 def inline_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,8 @@ def union_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     linked = relational.attach_link_attributes(
         collect_memberships(spark, data_dir), linked_rows(spark, data_dir), "id", "ability_id"
     )
-    return relational.union_entities(linked.select(*MASTER_COLUMNS), with_empty_array(spark, data_dir))
+    generated = with_empty_array(spark, data_dir)
+    return relational.union_entities(linked.select(*MASTER_COLUMNS), generated)
 
 
 def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,9 @@ def points_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.points_changes(Archive.read(spark, data_dir))
 
 
-def entity_master_as_of(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
+def entity_master_as_of(
+    spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF
+) -> DataFrame:
     """Every dataset's ability documents as they stood at a past time."""
     return master_per_dataset(Archive.read(spark, data_dir).as_of(cut_off))
 

@@ -31,7 +31,8 @@ def repair_split_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_with_header_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repaired records with the width taken from the header, whatever the body holds."""
     lines = Archive.read(spark, data_dir).lines
-    return records.repair_split_records(lines, width=records.header_width()).select(*_RECORD_COLUMNS)
+    repaired = records.repair_split_records(lines, width=records.header_width())
+    return repaired.select(*_RECORD_COLUMNS)
 
 
 def strip_record_terminator(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,8 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     restore_folders(archive.current(), folder)
 
     landed = LandingFolder(spark, folder).archive(archive.datasets, RULE_EXPORT.file_names)
-    tables = catalog.store_catalog(catalog.CheckedFiles(landed).catalog(), scratch_path(spark, "catalog"))
+    loaded = catalog.CheckedFiles(landed).catalog()
+    tables = catalog.store_catalog(loaded, scratch_path(spark, "catalog"))
     return union_entities(
         *(
             table.select(

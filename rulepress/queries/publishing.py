@@ -32,8 +32,9 @@ def build_faction_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_detachment_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's detachments with their abilities, stratagems and enhancements nested."""
-    catalog = _catalog(spark, data_dir, "factions", "detachments", *documents.DETACHMENT_RULES.values())
-    return _publish_per_dataset("detachments", documents.detachment_documents(catalog), data_dir)
+    tables = ("factions", "detachments", *documents.DETACHMENT_RULES.values())
+    built = documents.detachment_documents(_catalog(spark, data_dir, *tables))
+    return _publish_per_dataset("detachments", built, data_dir)
 
 
 def build_enhancement_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulepress.operators.ordering import consecutive_ranges
 from rulepress.plans import sync, versions
 from rulepress.sources.archive import Archive
 from rulepress.sources.documents import OutputFolder
@@ -42,7 +43,8 @@ def commit_sync_state(spark: SparkSession, data_dir: str) -> DataFrame:
     sync.commit_sync_state(processed, output, RUN_TIME)
 
     state = versions.load_sync_state(output.manifests(datasets)).join(processed, "dataset", "left")
-    return state.select("dataset", "version", "last_sync_run", F.isnotnull("reason").alias("updated"))
+    updated = F.isnotnull("reason").alias("updated")
+    return state.select("dataset", "version", "last_sync_run", updated)
 
 
 def run_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +53,12 @@ def run_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents after a sync that stopped before storing any state and was started again."""
+    """The documents after a sync that stopped halfway through storing state and was run again."""
     datasets, input_dir, output_dir = _restored_folders(spark, data_dir)
-    sync.publish_changes(datasets, input_dir, output_dir)
+    written = sync.publish_changes(datasets, input_dir, output_dir).where("outcome = 'synced'")
+    reached = consecutive_ranges(written, F.col("n_documents"), 2)[-1]
+    sync.commit_sync_state(written.where(reached), OutputFolder(spark, output_dir), RUN_TIME)
+
     sync.run_sync(datasets, input_dir, output_dir, RUN_TIME)
     return sync.ability_documents(spark, output_dir)
 

@@ -25,7 +25,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session, or return the running one. Under ``spark-submit`` leave ``master`` out."""
     builder = SparkSession.builder.appName("rulepress").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

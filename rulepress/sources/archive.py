@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rulepress.operators.joins import lookup_join
 from rulepress.sources.tables import table_path
+from rulepress.storage.scratch import checkpoint, measured
 
 DATASETS_SCHEMA = "dataset string, title string, manifest string"
 FILES_SCHEMA = "file_id bigint, dataset string, file_name string, fetched_at timestamp_ntz"
@@ -35,13 +36,14 @@ class Archive:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Archive:
         """Open the Parquet tables ``datasets``, ``export_files`` and ``export_lines``."""
-        schemas = {
-            "datasets": DATASETS_SCHEMA,
-            "export_files": FILES_SCHEMA,
-            "export_lines": LINES_SCHEMA,
-        }
+
+        def table(name: str, schema: str) -> DataFrame:
+            return spark.read.schema(schema).parquet(table_path(folder, name))
+
         return cls(
-            *(spark.read.schema(ddl).parquet(table_path(folder, name)) for name, ddl in schemas.items())
+            table("datasets", DATASETS_SCHEMA),
+            table("export_files", FILES_SCHEMA),
+            table("export_lines", LINES_SCHEMA),
         )
 
     def with_files(self, files: DataFrame) -> Archive:
@@ -64,6 +66,10 @@ class Archive:
         limit = F.lit(cut_off.isoformat()).cast("timestamp_ntz")
         return self.with_files(self.files.where(F.col("fetched_at") <= limit))
 
-    def own_lines(self) -> DataFrame:
-        """The lines of the downloads in ``files``."""
-        return lookup_join(self.lines, self.files.select("file_id"), ["file_id"], "left_semi")
+    def trimmed(self) -> Archive:
+        """The archive with ``lines`` narrowed to the downloads that are left in ``files``."""
+        files, first, last = measured(checkpoint, self.files, F.min("file_id"), F.max("file_id"))
+        # Ids rise with arrival, so for a batch of recent files this range skips most of the table.
+        nearby = self.lines.where(F.col("file_id").between(first, last))
+        lines = lookup_join(nearby, files.select("file_id"), ["file_id"], "left_semi")
+        return Archive(self.datasets, files, lines)

@@ -90,7 +90,7 @@ class OutputFolder:
     def manifests(self, datasets: DataFrame) -> DataFrame:
         """``(dataset, manifest)`` as stored right now; the text is null where there is none."""
         files = read_small_files(datasets.select("dataset", _manifest_path()), self.root)
-        return checkpoint(files.select("dataset", F.col("content").cast("string").alias("manifest")))
+        return checkpoint(files.selectExpr("dataset", "string(content) as manifest"))
 
 
 def _replacing(rows: DataFrame, kind: str) -> DataFrameWriter:

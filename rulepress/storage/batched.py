@@ -18,11 +18,19 @@ from rulepress.storage import hadoop
 
 SNAPSHOT_EVERY = 16
 
+# Whatever the session's defaults, a batch replaces its whole folder and marks it as complete.
+_WHOLE_FOLDER = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 class AppendTable:
     """A table that holds the rows of all its batches."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+    ):
         self._spark = spark
         self._path = path
         self._schema = schema
@@ -42,10 +50,8 @@ class AppendTable:
     def write(self, rows: DataFrame, batch: int | None = None) -> None:
         """Store rows as the given batch, by default as the next one."""
         number = max(self.batches(), default=-1) + 1 if batch is None else batch
-        writer = self._to_store(rows.select(*self._columns), number).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self._path}/batch={number}", partitionBy=self._partition_by or None
-        )
+        writer = self._to_store(rows.select(*self._columns), number).write.options(**_WHOLE_FOLDER)
+        writer.parquet(f"{self._path}/batch={number}", "overwrite", self._partition_by or None)
 
     def _to_store(self, rows: DataFrame, batch: int) -> DataFrame:
         return rows
@@ -82,7 +88,7 @@ class KeyedTable(AppendTable):
         return rows.select(*self._columns)
 
     def with_stored(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The given rows, which have one row per key, together with the stored rows of their keys."""
+        """Rows with distinct keys, together with the stored rows of those keys."""
         return self.read(before).join(rows, self.keys, "left_semi").unionByName(rows)
 
     def _to_store(self, rows: DataFrame, batch: int) -> DataFrame:

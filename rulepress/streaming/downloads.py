@@ -56,7 +56,8 @@ class CurrentFiles(StreamJob):
         arrived = _mark_late(rows, keys, self._current.read(batch)).withColumns(
             {"n_downloads": F.lit(1), "n_late": F.col("is_late").cast("int")}
         )
-        self._current.write(summed(self._current.with_stored(checkpoint(summed(arrived)), batch)), batch)
+        touched = self._current.with_stored(checkpoint(summed(arrived)), batch)
+        self._current.write(summed(touched), batch)
 
     def result(self) -> DataFrame:
         return self._current.read()
@@ -93,7 +94,7 @@ class VersionChanges(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         archive = Archive.read(self.spark, self._archive_dir).with_files(rows)
         announced = file_versions(archive.named(self._spec.version_file), self._spec.sep)
-        initial = load_sync_state(archive.datasets).select("dataset", F.col("version").alias("initial"))
+        initial = load_sync_state(archive.datasets).selectExpr("dataset", "version as initial")
         known = checkpoint(
             initial.join(self._known.read(batch), "dataset", "left").select(
                 "dataset", "fetched_at", F.coalesce("version", "initial").alias("known_version")

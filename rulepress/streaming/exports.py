@@ -92,7 +92,8 @@ class RecordRepair(StreamJob):
         resumed = checkpoint(starts.join(self._open_files.read(batch), "file_id"))
         lead_in = resumed.selectExpr(
             "file_id",
-            "stack(2, start - 2, binary(header), start - 1, binary(unfinished)) as (line_no, content)",
+            "stack(2, start - 2, binary(header), start - 1, binary(unfinished))"
+            " as (line_no, content)",
         )
         text = BlockedFiles(lines.unionByName(lead_in), self._sep)
         files = stage(

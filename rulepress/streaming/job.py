@@ -41,7 +41,8 @@ class StreamJob(ABC):
         """Go on from the stored progress, until caught up or with a batch ``every`` so often."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.foreachBatch(self._run_batch).start(checkpointLocation=f"{self.folder}/progress")
+        writer = writer.option("checkpointLocation", f"{self.folder}/progress")
+        return writer.foreachBatch(self._run_batch).start()
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
         with scratch_scope(self.spark):

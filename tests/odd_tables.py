@@ -21,7 +21,17 @@ LINE_BREAKS = ["\r\n", *"\n\r\v\f\x1c\x1d\x1e\x85\N{LINE SEPARATOR}\N{PARAGRAPH
 
 IDS = [None, "", " 001 ", "<b>002</b>", "1", "a", "A", *(f"{n:03}" for n in range(1, 13))]
 ABILITY_IDS = [*IDS, "111000001", "111000003", "0111000002"]
-NAMES = [None, " ", "Shield", "shield", "<i>Shield</i>", "Dash\u2019s", "Iron Will", "iron  will", "\u00e9"]
+NAMES = [
+    None,
+    " ",
+    "Shield",
+    "shield",
+    "<i>Shield</i>",
+    "Dash\u2019s",
+    "Iron Will",
+    "iron  will",
+    "\u00e9",
+]
 PROSE = [
     None,
     "Blocks &amp;quot;one&amp;quot; hit &lt;twice&gt; &#x1F; &#12; &lt; &;",
@@ -33,11 +43,55 @@ PROSE = [
     'back\\slash "quoted" \x00 \x1f',
     "Shield " * 40,
 ]
-SIZES = [None, "5 models", "1 Warden and 4 Pikers", "4-9 Pikers", "9-4 Pikers", "0 models", "12345678901 x", "5"]
-COSTS = [None, "85", "85 pts", "085", "+10", "0", "\u2014", "90 PTS", "999999999", "1234567890", "120"]
+SIZES = [
+    None,
+    "5 models",
+    "1 Warden and 4 Pikers",
+    "4-9 Pikers",
+    "9-4 Pikers",
+    "0 models",
+    "12345678901 x",
+    "5",
+]
+COSTS = [
+    None,
+    "85",
+    "85 pts",
+    "085",
+    "+10",
+    "0",
+    "\u2014",
+    "90 PTS",
+    "999999999",
+    "1234567890",
+    "120",
+]
 STATISTICS = [None, "-", '6"', "3+", "5*", "4", "7+\u201d", "x", "1234567890", "2 +", "1"]
-DICE = [None, "2", "D6", "2d6 + 3", "D3+", "-1", "4+", '12"', "Melee", " ME LEE", "N/A", "12345", "0D0"]
-DATES = [None, "2025-02-28 10:00", "28.02.2025", "2025-02-30", "0000-00-00", "0000-01-01", "1.2.2025", "2024-12-315"]
+DICE = [
+    None,
+    "2",
+    "D6",
+    "2d6 + 3",
+    "D3+",
+    "-1",
+    "4+",
+    '12"',
+    "Melee",
+    " ME LEE",
+    "N/A",
+    "12345",
+    "0D0",
+]
+DATES = [
+    None,
+    "2025-02-28 10:00",
+    "28.02.2025",
+    "2025-02-30",
+    "0000-00-00",
+    "0000-01-01",
+    "1.2.2025",
+    "2024-12-315",
+]
 TYPES = [None, "Core", "core", "Wargear", "Melee", "MELEE "]
 
 VALUES = {
@@ -89,7 +143,12 @@ VERSION_FILES = [
     b"last_update|\n|v1|\n",
     b"last_update|\nv5\n",
 ]
-BROKEN_VERSION_FILES = [b"", b"last_update|\n", b"last_update|\n\nv1|\n", b"last_update|\nv1|\n\xff\n"]
+BROKEN_VERSION_FILES = [
+    b"",
+    b"last_update|\n",
+    b"last_update|\n\nv1|\n",
+    b"last_update|\nv1|\n\xff\n",
+]
 
 
 def write_odd_tables(folder: Path, seed: int = 0) -> None:
@@ -99,7 +158,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
     for name, n_rows in FIELD_TABLE_ROWS.items():
         table = RULE_EXPORT.table(name)
         schema = ", ".join(f"`{column.lower()}` string" for column in table.columns)
-        tables[name] = arrow_table(schema, [tuple(row.values()) for row in _rows(random, table, n_rows)])
+        tables[name] = arrow_table(schema, map(dict.values, _rows(random, table, n_rows)))
     tables["pages"] = arrow_table("page_id bigint, html string", enumerate(PROSE))
     for name, rows in tables.items():
         pq.write_table(rows, folder / f"{name}.parquet")
@@ -118,7 +177,10 @@ def _rows(random: Random, table: TableSpec, n_rows: int) -> list[dict[str, str |
             return SIZES
         return VALUES.get(column, IDS if column.endswith("_id") else PROSE)
 
-    rows = [{name: random.choice(choices(name.lower())) for name in table.columns} for _ in range(n_rows)]
+    rows = [
+        {name: random.choice(choices(name.lower())) for name in table.columns}
+        for _ in range(n_rows)
+    ]
     return rows + random.sample(rows, n_rows // 5)
 
 
@@ -152,12 +214,14 @@ def _export_tables(random: Random) -> dict[str, pa.Table]:
 
         def add(file_name: str, start: datetime, data: bytes, dataset: str = dataset) -> None:
             fetched_at = start + timedelta(minutes=random.choice([0, 0, 30, 61, 90]))
-            downloads.extend([(dataset, file_name, fetched_at, data)] * random.choice([0, 1, 1, 1, 2]))
+            n_attempts = random.choice([0, 1, 1, 1, 2])
+            downloads.extend([(dataset, file_name, fetched_at, data)] * n_attempts)
 
         for table in RULE_EXPORT.tables:
             rows = _rows(random, table, 30 if table.name.endswith("cost") else 10)
             for start in starts:
-                add(table.file_name, start, _export_file(random, table, random.sample(rows, len(rows) * 2 // 3)))
+                present = random.sample(rows, len(rows) * 2 // 3)
+                add(table.file_name, start, _export_file(random, table, present))
         for start in starts:
             add("Last_update.csv", start, random.choice(VERSION_FILES * 3 + BROKEN_VERSION_FILES))
         add("abilities.csv", starts[0], b"note\nfirst|\nsecond\n")
@@ -168,10 +232,12 @@ def _export_tables(random: Random) -> dict[str, pa.Table]:
         files.append((file_id, *described))
         # Wide gaps between line numbers put even a short file into several blocks.
         first, step = random.choice([(1, 1), (0, 300), (-2000, 700)])
-        lines += [(file_id, first + at * step, row) for at, row in enumerate(data.split(b"\n")[:-1])]
+        for at, row in enumerate(data.split(b"\n")[:-1]):
+            lines.append((file_id, first + at * step, row))
     random.shuffle(lines)
+    datasets = [(name, None, manifest) for name, manifest in MANIFESTS.items()]
     return {
-        "datasets": arrow_table(DATASETS_SCHEMA, [(name, None, text) for name, text in MANIFESTS.items()]),
+        "datasets": arrow_table(DATASETS_SCHEMA, datasets),
         "export_files": arrow_table(FILES_SCHEMA, files),
         "export_lines": arrow_table(LINES_SCHEMA, lines),
     }

@@ -84,7 +84,8 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(path.stem)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(path.stem)
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 

@@ -19,13 +19,15 @@ def test_restored_files_keep_their_bytes_and_a_long_one_is_written_in_parts(spar
     names = {1: ("plain", "empty.csv"), 2: ("_a b+c/%20*", ".odd"), 3: ("plain", "long.csv")}
     contents = {1: b"", 2: b"not utf-8 \xff\n\n", 3: b"".join(b"%d|\n" % n for n in range(30_000))}
     files = table(spark, FILES_SCHEMA, [(at, *name, None) for at, name in names.items()])
-    restore_folders(Archive(files.select("dataset"), files, lines_of(spark, contents, 7)), str(tmp_path))
+    archive = Archive(files.select("dataset"), files, lines_of(spark, contents, step=7))
+    restore_folders(archive, str(tmp_path))
 
     if spark.sparkContext.defaultParallelism > 1:
         assert len(list((tmp_path / "plain" / "long.csv").iterdir())) > 1
     landed = LandingFolder(spark, str(tmp_path)).archive()
     read = brute_force.file_bytes(landed.lines.collect())
-    found = {(row.dataset, row.file_name): read.get(row.file_id, b"") for row in landed.files.collect()}
+    listed = landed.files.select("file_id", "dataset", "file_name").collect()
+    found = {(dataset, name): read.get(file_id, b"") for file_id, dataset, name in listed}
     assert found == {names[at]: contents[at] for at in names}
 
 
@@ -35,7 +37,8 @@ def test_a_file_read_in_many_splits_keeps_its_order(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3001"}):
         rows = catalog.read_export(LandingFolder(spark, root).archive().lines)
         assert_same_rows(
-            rows.drop("file_id"), [(n + 1, ["id", "text"], [str(n), "firstsecond"]) for n in range(5000)]
+            rows.drop("file_id"),
+            [(n + 1, ["id", "text"], [str(n), "firstsecond"]) for n in range(5000)],
         )
 
 
@@ -70,7 +73,8 @@ def test_each_bad_file_is_reported_and_the_good_ones_load(spark, tmp_path):
     )
 
     catalog.store_catalog(checked.catalog(), str(tmp_path / "out"))
-    for parts in (spark.table("parts"), catalog.open_catalog(spark, str(tmp_path / "out"), SPEC)["parts"]):
+    reopened = catalog.open_catalog(spark, str(tmp_path / "out"), SPEC)
+    for parts in (spark.table("parts"), reopened["parts"]):
         assert parts.columns == ["dataset", "record_no", "id", "Name"]
         assert_same_rows(parts, [("good", 1, "007", "Bolt")])
 

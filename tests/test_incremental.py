@@ -127,7 +127,8 @@ def test_unit_batches_may_come_late_and_twice(spark, archive, odd_dir, tmp_path)
     recent = F.month("fetched_at") > 8
     for batch in (recent, ~recent, ~recent):
         UnitRegister(spark, str(tmp_path)).merge(downloads.where(batch), rows.where(batch))
-    assert_matches_sql(UnitRegister(spark, str(tmp_path)).read(), odd_dir, history_sql.UPSERT_DATASHEETS)
+    units = UnitRegister(spark, str(tmp_path)).read()
+    assert_matches_sql(units, odd_dir, history_sql.UPSERT_DATASHEETS)
 
 
 def test_extending_the_definitions_twice_changes_nothing(spark, archive, odd_dir, tmp_path):

@@ -79,7 +79,8 @@ def test_ability_types_beat_the_commonest(tables):
 def test_ability_types_with_no_label_or_only_one(spark, known, answer):
     rows = [("", "", "!" * n, known) for n in range(1, 9)] + [("", "", "", "")]
     links = table(spark, "ability_id string, name string, description string, type string", rows)
-    assert_same_rows(labels.predict_ability_type(links).rows.select("predicted_type"), [(answer,)] * 9)
+    predicted = labels.predict_ability_type(links).rows.select("predicted_type")
+    assert_same_rows(predicted, [(answer,)] * 9)
 
 
 def test_archetypes_are_tight_and_distances_are_to_their_means(tables):
@@ -123,7 +124,7 @@ def test_suggestions_recover_hidden_attachments(tables):
 
 def test_short_lists_of_suggestions_are_the_top_of_complete_ones(tables):
     def suggest(per_leader: int):
-        inputs = (tables[name] for name in ("datasheets", "datasheets_keywords", "datasheets_leader"))
+        inputs = tables["datasheets"], tables["datasheets_keywords"], tables["datasheets_leader"]
         return attachments.suggest_leader_attachments(*inputs, per_leader)
 
     complete = suggest(unit_ids(tables["datasheets"]).count())

@@ -23,7 +23,8 @@ from tests.support import assert_same_rows, table
 def skewed() -> list[tuple]:
     random = Random(0)
     keys = ["hot"] * 20 + [None, *"abcdefghijklmnopqrs"]
-    return [(random.choice(keys), n, random.randrange(1000)) for n in random.sample(range(9999), 3000)]
+    numbers = random.sample(range(9999), 3000)
+    return [(random.choice(keys), n, random.randrange(1000)) for n in numbers]
 
 
 @pytest.fixture
@@ -38,7 +39,7 @@ def groups_in_order(skewed: list[tuple]) -> list[list[tuple]]:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, as_if_large, rows, how):
-    other = table(spark, "key string, label int", [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("z", 5)])
+    other = table(spark, "label int, key string", enumerate(["hot", "hot", "a", None, "z"]))
     salted = salted_join(rows, other, ["key"], how, rows_per_salt=50)
     assert salted.columns == rows.join(other, "key", how).columns
     assert_same_rows(salted, rows.join(other, "key", how))
@@ -46,7 +47,8 @@ def test_salting_changes_no_result(spark, as_if_large, rows, how):
 
 def test_salting_spreads_even_exact_copies(spark, as_if_large):
     copies = spark.range(0, 64_000, numPartitions=64).select((F.col("id") < 0).alias("key"))
-    joined = salted_join(copies, table(spark, "key boolean", [(False,)]), ["key"], rows_per_salt=1000)
+    other = table(spark, "key boolean", [(False,)])
+    joined = salted_join(copies, other, ["key"], rows_per_salt=1000)
     per_task = joined.groupBy(F.spark_partition_id()).count()
     assert per_task.agg(F.max("count")).first()[0] < 64_000 / 3
 
@@ -111,7 +113,8 @@ def test_blank_keys_are_inline_unless_taken_as_written(spark):
 
 
 def test_memberships_keep_repeats(spark):
-    members = table(spark, "key int, value string, at int", [(1, "b", 1), (1, "", 3), (1, "b", 4), (1, "a", 2)])
+    listed = [(1, "b", 1), (1, "", 3), (1, "b", 4), (1, "a", 2)]
+    members = table(spark, "key int, value string, at int", listed)
     collected = relational.collect_memberships(members, ["key"], "value", "values")
     assert_same_rows(collected, [(1, ["", "a", "b", "b"])])
     in_order = relational.collect_memberships(members, ["key"], "value", "values", order_by="at")
@@ -120,15 +123,22 @@ def test_memberships_keep_repeats(spark):
 
 def test_dedupe_keeps_one_whole_row(rows, skewed):
     expected = [
-        (*min(group, key=lambda row: (row[2], row[1])), len(group)) for group in groups_in_order(skewed)
+        (*min(group, key=lambda row: (row[2], row[1])), len(group))
+        for group in groups_in_order(skewed)
     ]
-    assert_same_rows(relational.dedupe_by_key(rows, ["key"], ["value"], count_as="copies"), expected)
+    kept = relational.dedupe_by_key(rows, ["key"], ["value"], count_as="copies")
+    assert_same_rows(kept, expected)
 
 
 def test_stable_ids_continue_each_scope(spark):
     registry = table(spark, "scope string, key string, id string", [("s", "m", "111000001")])
-    arrived = table(spark, "scope string, key string", [("s", "z"), ("s", "m"), ("s", "a"), ("t", "m")])
+    arrived = table(spark, "scope string, key string", zip("ssst", "zmam"))
     assert_same_rows(
         relational.assign_stable_ids(arrived, registry, ["key"], ["key"], scope=["scope"]),
-        [("s", "m", "111000001"), ("s", "a", "111000002"), ("s", "z", "111000003"), ("t", "m", "111000001")],
+        [
+            ("s", "m", "111000001"),
+            ("s", "a", "111000002"),
+            ("s", "z", "111000003"),
+            ("t", "m", "111000001"),
+        ],
     )

@@ -43,7 +43,8 @@ def check(spark, name: str, data_dir: str) -> None:
 def outcomes(request, spark):
     """The selected queries' checks. They mostly wait for planning, so they run side by side."""
     data_dir = request.getfixturevalue(request.param)
-    selected = (item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames)
+    tests = (item for item in request.session.items if "outcomes" in item.fixturenames)
+    selected = (test.callspec.params for test in tests)
     names = [params["name"] for params in selected if params["outcomes"] == request.param]
     with settings(spark, SCENARIOS[request.param]), ThreadPoolExecutor(6) as threads:
         return {name: threads.submit(check, spark, name, data_dir) for name in names}

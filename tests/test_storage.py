@@ -35,9 +35,8 @@ def test_upserts_replace_by_key_and_keep_the_past(spark, keyed):
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, keyed):
     keyed.write(table(spark, SCHEMA, [("a", 1)]))
-    failing = spark.range(8).select(
-        F.lit("a").alias("key"), F.when(F.col("id") < 7, 2).otherwise(F.raise_error("stop")).alias("value")
-    )
+    value = F.when(F.col("id") < 7, 2).otherwise(F.raise_error("stop"))
+    failing = spark.range(8).select(F.lit("a").alias("key"), value.alias("value"))
     with pytest.raises(Exception, match="stop"):
         keyed.write(failing)
     assert_same_rows(keyed.read(), [("a", 1)])
@@ -63,7 +62,9 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
 def test_a_cluster_must_name_its_shared_folder():
     chosen = []
     context = SimpleNamespace(
-        master="yarn", setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None)
+        master="yarn",
+        setCheckpointDir=chosen.append,
+        getCheckpointDir=lambda: next(iter(chosen), None),
     )
     session = SimpleNamespace(sparkContext=context, conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -54,7 +54,10 @@ def test_a_second_run_touches_only_what_changed(spark, tmp_path):
     sync.run_sync(datasets, *folders, FIRST_RUN)
     untouched = {name: stored_files(output, name) for name in ("same", "breaks")}
 
-    changes = {"moves/Abilities.csv": ABILITIES.replace("1|S", "2|S"), "breaks/Abilities.csv": "id|\n1|"}
+    changes = {
+        "moves/Abilities.csv": ABILITIES.replace("1|S", "2|S"),
+        "breaks/Abilities.csv": "id|\n1|",
+    }
     write_files(tmp_path / "in", export("moves", "v0") | export("breaks", "v2") | changes)
     assert_same_rows(
         sync.run_sync(datasets, *folders, SECOND_RUN),
@@ -93,7 +96,8 @@ def test_a_restart_finishes_what_a_stopped_run_left(spark, tmp_path):
     folders = write_files(tmp_path / "in", export("done") | export("torn")), str(output)
     datasets = named(spark, "done", "torn")
     published = sync.publish_changes(datasets, *folders)
-    sync.commit_sync_state(published.where("dataset = 'done'"), OutputFolder(spark, str(output)), FIRST_RUN)
+    done = published.where("dataset = 'done'")
+    sync.commit_sync_state(done, OutputFolder(spark, str(output)), FIRST_RUN)
     # A made-up leftover of a write that was cut off.
     write_files(output, {"dataset=torn/documents=abilities/part-99999.json": '{"id": "1", "na'})
 

@@ -87,9 +87,8 @@ def test_typography_is_ascii_and_settles_at_once(spark, texts):
 
 
 def test_unicode_rules_keep_letters_and_trim_all_white_space(spark):
-    cleaned = evaluate(
-        spark, lambda column: text.scrub(column, text.UNICODE_RULES), ["\u3000<i>caf\xe9</i>\u2026\N{EM SPACE}"]
-    )
+    padded = "\N{IDEOGRAPHIC SPACE}<i>caf\xe9</i>\N{HORIZONTAL ELLIPSIS}\N{EM SPACE}"
+    cleaned = evaluate(spark, lambda column: text.scrub(column, text.UNICODE_RULES), [padded])
     assert cleaned == ["caf\xe9..."]
 
 
