@@ -44,6 +44,9 @@ def _parser() -> ArgumentParser:
         added.add_argument(
             "--dataset", action="append", help="may be repeated; by default every folder of input"
         )
+    commands.choices["load"].add_argument(
+        "--replace", action="store_true", help="replace the tables of an earlier load"
+    )
 
     add("list", _list)
     query = add("query", _query)
@@ -74,7 +77,8 @@ def _publish(arguments: Namespace) -> int:
 def _load(arguments: Namespace) -> int:
     """Store the declared tables of every dataset as cleaned Parquet tables."""
     checked = _checked_files(arguments)
-    catalog.store_catalog(checked.catalog(), arguments.output)
+    mode = "overwrite" if arguments.replace else "errorifexists"
+    catalog.store_catalog(checked.catalog(), arguments.output, mode)
     checked.report().groupBy("status").count().show()
     return 0
 

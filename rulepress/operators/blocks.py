@@ -51,7 +51,7 @@ class BlockedFiles:
         self._sep = sep
         self._fan_in = fan_in
         self._blocks, spread = measured(
-            partial(stage, options=_FOR_LARGE_ROWS),
+            partial(stage, **_FOR_LARGE_ROWS),
             _describe(_gather_blocks(lines, block_rows), sep),
             F.max("block") - F.min("block"),
         )
@@ -110,15 +110,11 @@ class ScannedBlocks:
         out if it is blank, unless more lines may follow and ``keep_blank_tail`` is set.
         """
         pieces = self._cut()
-        whole = pieces.where("not at_edge").select("file_id", "record_no", *self.carried, "lines")
-        mended = (
-            pieces.where("has_neighbour and at_edge")
-            .groupBy("file_id", "record_no")
-            .agg(
-                *(F.first(name).alias(name) for name in self.carried),
-                concat_in_order("lines", by="block").alias("lines"),
-            )
-        )
+        record = ("file_id", "record_no", *self.carried)
+        whole = pieces.where("not at_edge").select(*record, "lines")
+        # ``has_neighbour`` is implied, but is known before the text is cut.
+        parts = pieces.where("has_neighbour and at_edge")
+        mended = parts.groupBy(*record).agg(concat_in_order("lines", by="block").alias("lines"))
         records = whole.unionByName(mended).withColumn("record", F.replace("lines", F.lit("\n")))
         return records if keep_blank_tail else records.where(~is_blank(F.col("lines")))
 

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulepress.functions.arrays import empty_strings, or_empty
-from rulepress.functions.delimited import pick_fields
+from rulepress.functions.delimited import pick_fields, split_fields
 from rulepress.functions.text import scrub, scrub_columns
 from rulepress.operators.blocks import BlockedFiles, ScannedBlocks
 from rulepress.operators.records import parse_delimited, repair_split_records
 from rulepress.session import concurrently
 from rulepress.sources.archive import Archive
+from rulepress.sources.folders import read_lines
 from rulepress.sources.tables import table_path
 from rulepress.spec import RULE_EXPORT, ExportSpec
 from rulepress.storage.scratch import stage, store
@@ -31,6 +33,22 @@ def read_export(lines: DataFrame, sep: str = "|") -> DataFrame:
     return parsed.withColumn("fields", _scrub_each("fields"))
 
 
+def read_export_file(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
+    """One file of any layout and size as a table of cleaned strings, named by its header."""
+    files = BlockedFiles(read_lines(spark, path), sep)
+    layout = files.layouts.first()
+    if layout is None or not layout.is_utf8:
+        raise ValueError(f"{path} is empty or not valid UTF-8")
+    pieces = split_fields(F.col("record"), sep).alias("fields")
+    records = files.scan(files.layouts.select("file_id", "width", "extent")).records()
+    return scrub_columns(records.select(pieces).select(*named_fields(layout.names)))
+
+
+def named_fields(names: Sequence[str]) -> list[Column]:
+    """The array ``fields`` as one column per name. Of a repeated name the first counts."""
+    return [F.get("fields", names.index(name)).alias(name) for name in dict.fromkeys(names)]
+
+
 def _scrub_each(values: str) -> Column:
     return F.transform(values, lambda value: scrub(value))
 
@@ -50,9 +68,8 @@ class Catalog:
     def __getitem__(self, name: str) -> DataFrame:
         """One table with its declared columns."""
         columns = self.spec.table(name).columns
-        values = (F.get("fields", at).alias(column) for at, column in enumerate(columns))
         known = (column for column in self.raw.columns if column not in ("table_name", "fields"))
-        table = self.raw.where(F.col("table_name") == name).select(*known, *values)
+        table = self.raw.where(F.col("table_name") == name).select(*known, *named_fields(columns))
         return scrub_columns(table, columns)
 
     def records(self) -> DataFrame:
@@ -166,18 +183,20 @@ def load_report(archive: Archive, spec: ExportSpec = RULE_EXPORT) -> DataFrame:
     return CheckedFiles(archive.current(), spec).report()
 
 
-def store_catalog(catalog: Catalog, folder: str) -> dict[str, DataFrame]:
+def store_catalog(
+    catalog: Catalog, folder: str, mode: str = "errorifexists"
+) -> dict[str, DataFrame]:
     """Store every table, cleaned, below ``folder`` and register a view under its name."""
     staged = catalog.staged()
 
     def store_table(name: str) -> DataFrame:
         rows = staged[name].drop("file_id", "fetched_at")
-        table = store(rows, table_path(folder, name))
+        table = store(rows, table_path(folder, name), mode=mode)
         table.createOrReplaceTempView(name)
         return table
 
-    names = catalog.spec.names
-    return dict(zip(names, concurrently(catalog.raw.sparkSession, store_table, names)))
+    writes = (partial(store_table, name) for name in catalog.spec.names)
+    return dict(zip(catalog.spec.names, concurrently(catalog.raw.sparkSession, *writes)))
 
 
 def open_catalog(

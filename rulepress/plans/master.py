@@ -22,6 +22,7 @@ from rulepress.operators.relational import (
     union_entities,
     with_empty_array,
 )
+from rulepress.session import concurrently
 from rulepress.storage.scratch import checkpoint, stage
 
 WORDING = ("name", "description")
@@ -102,15 +103,22 @@ def build_entity_master(
 
     Where a generated id is also a catalog id, the catalog wins and no number shifts.
     """
-    linked = stage(linked_abilities(abilities, links, scope))
-    generated = _without_clashes(generated_abilities(links, scope), linked, scope)
-    return union_entities(linked, with_empty_array(generated.drop("n_rows"), "faction_ids"))
-
-
-def _without_clashes(generated: DataFrame, linked: DataFrame, scope: Sequence[str]) -> DataFrame:
+    linked, generated = _master_parts(abilities, links, scope)
+    return union_entities(linked, with_empty_array(generated, "faction_ids"))
+
+
+def _master_parts(
+    abilities: DataFrame, links: DataFrame, scope: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The linked abilities, and the generated ones whose ids those leave free."""
+    linked, generated = concurrently(
+        links.sparkSession,
+        lambda: stage(linked_abilities(abilities, links, scope)),
+        lambda: generated_abilities(links, scope).drop("n_rows"),
+    )
     # Few catalog ids even look like generated ones, so the definitions are hardly ever shuffled.
     rivals = linked.where(F.col("id").rlike(_LIKE_GENERATED_ID)).select(*scope, "id")
-    return lookup_join(generated, rivals, [*scope, "id"], "left_anti")
+    return linked, lookup_join(generated, rivals, [*scope, "id"], "left_anti")
 
 
 def resolve_unit_abilities(
@@ -119,7 +127,7 @@ def resolve_unit_abilities(
     """Every ability row of a unit with its ``origin``, its ``master_id`` and the master's text."""
     place = (*scope, "datasheet_id", "line")
     links = stage(links.select(*place, "ability_id", *DEFINITION, "parameter"))
-    used = stage(linked_abilities(abilities, links, scope).select(*scope, "id", *WORDING))
+    used, generated = _master_parts(abilities, links, scope)
     master_id = F.col("id").alias("master_id")
 
     linked = lookup_join(
@@ -129,7 +137,6 @@ def resolve_unit_abilities(
         "left",
     ).withColumn("origin", F.when(F.isnull("master_id"), "unknown").otherwise("catalog"))
 
-    generated = _without_clashes(generated_abilities(links, scope), used, scope)
     inline = lookup_join(
         inline_rows(links, "ability_id").withColumn("digest", _definition_digest()),
         generated.select(*scope, _definition_digest().alias("digest"), master_id),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -67,4 +68,5 @@ def publish_all_documents(checked: CheckedFiles, output: OutputFolder) -> DataFr
             "dataset", F.lit(name).alias("kind"), outcome.alias("outcome"), "n_documents"
         )
 
-    return union_entities(*concurrently(datasets.sparkSession, publish, DOCUMENT_KINDS))
+    jobs = (partial(publish, name) for name in DOCUMENT_KINDS)
+    return union_entities(*concurrently(datasets.sparkSession, *jobs))

@@ -17,12 +17,13 @@ from rulepress.operators.joins import lookup_join
 from rulepress.plans.catalog import CheckedFiles
 from rulepress.plans.master import build_entity_master, linked_abilities
 from rulepress.plans.versions import compare_versions, load_sync_state, read_source_versions
+from rulepress.session import concurrently
 from rulepress.sources.archive import Archive
 from rulepress.sources.documents import OutputFolder, render_manifest
 from rulepress.sources.folders import LandingFolder
 from rulepress.spec import RULE_EXPORT, ExportSpec
 from rulepress.storage.batched import KeyedTable
-from rulepress.storage.scratch import checkpoint, store
+from rulepress.storage.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ def run_sync(
     state = load_sync_state(output.manifests(datasets)).select(
         "dataset", F.col("version").alias("stored_version"), "last_sync_run"
     )
-    return checkpoint(outcomes.join(state, "dataset"))
+    return outcomes.join(state, "dataset")
 
 
 def publish_changes(
@@ -66,8 +67,12 @@ def publish_changes(
     """
     spark = datasets.sparkSession
     landing, output = LandingFolder(spark, input_dir), OutputFolder(spark, output_dir)
-    versions = read_source_versions(landing.archive(datasets, [spec.version_file]), spec)
-    compared = checkpoint(compare_versions(versions, load_sync_state(output.manifests(datasets))))
+    versions, state = concurrently(
+        spark,
+        lambda: read_source_versions(landing.archive(datasets, [spec.version_file]), spec),
+        lambda: load_sync_state(output.manifests(datasets)),
+    )
+    compared = stage(compare_versions(versions, state))
 
     due = compared.where("reason is not null and source_version is not null")
     checked = CheckedFiles(landing.archive(due, spec.file_names), spec)
@@ -107,7 +112,8 @@ def convert_datasets(
     outcome = F.when(F.isnull("n_documents"), "failed").otherwise("converted")
     report = datasets.select("dataset").join(counts, "dataset", "left")
     report = report.select("dataset", outcome.alias("outcome"), "n_documents")
-    return store(report, f"{output_dir}/conversion_report")
+    conversion_reports(spark, output_dir).write(report)
+    return report
 
 
 def ability_documents(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -124,6 +130,12 @@ def load_reports(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/load_report", schema, ["dataset", "table_name"])
 
 
+def conversion_reports(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """How each dataset fared when it was last converted."""
+    schema = "dataset string, outcome string, n_documents bigint"
+    return KeyedTable(spark, f"{output_dir}/conversion_report", schema, ["dataset"])
+
+
 def master_per_dataset(archive: Archive, spec: ExportSpec = RULE_EXPORT) -> DataFrame:
     """The documents that a sync would write from the archive's current files."""
     checked = CheckedFiles(archive.current(), spec.only(*ABILITY_TABLES))
@@ -139,9 +151,13 @@ def _ability_tables(checked: CheckedFiles) -> list[DataFrame]:
 def _publish_abilities(
     checked: CheckedFiles, output: OutputFolder, build: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    load_reports(checked.files.sparkSession, output.root).write(checked.report())
-    documents = build(*_ability_tables(checked))
-    counts = output.publish(ABILITY_DOCUMENTS, documents, checked.datasets_with(*ABILITY_TABLES))
+    spark = checked.files.sparkSession
+    report, ready = checked.report(), checked.datasets_with(*ABILITY_TABLES)
+    counts, _ = concurrently(
+        spark,
+        lambda: output.publish(ABILITY_DOCUMENTS, build(*_ability_tables(checked)), ready),
+        lambda: load_reports(spark, output.root).write(report),
+    )
     log.info("Published ability documents and the load report below %s", output.root)
     return counts
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -33,13 +34,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently[Item, Result](
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """``job(item)`` for every item, several at a time, so that small jobs fill idle executors."""
+def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """The results of independent jobs, run side by side so that small ones fill idle executors."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as threads:
         futures = [
-            threads.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
-            for item in items
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(job))
+            for job in jobs
         ]
         return [future.result() for future in futures]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +12,15 @@ from pyspark.sql.types import StructType
 from rulepress.functions.control_files import MANIFEST_KEYS
 from rulepress.operators.joins import lookup_join
 from rulepress.operators.sizing import task_count
+from rulepress.session import concurrently
+from rulepress.storage import hadoop
 from rulepress.storage.files import read_small_files, write_small_files
 from rulepress.storage.scratch import checkpoint, measured, stage
 
 MANIFEST_FILE = "manifest.json"
 
+_WRITTEN_BY_SPARK = re.compile(r"part-.*\.json(\.\w+)?|_SUCCESS|_temporary|\..*\.crc")
+
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ENCODED_IN_PARTITIONS = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 
@@ -23,7 +29,13 @@ def write_json_documents(documents: DataFrame, path: str) -> int:
     """Replace the documents at ``path`` and return how many were written.
 
     Keys stand in column order, and a null value is written as JSON null rather than left out.
+    A folder that holds anything but earlier documents is refused, so a mistyped path costs nothing.
     """
+    names = hadoop.names_in(documents.sparkSession, path)
+    foreign = [name for name in names if not _WRITTEN_BY_SPARK.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds more than JSON documents, such as {foreign[0]}")
+
     written = Observation()
     counted = documents.observe(written, F.count("*").alias("n"))
     counted.write.json(path, mode="overwrite", ignoreNullFields=False)
@@ -56,13 +68,12 @@ class OutputFolder:
         documents = lookup_join(stage(documents), datasets, ["dataset"], "left_semi")
         # Ranges keep a small dataset in one file and spread a large one over many.
         ranged = documents.repartitionByRange(task_count(documents), *documents.columns[:2])
-        _replacing(ranged, kind).json(self.root, ignoreNullFields=False)
-
-        totals = datasets.join(documents.groupBy("dataset").count(), "dataset", "left")
-        counts, any_empty = measured(
-            checkpoint,
-            totals.select("dataset", F.coalesce("count", F.lit(0)).alias("n_documents")),
-            F.bool_or(F.col("n_documents") == 0),
+        found = documents.groupBy("dataset").agg(F.count("*").alias("n_documents"))
+        totals = datasets.join(found, "dataset", "left").fillna({"n_documents": 0})
+        _, (counts, any_empty) = concurrently(
+            self._spark,
+            lambda: _replacing(ranged, kind).json(self.root, ignoreNullFields=False),
+            lambda: measured(checkpoint, totals, F.bool_or(F.col("n_documents") == 0)),
         )
         if any_empty:
             # Only a partition that is written to is replaced, so these get one blank line.

@@ -35,6 +35,14 @@ def restore_folders(archive: Archive, root: str) -> None:
     write_line_files(files, archive.lines, root)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One text file as rows of ``(file_id, line_no, content)``."""
+    text = spark.read.text(path)
+    if len(hadoop.listed_files(text)) > 1:
+        raise ValueError(f"{path} names more than one file")
+    return _as_lines(text, F.lit(0).cast("bigint").alias("file_id"))
+
+
 class LandingFolder:
     """The files below ``root``, listed once and read in splits like any other large text.
 
@@ -81,14 +89,13 @@ class LandingFolder:
             parts = stage(parts)
             text = text.where(_may_be_among(path, parts))
 
-        content = F.col("value").cast("binary")
-        rows = _with_positions(text).select(path.alias("path"), "at", content.alias("content"))
+        rows = _as_lines(text, path.alias("path"))
         lines = lookup_join(rows, parts.select("path", "file_id", "first_line_no"), ["path"])
         fetched_at = F.lit(None).cast("timestamp_ntz").alias("fetched_at")
         return Archive(
             parts.select("dataset").distinct() if datasets is None else datasets,
             parts.where("is_first").select("file_id", "dataset", "file_name", fetched_at),
-            lines.selectExpr("file_id", "first_line_no + at as line_no", "content"),
+            lines.selectExpr("file_id", "first_line_no + line_no as line_no", "content"),
         )
 
 
@@ -121,8 +128,8 @@ def _may_be_among(path: Column, parts: DataFrame) -> Column:
     return _element(path, 1).isin(literals) & _element(path, 2).isin(literals)
 
 
-def _with_positions(text: DataFrame) -> DataFrame:
-    """Add ``at``, which rises with a file's lines: twice the offset of their split plus a count.
+def _as_lines(text: DataFrame, file: Column) -> DataFrame:
+    """``file``, ``content`` and a ``line_no`` that is twice the split's offset plus a row count.
 
     Splits cannot overlap because a line has at least one byte, and because Spark gives every split
     but a file's last a task of its own, unless the number of tasks is capped.
@@ -131,4 +138,5 @@ def _with_positions(text: DataFrame) -> DataFrame:
     has_room = (F.col("row") < 2 * length) | (start + length >= F.col("_metadata.file_size"))
     overrun = F.raise_error("too many splits in one task; raise spark.sql.files.maxPartitionNum")
     counted = text.withColumn("row", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK))
-    return counted.withColumn("at", F.when(has_room, 2 * start + F.col("row")).otherwise(overrun))
+    line_no = F.when(has_room, 2 * start + F.col("row")).otherwise(overrun).alias("line_no")
+    return counted.select(file, line_no, F.col("value").cast("binary").alias("content"))

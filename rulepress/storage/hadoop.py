@@ -34,6 +34,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, the name of a file, or nothing if the path does not exist."""
+    file_system, location = _locate(spark, path)
+    found = file_system.listStatus(location) if file_system.exists(location) else []
+    return [status.getPath().getName() for status in found]
+
+
 def listed_files(scan: DataFrame) -> list[str]:
     """The URLs that Spark has listed for a scan, empty files included.
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -62,15 +63,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, *partition_by: str, options: dict | None = None) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str, **options: Any) -> DataFrame:
     """Compute rows once as a Parquet table. For results whose readers prune or need their size."""
-    return store(rows, scratch_path(rows.sparkSession, "stage"), *partition_by, options=options)
+    return store(rows, scratch_path(rows.sparkSession, "stage"), *partition_by, **options)
 
 
-def store(rows: DataFrame, path: str, *partition_by: str, options: dict | None = None) -> DataFrame:
-    """Write rows as the Parquet table at ``path``, replacing an earlier one, and read it back."""
-    writer = rows.write.mode("overwrite").options(**(options or {}))
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+def store(
+    rows: DataFrame, path: str, *partition_by: str, mode: str = "errorifexists", **options: Any
+) -> DataFrame:
+    """Write rows as the Parquet table at ``path`` and read it back."""
+    rows.write.save(path, "parquet", mode, list(partition_by) or None, **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

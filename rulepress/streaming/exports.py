@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rulepress.functions.delimited import count_character, is_terminated
 from rulepress.operators.blocks import BlockedFiles
 from rulepress.operators.records import header_width
-from rulepress.plans.catalog import LOADED, CheckedFiles
+from rulepress.plans.catalog import LOADED, CheckedFiles, named_fields
 from rulepress.sources.archive import LINES_SCHEMA, Archive
 from rulepress.spec import RULE_EXPORT, ExportSpec
 from rulepress.storage.batched import AppendTable, KeyedTable
@@ -54,8 +54,7 @@ class ExportIngest(StreamJob):
 
     def table(self, name: str) -> DataFrame:
         """One table's records from all downloads so far, with its declared columns."""
-        columns = self._spec.table(name).columns
-        values = (F.get("fields", at).alias(column) for at, column in enumerate(columns))
+        values = named_fields(self._spec.table(name).columns)
         records = self.result().where(F.col("table_name") == name)
         return records.select("dataset", "file_id", "fetched_at", "record_no", *values)
 

@@ -99,11 +99,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the duration of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = spark.conf.getAll
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        for name in values:
+            spark.conf.unset(name)
+            if name in before:
+                spark.conf.set(name, before[name])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from rulepress.plans import catalog
 from rulepress.sources.archive import FILES_SCHEMA, Archive
 from rulepress.sources.documents import OutputFolder, read_json_documents, write_json_documents
@@ -22,8 +24,7 @@ def test_restored_files_keep_their_bytes_and_a_long_one_is_written_in_parts(spar
     archive = Archive(files.select("dataset"), files, lines_of(spark, contents, step=7))
     restore_folders(archive, str(tmp_path))
 
-    if spark.sparkContext.defaultParallelism > 1:
-        assert len(list((tmp_path / "plain" / "long.csv").iterdir())) > 1
+    assert len(list((tmp_path / "plain" / "long.csv").iterdir())) > 1
     landed = LandingFolder(spark, str(tmp_path)).archive()
     read = brute_force.file_bytes(landed.lines.collect())
     listed = landed.files.select("file_id", "dataset", "file_name").collect()
@@ -42,6 +43,24 @@ def test_a_file_read_in_many_splits_keeps_its_order(spark, tmp_path):
         )
 
 
+def test_splits_packed_into_few_tasks_are_refused_rather_than_mixed_up(spark, tmp_path):
+    write_files(tmp_path, {"Long.csv": "id|\n" + "1|\n" * 5000})
+    packed = {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.maxPartitionNum": "1"}
+    with settings(spark, packed), pytest.raises(Exception, match="too many splits"):
+        catalog.read_export_file(spark, str(tmp_path / "Long.csv"))
+
+
+def test_a_single_file_is_named_by_its_header(spark, tmp_path):
+    good = "id|a.b|id|\n007|<b>x\ny</b>|8|\n2|"
+    write_files(tmp_path, {"any.csv": good, "bad.csv": b"id|\n\xff|", "none.csv": ""})
+    read = catalog.read_export_file(spark, str(tmp_path / "any.csv"))
+    assert read.dtypes == [("id", "string"), ("a.b", "string")]
+    assert_same_rows(read, [("007", "xy"), ("2", "")])
+    for name in ("bad.csv", "none.csv", "*.csv"):
+        with pytest.raises(ValueError, match=r"\.csv"):
+            catalog.read_export_file(spark, str(tmp_path / name))
+
+
 def test_each_bad_file_is_reported_and_the_good_ones_load(spark, tmp_path):
     root = write_files(
         tmp_path / "in",
@@ -89,6 +108,13 @@ def test_json_keeps_nulls_and_key_order_and_replaces_earlier_output(spark, tmp_p
     assert [list(json.loads(line)) for line in lines] == [["z", "a"]] * 2
 
 
+def test_json_never_replaces_a_folder_with_other_files(spark, tmp_path):
+    write_files(tmp_path, {"notes.txt": "keep me"})
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_json_documents(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_publishing_replaces_only_the_named_datasets_even_by_nothing(spark, tmp_path):
     schema = "dataset string, id string"
     output = OutputFolder(spark, str(tmp_path))

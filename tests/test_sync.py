@@ -118,7 +118,7 @@ def test_convert_ignores_versions_and_reports_failures(spark, tmp_path):
     in_file_order = [("game", "1", "Shield", "Blocks", "Core", ["F2", "F1"])]
     assert_same_rows(sync.ability_documents(spark, folders[1]), in_file_order)
     assert_same_rows(
-        spark.read.parquet(f"{folders[1]}/conversion_report"),
+        sync.conversion_reports(spark, folders[1]).read(),
         [("game", "converted", 1), ("absent", "failed", None)],
     )
     assert [path.read_text() for path in tmp_path.rglob("manifest.json")] == [*manifest.values()]
