@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +15,7 @@ from rulepress.plans import catalog, publishing, sync
 from rulepress.session import build_session
 from rulepress.sources.documents import OutputFolder
 from rulepress.sources.folders import LandingFolder
-from rulepress.spec import RULE_EXPORT
+from rulepress.spec import RULE_EXPORT, ExportSpec
 
 SHOWN_ROWS = 50
 
@@ -36,17 +37,22 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    on_folders = {"sync": _sync, "convert": _convert, "publish": _publish, "load": _load}
-    for name, command in on_folders.items():
+    def add_on_folders(name: str, command: Callable[[Namespace], int]) -> ArgumentParser:
         added = add(name, command)
         added.add_argument("input", help="holds one folder of export files per dataset")
         added.add_argument("output", help="receives the results")
         added.add_argument(
             "--dataset", action="append", help="may be repeated; by default every folder of input"
         )
-    commands.choices["load"].add_argument(
-        "--replace", action="store_true", help="replace the tables of an earlier load"
-    )
+        return added
+
+    add_on_folders("sync", _sync)
+    add_on_folders("convert", _convert)
+    add_on_folders("publish", _publish)
+    add_on_folders("archive", _archive)
+    load = add_on_folders("load", _load)
+    load.add_argument("--replace", action="store_true", help="replace an earlier load's tables")
+    load.add_argument("--spec", type=Path, help="a JSON file that declares other tables")
 
     add("list", _list)
     query = add("query", _query)
@@ -76,13 +82,21 @@ def _publish(arguments: Namespace) -> int:
 
 def _load(arguments: Namespace) -> int:
     """Store the declared tables of every dataset as cleaned Parquet tables."""
-    checked = _checked_files(arguments)
+    spec = ExportSpec.from_json(arguments.spec.read_text()) if arguments.spec else RULE_EXPORT
+    checked = _checked_files(arguments, spec)
     mode = "overwrite" if arguments.replace else "errorifexists"
     catalog.store_catalog(checked.catalog(), arguments.output, mode)
     checked.report().groupBy("status").count().show()
     return 0
 
 
+def _archive(arguments: Namespace) -> int:
+    """Add the landed files to an archive of downloads, which the queries can then read."""
+    landed = LandingFolder(build_session(), arguments.input).archive(_named_datasets(arguments))
+    landed.append_to(arguments.output, datetime.now())
+    return 0
+
+
 def _list(_: Namespace) -> int:
     """List the queries."""
     for name, query in queries.available().items():
@@ -100,16 +114,20 @@ def _query(arguments: Namespace) -> int:
     return 0
 
 
+def _named_datasets(arguments: Namespace) -> DataFrame | None:
+    names = [(name,) for name in set(arguments.dataset or ())]
+    return build_session().createDataFrame(names, "dataset string") if names else None
+
+
 def _datasets(arguments: Namespace) -> DataFrame:
-    spark = build_session()
     if arguments.dataset:
-        return spark.createDataFrame([(name,) for name in set(arguments.dataset)], "dataset string")
-    return LandingFolder(spark, arguments.input).archive().datasets
+        return _named_datasets(arguments)
+    return LandingFolder(build_session(), arguments.input).archive().datasets
 
 
-def _checked_files(arguments: Namespace) -> catalog.CheckedFiles:
+def _checked_files(arguments: Namespace, spec: ExportSpec = RULE_EXPORT) -> catalog.CheckedFiles:
     landing = LandingFolder(build_session(), arguments.input)
-    return catalog.CheckedFiles(landing.archive(_datasets(arguments), RULE_EXPORT.file_names))
+    return catalog.CheckedFiles(landing.archive(_named_datasets(arguments), spec.file_names), spec)
 
 
 def _show_outcomes(report: DataFrame) -> int:

@@ -9,27 +9,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rulepress.functions.arrays import let
-from rulepress.functions.text import WHITE_SPACE
 
 BYTE_ORDER_MARK = "\ufeff"
 
 # The characters other than LF that end a line.
 OTHER_LINE_BREAKS = r"[\x0B\f\r\x1C\x1D\x1E\x85\x{2028}-\x{2029}]"
 
-# What may follow the delimiter that ends a record.
-PADDING = WHITE_SPACE + "\x1f"
+# Padding, which may follow the delimiter that ends a record, as the inside of a character class.
 PADDING_CLASS = r"\p{IsWhite_Space}\x1F"
 
 
-def _checked(sep: str) -> str:
-    if len(sep) != 1 or sep.isalnum() or sep.isspace():
-        raise ValueError(f"the delimiter must be one punctuation character, not {sep!r}")
-    return sep
-
-
 def delimiter_pattern(sep: str) -> str:
     """A regular expression for the delimiter, valid inside and outside a character class."""
-    return "\\" + _checked(sep)
+    if len(sep) != 1 or sep.isalnum() or sep.isspace():
+        raise ValueError(f"the delimiter must be one punctuation character, not {sep!r}")
+    return "\\" + sep
 
 
 def row_text() -> Column:
@@ -58,7 +52,7 @@ def is_blank(text: Column) -> Column:
 
 def is_terminated(text: Column, sep: str = "|") -> Column:
     """Whether a text ends in the delimiter, padding aside."""
-    return text.endswith(_checked(sep)) | F.rtrim(text, F.lit(PADDING)).endswith(sep)
+    return text.endswith(sep) | text.rlike(rf"{delimiter_pattern(sep)}[{PADDING_CLASS}]++\z")
 
 
 def without_last(text: Column) -> Column:
@@ -78,8 +72,9 @@ def unify_line_breaks(text: Column) -> Column:
 
 def strip_record_terminator(record: Column, sep: str = "|") -> Column:
     """Remove trailing padding, and then one final delimiter if there is one."""
-    padded = F.regexp_replace(F.rtrim(record, F.lit(PADDING)), delimiter_pattern(sep) + r"\z", "")
-    return F.when(record.endswith(sep), without_last(record)).otherwise(padded)
+    ending = rf"(?:{delimiter_pattern(sep)}|(?<![{PADDING_CLASS}]))[{PADDING_CLASS}]*+\z"
+    searched = F.regexp_replace(record, ending, "")
+    return F.when(record.endswith(sep), without_last(record)).otherwise(searched)
 
 
 def split_fields(record: Column, sep: str = "|") -> Column:

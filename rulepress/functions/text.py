@@ -33,6 +33,10 @@ WHITE_SPACE = (
     "\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
+# A tag, or in group 1 the rest of a text after a '<' that is never closed. Matching that rest
+# once keeps the search linear however many '<' it holds.
+TAG_OR_UNCLOSED = r"<[^>]++>|(<[^>]*+\z)"
+
 # Printable ASCII without '&' and '<' and without outer blanks: no rule changes such a text.
 _ALREADY_PLAIN = r"\A(?! )[ -%'-;=-~]*+(?<! )\z"
 
@@ -94,8 +98,7 @@ decode_entities = TextRule(_replace_each(ENTITIES), only_if=_holds("&"))
 breaks_to_newlines = TextRule(
     _substitute(r"<[bB][rR]\p{IsWhite_Space}*+/?>", "\n"), only_if=_holds("<")
 )
-# A '<' that is never closed is matched to the end and put back, which keeps the search linear.
-strip_tags = TextRule(_substitute(r"<[^>]++>|(<[^>]*+\z)", "$1"), only_if=_holds("<"))
+strip_tags = TextRule(_substitute(TAG_OR_UNCLOSED, "$1"), only_if=_holds("<"))
 normalize_punctuation = TextRule(_map_characters(PUNCTUATION), only_if=_NOT_ASCII)
 drop_non_ascii = TextRule(_substitute(r"[^\x00-\x7F]+", ""), only_if=_NOT_ASCII)
 normalize_newlines = TextRule(_substitute(r"\r\n?", "\n"), only_if=_holds("\r"))

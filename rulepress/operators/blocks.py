@@ -29,6 +29,8 @@ from rulepress.storage.scratch import measured, stage
 
 BLOCK_ROWS = 1024
 
+_BLOCKS_PER_SALT = 64
+
 # Spark decodes thousands of rows of a Parquet row group at once, so blocks get small row groups.
 _FOR_LARGE_ROWS = {
     "parquet.block.size": 8 << 20,
@@ -65,12 +67,9 @@ class BlockedFiles:
         ``width``. Any other columns are carried along to the records.
         """
         carried = [name for name in layouts.columns if name not in ("file_id", "extent")]
-        blocks = lookup_join(
-            self._blocks.select("file_id", "block", "shape"),
-            layouts,
-            ["file_id"],
-            rows_per_salt=self._fan_in,
-        )
+        outlines = self._blocks.select("file_id", "block", "shape")
+        blocks = lookup_join(outlines, layouts, ["file_id"], rows_per_salt=_BLOCKS_PER_SALT)
+
         block = F.col("block")
         place = block - F.col("extent.first_block")
         is_last = block == F.col("extent.last_block")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rulepress.operators.joins import lookup_join
@@ -23,7 +23,7 @@ def number_rows(
     """Add ``row_number()`` as a bigint. An empty ``group`` numbers the whole table."""
     sliced = _slice(rows, group, order)
     sizes = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_row").alias("first"))
-    before = F.coalesce(F.sum("size").over(_earlier_slices(group)), F.lit(0))
+    before = F.coalesce(F.sum("size").over(_earlier_slices()), F.lit(0))
     shifts = sizes.select("_slice", (before + 1 - F.col("first")).alias("_shift"))
     numbered = lookup_join(sliced, shifts, ["_slice"])
     return numbered.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
@@ -35,7 +35,7 @@ def with_preceding_max(
     """Add the greatest ``value`` among the group's earlier rows, null on its first row."""
     sliced = _slice(rows, group, order)
     peaks = sliced.groupBy("_slice").agg(F.max(value).alias("peak"))
-    carried = peaks.select("_slice", F.max("peak").over(_earlier_slices(group)).alias("_carried"))
+    carried = peaks.select("_slice", F.max("peak").over(_earlier_slices()).alias("_carried"))
     earlier_rows = _before_current(Window.partitionBy("_slice").orderBy("_row"))
     greatest = F.greatest("_carried", F.max(value).over(earlier_rows))
     return sliced.join(carried, "_slice").select(*rows.columns, greatest.alias(name))
@@ -57,21 +57,20 @@ def consecutive_ranges(rows: DataFrame, order: Column, n: int) -> list[Column]:
 
 
 def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, a group's part of one sorted range, and ``_row``, consecutive within it."""
     ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    # Inside a struct, null is a key like any other.
+    key = F.struct(*group) if group else F.lit(0)
+    slice_ = F.struct(key.alias("key"), F.spark_partition_id().alias("partition"))
     # Range bounds are sampled, so every reader of the slices must see the same execution.
     return checkpoint(
-        ordered.select(
-            "*",
-            F.struct(*group, F.spark_partition_id().alias("_partition")).alias("_slice"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
+        ordered.withColumns({"_slice": slice_, "_row": F.monotonically_increasing_id()})
     )
 
 
-def _earlier_slices(group: Sequence[str]):
-    keys = [F.col("_slice")[name] for name in group]
-    return _before_current(Window.partitionBy(*keys).orderBy("_slice._partition"))
+def _earlier_slices() -> WindowSpec:
+    return _before_current(Window.partitionBy("_slice.key").orderBy("_slice.partition"))
 
 
-def _before_current(window):
+def _before_current(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulepress.functions.text import non_empty
 from rulepress.operators.relational import linked_rows
 from rulepress.plans.catalog import Catalog
 from rulepress.plans.units import base_prices, units_up_to
+from rulepress.storage.scratch import checkpoint, measured
 
 # 2**15 HyperLogLog registers give a standard error of about 0.6 percent.
 HLL_REGISTER_BITS = 15
@@ -52,5 +53,6 @@ def approx_frequent_abilities(links: DataFrame, percent: int = 1) -> DataFrame:
     (suspects,) = ids.freqItems(["ability_id"], support=percent / 200).first()
     suspect = F.when(F.col("ability_id").isin(suspects), F.col("ability_id"))
     counts = ids.groupBy(suspect.alias("ability_id")).agg(F.count("*").alias("approx_links"))
-    totals = counts.withColumn("n_total", F.sum("approx_links").over(Window.partitionBy()))
-    return totals.dropna().where(F.col("approx_links") * 100 >= F.col("n_total") * percent)
+    counts, n_total = measured(checkpoint, counts, F.sum("approx_links"))
+    totals = counts.dropna().withColumn("n_total", F.lit(n_total).cast("bigint"))
+    return totals.where(F.col("approx_links") * 100 >= F.col("n_total") * percent)

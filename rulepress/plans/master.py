@@ -153,6 +153,26 @@ def _definition_digest() -> Column:
     return F.unhex(F.sha2(F.to_json(F.array(*DEFINITION)), 256))
 
 
+def entity_master_changes(old: DataFrame, new: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The ids that were ``added``, ``removed`` or ``changed`` between two masters.
+
+    A changed generated id usually stands for another ability now, which breaks saved lists.
+    """
+    keys, values = [*scope, "id"], MASTER_COLUMNS[1:]
+    both = old.select(*keys, F.struct(*values).alias("old")).join(
+        new.select(*keys, F.struct(*values).alias("new")), keys, "full"
+    )
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    differing = (F.when(F.col("old")[name] != F.col("new")[name], name) for name in values)
+    return both.where("not old <=> new").select(
+        *keys,
+        change.alias("change"),
+        F.array_compact(F.array(*differing)).alias("changed_columns"),
+        F.col("old.name").alias("old_name"),
+        F.col("new.name").alias("new_name"),
+    )
+
+
 def master_loss_report(abilities: DataFrame, links: DataFrame) -> DataFrame:
     """``(reason, id, n_rows)`` for the input rows that the master leaves out.
 

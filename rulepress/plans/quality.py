@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from rulepress.functions import text
 from rulepress.functions.arrays import let, sorted_list
+from rulepress.operators.blocks import BlockedFiles
 from rulepress.operators.joins import lookup_join
-from rulepress.operators.records import diagnose_records, repair_split_records
+from rulepress.operators.records import diagnose_records, header_width, repair_split_records
 from rulepress.operators.relational import inline_rows, linked_rows, most_frequent
 from rulepress.plans.catalog import Catalog
 from rulepress.spec import FOREIGN_KEYS, look_up
-from rulepress.storage.scratch import checkpoint, store
+from rulepress.storage.scratch import checkpoint, stage, store
 
 HTML_ENTITY = r"&(?:[A-Za-z][A-Za-z0-9]*+|#[0-9]++|#[xX][0-9A-Fa-f]++);"
+TAG_START = r"\A<(?:/?[A-Za-z]|[!?])"
 MAX_EDIT_DISTANCE = 50
 
 
@@ -29,6 +31,22 @@ def quarantine_damaged_records(
     return store(damaged.select(*columns), quarantine_path)
 
 
+def records_lost_to_width(lines: DataFrame, sep: str = "|") -> DataFrame:
+    """The files whose inferred width is not their header's, with the records found by each.
+
+    One over-wide line raises the width of its whole file, whose sound rows are then paired up.
+    """
+    files = BlockedFiles(lines, sep)
+    doubtful = stage(files.layouts.where(F.col("is_utf8") & (F.col("width") != header_width())))
+    inferred = files.scan(doubtful.select("file_id", "extent", "width"))
+    declared = files.scan(doubtful.select("file_id", "extent", header_width().alias("width")))
+    return (
+        doubtful.select("file_id", "width", header_width().alias("header_width"))
+        .join(inferred.record_counts(), "file_id")
+        .join(declared.record_counts().toDF("file_id", "n_records_by_header"), "file_id")
+    )
+
+
 def check_references(catalog: Catalog) -> DataFrame:
     """Per dataset, table and foreign key: how many values are empty, and how many dangle.
 
@@ -122,6 +140,20 @@ def deleted_characters(raw: DataFrame) -> DataFrame:
     )
 
 
+def prose_lost_to_tags(raw: DataFrame) -> DataFrame:
+    """The passages that cleaning would take for tags although they do not start like one."""
+    cells = raw.unpivot([], raw.columns, "column_name", "value")
+    decoded = text.apply_rules("value", (text.decode_entities, text.breaks_to_newlines))
+    spans = F.regexp_extract_all(decoded, F.lit(text.TAG_OR_UNCLOSED), 0)
+    prose = F.filter(spans, lambda span: span.endswith(">") & ~span.rlike(TAG_START))
+    return (
+        cells.where(F.col("value").contains("<"))
+        .select("column_name", _occurrences(prose))
+        .groupBy("column_name", F.col("item").alias("passage"))
+        .agg(*_occurrence_counts())
+    )
+
+
 def ability_type_conflicts(links: DataFrame) -> DataFrame:
     """Linked abilities whose links disagree on the type, with the type that most of them give."""
     counts = linked_rows(links, "ability_id").groupBy("ability_id", "type").count()

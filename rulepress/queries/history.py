@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulepress.operators.ordering import consecutive_ranges
-from rulepress.plans import history
+from rulepress.plans import history, master
 from rulepress.plans.catalog import CheckedFiles
 from rulepress.plans.registers import DefinitionRegister, UnitRegister
 from rulepress.plans.sync import master_per_dataset
+from rulepress.session import concurrently
 from rulepress.sources.archive import Archive
 from rulepress.spec import RULE_EXPORT
 from rulepress.storage.scratch import checkpoint, scratch_path
@@ -53,6 +54,17 @@ def entity_master_as_of(
     return master_per_dataset(Archive.read(spark, data_dir).as_of(cut_off))
 
 
+def entity_master_changes(
+    spark: SparkSession, data_dir: str, since: datetime = CUT_OFF
+) -> DataFrame:
+    """The ability documents that were added, removed or changed since a past time."""
+    archive = Archive.read(spark, data_dir)
+    old, new = concurrently(
+        spark, lambda: master_per_dataset(archive.as_of(since)), lambda: master_per_dataset(archive)
+    )
+    return master.entity_master_changes(old, new, ["dataset"])
+
+
 def upsert_datasheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit register after merging all unit downloads in batches, in order of arrival."""
     register = UnitRegister(spark, scratch_path(spark, "units"))

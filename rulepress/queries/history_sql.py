@@ -79,6 +79,20 @@ ENTITY_MASTER_AS_OF = f"""
 SELECT * FROM masters
 """
 
+_DIFFERING = ", ".join(
+    f"if(o.{name} <> n.{name}, '{name}', '')"
+    for name in ("name", "description", "type", "faction_ids")
+)
+
+ENTITY_MASTER_CHANGES = f"""
+SELECT dataset, id, if(o.id IS NULL, 'added', if(n.id IS NULL, 'removed', 'changed')) AS change,
+    [each FOR each IN [{_DIFFERING}] IF each <> ''] AS changed_columns,
+    o.name AS old_name, n.name AS new_name
+FROM ({ENTITY_MASTER_AS_OF}) o FULL JOIN ({EXPORT_VIEWS} SELECT * FROM masters) n
+    USING (dataset, id)
+WHERE change <> 'changed' OR len(changed_columns) > 0
+"""
+
 UPSERT_DATASHEETS = f"""{EXPORT_VIEWS}
 SELECT dataset, fields[1] AS id, fields[2] AS name, fields[3] AS faction_id, fields[5] AS role,
     file_id, min(fetched_at) OVER (PARTITION BY dataset, fields[1]) AS first_seen,

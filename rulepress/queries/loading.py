@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rulepress.functions import delimited
 from rulepress.operators import records
 from rulepress.operators.relational import union_entities
+from rulepress.operators.sizing import spread
 from rulepress.plans import catalog, quality
 from rulepress.sources.archive import Archive
 from rulepress.sources.folders import LandingFolder, restore_folders
@@ -19,7 +20,7 @@ _RECORD_COLUMNS = ("file_id", "record_no", "record", "n_lines", "n_pipes")
 
 def infer_record_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delimiters a complete record has in each readable file."""
-    return records.infer_record_width(Archive.read(spark, data_dir).lines)
+    return records.infer_record_width(spread(Archive.read(spark, data_dir).lines))
 
 
 def repair_split_records(spark: SparkSession, data_dir: str) -> DataFrame:

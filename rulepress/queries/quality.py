@@ -43,6 +43,16 @@ def deleted_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.deleted_characters(read_table(spark, data_dir, "datasheets_abilities"))
 
 
+def prose_lost_to_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of the ability rows, such as ``< 2 and 3 >``, that cleaning mistakes for tags."""
+    return quality.prose_lost_to_tags(read_table(spark, data_dir, "datasheets_abilities"))
+
+
+def records_lost_to_width(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files whose inferred width is not their header's, and how many records that costs them."""
+    return quality.records_lost_to_width(Archive.read(spark, data_dir).lines)
+
+
 def ability_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked abilities whose links disagree on the type."""
     return quality.ability_type_conflicts(FieldTables(spark, data_dir)["datasheets_abilities"])

@@ -1,6 +1,12 @@
 """DuckDB statements of the results of :mod:`rulepress.queries.quality`."""
 
-from rulepress.queries.views_sql import EXPORT_VIEWS, FIELD_VIEWS, TEXT_RULES, with_rules
+from rulepress.queries.views_sql import (
+    EXPORT_VIEWS,
+    FIELD_VIEWS,
+    TEXT_RULES,
+    record_views,
+    with_rules,
+)
 from rulepress.spec import FOREIGN_KEYS
 
 CHECK_REFERENCES = f"""{EXPORT_VIEWS},
@@ -57,19 +63,41 @@ SELECT name, description, count(DISTINCT dataset) AS n_datasets,
 FROM loaded_abilities WHERE id <> '' AND name <> '' GROUP BY ALL HAVING n_datasets > 1
 """
 
-_BEFORE_DELETION = with_rules("value", *list(TEXT_RULES)[:4])
 
-DELETED_CHARACTERS = f"""
+def _matches(pattern: str, before_rule: str) -> str:
+    """The view ``found``: what a pattern matches in the ability rows when a rule's turn comes."""
+    earlier_rules = list(TEXT_RULES)[: list(TEXT_RULES).index(before_rule)]
+    return f"""
 WITH found AS (
     SELECT row_no, column_name,
-        unnest(regexp_extract_all({_BEFORE_DELETION}, '[[:^ascii:]]')) AS deleted
+        unnest(regexp_extract_all({with_rules("value", *earlier_rules)}, '{pattern}')) AS item
     FROM (SELECT row_number() OVER () AS row_no, * FROM datasheets_abilities)
-    UNPIVOT (value FOR column_name IN (COLUMNS(* EXCLUDE (row_no)))))
-SELECT column_name, unicode(deleted) AS code_point, count(*) AS n_occurrences,
+    UNPIVOT (value FOR column_name IN (COLUMNS(* EXCLUDE (row_no)))))"""
+
+
+DELETED_CHARACTERS = f"""{_matches("[[:^ascii:]]", before_rule="drop_non_ascii")}
+SELECT column_name, unicode(item) AS code_point, count(*) AS n_occurrences,
     count(DISTINCT row_no) AS n_rows
 FROM found GROUP BY ALL
 """
 
+PROSE_LOST_TO_TAGS = f"""{_matches("<[^>]+>", before_rule="strip_tags")}
+SELECT column_name, item AS passage, count(*) AS n_occurrences, count(DISTINCT row_no) AS n_rows
+FROM found WHERE NOT regexp_matches(item, '^<(/?[[:alpha:]]|[!?])') GROUP BY ALL
+"""
+
+_RECORD_COUNTS = """
+SELECT file_id, width, len(names) AS header_width, count(record) AS n
+FROM (SELECT file_id, width, names FROM layouts) LEFT JOIN records USING (file_id) GROUP BY ALL"""
+
+RECORDS_LOST_TO_WIDTH = f"""
+SELECT file_id, width, header_width, inferred.n AS n_records, by_header.n AS n_records_by_header
+FROM ({record_views()} {_RECORD_COUNTS}) inferred
+JOIN ({record_views(width="len(names)")} {_RECORD_COUNTS}) by_header
+    USING (file_id, width, header_width)
+WHERE width <> header_width
+"""
+
 ABILITY_TYPE_CONFLICTS = f"""{FIELD_VIEWS}
 SELECT ability_id, sum(n)::BIGINT AS n_links, list(type ORDER BY type) AS types,
     first(type ORDER BY n DESC, type) AS main_type, max(n) / sum(n) AS main_share

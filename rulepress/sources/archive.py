@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from rulepress.operators.joins import lookup_join
 from rulepress.sources.tables import table_path
+from rulepress.storage import hadoop
 from rulepress.storage.scratch import checkpoint, measured
 
 DATASETS_SCHEMA = "dataset string, title string, manifest string"
 FILES_SCHEMA = "file_id bigint, dataset string, file_name string, fetched_at timestamp_ntz"
 LINES_SCHEMA = "file_id bigint, line_no bigint, content binary"
+_SCHEMAS = {"datasets": DATASETS_SCHEMA, "export_files": FILES_SCHEMA, "export_lines": LINES_SCHEMA}
 
 # Downloads of one file are ordered by these columns; the last is the current one.
 DOWNLOAD_ORDER = ("fetched_at", "file_id")
@@ -25,6 +27,10 @@ def download() -> Column:
     return F.struct(*DOWNLOAD_ORDER)
 
 
+def _local_time(moment: datetime) -> Column:
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 @dataclass(frozen=True)
 class Archive:
     """``datasets`` lists what is configured, ``files`` every download and ``lines`` their bytes."""
@@ -36,15 +42,34 @@ class Archive:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Archive:
         """Open the Parquet tables ``datasets``, ``export_files`` and ``export_lines``."""
-
-        def table(name: str, schema: str) -> DataFrame:
-            return spark.read.schema(schema).parquet(table_path(folder, name))
-
-        return cls(
-            table("datasets", DATASETS_SCHEMA),
-            table("export_files", FILES_SCHEMA),
-            table("export_lines", LINES_SCHEMA),
+        tables = (
+            spark.read.schema(schema).parquet(table_path(folder, name))
+            for name, schema in _SCHEMAS.items()
         )
+        return cls(*tables)
+
+    def append_to(self, folder: str, fetched_at: datetime) -> None:
+        """Add these files to the archive in ``folder`` as new downloads.
+
+        Lines are written first, so whoever sees a download in ``export_files`` finds it complete.
+        """
+        spark = self.files.sparkSession
+        for name in _SCHEMAS:
+            hadoop.make_folder(spark, table_path(folder, name))
+        stored = Archive.read(spark, folder)
+
+        # Lines count too: a stopped append may have left some behind without their files.
+        used = stored.files.select("file_id").union(stored.lines.select("file_id"))
+        new_id = F.col("file_id") + (used.agg(F.max("file_id") + 1).first()[0] or 0)
+        files = self.files.withColumns({"file_id": new_id, "fetched_at": _local_time(fetched_at)})
+        datasets = self.datasets.select("dataset").join(stored.datasets, "dataset", "left_anti")
+        additions = {
+            "export_lines": self.lines.withColumn("file_id", new_id),
+            "datasets": datasets,
+            "export_files": files,
+        }
+        for name, rows in additions.items():
+            rows.write.parquet(table_path(folder, name), mode="append")
 
     def with_files(self, files: DataFrame) -> Archive:
         """The archive narrowed to some of its downloads."""
@@ -63,8 +88,7 @@ class Archive:
 
     def as_of(self, cut_off: datetime) -> Archive:
         """Only what had been fetched at a past time, however late it arrived."""
-        limit = F.lit(cut_off.isoformat()).cast("timestamp_ntz")
-        return self.with_files(self.files.where(F.col("fetched_at") <= limit))
+        return self.with_files(self.files.where(F.col("fetched_at") <= _local_time(cut_off)))
 
     def trimmed(self) -> Archive:
         """The archive with ``lines`` narrowed to the downloads that are left in ``files``."""

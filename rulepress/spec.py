@@ -34,10 +34,15 @@ class ExportSpec:
     version_file: str = "Last_update.csv"
 
     @classmethod
-    def of(cls, columns: dict[str, str], **options: str) -> ExportSpec:
+    def of(cls, tables: dict[str, str], **options: str) -> ExportSpec:
         """Build a spec from ``{table title: column names separated by blanks}``."""
-        tables = (TableSpec(title, tuple(names.split())) for title, names in columns.items())
-        return cls(tuple(tables), **options)
+        declared = (TableSpec(title, tuple(names.split())) for title, names in tables.items())
+        return cls(tuple(declared), **options)
+
+    @classmethod
+    def from_json(cls, text: str) -> ExportSpec:
+        """Build a spec from text such as ``{"tables": {"Parts": "id name"}, "sep": ";"}``."""
+        return cls.of(**json.loads(text))
 
     @property
     def names(self) -> list[str]:

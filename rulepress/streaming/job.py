@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rulepress.operators.ordering import consecutive_ranges
+from rulepress.operators.sizing import task_count
 from rulepress.storage.scratch import scratch_path, scratch_scope
 
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A job whose progress and tables all lie in one folder.
@@ -37,12 +43,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Go on from the stored progress, until caught up or with a batch ``every`` so often."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Go on from the stored progress, until caught up or with a batch ``every`` so often.
+
+        Every batch commits every partition of Spark's state, however little it holds. Their number
+        is fixed by the first start, and is the session's number of shuffle partitions by default.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        return writer.foreachBatch(self._run_batch).start()
+        with _shuffle_partitions(self.spark, state_partitions):
+            return writer.foreachBatch(self._run_batch).start()
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
         with scratch_scope(self.spark):
@@ -60,5 +73,19 @@ def replay(job: StreamJob, table: DataFrame, order: Column, n_batches: int = 3)
     inbox = scratch_path(job.spark, "inbox")
     for in_range in consecutive_ranges(table, order, n_batches):
         table.where(in_range).write.parquet(inbox, mode="append")
-        job.start(job.spark.readStream.schema(table.schema).parquet(inbox)).awaitTermination()
+        stream = job.spark.readStream.schema(table.schema).parquet(inbox)
+        job.start(stream, state_partitions=task_count(table)).awaitTermination()
     return job.result()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Change the setting just long enough for a starting stream to copy it."""
+    name = "spark.sql.shuffle.partitions"
+    with _STARTING:
+        before = spark.conf.get(name)
+        spark.conf.set(name, count or before)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)

@@ -17,6 +17,8 @@ from rulepress.sources.archive import DATASETS_SCHEMA, FILES_SCHEMA, LINES_SCHEM
 from rulepress.spec import RULE_EXPORT, TableSpec
 from tests.support import arrow_table
 
+Rows = list[dict[str, str | None]]
+
 LINE_BREAKS = ["\r\n", *"\n\r\v\f\x1c\x1d\x1e\x85\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"]
 
 IDS = [None, "", " 001 ", "<b>002</b>", "1", "a", "A", *(f"{n:03}" for n in range(1, 13))]
@@ -158,7 +160,8 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
     for name, n_rows in FIELD_TABLE_ROWS.items():
         table = RULE_EXPORT.table(name)
         schema = ", ".join(f"`{column.lower()}` string" for column in table.columns)
-        tables[name] = arrow_table(schema, map(dict.values, _rows(random, table, n_rows)))
+        rows = _with_reprints(random, _rows(random, table, n_rows))
+        tables[name] = arrow_table(schema, map(dict.values, rows))
     tables["pages"] = arrow_table("page_id bigint, html string", enumerate(PROSE))
     for name, rows in tables.items():
         pq.write_table(rows, folder / f"{name}.parquet")
@@ -171,7 +174,7 @@ def write_empty_tables(folder: Path) -> None:
         pq.write_table(pq.read_schema(path).empty_table(), path)
 
 
-def _rows(random: Random, table: TableSpec, n_rows: int) -> list[dict[str, str | None]]:
+def _rows(random: Random, table: TableSpec, n_rows: int) -> Rows:
     def choices(column: str) -> list[str | None]:
         if column == "description" and table.name.endswith(("cost", "composition")):
             return SIZES
@@ -184,7 +187,23 @@ def _rows(random: Random, table: TableSpec, n_rows: int) -> list[dict[str, str |
     return rows + random.sample(rows, n_rows // 5)
 
 
-def _export_file(random: Random, table: TableSpec, rows: list[dict[str, str | None]]) -> bytes:
+def _with_reprints(random: Random, rows: Rows) -> Rows:
+    """The rows, and most of those of two units once more under each of a few other ids."""
+    key = next(iter(rows[0]))
+    originals = [row for row in rows if row[key] in ("003", "004")]
+    copies = [row | {key: f"{row[key]}-{n}"} for n in range(4) for row in originals]
+    reprinted = [dict.fromkeys(rows[0]) | {"id": f"00{u}-{n}"} for u in (3, 4) for n in range(4)]
+    return rows + (reprinted if key == "id" else [row for row in copies if random.random() < 0.8])
+
+
+def _edited(random: Random, table: TableSpec, rows: Rows) -> Rows:
+    """Two thirds of the rows, some with another value in their last column."""
+    last = table.columns[-1]
+    kept = random.sample(rows, len(rows) * 2 // 3)
+    return [row | {last: random.choice([row, row, random.choice(rows)])[last]} for row in kept]
+
+
+def _export_file(random: Random, table: TableSpec, rows: Rows) -> bytes:
     columns = list(table.columns)
     flaw = random.randrange(40)
     if flaw == 0:
@@ -220,7 +239,7 @@ def _export_tables(random: Random) -> dict[str, pa.Table]:
         for table in RULE_EXPORT.tables:
             rows = _rows(random, table, 30 if table.name.endswith("cost") else 10)
             for start in starts:
-                present = random.sample(rows, len(rows) * 2 // 3)
+                present = _edited(random, table, rows)
                 add(table.file_name, start, _export_file(random, table, present))
         for start in starts:
             add("Last_update.csv", start, random.choice(VERSION_FILES * 3 + BROKEN_VERSION_FILES))

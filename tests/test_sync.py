@@ -7,9 +7,11 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from rulepress import cli
-from rulepress.plans import sync
+from rulepress.plans import history, sync
+from rulepress.sources.archive import Archive
 from rulepress.sources.documents import OutputFolder
 from tests.support import assert_same_rows, table, write_files
 
@@ -141,3 +143,26 @@ def test_queries_run_from_the_command_line(spark, odd_dir, tmp_path, capsys):
     assert "load_sync_state" in capsys.readouterr().out
     assert cli.main(["query", "load_sync_state", odd_dir, "--output", str(tmp_path / "state")]) == 0
     assert spark.read.parquet(str(tmp_path / "state")).count() == 10
+
+
+def test_archived_landings_give_a_history(spark, tmp_path):
+    root, data_dir = write_files(tmp_path / "in", export("game")), str(tmp_path / "archive")
+    cli.main(["archive", root, data_dir])
+    write_files(tmp_path / "in", {"game/Abilities.csv": ABILITIES.replace("F1", "F3")})
+    cli.main(["archive", root, data_dir])
+
+    feed = history.export_change_feed(Archive.read(spark, data_dir))
+    assert_same_rows(
+        feed.selectExpr("dataset", "table_name", "fields[3]", "delta"),
+        [("game", "abilities", "F1", -1), ("game", "abilities", "F3", 1)],
+    )
+
+
+def test_load_takes_another_layout_and_replaces_only_on_request(spark, tmp_path):
+    spec = '{"tables": {"Parts": "name"}, "sep": ";"}'
+    write_files(tmp_path, {"spec.json": spec, "in/shop/Parts.csv": "id;name;\n1;Bo\nlt;\n"})
+    command = ["load", f"{tmp_path}/in", f"{tmp_path}/out", "--spec", f"{tmp_path}/spec.json"]
+    assert cli.main(command) == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/parts.parquet"), [("shop", 1, "Bolt")])
+    with pytest.raises(AnalysisException, match="already exists"):
+        cli.main(command)
