@@ -12,11 +12,10 @@ from rulepress.functions.arrays import let
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# The characters other than LF that end a line.
-OTHER_LINE_BREAKS = r"[\x0B\f\r\x1C\x1D\x1E\x85\x{2028}-\x{2029}]"
-
-# Padding, which may follow the delimiter that ends a record, as the inside of a character class.
-PADDING_CLASS = r"\p{IsWhite_Space}\x1F"
+# The insides of two character classes: what ends a line apart from LF, and the padding that may
+# follow the last delimiter of a record.
+OTHER_LINE_BREAKS = r"\x0B\f\r\x1C\x1D\x1E\x85\x{2028}-\x{2029}"
+PADDING = r"\p{IsWhite_Space}\x1F"
 
 
 def delimiter_pattern(sep: str) -> str:
@@ -47,12 +46,12 @@ def count_character(text: Column, character: str) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether a text is empty or nothing but padding."""
-    return text.rlike(rf"\A[{PADDING_CLASS}]*+\z")
+    return text.rlike(rf"\A[{PADDING}]*+\z")
 
 
 def is_terminated(text: Column, sep: str = "|") -> Column:
     """Whether a text ends in the delimiter, padding aside."""
-    return text.endswith(sep) | text.rlike(rf"{delimiter_pattern(sep)}[{PADDING_CLASS}]++\z")
+    return text.endswith(sep) | text.rlike(rf"{delimiter_pattern(sep)}[{PADDING}]++\z")
 
 
 def without_last(text: Column) -> Column:
@@ -67,12 +66,13 @@ def without_byte_order_mark(text: Column) -> Column:
 
 def unify_line_breaks(text: Column) -> Column:
     """The text with every kind of line break written as one LF."""
-    return F.regexp_replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), OTHER_LINE_BREAKS, "\n")
+    without_crlf = F.replace(text, F.lit("\r\n"), F.lit("\n"))
+    return F.regexp_replace(without_crlf, f"[{OTHER_LINE_BREAKS}]", "\n")
 
 
 def strip_record_terminator(record: Column, sep: str = "|") -> Column:
     """Remove trailing padding, and then one final delimiter if there is one."""
-    ending = rf"(?:{delimiter_pattern(sep)}|(?<![{PADDING_CLASS}]))[{PADDING_CLASS}]*+\z"
+    ending = rf"(?:{delimiter_pattern(sep)}|(?<![{PADDING}]))[{PADDING}]*+\z"
     searched = F.regexp_replace(record, ending, "")
     return F.when(record.endswith(sep), without_last(record)).otherwise(searched)
 

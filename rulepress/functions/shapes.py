@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rulepress.functions.arrays import let
 from rulepress.functions.delimited import (
-    PADDING_CLASS,
+    PADDING,
     count_character,
     delimiter_pattern,
     is_blank,
@@ -33,7 +33,7 @@ _FILLER = "x"
 def shape_of(text: str, sep: str) -> Column:
     """The text with the content of each field shortened to one character."""
     pipe = delimiter_pattern(sep)
-    return F.regexp_replace(text, rf"[^{pipe}{PADDING_CLASS}][^{pipe}\n]*+", _FILLER)
+    return F.regexp_replace(text, rf"[^{pipe}{PADDING}][^{pipe}\n]*+", _FILLER)
 
 
 @cache
@@ -89,7 +89,7 @@ def _record_pattern(sep: str, not_across: str = "") -> str:
     """
     pipe = delimiter_pattern(sep).replace("%", "%%")
     field = f"[^{pipe}{not_across}]*+{pipe}"
-    line_ends_here = rf"(?<={pipe})[{PADDING_CLASS}&&[^\n]]*+\n"
+    line_ends_here = rf"(?<={pipe})[{PADDING}&&[^\n]]*+\n"
     return rf"(?:{field}){{%d}}+(?:{line_ends_here}|{field}[^\n]*+\n)"
 
 

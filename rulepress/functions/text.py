@@ -122,8 +122,9 @@ def fill_null_text(column: Column | str) -> Column:
 
 def scrub(column: Column | str, rules: Sequence[TextRule] = ALL_RULES) -> Column:
     """Clean a text with some of this module's rules. The result is never null."""
-    text = fill_null_text(column)
-    return F.when(text.rlike(_ALREADY_PLAIN), text).otherwise(apply_rules(text, rules))
+    needs_work = ~F.rlike(column, F.lit(_ALREADY_PLAIN))
+    # With the constant last, Spark knows that the result is not null and adds no filter for it.
+    return F.coalesce(F.when(needs_work, apply_rules(column, rules)), column, F.lit(""))
 
 
 def scrub_columns(

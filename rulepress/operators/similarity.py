@@ -57,6 +57,7 @@ def _matchable_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     else, so they are equally similar to every other set.
     """
     members = stage(members.select("id", F.xxhash64("feature").alias("feature")).distinct())
+    members = _without_giant(members, threshold)
     holders = members.groupBy("feature").agg(F.count("*").alias("holders")).where("holders > 1")
     ranked = F.when(F.isnotnull("holders"), F.struct("holders", "feature"))
     sets = (
@@ -69,6 +70,15 @@ def _matchable_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     return sets.where(can_match).withColumn("kind", kind)
 
 
+def _without_giant(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Leave out a set that is too large for any other to match, so that it is never gathered."""
+    largest = members.groupBy("id").count().orderBy(F.desc("count")).take(2)
+    sizes = [size for _, size in largest] + [0, 0]
+    if sizes[1] >= threshold * sizes[0]:
+        return members
+    return members.where(F.col("id") != largest[0].id)
+
+
 def _candidate_kinds(kinds: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of kinds that may be similar; ``a`` is the larger, or the same kind as ``b``."""
     size = F.col("size")

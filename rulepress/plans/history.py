@@ -73,14 +73,16 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
 
 def export_change_feed(archive: Archive, spec: ExportSpec = RULE_EXPORT) -> DataFrame:
     """The rows that each good download adds (``delta`` > 0) or removes, against the one before."""
-    records = _successive_downloads(archive, spec, with_first=False).records()
-    step = ("step.file_id", "step.previous_file_id")
-    return (
-        _per_step(records)
-        .groupBy("dataset", "table_name", *step, "fields")
-        .agg(F.sum(F.when(F.col("is_new"), 1).otherwise(-1)).alias("delta"))
-        .where("delta != 0")
-    )
+
+    def net(changes: DataFrame) -> DataFrame:
+        row = ("dataset", "table_name", "file_id", "previous_file_id", "fields")
+        return changes.groupBy(*row).agg(F.sum("delta").alias("delta")).where("delta != 0")
+
+    raw = _per_step(_successive_downloads(archive, spec, with_first=False).raw)
+    delta = F.when(F.col("is_new"), 1).otherwise(-1).alias("delta")
+    signed = raw.select("dataset", "table_name", "step.*", "fields", delta)
+    # Most rows cancel out as they are, and need not be cleaned at all.
+    return net(Catalog(net(signed), spec).records())
 
 
 def points_changes(archive: Archive) -> DataFrame:

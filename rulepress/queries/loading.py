@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulepress.functions import delimited
@@ -63,7 +63,9 @@ def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "exports")
     restore_folders(archive.with_files(by_id), folder)
 
-    archived_id = F.substring_index("file_name", ".", 1).cast("bigint")
+    def archived_id(path: Column) -> Column:
+        return F.substring_index(F.substring_index(path, "/", -1), ".", 1).cast("bigint")
+
     return catalog.read_export(LandingFolder(spark, folder, archived_id).archive().lines)
 
 

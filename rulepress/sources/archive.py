@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulepress.operators.joins import lookup_join
+from rulepress.operators.ordering import number_rows
 from rulepress.sources.tables import table_path
 from rulepress.storage import hadoop
 from rulepress.storage.scratch import checkpoint, measured
@@ -33,7 +34,10 @@ def _local_time(moment: datetime) -> Column:
 
 @dataclass(frozen=True)
 class Archive:
-    """``datasets`` lists what is configured, ``files`` every download and ``lines`` their bytes."""
+    """``datasets`` lists what is configured, ``files`` the downloads and ``lines`` their bytes.
+
+    Narrowing an archive only narrows ``files``; :meth:`trimmed` then drops the other files' lines.
+    """
 
     datasets: DataFrame
     files: DataFrame
@@ -60,13 +64,16 @@ class Archive:
 
         # Lines count too: a stopped append may have left some behind without their files.
         used = stored.files.select("file_id").union(stored.lines.select("file_id"))
-        new_id = F.col("file_id") + (used.agg(F.max("file_id") + 1).first()[0] or 0)
-        files = self.files.withColumns({"file_id": new_id, "fetched_at": _local_time(fetched_at)})
-        datasets = self.datasets.select("dataset").join(stored.datasets, "dataset", "left_anti")
+        last_id = used.agg(F.max("file_id")).first()[0] or 0
+        files = number_rows(self.files, [], ["file_id"], "new_id")
+        lines = lookup_join(self.lines, files.select("file_id", "new_id"), ["file_id"])
+        file_id = (F.col("new_id") + last_id).alias("file_id")
         additions = {
-            "export_lines": self.lines.withColumn("file_id", new_id),
-            "datasets": datasets,
-            "export_files": files,
+            "export_lines": lines.select(file_id, "line_no", "content"),
+            "datasets": self.datasets.select("dataset").subtract(stored.datasets.select("dataset")),
+            "export_files": files.select(
+                file_id, "dataset", "file_name", _local_time(fetched_at).alias("fetched_at")
+            ),
         }
         for name, rows in additions.items():
             rows.write.parquet(table_path(folder, name), mode="append")

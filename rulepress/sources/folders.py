@@ -6,13 +6,13 @@ could not be a folder or file, or that Spark would take for hidden, are percent-
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulepress.operators.joins import lookup_join
+from rulepress.functions.text import non_empty
 from rulepress.sources.archive import Archive
 from rulepress.storage import hadoop
 from rulepress.storage.files import write_line_files
@@ -21,6 +21,9 @@ from rulepress.storage.scratch import stage
 # Up to this many folder and file names are put into a scan, so that other files are not opened.
 MAX_NAMES_IN_SCAN = 10_000
 
+# The elements of a path below the root.
+_FOLDER, _FILE, _PART = 1, 2, 3
+
 # Each part of a file has this many line numbers, enough for half as many bytes.
 _LINES_PER_PART = 1 << 40
 
@@ -40,63 +43,83 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path)
     if len(hadoop.listed_files(text)) > 1:
         raise ValueError(f"{path} names more than one file")
-    return _as_lines(text, F.lit(0).cast("bigint").alias("file_id"))
+    return _as_lines(text, file_id=F.lit(0).cast("bigint"), first_line_no=F.lit(0))
 
 
 class LandingFolder:
     """The files below ``root``, listed once and read in splits like any other large text.
 
-    Files are numbered as listed, unless ``file_id`` derives a unique number from ``dataset`` and
-    ``file_name``.
+    ``file_id`` turns the path ``<dataset>/<file name>`` into a number of its own, so that a line
+    knows its file without a join.
     """
 
-    def __init__(self, spark: SparkSession, root: str, file_id: Column | None = None):
-        self._root_url = hadoop.folder_url(spark, root)
-        self._text = spark.read.text(root, recursiveFileLookup=True)
+    def __init__(
+        self, spark: SparkSession, root: str, file_id: Callable[[Column], Column] = F.xxhash64
+    ):
+        root_url = hadoop.folder_url(spark, root)
+        text = spark.read.text(root, recursiveFileLookup=True)
+        self._path = F.substr("_metadata.file_path", F.lit(len(root_url) + 1))
+        self._text = text.where(_is_export(self._path))
+        self._file_id = file_id(_without_part(self._path))
 
         # An empty file gives no rows, so the files are taken from Spark's listing instead.
-        paths = [url.removeprefix(self._root_url) for url in hadoop.listed_files(self._text)]
-        columns = pa.array(paths, pa.string()), pa.array(range(len(paths)), pa.int64())
-        listing = spark.createDataFrame(pa.table(columns, names=["path", "index"]))
-
-        path = F.col("path")
-        part = F.regexp_substr(_element(path, 3), F.lit(r"\d+")).cast("bigint")
-        parts = listing.where(path.rlike(r"\A[^/]+/[^/]+(/part-\d{1,6})?\z")).withColumns(
-            {
-                "dataset": _decoded(_element(path, 1)),
-                "file_name": _decoded(_element(path, 2)),
-                "first_line_no": F.coalesce(part, F.lit(0)) * _LINES_PER_PART,
-            }
-        )
-        first_index = F.min("index").over(Window.partitionBy("dataset", "file_name"))
-        numbers = {
-            "file_id": first_index if file_id is None else file_id,
-            "is_first": F.col("index") == first_index,
-        }
-        self._parts = stage(parts.withColumns(numbers))
+        paths = [url.removeprefix(root_url) for url in hadoop.listed_files(text)]
+        listing = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+        self._files = stage(_number_files(listing, file_id))
 
     def archive(
         self, datasets: DataFrame | None = None, file_names: Sequence[str] | None = None
     ) -> Archive:
         """The files as an archive, optionally only those of some datasets or with some names."""
-        parts, text = self._parts, self._text
-        path = F.substr("_metadata.file_path", F.lit(len(self._root_url) + 1))
+        files, text = self._files, self._text
         if file_names is not None:
-            parts = parts.where(F.col("file_name").isin(*file_names))
-        if datasets is not None:
-            parts = parts.join(datasets, "dataset", "left_semi")
-        if parts is not self._parts:
-            parts = stage(parts)
-            text = text.where(_may_be_among(path, parts))
-
-        rows = _as_lines(text, path.alias("path"))
-        lines = lookup_join(rows, parts.select("path", "file_id", "first_line_no"), ["path"])
-        fetched_at = F.lit(None).cast("timestamp_ntz").alias("fetched_at")
-        return Archive(
-            parts.select("dataset").distinct() if datasets is None else datasets,
-            parts.where("is_first").select("file_id", "dataset", "file_name", fetched_at),
-            lines.selectExpr("file_id", "first_line_no + line_no as line_no", "content"),
-        )
+            files = files.where(F.col("file_name").isin(*file_names))
+            text = text.where(self._may_be_among(files, _FILE))
+        if datasets is None:
+            datasets = self._files.select("dataset").distinct()
+        else:
+            files = files.join(datasets, "dataset", "left_semi")
+            text = text.where(self._may_be_among(files, _FOLDER))
+
+        part = non_empty(F.substring_index(_element(self._path, _PART), "-", -1)).cast("bigint")
+        lines = _as_lines(text, self._file_id, F.coalesce(part, F.lit(0)) * _LINES_PER_PART)
+        undated = files.drop("path").withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
+        return Archive(datasets, undated, lines)
+
+    def _may_be_among(self, files: DataFrame, element: int) -> Column:
+        """A condition that all of the files meet, and that Spark checks before it opens one."""
+        names = files.select(_element(F.col("path"), element)).distinct()
+        found = names.limit(MAX_NAMES_IN_SCAN + 1).collect()
+        if len(found) > MAX_NAMES_IN_SCAN:
+            return F.lit(True)
+        return _element(self._path, element).isin([name for (name,) in found])
+
+
+def _number_files(listing: DataFrame, file_id: Callable[[Column], Column]) -> DataFrame:
+    whole = _without_part(F.col("path"))
+    clash = F.raise_error(F.format_string("%s and %s share an id", F.min(whole), F.max(whole)))
+    files = (
+        listing.where(_is_export(F.col("path")))
+        .groupBy(file_id(whole).alias("file_id"))
+        .agg(F.when(F.min(whole) == F.max(whole), F.min(whole)).otherwise(clash).alias("path"))
+    )
+    names = {"dataset": _FOLDER, "file_name": _FILE}
+    return files.withColumns(
+        {name: _decoded(_element(F.col("path"), element)) for name, element in names.items()}
+    )
+
+
+def _element(path: Column, number: int) -> Column:
+    return F.split_part(path, F.lit("/"), F.lit(number))
+
+
+def _without_part(path: Column) -> Column:
+    return F.substring_index(path, "/", _FILE)
+
+
+def _is_export(path: Column) -> Column:
+    is_part = path.rlike(r"\A[^/]+/[^/]+/part-\d{1,6}\z")
+    return path.contains("/") & ((_without_part(path) == path) | is_part)
 
 
 def _encoded(name: str) -> Column:
@@ -114,22 +137,8 @@ def _decoded(element: Column) -> Column:
     return element
 
 
-def _element(path: Column, number: int) -> Column:
-    return F.split_part(path, F.lit("/"), F.lit(number))
-
-
-def _may_be_among(path: Column, parts: DataFrame) -> Column:
-    """A condition that all of the parts meet, and that Spark checks before it opens a file."""
-    elements = F.explode(F.slice(F.split("path", "/"), 1, 2))
-    names = [name for (name,) in parts.select(elements).distinct().take(MAX_NAMES_IN_SCAN + 1)]
-    if len(names) > MAX_NAMES_IN_SCAN:
-        return F.lit(True)
-    literals = [F.lit(name) for name in names]
-    return _element(path, 1).isin(literals) & _element(path, 2).isin(literals)
-
-
-def _as_lines(text: DataFrame, file: Column) -> DataFrame:
-    """``file``, ``content`` and a ``line_no`` that is twice the split's offset plus a row count.
+def _as_lines(text: DataFrame, file_id: Column, first_line_no: Column) -> DataFrame:
+    """Number the lines of a scan by twice the offset of their split plus a row count.
 
     Splits cannot overlap because a line has at least one byte, and because Spark gives every split
     but a file's last a task of its own, unless the number of tasks is capped.
@@ -138,5 +147,6 @@ def _as_lines(text: DataFrame, file: Column) -> DataFrame:
     has_room = (F.col("row") < 2 * length) | (start + length >= F.col("_metadata.file_size"))
     overrun = F.raise_error("too many splits in one task; raise spark.sql.files.maxPartitionNum")
     counted = text.withColumn("row", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK))
-    line_no = F.when(has_room, 2 * start + F.col("row")).otherwise(overrun).alias("line_no")
-    return counted.select(file, line_no, F.col("value").cast("binary").alias("content"))
+    line_no = F.when(has_room, first_line_no + 2 * start + F.col("row")).otherwise(overrun)
+    content = F.col("value").cast("binary")
+    return counted.select(file_id, line_no, content).toDF("file_id", "line_no", "content")

@@ -1,7 +1,7 @@
 """Jobs on the stream of downloads: rows of ``(file_id, dataset, file_name, fetched_at)``.
 
-Downloads may arrive months late and must still count, so no job here uses a watermark. Their
-state grows with the files and datasets, not with the stream.
+Downloads may arrive months late and must still count, so no job here uses a watermark. They
+keep one row per file, per dataset or per half hour of a dataset, never one per download.
 """
 
 from __future__ import annotations

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from rulepress.plans import catalog
 from rulepress.sources.archive import FILES_SCHEMA, Archive
@@ -50,6 +51,12 @@ def test_splits_packed_into_few_tasks_are_refused_rather_than_mixed_up(spark, tm
         catalog.read_export_file(spark, str(tmp_path / "Long.csv"))
 
 
+def test_two_files_never_share_an_id(spark, tmp_path):
+    root = write_files(tmp_path, {"game/A.csv": "", "game/B.csv": ""})
+    with pytest.raises(Exception, match="game/A.csv and game/B.csv share an id"):
+        LandingFolder(spark, root, file_id=F.length)
+
+
 def test_a_single_file_is_named_by_its_header(spark, tmp_path):
     good = "id|a.b|id|\n007|<b>x\ny</b>|8|\n2|"
     write_files(tmp_path, {"any.csv": good, "bad.csv": b"id|\n\xff|", "none.csv": ""})
@@ -72,6 +79,7 @@ def test_each_bad_file_is_reported_and_the_good_ones_load(spark, tmp_path):
             "bad/Notes.csv": b"text;\nfine;\n\xff;\n",
             "thin/Parts.csv": "id;Name;\n\n",
             "thin/Notes.csv": "",
+            "stray.txt": "not in any dataset",
             "unlisted/Notes.csv": "text;\nignored;\n",
         },
     )

@@ -61,6 +61,7 @@ def test_similar_sets_finds_every_pair(spark, threshold):
             kept = random.sample(original, max(1, size - random.randint(0, changes)))
             added = random.sample(range(random.choice([400, 10**6])), random.randint(0, changes))
             sets[f"{len(sets):04}"] = {*kept, *added}
+    sets["giant"] = set(range(500))
 
     expected = [
         (a, b, float(similarity))
