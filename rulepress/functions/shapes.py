@@ -2,20 +2,16 @@
 
 The rule only looks at delimiters and line ends, so it cuts a text and its much shorter *shape* at
 the same lines. The *state* between two lines is the number of delimiters in the open record.
-All functions read the file's ``width`` from the column of that name.
-
-Building these expressions takes hundreds of calls to the JVM, so the public functions take column
-names and keep what they have built.
+The public functions take column names, and read the file's ``width`` from the column of that name.
 """
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rulepress.functions.arrays import let
+from rulepress.functions.caching import built_once
 from rulepress.functions.delimited import (
     PADDING,
     count_character,
@@ -29,14 +25,14 @@ from rulepress.functions.delimited import (
 _FILLER = "x"
 
 
-@cache
+@built_once
 def shape_of(text: str, sep: str) -> Column:
     """The text with the content of each field shortened to one character."""
     pipe = delimiter_pattern(sep)
     return F.regexp_replace(text, rf"[^{pipe}{PADDING}][^{pipe}\n]*+", _FILLER)
 
 
-@cache
+@built_once
 def terminated_counts(shape: str, sep: str) -> Column:
     """The distinct numbers of delimiters on the lines that end in one."""
     lines = F.array_distinct(F.split(shape, "\n"))
@@ -44,7 +40,7 @@ def terminated_counts(shape: str, sep: str) -> Column:
     return F.array_distinct(F.transform(terminated, lambda line: count_character(line, sep)))
 
 
-@cache
+@built_once
 def pieces(text: str, state: str, sep: str) -> Column:
     """The text cut after every record.
 
@@ -54,7 +50,7 @@ def pieces(text: str, state: str, sep: str) -> Column:
     return _pieces(F.col(text), F.col(state), sep)
 
 
-@cache
+@built_once
 def record_count(shape: str, state: str, sep: str) -> Column:
     """The records that end in a block, if no more text follows in its file."""
 
@@ -64,7 +60,7 @@ def record_count(shape: str, state: str, sep: str) -> Column:
     return let(pieces(shape, state, sep), count)
 
 
-@cache
+@built_once
 def moves(shape: str, sep: str) -> Column:
     """For each state a block can be entered in, the ``state`` after it and the records ``closed``.
 

@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rulepress.functions.caching import built_once
+
 # The HTML entities that are decoded, one after another. All others stay as they are.
 ENTITIES = {"&amp;": "&", "&nbsp;": " ", "&quot;": '"', "&apos;": "'", "&#39;": "'"}
 
@@ -139,9 +140,8 @@ def scrub_columns(
     return rows.withColumns({name: _scrub_named(name, tuple(rules)) for name in present})
 
 
-@lru_cache(maxsize=1024)
+@built_once
 def _scrub_named(name: str, rules: tuple[TextRule, ...]) -> Column:
-    """Kept because building the chain takes longer than cleaning a small table."""
     return scrub(column_named(name), rules)
 
 

@@ -6,13 +6,13 @@ could not be a folder or file, or that Spark would take for hidden, are percent-
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulepress.functions.text import non_empty
 from rulepress.sources.archive import Archive
 from rulepress.storage import hadoop
 from rulepress.storage.files import write_line_files
@@ -21,7 +21,8 @@ from rulepress.storage.scratch import stage
 # Up to this many folder and file names are put into a scan, so that other files are not opened.
 MAX_NAMES_IN_SCAN = 10_000
 
-# The elements of a path below the root.
+# The paths below the root that are read, and their elements.
+_EXPORT_PATH = r"^[^/]+/[^/]+(/part-[0-9]{1,6})?$"
 _FOLDER, _FILE, _PART = 1, 2, 3
 
 # Each part of a file has this many line numbers, enough for half as many bytes.
@@ -57,14 +58,16 @@ class LandingFolder:
         self, spark: SparkSession, root: str, file_id: Callable[[Column], Column] = F.xxhash64
     ):
         root_url = hadoop.folder_url(spark, root)
-        text = spark.read.text(root, recursiveFileLookup=True)
+        self._text = spark.read.text(root, recursiveFileLookup=True)
         self._path = F.substr("_metadata.file_path", F.lit(len(root_url) + 1))
-        self._text = text.where(_is_export(self._path))
         self._file_id = file_id(_without_part(self._path))
 
         # An empty file gives no rows, so the files are taken from Spark's listing instead.
-        paths = [url.removeprefix(root_url) for url in hadoop.listed_files(text)]
-        listing = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+        paths = [url.removeprefix(root_url) for url in hadoop.listed_files(self._text)]
+        exports = [path for path in paths if re.match(_EXPORT_PATH, path)]
+        if len(exports) < len(paths):
+            self._text = self._text.where(self._path.rlike(_EXPORT_PATH))
+        listing = spark.createDataFrame(pa.table({"path": pa.array(exports, pa.string())}))
         self._files = stage(_number_files(listing, file_id))
 
     def archive(
@@ -81,7 +84,8 @@ class LandingFolder:
             files = files.join(datasets, "dataset", "left_semi")
             text = text.where(self._may_be_among(files, _FOLDER))
 
-        part = non_empty(F.substring_index(_element(self._path, _PART), "-", -1)).cast("bigint")
+        name = F.col("_metadata.file_name")
+        part = F.when(name.startswith("part-"), F.substring(name, 6, 6).try_cast("bigint"))
         lines = _as_lines(text, self._file_id, F.coalesce(part, F.lit(0)) * _LINES_PER_PART)
         undated = files.drop("path").withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
         return Archive(datasets, undated, lines)
@@ -98,11 +102,8 @@ class LandingFolder:
 def _number_files(listing: DataFrame, file_id: Callable[[Column], Column]) -> DataFrame:
     whole = _without_part(F.col("path"))
     clash = F.raise_error(F.format_string("%s and %s share an id", F.min(whole), F.max(whole)))
-    files = (
-        listing.where(_is_export(F.col("path")))
-        .groupBy(file_id(whole).alias("file_id"))
-        .agg(F.when(F.min(whole) == F.max(whole), F.min(whole)).otherwise(clash).alias("path"))
-    )
+    only_path = F.when(F.min(whole) == F.max(whole), F.min(whole)).otherwise(clash)
+    files = listing.groupBy(file_id(whole).alias("file_id")).agg(only_path.alias("path"))
     names = {"dataset": _FOLDER, "file_name": _FILE}
     return files.withColumns(
         {name: _decoded(_element(F.col("path"), element)) for name, element in names.items()}
@@ -110,18 +111,14 @@ def _number_files(listing: DataFrame, file_id: Callable[[Column], Column]) -> Da
 
 
 def _element(path: Column, number: int) -> Column:
-    return F.split_part(path, F.lit("/"), F.lit(number))
+    # This also runs on every line, where ``split_part`` would compile a pattern each time.
+    return F.substring_index(F.substring_index(path, "/", number), "/", -1)
 
 
 def _without_part(path: Column) -> Column:
     return F.substring_index(path, "/", _FILE)
 
 
-def _is_export(path: Column) -> Column:
-    is_part = path.rlike(r"\A[^/]+/[^/]+/part-\d{1,6}\z")
-    return path.contains("/") & ((_without_part(path) == path) | is_part)
-
-
 def _encoded(name: str) -> Column:
     encoded = F.url_encode(name)
     for pattern, escape in {r"\+": "%20", r"\*": "%2A", r"\A_": "%5F", r"\A\.": "%2E"}.items():

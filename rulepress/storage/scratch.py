@@ -6,10 +6,11 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, lru_cache
 from typing import Any
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rulepress.storage.hadoop import TemporaryFolder
@@ -22,12 +23,17 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a session that runs on one machine may leave the setting out.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
+    return _checkpoint_folder(spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None))
+
+
+@lru_cache(maxsize=1)
+def _checkpoint_folder(context: SparkContext, configured: str | None) -> str:
+    if configured:
+        context.setCheckpointDir(configured)
+    elif context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rulepress-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="rulepress-"))
     return context.getCheckpointDir()
 
 

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,14 +60,10 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    chosen = []
-    context = SimpleNamespace(
-        master="yarn",
-        setCheckpointDir=chosen.append,
-        getCheckpointDir=lambda: next(iter(chosen), None),
-    )
-    session = SimpleNamespace(sparkContext=context, conf={})
+    context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    session = Mock(sparkContext=context, conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session)
     session.conf["spark.checkpoint.dir"] = "hdfs:///shared"
-    assert scratch.shared_folder(session) == "hdfs:///shared"
+    scratch.shared_folder(session)
+    context.setCheckpointDir.assert_called_once_with("hdfs:///shared")

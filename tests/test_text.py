@@ -1,3 +1,5 @@
+"""The text rules. All texts are made up, and most are deliberately garbled."""
+
 from __future__ import annotations
 
 import time
