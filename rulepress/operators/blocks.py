@@ -24,7 +24,7 @@ from rulepress.functions.arrays import concat_in_order
 from rulepress.functions.delimited import count_character, is_blank
 from rulepress.operators.block_scan import FAN_IN, with_entry_states
 from rulepress.operators.joins import lookup_join
-from rulepress.operators.sizing import fits_broadcast, task_count
+from rulepress.operators.sizing import check_for_broadcast, task_count
 from rulepress.storage.scratch import measured, stage
 
 BLOCK_ROWS = 1024
@@ -119,8 +119,8 @@ class ScannedBlocks:
 
     def _cut(self) -> DataFrame:
         """The text of every block cut at record ends; ``at_edge`` marks parts of records."""
-        entries = self.entries.drop("last_shape")
-        strategy = "broadcast" if fits_broadcast(entries) else "shuffle_hash"
+        entries, is_small = check_for_broadcast(self.entries.drop("last_shape"))
+        strategy = "broadcast" if is_small else "shuffle_hash"
         blocks = self.texts.join(entries.hint(strategy), ["file_id", "block"])
         bodies = blocks.withColumn("text", _body(F.col("text"), F.col("place")))
         pieces = shapes.pieces("text", "entry.state", self.sep)

@@ -34,7 +34,7 @@ def connected_groups(
     A group is named after its least id. Edges may also lead through vertices that are not among
     ``nodes``; those connect but do not count.
     """
-    labels = _label_components(edges, edges_per_task, seed=0).withColumnRenamed("node", "id")
+    labels = label_components(edges, edges_per_task).withColumnRenamed("node", "id")
     labelled = checkpoint(
         nodes.select("id").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     )
@@ -44,14 +44,16 @@ def connected_groups(
     return lookup_join(labelled, groups, ["label"]).drop("label")
 
 
-def _label_components(edges: DataFrame, edges_per_task: int, seed: int) -> DataFrame:
-    """``(node, label)``, the label being one member of the node's component."""
+def label_components(
+    edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, seed: int = 0
+) -> DataFrame:
+    """``(node, label)`` for the ends of edges ``(a, b)``; a label is a member of the component."""
     edges, n_edges = measured(stage, edges.where("a != b").distinct(), F.count("*"))
-    n_tasks = max(1, -(-n_edges // edges_per_task))
+    n_tasks = max(1, -(-(n_edges or 0) // edges_per_task))
     # Ranges keep a vertex's edges together, yet split those of a vertex that has too many.
-    stars = edges.repartitionByRange(n_tasks, "a", "b").mapInPandas(
-        partial(_collapse, seed=seed), "node string, root string"
-    )
+    shares = edges.coalesce(1) if n_tasks == 1 else edges.repartitionByRange(n_tasks, "a", "b")
+    kind = edges.schema["a"].dataType.simpleString()
+    stars = shares.mapInPandas(partial(_collapse, seed=seed), f"node {kind}, root {kind}")
     if n_tasks == 1:
         return stage(stars.withColumnRenamed("root", "label"))
 
@@ -63,7 +65,7 @@ def _label_components(edges: DataFrame, edges_per_task: int, seed: int) -> DataF
         )
     )
     between_tasks = nodes.select(F.col("label").alias("a"), F.explode("roots").alias("b"))
-    merged = _label_components(between_tasks, edges_per_task, seed + 1).toDF("label", "merged")
+    merged = label_components(between_tasks, edges_per_task, seed + 1).toDF("label", "merged")
     relabelled = lookup_join(nodes.drop("roots"), merged, ["label"], "left")
     return stage(relabelled.select("node", F.coalesce("merged", "label").alias("label")))
 

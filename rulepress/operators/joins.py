@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulepress.operators.sizing import fits_broadcast, shuffle_partitions
-from rulepress.storage.scratch import checkpoint, stage
+from rulepress.operators.sizing import check_for_broadcast, shuffle_partitions
+from rulepress.storage.scratch import checkpoint
 
 ROWS_PER_SALT = 200_000
 
@@ -36,11 +36,10 @@ def lookup_join(
     The lookup is broadcast if its size allows it, and joined by :func:`salted_join` otherwise.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if not fits_broadcast(lookup):
-        lookup = stage(lookup)
-        if not fits_broadcast(lookup):
-            return salted_join(rows, lookup, keys, how, rows_per_salt)
-    return rows.join(F.broadcast(lookup), list(keys), how)
+    lookup, is_small = check_for_broadcast(lookup)
+    if is_small:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how, rows_per_salt)
 
 
 def salted_join(

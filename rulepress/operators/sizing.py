@@ -2,22 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from rulepress.storage.scratch import measured, stage
 
 BYTES_PER_TASK = 16 << 20
 SMALLEST_SPLIT = 4 << 20
 SMALLEST_SPREAD = 256 << 10
 
+# Spark's broadcast threshold is meant for stored bytes. In memory, rows may take this many times
+# as much.
+MEMORY_PER_STORED_BYTE = 4
+_SLOT_BYTES = 8
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate: the stored size for a table, and a pessimistic one after joins."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows stay within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+def check_for_broadcast(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows, and whether their uncompressed size allows a broadcast.
+
+    The size is always measured, since repeated values can make a stored table thousands of times
+    smaller than its rows. Rows that may be costly to compute again are staged in the same pass.
+    """
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    threshold = settings.autoBroadcastJoinThreshold()
+    total = F.sum(_memory_bytes(F.struct("*"), rows.schema))
+    if estimated_bytes(rows) <= threshold:
+        size = rows.coalesce(1).agg(total).first()[0]
+    else:
+        rows, size = measured(stage, rows, total)
+    return rows, (size or 0) <= MEMORY_PER_STORED_BYTE * threshold
+
+
+def _memory_bytes(value: Column, kind: T.DataType) -> Column:
+    """What a value takes in one of Spark's rows: a slot, and its content if the length varies."""
+    zero = F.lit(0).cast("long")
+    if isinstance(kind, T.StringType | T.BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, T.StructType):
+        content = sum((_memory_bytes(value[field.name], field.dataType) for field in kind), zero)
+    elif isinstance(kind, T.ArrayType):
+        content = F.aggregate(value, zero, lambda n, x: n + _memory_bytes(x, kind.elementType))
+    elif isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _memory_bytes(F.map_entries(value), T.ArrayType(entry))
+    else:
+        return F.lit(_SLOT_BYTES)
+    return F.coalesce(content, zero) + _SLOT_BYTES
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, lru_cache
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -17,6 +19,10 @@ from rulepress.storage.hadoop import TemporaryFolder
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_running_writes: Counter[SparkSession] = Counter()
+_running_writes_lock = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``.
@@ -47,8 +53,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
     What is put there lasts as long as the enclosing :func:`scratch_scope`, or else the application.
     """
-    folder = _scope.get() or _application_folder(spark, shared_folder(spark))
-    return f"{folder.path}/{label}-{uuid4().hex}"
+    scope = _scope.get()
+    return f"{scope.path}/{label}-{uuid4().hex}" if scope else lasting_path(spark, label)
+
+
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder that lasts as long as the application, in any scope."""
+    return f"{_application_folder(spark, shared_folder(spark)).path}/{label}-{uuid4().hex}"
 
 
 @contextmanager
@@ -78,10 +89,40 @@ def store(
     rows: DataFrame, path: str, *partition_by: str, mode: str = "errorifexists", **options: Any
 ) -> DataFrame:
     """Write rows as the Parquet table at ``path`` and read it back."""
-    rows.write.save(path, "parquet", mode, list(partition_by) or None, **options)
+    with _dropping_shuffle_files(rows.sparkSession):
+        rows.write.save(path, "parquet", mode, list(partition_by) or None, **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, "result")
+    with scratch_scope(spark):
+        return store(build(), path)
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a write's shuffle files once its table is complete.
+
+    Nothing can need them again, yet they would fill the executors' disks until the next garbage
+    collection. A session that has chosen a value for this setting keeps it.
+    """
+    with _running_writes_lock:
+        ours = _running_writes[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if ours:
+            _running_writes[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _running_writes_lock:
+            _running_writes[spark] -= ours
+            if ours and not _running_writes[spark]:
+                del _running_writes[spark]
+                spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def measured(keep: Callable[[DataFrame], DataFrame], rows: DataFrame, *measures: Column) -> tuple:
     """``keep(rows)``, followed by scalar aggregates over the rows from that same pass."""
     observation = Observation()
