@@ -24,7 +24,7 @@ class CirculantMinHash:
 
     Two sets are near if their intersection is at least ``percent`` of their union. There are as
     many bands of ``band_rows`` coordinates as it takes for such a pair to share none with a
-    probability below ``miss_rate``: 52 by default, or 260 coordinates.
+    probability below ``miss_rate``: 51 by default, or 255 coordinates.
     """
 
     shingle_words: int = 5

@@ -13,6 +13,7 @@ from rulepress.llm.batches import as_binaries, bounds_of, bytes_of, owners, rang
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
+DOCUMENT_KEY_TYPE = "struct<id: long, text_hash: long>"
 
 # Odd 64-bit multipliers: the golden ratio and the two of the SplitMix64 finaliser.
 GOLDEN, MIX_1, MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -32,10 +33,8 @@ def document_key() -> Column:
     Rows that agree in id and text are the same document.
     """
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    return F.struct(doc_id.alias("id"), F.xxhash64("text").alias("text_hash"))
-
-
-DOCUMENT_KEY_TYPE = "struct<id: long, text_hash: long>"
+    # With the type that a staged key has, a join needs no cast and so keeps its partitioning.
+    return F.struct(doc_id, F.xxhash64("text")).cast(DOCUMENT_KEY_TYPE)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
