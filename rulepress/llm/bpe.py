@@ -9,6 +9,7 @@ import heapq
 import json
 import os
 import re
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -32,9 +33,10 @@ _BYTE_OF = dict(zip(_PRINTABLE, _PRINTABLE)) | dict(
     enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 256)
 )
 
+_SPACE, _LETTER, _MARK, _IN_WIDE_SPACE = range(1, 5)
 _ONE_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _MAX_SYMBOLS_IN_MATRIX = 48
-_PROBE = "  It's 12.5,  Été  naïve.\n\n Up, down...\tand\r\n é ΟΔΟΣ "
+_PROBE = "  It's 12.5,  Été  naïve.\n\n Up, down...\nand\r\n é ΟΔΟΣ "
 
 WordEncoder = Callable[[pa.Array], pa.ListArray]
 
@@ -63,6 +65,7 @@ class BytePairModel:
         by_length = sorted(self._specials, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, by_length)) or '(?!)'})")
         self._plain_form = b"".join(self._split(" A"))
+        self._byte_kinds = _byte_kinds("".join(self._specials))
 
         vocabulary, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         letters = [chr(code) for code in sorted(_BYTE_OF, key=_BYTE_OF.get)]
@@ -83,7 +86,7 @@ class BytePairModel:
 
     def encode(self, texts: pa.Array, encode_words: WordEncoder | None = None) -> pa.ListArray:
         """The ids of each valid UTF-8 text; none for null. Words are merged unless told how."""
-        chunks, bounds = _cut_into_chunks(texts)
+        chunks, bounds = self._chunks(texts)
         words = self._words(chunks.dictionary)
         distinct = words.values.dictionary_encode()
         word_ids = (encode_words or self.merge)(distinct.dictionary)
@@ -101,7 +104,7 @@ class BytePairModel:
 
     def count_words(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
         """The distinct words of some texts, as they are before merging, and their counts."""
-        chunks, _ = _cut_into_chunks(texts)
+        chunks, _ = self._chunks(texts)
         words = self._words(chunks.dictionary)
         distinct = words.values.dictionary_encode()
         weights = np.repeat(np.bincount(chunks.indices.to_numpy()), words.value_lengths())
@@ -127,6 +130,23 @@ class BytePairModel:
     def __len__(self) -> int:
         return len(self._tokens)
 
+    def _chunks(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The chunks of all texts, and the bounds of each text's.
+
+        A chunk starts with a run of white space, with punctuation after a letter, and with a
+        letter after a lone line feed.
+        """
+        data, bounds = bytes_of(texts)
+        kinds = np.frombuffer(data.tobytes().translate(self._byte_kinds), np.uint8)
+        is_space, is_letter = kinds == _SPACE, kinds == _LETTER
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (is_space[1:] & ~is_space[:-1]) | ((kinds[1:] == _MARK) & is_letter[:-1])
+        is_cut[2:] &= kinds[:-1] != _IN_WIDE_SPACE
+        is_cut[1:-1] |= is_cut[:-2] & (data[:-1] == ord("\n")) & is_letter[1:]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return as_binaries(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
     def _split(self, chunk: str) -> list[bytes]:
         words = []
         for at, text in enumerate(self._special_pattern.split(chunk)):
@@ -217,6 +237,16 @@ def interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.A
     return pa.concat_arrays([first, second]).take(rank)
 
 
+def _byte_kinds(in_special_tokens: str) -> bytes:
+    kinds = np.zeros(256, np.uint8)
+    kinds[list(string.whitespace.encode())] = _SPACE
+    kinds[list(string.ascii_letters.encode())] = _LETTER
+    kinds[[ord(mark) for mark in string.punctuation if mark not in in_special_tokens]] = _MARK
+    # In UTF-8, all white space beyond ASCII has one of these as its last byte but one.
+    kinds[[0x80, 0x81, 0x9A, 0xC2]] = _IN_WIDE_SPACE
+    return kinds.tobytes()
+
+
 def _as_bytes(token: str) -> bytes:
     return token.translate(_BYTE_OF).encode("latin-1")
 
@@ -227,22 +257,3 @@ _DECODERS = {None: (str.encode, b" "), "ByteLevel": (_as_bytes, b"")}
 
 def _concatenated(lists: pa.ListArray, bounds: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
-
-
-def _cut_into_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The chunks of all texts, and the bounds of each text's.
-
-    A chunk starts with each run of white space, and with a full stop or comma after a letter.
-    """
-    data, bounds = bytes_of(texts)
-    is_space = (data == ord(" ")) | (data - np.uint8(ord("\t")) < 5)
-    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    is_stop = (data == ord(".")) | (data == ord(","))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (is_space[1:] & ~is_space[:-1]) | (is_stop[1:] & is_letter[:-1])
-    # In UTF-8, all other white space has one of these as its last byte but one.
-    for byte in (0x80, 0x81, 0x9A, 0xC2):
-        is_cut[2:] &= data[:-1] != byte
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return as_binaries(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)

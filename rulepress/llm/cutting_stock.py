@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import numpy as np
 
-# The simplex stops once it is provably within this share of the optimum, or within one sequence.
+# The simplex stops once it is provably within this share of the optimum, or within one sequence,
+# or has saved less than one in ``PATIENCE`` pricings. Wherever it stops, the demand is met.
 TOLERANCE = 2e-4
+PATIENCE = 16
 MAX_PRICINGS = 400
 
 _PIVOTS_PER_PRICING = 64
@@ -46,10 +48,9 @@ def solve_relaxation(
     patterns, uses = _greedy(uneven)
     inverse = np.linalg.inv(patterns[:, lengths].T)
     bound = lengths @ demand[lengths] / capacity
+    totals = [np.inf] * PATIENCE
 
-    for _ in range(MAX_PRICINGS):
-        if uses.sum() - bound <= max(1.0, tolerance * bound):
-            break
+    for _ in range(MAX_PRICINGS if len(lengths) else 0):
         prices = inverse.sum(axis=0)
         offered = best_patterns(lengths, prices, capacity)
         columns = offered[:, lengths].astype(float)
@@ -63,6 +64,10 @@ def solve_relaxation(
             leaving = _pivot(inverse, uses, columns[best])
             patterns[leaving] = offered[best]
             prices -= gains[best] * inverse[leaving]
+        total = uses.sum()
+        if total - bound <= max(1.0, tolerance * bound) or totals[-PATIENCE] - total < 1:
+            break
+        totals.append(total)
     return patterns, uses
 
 
