@@ -88,6 +88,7 @@ def _hits(docs: DataFrame, grams: DataFrame, sizes: list[int]) -> DataFrame:
     positions = (
         hashed.withColumn("row", F.monotonically_increasing_id())
         .select("row", "doc_id", "words", F.posexplode_outer("hashes").alias("index", "hash"))
+        .withColumn("index", F.greatest("index", F.lit(0)))
         .withColumn("at", F.expr(f"int(index div {len(sizes)})"))
     )
     size = F.lit(sizes)[F.col("index") % len(sizes)]
@@ -97,7 +98,7 @@ def _hits(docs: DataFrame, grams: DataFrame, sizes: list[int]) -> DataFrame:
         "row",
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
-        F.expr("coalesce(index, 0) = 0 AS is_first"),
+        F.expr("index = 0 AS is_first"),
         "template",
         "at",
         "offset",
