@@ -24,6 +24,14 @@ class Predictions:
     error: float | None
     baseline_error: float | None
 
+    def metrics(self) -> DataFrame:
+        """The three figures as a table of one row."""
+        return self.rows.sparkSession.range(1, numPartitions=1).select(
+            F.lit(self.n_held_out or 0).cast("bigint").alias("n_held_out"),
+            F.lit(self.error).cast("double").alias("error"),
+            F.lit(self.baseline_error).cast("double").alias("baseline_error"),
+        )
+
 
 def held_out(key: Column | str) -> Column:
     """A repeatable random fifth of the rows. Rows with equal keys fall on the same side."""
@@ -31,9 +39,14 @@ def held_out(key: Column | str) -> Column:
 
 
 def evaluate(subject: str, rows: DataFrame, error: Column, baseline_error: Column) -> Predictions:
-    """Store the predicted rows, and log their held-out error beside that of a constant answer."""
+    """Store the predicted rows, and report their held-out error beside that of a constant answer.
+
+    The figures are logged, and stored as a table that the session knows as ``<subject>_metrics``.
+    """
     unseen = F.col("held_out")
     means = (F.avg(F.when(unseen, each.cast("double"))) for each in (error, baseline_error))
     stored, *figures = measured(stage, rows, F.count_if(unseen), *means)
-    log.info("%s: %d rows held out, error %s against a baseline of %s", subject, *figures)
-    return Predictions(stored, *figures)
+    log.info("%s: %s rows held out, error %s against a baseline of %s", subject, *figures)
+    predictions = Predictions(stored, *figures)
+    stage(predictions.metrics()).createOrReplaceTempView(f"{subject}_metrics")
+    return predictions

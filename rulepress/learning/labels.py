@@ -1,46 +1,40 @@
 """Fill in and cross-check labels: the role of a unit and the type of an inline ability.
 
-Both use naive Bayes over tokens, which trains in a single pass however large the table is.
+Both use multinomial naive Bayes. The model is a table of ``(token, label)`` counts and is applied
+by a join, so every token counts however rare it is, and neither tokens nor labels are limited.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulepress.functions.arrays import let, or_empty
+from rulepress.functions.arrays import let
 from rulepress.functions.text import words
 from rulepress.learning.holdout import Predictions, evaluate, held_out
+from rulepress.operators.joins import lookup_join
 from rulepress.plans.master import generated_abilities
 from rulepress.plans.units import MODEL_STATISTICS, typed_model_profiles, units_up_to
 from rulepress.storage.scratch import stage
 
-MAX_VOCABULARY = 1 << 16
-MIN_ROWS_PER_TOKEN = 3
+SMOOTHING = 0.1
 
-# The tokens of a unit are hashed into this many buckets, however many rows it has.
-MAX_TOKENS_PER_UNIT = 1 << 20
-
-# Every row has this token, so that the vocabulary is never empty.
-_CONSTANT_TOKEN = ""
+# Sums differ in their last bits with the order of their terms, which must not decide a tie.
+_SCORE_DIGITS = 8
 
 
 def predict_unit_role(datasheets: DataFrame, models: DataFrame, keywords: DataFrame) -> Predictions:
     """``predicted_role`` for every unit, from its model profiles and keywords."""
     statistics = F.array(*(F.concat(F.lit(f"{name}="), name) for name in MODEL_STATISTICS))
-    bucket = F.pmod(F.hash("token"), F.lit(MAX_TOKENS_PER_UNIT)).cast("string")
     tokens = (
         typed_model_profiles(models)
-        .select("datasheet_id", F.explode(statistics).alias("token"))
+        .select(F.col("datasheet_id").alias("id"), F.explode(statistics).alias("token"))
         .union(keywords.select("datasheet_id", F.concat(F.lit("keyword="), F.lower("keyword"))))
-        .groupBy(F.col("datasheet_id").alias("id"))
-        .agg(F.collect_set(bucket).alias("tokens"))
+        .dropna()
+        .distinct()
     )
-    units = units_up_to(datasheets, "role").join(tokens, "id", "left")
-    return _classify(units, "role", or_empty("tokens"), split_by="id")
+    units = stage(units_up_to(datasheets, "role").select(*_example("role", split_by="id")))
+    return _classify(units, lookup_join(tokens, units, ["id"]), "role")
 
 
 def predict_ability_type(links: DataFrame) -> Predictions:
@@ -50,47 +44,62 @@ def predict_ability_type(links: DataFrame) -> Predictions:
         pairs = F.transform(each, lambda word, at: F.concat_ws(" ", F.get(each, at - 1), word))
         return F.concat(each, pairs)
 
-    tokens = F.array_distinct(F.concat(words("name"), let(words("description"), with_pairs)))
-    return _classify(generated_abilities(links), "type", tokens, split_by="description")
+    listed = F.array_distinct(F.concat(words("name"), let(words("description"), with_pairs)))
+    columns = *_example("type", split_by="description"), listed.alias("tokens")
+    abilities = stage(generated_abilities(links).select(*columns))
+    tokens = abilities.withColumn("token", F.explode("tokens")).drop("tokens")
+    return _classify(abilities.drop("tokens"), tokens, "type")
+
+
+def _example(label: str, split_by: str) -> list[Column]:
+    """``(id, label, held_out)``. The empty string stands for an unknown label."""
+    unseen = (F.col(label) != "") & held_out(split_by)
+    return [F.col("id"), F.col(label).alias("label"), unseen.alias("held_out")]
+
 
+def _classify(examples: DataFrame, tokens: DataFrame, label: str) -> Predictions:
+    """``tokens`` repeats each example for each of its distinct tokens.
+
+    An example that shares no token with any training example gets the commonest label.
+    """
+    is_training = "label != '' AND NOT held_out"
+    priors = stage(examples.where(is_training).groupBy("label").count())
+    commonest, _ = priors.orderBy(F.desc("count"), "label").first() or (None, 0)
+    tokens = stage(tokens)
+    best = _likeliest_labels(tokens.select("id", "token"), tokens.where(is_training), priors)
 
-def _classify(rows: DataFrame, label: str, tokens: Column, split_by: str) -> Predictions:
-    """Predict a text column, in which the empty string stands for an unknown label."""
     predicted = f"predicted_{label}"
-    labelled = F.col(label) != ""
-    examples = stage(
-        rows.select(
-            "id",
-            label,
-            (labelled & held_out(split_by)).alias("held_out"),
-            F.array_append(tokens, _CONSTANT_TOKEN).alias("tokens"),
-        )
+    answered = examples.join(best, "id", "left").select(
+        "id",
+        F.col("label").alias(label),
+        "held_out",
+        F.coalesce("likeliest", F.lit(commonest)).alias(predicted),
     )
-    training = examples.where(labelled & ~F.col("held_out"))
-    n_training = training.count()
-    if n_training == 0:
-        answered, commonest = examples.withColumn(predicted, F.lit(None).cast("string")), None
-    else:
-        model = _pipeline(label, min(MIN_ROWS_PER_TOKEN, n_training)).fit(training)
-        indexer, vectorizer, classifier = model.stages
-        names = IndexToString(inputCol="prediction", outputCol=predicted, labels=indexer.labels)
-        answered = names.transform(classifier.transform(vectorizer.transform(examples)))
-        commonest = indexer.labels[0]
     return evaluate(
         predicted,
-        answered.select("id", label, "held_out", predicted),
+        answered,
         error=F.col(label) != F.col(predicted),
         baseline_error=F.col(label) != F.lit(commonest),
     )
 
 
-def _pipeline(label: str, min_rows: int) -> Pipeline:
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCol=label, outputCol="label", stringOrderType="frequencyDesc"),
-            CountVectorizer(
-                inputCol="tokens", outputCol="features", minDF=min_rows, vocabSize=MAX_VOCABULARY
-            ),
-            NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol=""),
-        ]
+def _likeliest_labels(tokens: DataFrame, training: DataFrame, priors: DataFrame) -> DataFrame:
+    """``(id, likeliest)``, chosen among the labels that were seen with one of the id's tokens.
+
+    Under a label, every known token costs what an unseen one would, and gains by its count there.
+    """
+    counts = stage(training.groupBy("token", "label").count())
+    # These rows, without a label, count an example's known tokens in the same join.
+    vocabulary = stage(counts.select("token").distinct())
+    gains = counts.select("token", "label", F.log1p(F.col("count") / SMOOTHING).alias("gain"))
+    gains = gains.unionByName(vocabulary.withColumn("gain", F.lit(1.0)), allowMissingColumns=True)
+    evidence = stage(
+        lookup_join(tokens, gains, ["token"]).groupBy("id", "label").agg(F.sum("gain").alias("gain"))
     )
+
+    unseen = F.log(SMOOTHING / (F.sum("count") + SMOOTHING * vocabulary.count())).alias("unseen")
+    labels = counts.groupBy("label").agg(unseen).join(priors, "label")
+    n_known = evidence.where("label IS NULL").selectExpr("id", "gain AS n_known")
+    cost = -F.round(F.expr("ln(count) + n_known * unseen + gain"), _SCORE_DIGITS)
+    scored = lookup_join(evidence, labels, ["label"]).join(n_known, "id")
+    return scored.groupBy("id").agg(F.min(F.struct(cost, "label"))["label"].alias("likeliest"))

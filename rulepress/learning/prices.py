@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+import sys
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulepress.learning.holdout import Predictions, evaluate, held_out
+from rulepress.operators.joins import lookup_join
 from rulepress.plans.units import (
     MODEL_STATISTICS,
     base_prices,
@@ -20,9 +22,10 @@ from rulepress.plans.units import (
 from rulepress.sources.tables import Tables
 from rulepress.storage.scratch import stage
 
-ROLE_BUCKETS = 128
 RIDGE = 1e-3
 
+_LARGEST_FINITE_LOG = math.floor(math.log(sys.float_info.max))
+
 
 def predict_points_cost(tables: Tables) -> Predictions:
     """``predicted_points`` for every unit with a base price, from its role, size and statistics.
@@ -31,17 +34,12 @@ def predict_points_cost(tables: Tables) -> Predictions:
     logarithms. It is solved from the normal equations, in one pass over the units.
     """
     units = stage(_measured_units(tables))
-    is_training = ~F.col("held_out")
-    median, highest = (
-        units.where(is_training).agg(F.percentile_approx("points", 0.5), F.max("points")).first()
-    )
-    if highest is None:
+    median = units.where("NOT held_out").agg(F.percentile_approx("points", 0.5)).first()[0]
+    if median is None:
         answered = units.withColumn("predicted_points", F.lit(0.0))
     else:
-        examples = _vectorize(units).withColumn("label", F.log1p("points"))
-        model = LinearRegression(solver="normal", regParam=RIDGE).fit(examples.where(is_training))
-        in_range = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log1p(highest)))
-        answered = model.transform(examples).withColumn("predicted_points", F.expm1(in_range))
+        finite = F.least(F.greatest("estimate", F.lit(0.0)), F.lit(_LARGEST_FINITE_LOG))
+        answered = _with_estimate(units).withColumn("predicted_points", F.expm1(finite))
     return evaluate(
         "predicted_points",
         answered.select("id", "points", "held_out", "predicted_points"),
@@ -74,12 +72,29 @@ def _measured_units(tables: Tables) -> DataFrame:
     )
 
 
-def _vectorize(units: DataFrame) -> DataFrame:
-    """Add ``features``: the role, and for each measure its logarithm and whether it is missing."""
+def _with_estimate(units: DataFrame) -> DataFrame:
+    """Add ``estimate``, of the log price, from each measure's logarithm and whether it is missing.
+
+    Everything is taken relative to the mean of the unit's role, or of all units if the role is new.
+    That gives every role an intercept of its own, however many roles there are.
+    """
     numbers = {}
     for name in units.drop("id", "role", "points", "held_out").columns:
         numbers[f"log_{name}"] = F.coalesce(F.log(F.greatest(name, F.lit(1))), F.lit(0.0))
         numbers[f"no_{name}"] = F.isnull(name).cast("double")
-    roles = FeatureHasher(inputCols=["role"], outputCol="roles", numFeatures=ROLE_BUCKETS)
-    assembler = VectorAssembler(inputCols=["roles", *numbers], outputCol="features")
-    return assembler.transform(roles.transform(units.withColumns(numbers)))
+    names = [*numbers, "label"]
+    examples = units.withColumns(numbers | {"label": F.log1p("points")})
+
+    training = examples.where("NOT held_out")
+    means = F.array(*map(F.avg, names)).alias("means")
+    usual = F.coalesce("means", F.lit(training.agg(means).first()[0]))
+    relative = {name: F.col(name) - F.col("means")[at] for at, name in enumerate(names)}
+    centred = (
+        lookup_join(examples, training.groupBy("role").agg(means), ["role"], "left")
+        .withColumn("means", usual)
+        .withColumns(relative)
+    )
+    vectors = VectorAssembler(inputCols=[*numbers], outputCol="features").transform(centred)
+    model = LinearRegression(solver="normal", regParam=RIDGE).fit(vectors.where("NOT held_out"))
+    estimate = F.col("prediction") + F.element_at("means", -1)
+    return model.transform(vectors).withColumn("estimate", estimate)

@@ -39,6 +39,8 @@ def assert_halves_the_error(predictions: Predictions, label: str) -> None:
     baseline = mean(row[label] != seen.most_common(1)[0][0] for row in unseen)
     assert (predictions.error, predictions.baseline_error) == pytest.approx((error, baseline))
     assert error <= baseline / 2
+    stored = predictions.rows.sparkSession.table(f"predicted_{label}_metrics").first()
+    assert tuple(stored) == pytest.approx((len(unseen), error, baseline))
 
 
 def test_prices_beat_the_median_without_seeing_held_out_costs(tables):
@@ -83,6 +85,23 @@ def test_ability_types_with_no_label_or_only_one(spark, known, answer):
     assert_same_rows(predicted, [(answer,)] * 9)
 
 
+def test_one_rare_token_among_very_many_decides_and_the_errors_are_stored(spark):
+    def is_held_out(text: str) -> bool:
+        return spark.range(1).select(held_out(F.lit(text))).first()[0]
+
+    wording = next(text for text in "abcdef" if not is_held_out(text))
+    rows = [
+        ("", " ".join(f"{kind}{at}w{n}" for n in range(2000)), wording, kind)
+        for kind, n_rows in (("Core", 18), ("Faction", 17))
+        for at in range(n_rows)
+    ]
+    rows.append(("", "Faction16w1999", wording, ""))
+    links = table(spark, "ability_id string, name string, description string, type string", rows)
+    predicted = labels.predict_ability_type(links).rows.where("type = ''")
+    assert predicted.first().predicted_type == "Faction"
+    assert_same_rows(spark.table("predicted_type_metrics"), [(0, None, None)])
+
+
 def test_archetypes_are_tight_and_distances_are_to_their_means(tables):
     models = tables["datasheets_models"]
     profiles = typed_model_profiles(models).where("datasheet_id != ''").toPandas()
