@@ -15,39 +15,75 @@ from pyspark.sql import functions as F
 
 from rulepress.functions.arrays import let, sorted_list
 from rulepress.operators.joins import lookup_join, salted_join
-from rulepress.storage.scratch import stage
+from rulepress.storage.scratch import measured, stage
 
 # Larger sets have too many pairs of leading features, and look for partners by single ones.
 LARGEST_PAIRED_SET = 64
 
+# Larger sets are never gathered into one row. Their overlaps are counted by a join.
+LARGEST_LISTED_SET = 10_000
+
 # In joins that multiply rows, a key is split much earlier than in a lookup.
 _ROWS_PER_TILE = 1_000
 
 
-def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
+def similar_sets(
+    members: DataFrame, threshold: Fraction, largest_listed: int = LARGEST_LISTED_SET
+) -> DataFrame:
     """All ``(id_a, id_b, similarity)`` at or above the threshold, for rows of ``(id, feature)``."""
+    members = stage(members.select("id", F.xxhash64("feature").alias("feature")).distinct())
+    sizes = members.groupBy("id").agg(F.count("*").alias("size"))
+    near_limit = sizes.where(F.col("size") > int(threshold * largest_listed))
+    large, largest = measured(stage, near_limit, F.max("size"))
+    if (largest or 0) <= largest_listed:
+        pairs = _listed_pairs(members, threshold)
+    else:
+        giants = large.where(F.col("size") > largest_listed).select("id")
+        listed = _listed_pairs(lookup_join(members, giants, ["id"], "left_anti"), threshold)
+        counted = _counted_pairs(lookup_join(members, large, ["id"]), threshold, largest_listed)
+        pairs = listed.unionByName(counted)
+    return pairs.select(
+        F.least("id_a", "id_b").alias("id_a"),
+        F.greatest("id_a", "id_b").alias("id_b"),
+        "similarity",
+    )
+
+
+def _counted_pairs(members: DataFrame, threshold: Fraction, above: int) -> DataFrame:
+    """The similar pairs whose larger set is above a size, from rows of ``(id, feature, size)``."""
+    members = stage(members).select("feature", "id", "size")
+    larger = members.where(F.col("size") > above).toDF("feature", "id_a", "size_a")
+    smaller = members.toDF("feature", "id_b", "size_b")
+    overlaps = (
+        salted_join(larger, smaller, ["feature"], rows_per_salt=_ROWS_PER_TILE)
+        .where("size_b < size_a or (size_b = size_a and id_b < id_a)")
+        .where(F.col("size_b") >= _at_least(threshold, F.col("size_a")))
+        .groupBy("id_a", "id_b", "size_a", "size_b")
+        .count()
+    )
+    return _similar(overlaps, F.col("count"), threshold).select("id_a", "id_b", "similarity")
+
+
+def _similar(pairs: DataFrame, overlap: Column, threshold: Fraction) -> DataFrame:
+    union = F.col("size_a") + F.col("size_b") - overlap
+    close = pairs.where(overlap >= _at_least(threshold, union))
+    return close.withColumn("similarity", overlap / union)
+
+
+def _listed_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     sets = stage(_matchable_sets(members, threshold))
     kinds = stage(sets.drop("id").dropDuplicates(["kind"]))
 
-    compared = _candidate_kinds(kinds, threshold)
+    compared = stage(_candidate_kinds(kinds, threshold))
     for side in "ab":
         compared = lookup_join(compared, _suffixed(kinds, side), [f"kind_{side}"])
     overlap = F.size(F.array_intersect("shared_a", "shared_b"))
-    union = F.col("size_a") + F.col("size_b") - overlap
-    matches = stage(
-        compared.where(overlap >= _at_least(threshold, union)).select(
-            "kind_a", "kind_b", (overlap / union).alias("similarity")
-        )
-    )
+    matches = stage(_similar(compared, overlap, threshold).select("kind_a", "kind_b", "similarity"))
 
     ids = sets.select("kind", "id")
     pairs = lookup_join(_suffixed(ids, "a"), matches, ["kind_a"])
     pairs = salted_join(pairs, _suffixed(ids, "b"), ["kind_b"], rows_per_salt=_ROWS_PER_TILE)
-    return pairs.where("kind_a != kind_b or id_a < id_b").select(
-        F.least("id_a", "id_b").alias("id_a"),
-        F.greatest("id_a", "id_b").alias("id_b"),
-        "similarity",
-    )
+    return pairs.where("kind_a != kind_b or id_a < id_b").select("id_a", "id_b", "similarity")
 
 
 def _matchable_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -56,8 +92,6 @@ def _matchable_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     A feature that only one set has is counted but never listed. Sets of one kind agree in all
     else, so they are equally similar to every other set.
     """
-    members = stage(members.select("id", F.xxhash64("feature").alias("feature")).distinct())
-    members = _without_giant(members, threshold)
     holders = members.groupBy("feature").agg(F.count("*").alias("holders")).where("holders > 1")
     ranked = F.when(F.isnotnull("holders"), F.struct("holders", "feature"))
     sets = (
@@ -70,15 +104,6 @@ def _matchable_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     return sets.where(can_match).withColumn("kind", kind)
 
 
-def _without_giant(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Leave out a set that is too large for any other to match, so that it is never gathered."""
-    largest = members.groupBy("id").count().orderBy(F.desc("count")).take(2)
-    sizes = [size for _, size in largest] + [0, 0]
-    if sizes[1] >= threshold * sizes[0]:
-        return members
-    return members.where(F.col("id") != largest[0].id)
-
-
 def _candidate_kinds(kinds: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of kinds that may be similar; ``a`` is the larger, or the same kind as ``b``."""
     size = F.col("size")

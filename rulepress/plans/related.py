@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulepress.functions.text import non_empty
-from rulepress.operators.components import connected_groups
+from rulepress.operators.components import EDGES_PER_TASK, connected_groups
 from rulepress.operators.joins import lookup_join
 from rulepress.operators.relational import union_entities
 from rulepress.operators.similarity import similar_sets
@@ -27,13 +27,15 @@ def known_attachments(units: DataFrame, leaders: DataFrame) -> DataFrame:
     return pairs.select("leader_id", "attached_id")
 
 
-def leader_groups(datasheets: DataFrame, leaders: DataFrame) -> DataFrame:
+def leader_groups(
+    datasheets: DataFrame, leaders: DataFrame, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Every unit with the group that chains of leader attachments tie it to."""
     units = stage(unit_ids(datasheets))
-    return connected_groups(units, known_attachments(units, leaders).toDF("a", "b"))
+    return connected_groups(units, known_attachments(units, leaders).toDF("a", "b"), edges_per_task)
 
 
-def ability_families(master: DataFrame) -> DataFrame:
+def ability_families(master: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Every ability with the family that chains of equal names or descriptions tie it to.
 
     Each ability is connected to one vertex for its name and one for its description, so a name
@@ -48,7 +50,7 @@ def ability_families(master: DataFrame) -> DataFrame:
     texts = F.array(vertex("name"), vertex("description")).alias("texts")
     abilities = stage(master.select("id", texts))
     edges = abilities.select(F.explode("texts").alias("a"), F.col("id").alias("b"))
-    return connected_groups(abilities, edges).toDF("id", "family_id", "family_size")
+    return connected_groups(abilities, edges, edges_per_task).toDF("id", "family_id", "family_size")
 
 
 def similar_units(tables: Tables, threshold: Fraction = NEAR_COPY) -> DataFrame:

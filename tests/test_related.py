@@ -8,8 +8,10 @@ import pytest
 
 from rulepress.operators.components import connected_groups
 from rulepress.operators.similarity import LARGEST_PAIRED_SET, similar_sets
+from rulepress.plans import related
 from rulepress.queries import insights
 from rulepress.queries.views_sql import FIELD_VIEWS
+from rulepress.sources.tables import FieldTables
 from tests import brute_force
 from tests.support import assert_same_rows, run_sql, table
 
@@ -34,6 +36,9 @@ def test_leader_groups(spark, request, data):
     _, pairs = run_sql(data_dir, f"{FIELD_VIEWS} SELECT * FROM clean_datasheets_leader")
     expected = brute_force.connected_groups(units, [pair for pair in pairs if {*pair} <= {*units}])
     assert_same_rows(insights.leader_groups(spark, data_dir), expected)
+    tables = FieldTables(spark, data_dir)
+    in_tasks = related.leader_groups(tables["datasheets"], tables["datasheets_leader"], 200)
+    assert_same_rows(in_tasks, expected)
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
@@ -48,10 +53,15 @@ def test_ability_families(spark, request, data):
     ]
     expected = brute_force.connected_groups([row[0] for row in abilities], edges)
     assert_same_rows(insights.ability_families(spark, data_dir), expected)
+    master = table(spark, "id string, name string, description string", abilities)
+    assert_same_rows(related.ability_families(master, edges_per_task=1000), expected)
 
 
-@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 3), Fraction(1)])
-def test_similar_sets_finds_every_pair(spark, threshold):
+@pytest.mark.parametrize(
+    ("threshold", "largest_listed"),
+    [(Fraction(4, 5), 1000), (Fraction(1, 3), 1000), (Fraction(1), 1000), (Fraction(4, 5), 200)],
+)
+def test_similar_sets_finds_every_pair(spark, threshold, largest_listed):
     random = Random(0)
     sets = {}
     for size in [1, 2, 3, 4, 5, 9, 15, 52, LARGEST_PAIRED_SET, LARGEST_PAIRED_SET + 4, 200] * 2:
@@ -61,7 +71,7 @@ def test_similar_sets_finds_every_pair(spark, threshold):
             kept = random.sample(original, max(1, size - random.randint(0, changes)))
             added = random.sample(range(random.choice([400, 10**6])), random.randint(0, changes))
             sets[f"{len(sets):04}"] = {*kept, *added}
-    sets["giant"] = set(range(500))
+    sets |= {"giant": set(range(500)), "other giant": set(range(20, 510))}
 
     expected = [
         (a, b, float(similarity))
@@ -69,5 +79,6 @@ def test_similar_sets_finds_every_pair(spark, threshold):
         if (similarity := Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))) >= threshold
     ]
     members = [(id_, feature) for id_, features in sets.items() for feature in features]
-    found = similar_sets(table(spark, "id string, feature int", members * 2), threshold)
+    rows = table(spark, "id string, feature int", members * 2)
+    found = similar_sets(rows, threshold, largest_listed)
     assert_same_rows(found, expected)
