@@ -110,8 +110,12 @@ def assign_stable_ids(
     keys: Sequence[str],
     order_by: Sequence[str],
     scope: Sequence[str] = (),
+    last_id: int | None = None,
 ) -> DataFrame:
-    """Add ``id`` to rows with distinct keys: the registry's, or else the next unused number."""
+    """Add ``id`` to rows with distinct keys: the registry's, or else the next unused number.
+
+    Without a scope, ``registry`` may be just the rows for these keys if ``last_id`` is given.
+    """
     known_ids = registry.select(*scope, *keys, "id")
     matched = checkpoint(rows.join(known_ids, [*scope, *keys], "left"))
     unseen = matched.where("id is null").drop("id")
@@ -120,6 +124,6 @@ def assign_stable_ids(
         unseen = lookup_join(unseen, used, scope, "left")
         start = F.coalesce("_used", F.lit(0)) + FIRST_GENERATED_ID
     else:
-        start = registry.count() + FIRST_GENERATED_ID
+        start = registry.count() + FIRST_GENERATED_ID if last_id is None else last_id + 1
     added = assign_surrogate_ids(unseen, order_by, scope, start).drop("_used")
     return matched.where("id is not null").unionByName(added)

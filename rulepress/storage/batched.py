@@ -8,15 +8,17 @@ stopped and repeated.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rulepress.storage import hadoop
 
 SNAPSHOT_EVERY = 16
+N_BUCKETS = 4096
 
 # Whatever the session's defaults, a batch replaces its whole folder and marks it as complete.
 _WHOLE_FOLDER = {
@@ -56,8 +58,8 @@ class AppendTable:
     def _to_store(self, rows: DataFrame, batch: int) -> DataFrame:
         return rows
 
-    def _read(self, batches: list[int]) -> DataFrame:
-        schema = f"{self._schema}, batch bigint"
+    def _read(self, batches: list[int], *hidden: str) -> DataFrame:
+        schema = ", ".join([self._schema, *hidden, "batch bigint"])
         if not batches:
             return self._spark.createDataFrame([], schema).limit(0)
         reader = self._spark.read.schema(schema).option("basePath", self._path)
@@ -69,7 +71,8 @@ class KeyedTable(AppendTable):
 
     A batch stores only the rows it changes, and a reader takes each key from its latest batch.
     Every ``SNAPSHOT_EVERY``-th batch stores the whole table, so that readers need not go back
-    further; older folders can then be expired.
+    further; older folders can then be expired. Rows are stored in the order of their key's hash
+    bucket, so a look-up of a few keys skips the files and pages of all other buckets.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
@@ -77,21 +80,45 @@ class KeyedTable(AppendTable):
         self.keys = list(keys)
 
     def read(self, before: int | None = None) -> DataFrame:
+        return self._latest(before, lambda versions: versions)
+
+    def look_up(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored rows for the keys of some rows. Only their buckets are read."""
+        keys = keys.select(*self.keys)
+        buckets = keys.agg(F.collect_set(self._bucket())).first()[0]
+        touched = f"_bucket IS NULL OR _bucket IN ({', '.join(map(str, [-1, *buckets]))})"
+        return self._latest(
+            before,
+            lambda versions: versions.where(touched).join(keys.distinct(), self.keys, "left_semi"),
+        )
+
+    def greatest(self, value: Column, before: int | None = None) -> Any:
+        """The maximum of a value that upserts never lower, found without grouping by key."""
+        return self._read(self._since_snapshot(before)).agg(F.max(value)).first()[0]
+
+    def with_stored(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """Rows with distinct keys, together with the stored rows of those keys."""
+        return self.look_up(rows, before).unionByName(rows)
+
+    def _since_snapshot(self, before: int | None) -> list[int]:
         batches = self.batches(before)
         snapshot = max((number for number in batches if number % SNAPSHOT_EVERY == 0), default=0)
-        needed = [number for number in batches if number >= snapshot]
-        rows = self._read(needed)
+        return [number for number in batches if number >= snapshot]
+
+    def _latest(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        needed = self._since_snapshot(before)
+        rows = narrow(self._read(needed, "_bucket int"))
         if len(needed) > 1:
             values = F.struct(*(name for name in self._columns if name not in self.keys))
             latest = rows.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("latest"))
             rows = latest.select(*self.keys, "latest.*")
         return rows.select(*self._columns)
 
-    def with_stored(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """Rows with distinct keys, together with the stored rows of those keys."""
-        return self.read(before).join(rows, self.keys, "left_semi").unionByName(rows)
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(N_BUCKETS)).cast("int")
 
     def _to_store(self, rows: DataFrame, batch: int) -> DataFrame:
-        if batch % SNAPSHOT_EVERY or not self.batches(batch):
-            return rows
-        return rows.unionByName(self.read(batch).join(rows, self.keys, "left_anti"))
+        if batch % SNAPSHOT_EVERY == 0 and self.batches(batch):
+            whole = rows.unionByName(self.read(batch).join(rows, self.keys, "left_anti"))
+            rows = whole.repartitionByRange(self._bucket())
+        return rows.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket")

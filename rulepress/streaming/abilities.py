@@ -7,6 +7,7 @@ many rows that key had.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rulepress.functions.text import scrub_columns
 from rulepress.operators.relational import assign_stable_ids
@@ -48,14 +49,16 @@ class InlineDefinitions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "name string, description string, type string, id string, n_rows bigint"
-        self._registry = KeyedTable(spark, f"{folder}/registry", schema, ["id"])
+        self._registry = KeyedTable(spark, f"{folder}/registry", schema, DEFINITION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return inline_definitions(scrub_columns(stream.select("ability_id", *DEFINITION)))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        known = self._registry.read(batch)
-        self._registry.write(assign_stable_ids(rows, known, DEFINITION, DEFINITION), batch)
+        known = self._registry.look_up(rows, batch)
+        last_id = self._registry.greatest(F.col("id").cast("bigint"), batch)
+        numbered = assign_stable_ids(rows, known, DEFINITION, DEFINITION, last_id=last_id)
+        self._registry.write(numbered, batch)
 
     def result(self) -> DataFrame:
         return self._registry.read()

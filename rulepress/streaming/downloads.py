@@ -53,7 +53,7 @@ class CurrentFiles(StreamJob):
                 F.sum("n_late").alias("n_late"),
             )
 
-        arrived = _mark_late(rows, keys, self._current.read(batch)).withColumns(
+        arrived = _mark_late(rows, keys, self._current.look_up(rows, batch)).withColumns(
             {"n_downloads": F.lit(1), "n_late": F.col("is_late").cast("int")}
         )
         touched = self._current.with_stored(checkpoint(summed(arrived)), batch)
@@ -96,7 +96,7 @@ class VersionChanges(StreamJob):
         announced = file_versions(archive.named(self._spec.version_file), self._spec.sep)
         initial = load_sync_state(archive.datasets).selectExpr("dataset", "version as initial")
         known = checkpoint(
-            initial.join(self._known.read(batch), "dataset", "left").select(
+            initial.join(self._known.look_up(rows, batch), "dataset", "left").select(
                 "dataset", "fetched_at", F.coalesce("version", "initial").alias("known_version")
             )
         )

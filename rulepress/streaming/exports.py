@@ -88,7 +88,7 @@ class RecordRepair(StreamJob):
         lines = rows.where(is_utf8)
 
         starts = lines.groupBy("file_id").agg(F.min("line_no").alias("start"))
-        resumed = checkpoint(starts.join(self._open_files.read(batch), "file_id"))
+        resumed = checkpoint(starts.join(self._open_files.look_up(rows, batch), "file_id"))
         lead_in = resumed.selectExpr(
             "file_id",
             "stack(2, start - 2, binary(header), start - 1, binary(unfinished))"

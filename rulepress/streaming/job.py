@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +11,13 @@ from rulepress.operators.ordering import consecutive_ranges
 from rulepress.operators.sizing import task_count
 from rulepress.storage.scratch import scratch_path, scratch_scope
 
-_STARTING = Lock()
+# State lies on the executors' disks instead of their heaps, and a batch uploads only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -43,19 +46,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(
-        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the stored progress, until caught up or with a batch ``every`` so often.
 
-        Every batch commits every partition of Spark's state, however little it holds. Their number
-        is fixed by the first start, and is the session's number of shuffle partitions by default.
+        Read the stream through a :func:`stream_session` to choose how its state is kept.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        with _shuffle_partitions(self.spark, state_partitions):
-            return writer.foreachBatch(self._run_batch).start()
+        return writer.foreachBatch(self._run_batch).start()
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
         with scratch_scope(self.spark):
@@ -71,21 +70,22 @@ def replay(job: StreamJob, table: DataFrame, order: Column, n_batches: int = 3)
     The job is started anew for each range, so it relies on nothing but what it has stored.
     """
     inbox = scratch_path(job.spark, "inbox")
+    session = stream_session(job.spark, task_count(table))
     for in_range in consecutive_ranges(table, order, n_batches):
         table.where(in_range).write.parquet(inbox, mode="append")
-        stream = job.spark.readStream.schema(table.schema).parquet(inbox)
-        job.start(stream, state_partitions=task_count(table)).awaitTermination()
+        job.start(session.readStream.schema(table.schema).parquet(inbox)).awaitTermination()
     return job.result()
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """Change the setting just long enough for a starting stream to copy it."""
-    name = "spark.sql.shuffle.partitions"
-    with _STARTING:
-        before = spark.conf.get(name)
-        spark.conf.set(name, count or before)
-        try:
-            yield
-        finally:
-            spark.conf.set(name, before)
+def stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A copy of a session with settings for a stream's state, which leaves other queries alone.
+
+    Every batch commits every partition of the state, however little it holds. Their number is fixed
+    by a job's first start.
+    """
+    session = spark.newSession()
+    own = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(state_partitions)}
+    for key, value in (spark.conf.getAll | own).items():
+        if key in own or spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session

@@ -50,6 +50,20 @@ def test_readers_start_from_the_latest_snapshot(spark, keyed, monkeypatch):
     assert {Path(file).parent.name for file in keyed.read().inputFiles()} == {"batch=2", "batch=3"}
 
 
+def test_a_look_up_reads_only_the_buckets_of_its_keys(spark, keyed):
+    keyed.write(table(spark, SCHEMA, [(str(n), 0) for n in range(50)]))
+    keyed.write(table(spark, SCHEMA, [("7", 1), ("8", 1)]))
+    found = keyed.look_up(table(spark, "key string", zip(["7", "7", "9", "absent"])))
+    assert_same_rows(found, [("7", 1), ("9", 0)])
+    assert "In(_bucket" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_staging_leaves_the_session_settings_as_they_were(spark):
+    before = spark.conf.getAll
+    scratch.stage(spark.range(3).repartition(2))
+    assert spark.conf.getAll == before
+
+
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
     outside = scratch.stage(spark.range(3))
     with scratch.scratch_scope(spark):
