@@ -23,6 +23,11 @@ def _second_row(sep: str) -> str:
     return rf'\A{header}(?:(")({_QUOTED_CONTENT})"?+)?+({plain})'
 
 
+def holds_header(text: Column, sep: str = "|") -> Column:
+    """Whether the start of a version file reaches the end of its first row."""
+    return text.rlike(_second_row(sep))
+
+
 def holds_version(text: Column, sep: str = "|") -> Column:
     """Whether the start of a version file is long enough to decide its version."""
     return text.rlike(_second_row(sep) + r"(?!\z)")

@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulepress.functions.arrays import concat_in_order
-from rulepress.functions.control_files import announced_version, holds_version, parse_manifest
+from rulepress.functions.control_files import (
+    announced_version,
+    holds_header,
+    holds_version,
+    parse_manifest,
+)
 from rulepress.functions.delimited import row_text, without_byte_order_mark
 from rulepress.operators.joins import lookup_join
 from rulepress.sources.archive import Archive
@@ -41,23 +46,33 @@ def _read_versions(lines: DataFrame, n_lines: int, sep: str) -> DataFrame:
         .agg(
             without_byte_order_mark(concat_in_order("text", by="rank")).alias("text"),
             (F.count("*") < n_lines).alias("is_whole"),
+            F.max("line_no").alias("last_line"),
         )
     )
     text = F.col("text")
-    read, all_decided = measured(
+    read, n_undecided = measured(
         checkpoint,
         starts.select(
             "file_id",
             announced_version(text, sep).alias("version"),
             (F.col("is_whole") | holds_version(text, sep)).alias("decided"),
+            holds_header(text, sep).alias("has_header"),
+            "last_line",
         ),
-        F.count_if(~F.col("decided")) == 0,
+        F.count_if(~F.col("decided")),
     )
-    versions = read.where("decided").drop("decided")
-    if all_decided:
+    versions = read.where("decided").select("file_id", "version")
+    if not n_undecided:
         return versions
-    undecided = read.where("not decided").select("file_id")
-    longer = lookup_join(lines, undecided, ["file_id"], "left_semi")
+    # A header whose quote no later line can close has no row after it, however long the file.
+    quotes = lines.where(F.col("text").contains('"'))
+    last_quotes = quotes.groupBy("file_id").agg(F.max("line_no").alias("last_quote"))
+    undecided = (
+        read.where("not decided")
+        .join(last_quotes, "file_id", "left")
+        .where("has_header or last_quote > last_line")
+    )
+    longer = lookup_join(lines, undecided.select("file_id"), ["file_id"], "left_semi")
     return versions.unionByName(_read_versions(longer, n_lines * _GROWTH, sep))
 
 

@@ -6,6 +6,7 @@ import csv
 import io
 import json
 from random import Random
+from unittest.mock import Mock
 
 from rulepress.plans import versions
 from rulepress.sources.archive import FILES_SCHEMA, Archive
@@ -36,6 +37,13 @@ def test_quoted_fields_may_span_any_number_of_lines(spark):
     assert_versions_match_csv(spark, texts + [f'"{"x\n" * n}"\nv3\n' for n in (62, 63, 64)])
 
 
+def test_a_header_whose_quote_never_closes_is_given_up_at_once(spark, monkeypatch):
+    read = Mock(wraps=versions.announced_version)
+    monkeypatch.setattr(versions, "announced_version", read)
+    assert_versions_match_csv(spark, ['"' + "x\n" * 50_000])
+    assert read.call_count <= 2
+
+
 def test_manifests_are_read_like_json(spark):
     random = Random(0)
     members = ['"source_version": "v"', '"source_version": 1', '"source_version": ""']
