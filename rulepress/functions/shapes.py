@@ -50,6 +50,13 @@ def pieces(text: str, state: str, sep: str) -> Column:
     return _pieces(F.col(text), F.col(state), sep)
 
 
+@built_once
+def first_piece(text: str, state: str, sep: str) -> Column:
+    """The text up to the end of its first record, or all of it if none ends."""
+    pattern = F.format_string(rf"\A{_record_pattern(sep)}", F.col("width") - F.col(state))
+    return F.coalesce(F.regexp_substr(text, pattern), text)
+
+
 @built_once
 def record_count(shape: str, state: str, sep: str) -> Column:
     """The records that end in a block, if no more text follows in its file."""
@@ -64,6 +71,8 @@ def record_count(shape: str, state: str, sep: str) -> Column:
 def moves(shape: str, sep: str) -> Column:
     """For each state a block can be entered in, the ``state`` after it and the records ``closed``.
 
+    ``open`` is the number of the block's lines that follow its last record.
+
     A line that is a whole record by itself also closes whatever was open before it. Only the lead
     up to the first such line depends on the entry state; the rest is gone through once.
     """
@@ -100,11 +109,12 @@ def _move(shape: Column, state: Column, sep: str) -> Column:
         closed = F.size(cut) - 1
         inherited = F.when(closed == 0, state).otherwise(0)
         left_open = inherited + count_character(F.element_at(cut, -1), sep)
-        return F.struct(left_open.alias("state"), closed.alias("closed"))
+        open_lines = count_character(F.element_at(cut, -1), "\n")
+        return F.struct(left_open.alias("state"), closed.alias("closed"), open_lines.alias("open"))
 
     return let(_pieces(shape, state, sep), outcome)
 
 
 def _sum(lead: Column, rest: Column) -> Column:
     """Both moves as one. The lead ends in state 0 unless the rest is empty, so states add too."""
-    return F.struct(*((lead[name] + rest[name]).alias(name) for name in ("state", "closed")))
+    return F.struct(*((lead[n] + rest[n]).alias(n) for n in ("state", "closed", "open")))

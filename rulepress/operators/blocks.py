@@ -23,8 +23,9 @@ from rulepress.functions import delimited, shapes
 from rulepress.functions.arrays import concat_in_order
 from rulepress.functions.delimited import count_character, is_blank
 from rulepress.operators.block_scan import FAN_IN, with_entry_states
+from rulepress.operators.gathering import gather_blocks
 from rulepress.operators.joins import lookup_join
-from rulepress.operators.sizing import check_for_broadcast, task_count
+from rulepress.operators.sizing import check_for_broadcast
 from rulepress.storage.scratch import measured, stage
 
 BLOCK_ROWS = 1024
@@ -43,6 +44,7 @@ _FOR_LARGE_ROWS = {
 class BlockedFiles:
     """Lines of ``(file_id, line_no, content)``, stored as blocks of text.
 
+    A source that reads its files in order may hand over ``(file_id, block, text)`` instead.
     ``layouts`` has one row per file that has lines: ``file_id``, ``is_utf8``, ``header``,
     ``names``, the inferred ``width``, ``has_records`` and the ``extent`` of its blocks.
     """
@@ -52,9 +54,10 @@ class BlockedFiles:
     ):
         self._sep = sep
         self._fan_in = fan_in
+        blocks = lines if "block" in lines.columns else gather_blocks(lines, block_rows)
         self._blocks, spread = measured(
             partial(stage, **_FOR_LARGE_ROWS),
-            _describe(_gather_blocks(lines, block_rows), sep),
+            _describe(blocks, sep),
             F.max("block") - F.min("block"),
         )
         self._n_places = (spread or 0) + 1
@@ -82,6 +85,7 @@ class BlockedFiles:
             F.when(block == F.col("extent.last_text"), F.col("shape")).alias("last_shape"),
             F.when(~is_last, shapes.moves("shape", self._sep)).alias("moves"),
         )
+        steps = steps.withColumn("exits", F.col("moves"))
         entries = stage(with_entry_states(steps, self._n_places, self._fan_in))
         texts = self._blocks.select("file_id", "block", "text")
         return ScannedBlocks(texts, entries, carried, self._sep)
@@ -108,45 +112,42 @@ class ScannedBlocks:
         ``lines`` is the record with an LF after each of its lines. A file's last record is left
         out if it is blank, unless more lines may follow and ``keep_blank_tail`` is set.
         """
-        pieces = self._cut()
+        blocks = self._bodies()
         record = ("file_id", "record_no", *self.carried)
-        whole = pieces.where("not at_edge").select(*record, "lines")
-        # ``has_neighbour`` is implied, but is known before the text is cut.
-        parts = pieces.where("has_neighbour and at_edge")
+        whole = _inner_records(blocks, self.sep).select(*record, "lines")
+        parts = _edge_pieces(blocks, self.sep)
         mended = parts.groupBy(*record).agg(concat_in_order("lines", by="block").alias("lines"))
         records = whole.unionByName(mended).withColumn("record", F.replace("lines", F.lit("\n")))
         return records if keep_blank_tail else records.where(~is_blank(F.col("lines")))
 
-    def _cut(self) -> DataFrame:
-        """The text of every block cut at record ends; ``at_edge`` marks parts of records."""
+    def _bodies(self) -> DataFrame:
         entries, is_small = check_for_broadcast(self.entries.drop("last_shape"))
         strategy = "broadcast" if is_small else "shuffle_hash"
         blocks = self.texts.join(entries.hint(strategy), ["file_id", "block"])
-        bodies = blocks.withColumn("text", _body(F.col("text"), F.col("place")))
-        pieces = shapes.pieces("text", "entry.state", self.sep)
-        piece, at = F.col("piece"), F.col("at")
-        is_open = ~piece.endswith("\n")
-        follows, precedes = F.col("place") > 0, ~F.col("is_last")
-        return bodies.select("*", F.posexplode(pieces).alias("at", "piece")).select(
-            "file_id",
-            "block",
-            *self.carried,
-            (F.col("entry.closed") + at + 1).alias("record_no"),
-            F.when(is_open, delimited.without_last(piece)).otherwise(piece).alias("lines"),
-            (follows | precedes).alias("has_neighbour"),
-            ((follows & (at == 0)) | (precedes & is_open)).alias("at_edge"),
-        )
-
-
-def _gather_blocks(lines: DataFrame, block_rows: int) -> DataFrame:
-    """``(file_id, block, text)`` with at most ``block_rows`` rows in each text."""
-    block = F.expr(f"line_no div {block_rows}").alias("block")
-    return (
-        lines.select("file_id", block, "line_no", delimited.row_text().alias("text"))
-        .repartition(task_count(lines), "file_id", "block")
-        .groupBy("file_id", "block")
-        .agg(concat_in_order("text", by="line_no").alias("text"))
-    )
+        return blocks.withColumn("text", _body(F.col("text"), F.col("place")))
+
+
+def _inner_records(blocks: DataFrame, sep: str) -> DataFrame:
+    """Cut each block, and keep the pieces that no neighbouring block can add to."""
+    piece, at = F.col("piece"), F.col("at")
+    is_open = ~piece.endswith("\n")
+    pieces = F.posexplode(shapes.pieces("text", "entry.state", sep)).alias("at", "piece")
+    at_edge = ((F.col("place") > 0) & (at == 0)) | (~F.col("is_last") & is_open)
+    lines = F.when(is_open, delimited.without_last(piece)).otherwise(piece)
+    inner = blocks.select("*", pieces).where(~at_edge)
+    return inner.withColumns({"record_no": F.col("entry.closed") + at + 1, "lines": lines})
+
+
+def _edge_pieces(blocks: DataFrame, sep: str) -> DataFrame:
+    """The pieces that :func:`_inner_records` leaves out, found without cutting the block again."""
+    follows, precedes = F.col("place") > 0, ~F.col("is_last")
+    first_no, leaving = F.col("entry.closed") + 1, F.get("exits", F.col("entry.state"))
+    head = F.when(follows, shapes.first_piece("text", "entry.state", sep))
+    open_lines = F.call_function("substring_index", F.col("text"), F.lit("\n"), -1 - leaving["open"])
+    tail = F.when(precedes & (~follows | (leaving["closed"] > 0)), open_lines)
+    both = F.stack(F.lit(2), first_no, head, first_no + leaving["closed"], tail)
+    pieces = blocks.where(follows | precedes).select("*", both.alias("record_no", "lines"))
+    return pieces.where("lines is not null")
 
 
 def _describe(blocks: DataFrame, sep: str) -> DataFrame:

@@ -32,13 +32,20 @@ def check_for_broadcast(rows: DataFrame) -> tuple[DataFrame, bool]:
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     threshold = settings.autoBroadcastJoinThreshold()
     total = F.sum(_memory_bytes(F.struct("*"), rows.schema))
-    if estimated_bytes(rows) <= threshold:
+    if estimated_bytes(rows) <= threshold and _is_plain_scan(rows):
         size = rows.coalesce(1).agg(total).first()[0]
     else:
         rows, size = measured(stage, rows, total)
     return rows, (size or 0) <= MEMORY_PER_STORED_BYTE * threshold
 
 
+def _is_plain_scan(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def _memory_bytes(value: Column, kind: T.DataType) -> Column:
     """What a value takes in one of Spark's rows: a slot, and its content if the length varies."""
     zero = F.lit(0).cast("long")

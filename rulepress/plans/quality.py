@@ -24,11 +24,10 @@ def quarantine_damaged_records(
     lines: DataFrame, sound_path: str, quarantine_path: str, sep: str = "|"
 ) -> DataFrame:
     """Store the sound and the damaged records of all files apart, and return the damaged ones."""
-    records = diagnose_records(repair_split_records(lines, sep), sep)
-    store(records.where("reason is null").select("file_id", "record_no", "record"), sound_path)
-    damaged = records.where("reason is not null")
     columns = ("file_id", "record_no", "reason", "record", "n_pipes", "expected_pipes")
-    return store(damaged.select(*columns), quarantine_path)
+    records = stage(diagnose_records(repair_split_records(lines, sep), sep).select(*columns))
+    store(records.where("reason is null").select("file_id", "record_no", "record"), sound_path)
+    return store(records.where("reason is not null"), quarantine_path)
 
 
 def records_lost_to_width(lines: DataFrame, sep: str = "|") -> DataFrame:

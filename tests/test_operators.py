@@ -16,6 +16,8 @@ from rulepress.operators.ordering import (
     with_preceding_max,
     with_previous,
 )
+from rulepress.operators.sizing import check_for_broadcast, estimated_bytes
+from rulepress.storage.scratch import stage
 from tests.support import assert_same_rows, table
 
 
@@ -63,6 +65,14 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, rows, request):
     assert joins_by_salt()
 
 
+def test_a_lookup_that_is_only_small_when_compressed_is_not_broadcast(spark):
+    texts = F.array(F.repeat(F.lit("the same wording "), 1000)).alias("texts")
+    lookup = stage(spark.range(4000).select("id", texts))
+    assert estimated_bytes(lookup) < 1 << 20
+    assert not check_for_broadcast(lookup)[1]
+    assert check_for_broadcast(lookup.where("id < 100"))[1]
+
+
 def test_number_rows_within_groups(as_if_large, rows, skewed):
     expected = [(*row, at) for group in groups_in_order(skewed) for at, row in enumerate(group, 1)]
     assert_same_rows(number_rows(rows, ["key"], ["n"], "at"), expected)

@@ -8,6 +8,7 @@ import pytest
 
 from rulepress.operators import records
 from rulepress.operators.blocks import BlockedFiles
+from rulepress.operators.gathering import gather_blocks
 from rulepress.plans.catalog import read_export
 from rulepress.plans.quality import quarantine_damaged_records
 from tests import brute_force
@@ -149,3 +150,16 @@ def test_quarantine_splits_all_records_between_two_tables(spark, tmp_path):
         damaged.select("record", "reason"),
         [("2|3|y|", "merged"), ("4|p|q|r|", "extra_fields"), ("5|z", "incomplete")],
     )
+
+
+def test_sparse_line_numbers_give_as_few_blocks_as_dense_ones(spark):
+    files = {1: b"a|\n" * 25_000}
+    dense, sparse = (gather_blocks(lines_of(spark, files, step), 1024) for step in (1, 10**6))
+    assert sparse.count() <= dense.count() + 2 < 30
+    assert "".join(row.text for row in sparse.collect()).encode() == files[1]
+
+
+def test_each_block_is_cut_once(spark):
+    repaired = records.repair_split_records(lines_of(spark, {1: b"a|\n1|\n2|\n"}), block_rows=1)
+    plan = repaired._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate posexplode(regexp_extract_all") == 1
