@@ -3,7 +3,7 @@
 from rulepress.functions.text import scrub, scrub_columns
 from rulepress.plans.catalog import CheckedFiles, open_catalog, read_export_file, store_catalog
 from rulepress.plans.master import build_entity_master
-from rulepress.plans.publishing import publish_all_documents
+from rulepress.plans.publishing import publish_all_documents, sync_all_documents
 from rulepress.plans.sync import convert_datasets, run_sync
 from rulepress.session import build_session
 from rulepress.sources.archive import Archive
@@ -28,5 +28,6 @@ __all__ = [
     "scrub",
     "scrub_columns",
     "store_catalog",
+    "sync_all_documents",
     "write_json_documents",
 ]

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from rulepress import queries
 from rulepress.plans import catalog, publishing, sync
 from rulepress.session import build_session
-from rulepress.sources.documents import OutputFolder
 from rulepress.sources.folders import LandingFolder
 from rulepress.spec import RULE_EXPORT, ExportSpec
+from rulepress.storage.scratch import scratch_scope
 
 SHOWN_ROWS = 50
 
@@ -25,7 +25,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rulepress").setLevel(logging.INFO)
-    return arguments.command(arguments)
+    if arguments.command is _list:
+        return _list(arguments)
+    with scratch_scope(build_session()):
+        return arguments.command(arguments)
 
 
 def _parser() -> ArgumentParser:
@@ -46,13 +49,23 @@ def _parser() -> ArgumentParser:
         )
         return added
 
-    add_on_folders("sync", _sync)
-    add_on_folders("convert", _convert)
-    add_on_folders("publish", _publish)
-    add_on_folders("archive", _archive)
-    load = add_on_folders("load", _load)
+    def add_on_tables(name: str, command: Callable[[Namespace], int]) -> ArgumentParser:
+        added = add_on_folders(name, command)
+        added.add_argument(
+            "--spec",
+            type=lambda path: ExportSpec.from_json(Path(path).read_text()),
+            default=RULE_EXPORT,
+            help="a JSON file that declares the tables and the delimiter of these datasets",
+        )
+        return added
+
+    add_on_tables("sync", _sync)
+    add_on_tables("convert", _convert)
+    publish = add_on_tables("publish", _publish)
+    publish.add_argument("--force", action="store_true", help="publish unchanged datasets too")
+    load = add_on_tables("load", _load)
     load.add_argument("--replace", action="store_true", help="replace an earlier load's tables")
-    load.add_argument("--spec", type=Path, help="a JSON file that declares other tables")
+    add_on_folders("archive", _archive)
 
     add("list", _list)
     query = add("query", _query)
@@ -64,35 +77,37 @@ def _parser() -> ArgumentParser:
 
 def _sync(arguments: Namespace) -> int:
     """Refresh the ability documents of the datasets whose source version has changed."""
-    report = sync.run_sync(_datasets(arguments), arguments.input, arguments.output, datetime.now())
-    return _show_outcomes(report)
+    return _show_outcomes(sync.run_sync(*_folders(arguments), datetime.now(), arguments.spec))
 
 
 def _convert(arguments: Namespace) -> int:
     """Rewrite every dataset's linked catalog abilities, without a version check."""
-    report = sync.convert_datasets(_datasets(arguments), arguments.input, arguments.output)
-    return _show_outcomes(report)
+    return _show_outcomes(sync.convert_datasets(*_folders(arguments), arguments.spec))
 
 
 def _publish(arguments: Namespace) -> int:
-    """Rewrite all six kinds of documents for every dataset, without a version check."""
-    output = OutputFolder(build_session(), arguments.output)
-    return _show_outcomes(publishing.publish_all_documents(_checked_files(arguments), output))
+    """Refresh all six kinds of documents of the datasets whose source version has changed."""
+    options = datetime.now(), arguments.spec, arguments.force
+    return _show_outcomes(publishing.sync_all_documents(*_folders(arguments), *options))
 
 
 def _load(arguments: Namespace) -> int:
-    """Store the declared tables of every dataset as cleaned Parquet tables."""
-    spec = ExportSpec.from_json(arguments.spec.read_text()) if arguments.spec else RULE_EXPORT
-    checked = _checked_files(arguments, spec)
+    """Store the declared tables of every dataset as cleaned Parquet, and list what did not load."""
+    spark, spec = build_session(), arguments.spec
+    landing = LandingFolder(spark, arguments.input)
+    checked = catalog.CheckedFiles(landing.archive(_datasets(arguments), spec.file_names), spec)
     mode = "overwrite" if arguments.replace else "errorifexists"
     catalog.store_catalog(checked.catalog(), arguments.output, mode)
-    checked.report().groupBy("status").count().show()
+    report = checked.report().drop("file_id")
+    sync.load_reports(spark, arguments.output).write(report)
+    problems = report.where(report["status"] != catalog.LOADED)
+    problems.orderBy(report["status"] == "missing", "dataset").show(SHOWN_ROWS, truncate=False)
     return 0
 
 
 def _archive(arguments: Namespace) -> int:
     """Add the landed files to an archive of downloads, which the queries can then read."""
-    landed = LandingFolder(build_session(), arguments.input).archive(_named_datasets(arguments))
+    landed = LandingFolder(build_session(), arguments.input).archive(_datasets(arguments))
     landed.append_to(arguments.output, datetime.now())
     return 0
 
@@ -114,20 +129,15 @@ def _query(arguments: Namespace) -> int:
     return 0
 
 
-def _named_datasets(arguments: Namespace) -> DataFrame | None:
-    names = [(name,) for name in set(arguments.dataset or ())]
-    return build_session().createDataFrame(names, "dataset string") if names else None
-
-
 def _datasets(arguments: Namespace) -> DataFrame:
+    spark = build_session()
     if arguments.dataset:
-        return _named_datasets(arguments)
-    return LandingFolder(build_session(), arguments.input).archive().datasets
+        return spark.createDataFrame(zip(set(arguments.dataset)), "dataset string")
+    return LandingFolder(spark, arguments.input).datasets()
 
 
-def _checked_files(arguments: Namespace, spec: ExportSpec = RULE_EXPORT) -> catalog.CheckedFiles:
-    landing = LandingFolder(build_session(), arguments.input)
-    return catalog.CheckedFiles(landing.archive(_named_datasets(arguments), spec.file_names), spec)
+def _folders(arguments: Namespace) -> tuple[DataFrame, str, str]:
+    return _datasets(arguments), arguments.input, arguments.output
 
 
 def _show_outcomes(report: DataFrame) -> int:

@@ -16,7 +16,7 @@ from rulepress.operators.blocks import BlockedFiles, ScannedBlocks
 from rulepress.operators.records import parse_delimited, repair_split_records
 from rulepress.session import concurrently
 from rulepress.sources.archive import Archive
-from rulepress.sources.folders import read_lines
+from rulepress.sources.folders import read_blocks
 from rulepress.sources.tables import table_path
 from rulepress.spec import RULE_EXPORT, ExportSpec
 from rulepress.storage.scratch import stage, store
@@ -35,7 +35,7 @@ def read_export(lines: DataFrame, sep: str = "|") -> DataFrame:
 
 def read_export_file(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
     """One file of any layout and size as a table of cleaned strings, named by its header."""
-    files = BlockedFiles(read_lines(spark, path), sep)
+    files = BlockedFiles(read_blocks(spark, path), sep)
     layout = files.layouts.first()
     if layout is None or not layout.is_utf8:
         raise ValueError(f"{path} is empty or not valid UTF-8")
@@ -105,7 +105,7 @@ class CheckedFiles:
         self.datasets = archive.datasets
         archive = archive.named(*spec.file_names).trimmed()
         declared = archive.files.withColumn("table_name", spec.table_of(F.col("file_name")))
-        self._blocks = BlockedFiles(archive.lines, spec.sep)
+        self._blocks = BlockedFiles(archive.text(), spec.sep)
 
         columns = spec.columns_of(F.col("table_name"))
         absent = F.array_except(columns, "names")
@@ -161,11 +161,17 @@ class CheckedFiles:
             or_empty("missing_columns"),
         )
 
-    def datasets_with(self, *tables: str) -> DataFrame:
-        """The datasets in which all of these tables load."""
-        loaded = self.loaded().where(F.col("table_name").isin(*tables))
-        found = loaded.groupBy("dataset").agg(F.collect_set("table_name").alias("tables"))
-        return found.where(F.size("tables") == len(tables)).select("dataset")
+    def datasets_with(self, *tables: str, undamaged: Sequence[str] = ()) -> DataFrame:
+        """The datasets in which all of these tables load.
+
+        The ``undamaged`` tables may be missing or empty, but not unreadable or of a wrong schema.
+        """
+        table, status = F.col("table_name"), F.col("status")
+        is_good = table.isin(*tables) & (status == LOADED)
+        is_damaged = table.isin(list(undamaged)) & status.isin("unreadable", "bad_schema")
+        n_good = F.size(F.collect_set(F.when(is_good, table)))
+        is_ready = ((n_good == len(tables)) & ~F.bool_or(is_damaged)).alias("is_ready")
+        return self.files.groupBy("dataset").agg(is_ready).where("is_ready").select("dataset")
 
     @cached_property
     def _all_scanned(self) -> ScannedBlocks:

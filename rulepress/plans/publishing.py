@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -10,22 +11,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulepress.operators.relational import union_entities
-from rulepress.plans import documents
+from rulepress.plans import documents, sync
 from rulepress.plans.catalog import CheckedFiles
 from rulepress.plans.master import build_entity_master
 from rulepress.plans.sync import ABILITY_DOCUMENTS, ABILITY_TABLES
 from rulepress.session import concurrently
 from rulepress.sources.documents import OutputFolder
+from rulepress.sources.folders import LandingFolder
 from rulepress.sources.tables import Tables
+from rulepress.spec import RULE_EXPORT, ExportSpec
+from rulepress.storage.scratch import stage, stage_result
 
 PER_DATASET = ("dataset",)
 
+# A sync of the abilities alone must not make a full publication look done, so each has its file.
+PUBLICATION_MANIFEST = "publication.json"
+
 
 class DocumentKind(NamedTuple):
-    """How to build one kind of document, and the tables without which it is not replaced."""
+    """How to build one kind of document, and from which tables.
+
+    It is replaced only if the tables that it ``needs`` load, and none that it ``adds`` is damaged.
+    """
 
     build: Callable[[Tables], DataFrame]
     needs: tuple[str, ...]
+    adds: tuple[str, ...] = ()
 
 
 def _abilities(catalog: Tables) -> DataFrame:
@@ -41,32 +52,101 @@ def _units(catalog: Tables) -> DataFrame:
     return documents.unit_documents(catalog, PER_DATASET)
 
 
+_UNIT_PARTS = (
+    *ABILITY_TABLES,
+    *(table for table, _ in documents.UNIT_DETAILS.values()),
+    *("datasheets_keywords", "datasheets_leader", "factions"),
+)
+
 DOCUMENT_KINDS = {
-    "units": DocumentKind(_units, ("datasheets",)),
+    "units": DocumentKind(_units, ("datasheets",), _UNIT_PARTS),
     ABILITY_DOCUMENTS: DocumentKind(_abilities, ABILITY_TABLES),
     "keywords": DocumentKind(_keywords, ("datasheets", "datasheets_keywords")),
-    "factions": DocumentKind(documents.faction_documents, ("factions",)),
-    "detachments": DocumentKind(documents.detachment_documents, ("detachments",)),
-    "enhancements": DocumentKind(documents.enhancement_documents, ("enhancements",)),
+    "factions": DocumentKind(
+        documents.faction_documents, ("factions",), ("detachments", "abilities", "datasheets")
+    ),
+    "detachments": DocumentKind(
+        documents.detachment_documents,
+        ("detachments",),
+        ("factions", *documents.DETACHMENT_RULES.values()),
+    ),
+    "enhancements": DocumentKind(
+        documents.enhancement_documents,
+        ("enhancements",),
+        ("detachments", "datasheets", "datasheets_enhancements"),
+    ),
 }
 
 
+def sync_all_documents(
+    datasets: DataFrame,
+    input_dir: str,
+    output_dir: str,
+    run_time: datetime,
+    spec: ExportSpec = RULE_EXPORT,
+    force: bool = False,
+) -> DataFrame:
+    """:func:`publish_all_documents` for the datasets whose source has changed, or all if forced.
+
+    The others are ``skipped`` without their exports being opened. A dataset whose version file
+    cannot be read fails unless forced. A version is stored once every kind is published, so the
+    next run tries a dataset with a failure again.
+    """
+    spark = datasets.sparkSession
+    landing = LandingFolder(spark, input_dir)
+    output = OutputFolder(spark, output_dir, PUBLICATION_MANIFEST)
+
+    def run() -> DataFrame:
+        compared = sync.check_versions(datasets, landing, output, spec)
+        has_version = F.isnotnull("source_version")
+        due = compared if force else compared.where(F.isnotnull("reason") & has_version)
+        checked = CheckedFiles(landing.archive(due, spec.file_names), spec)
+        published = stage(publish_all_documents(checked, output))
+        failed = published.where("outcome = 'failed'")
+        complete = due.where(has_version).join(failed, "dataset", "left_anti")
+        sync.commit_sync_state(complete, output, run_time)
+
+        unattempted = F.when(F.isnull("reason"), "skipped").otherwise("failed")
+        outcome = F.coalesce("outcome", unattempted).alias("outcome")
+        return (
+            compared.withColumn("kind", F.explode(F.lit(_kinds_of(spec))))
+            .join(published, ["dataset", "kind"], "left")
+            .select("dataset", "source_version", "kind", outcome, "n_documents")
+        )
+
+    return stage_result(spark, run)
+
+
 def publish_all_documents(checked: CheckedFiles, output: OutputFolder) -> DataFrame:
     """Replace all kinds of documents and return ``(dataset, kind, outcome, n_documents)``.
 
-    Where a table that a kind needs does not load, the outcome is ``failed`` rather than
-    ``published``, and the dataset keeps its earlier documents of that kind.
+    Where a kind's tables are not fit for it, the outcome is ``failed`` rather than ``published``,
+    and the dataset keeps its earlier documents of that kind. The stored load report says why.
     """
-    catalog = checked.catalog().staged()
-    datasets = checked.datasets.select("dataset")
+    spark, datasets = checked.datasets.sparkSession, checked.datasets.select("dataset")
+    names, catalog = _kinds_of(checked.spec), checked.catalog().staged()
 
     def publish(name: str) -> DataFrame:
         kind = DOCUMENT_KINDS[name]
-        counts = output.publish(name, kind.build(catalog), checked.datasets_with(*kind.needs))
+        ready = checked.datasets_with(*kind.needs, undamaged=kind.adds)
+        counts = output.publish(name, kind.build(catalog), ready)
         outcome = F.when(F.isnull("n_documents"), "failed").otherwise("published")
         return datasets.join(counts, "dataset", "left").select(
             "dataset", F.lit(name).alias("kind"), outcome.alias("outcome"), "n_documents"
         )
 
-    jobs = (partial(publish, name) for name in DOCUMENT_KINDS)
-    return union_entities(*concurrently(datasets.sparkSession, *jobs))
+    *outcomes, _ = concurrently(
+        spark,
+        *(partial(publish, name) for name in names),
+        lambda: sync.load_reports(spark, output.root).write(checked.report()),
+    )
+    return union_entities(*outcomes)
+
+
+def _kinds_of(spec: ExportSpec) -> list[str]:
+    """The kinds of documents whose tables a layout declares."""
+    declared = set(spec.names)
+    names = [name for name, kind in DOCUMENT_KINDS.items() if declared >= {*kind.needs, *kind.adds}]
+    if not names:
+        raise ValueError("the spec declares the tables of no kind of document")
+    return names

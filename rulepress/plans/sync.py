@@ -23,7 +23,7 @@ from rulepress.sources.documents import OutputFolder, render_manifest
 from rulepress.sources.folders import LandingFolder
 from rulepress.spec import RULE_EXPORT, ExportSpec
 from rulepress.storage.batched import KeyedTable
-from rulepress.storage.scratch import stage
+from rulepress.storage.scratch import stage, stage_result
 
 log = logging.getLogger(__name__)
 
@@ -49,12 +49,16 @@ def run_sync(
     therefore simply be started again: finished datasets are skipped and the others rewritten.
     """
     output = OutputFolder(datasets.sparkSession, output_dir)
-    outcomes = publish_changes(datasets, input_dir, output_dir, spec)
-    commit_sync_state(outcomes.where("outcome = 'synced'"), output, run_time)
-    state = load_sync_state(output.manifests(datasets)).select(
-        "dataset", F.col("version").alias("stored_version"), "last_sync_run"
-    )
-    return outcomes.join(state, "dataset")
+
+    def sync() -> DataFrame:
+        outcomes = publish_changes(datasets, input_dir, output_dir, spec)
+        commit_sync_state(outcomes.where("outcome = 'synced'"), output, run_time)
+        state = load_sync_state(output.manifests(datasets)).select(
+            "dataset", F.col("version").alias("stored_version"), "last_sync_run"
+        )
+        return outcomes.join(state, "dataset")
+
+    return stage_result(datasets.sparkSession, sync)
 
 
 def publish_changes(
@@ -67,13 +71,7 @@ def publish_changes(
     """
     spark = datasets.sparkSession
     landing, output = LandingFolder(spark, input_dir), OutputFolder(spark, output_dir)
-    versions, state = concurrently(
-        spark,
-        lambda: read_source_versions(landing.archive(datasets, [spec.version_file]), spec),
-        lambda: load_sync_state(output.manifests(datasets)),
-    )
-    compared = stage(compare_versions(versions, state))
-
+    compared = check_versions(datasets, landing, output, spec)
     due = compared.where("reason is not null and source_version is not null")
     checked = CheckedFiles(landing.archive(due, spec.file_names), spec)
     counts = _publish_abilities(checked, output, _full_master)
@@ -88,6 +86,18 @@ def publish_changes(
     )
 
 
+def check_versions(
+    datasets: DataFrame, landing: LandingFolder, output: OutputFolder, spec: ExportSpec
+) -> DataFrame:
+    """The result of :func:`compare_versions`, from nothing but version files and manifests."""
+    versions, state = concurrently(
+        datasets.sparkSession,
+        lambda: read_source_versions(landing.archive(datasets, [spec.version_file]), spec),
+        lambda: load_sync_state(output.manifests(datasets)),
+    )
+    return stage(compare_versions(versions, state))
+
+
 def commit_sync_state(processed: DataFrame, output: OutputFolder, run_time: datetime) -> None:
     """Store the ``source_version`` of each processed dataset with the run time.
 
@@ -107,11 +117,16 @@ def convert_datasets(
     ``(dataset, outcome, n_documents)``, where the outcome is ``converted`` or ``failed``.
     """
     spark = datasets.sparkSession
-    checked = CheckedFiles(LandingFolder(spark, input_dir).archive(datasets, spec.file_names), spec)
-    counts = _publish_abilities(checked, OutputFolder(spark, output_dir), _linked_only)
-    outcome = F.when(F.isnull("n_documents"), "failed").otherwise("converted")
-    report = datasets.select("dataset").join(counts, "dataset", "left")
-    report = report.select("dataset", outcome.alias("outcome"), "n_documents")
+
+    def convert() -> DataFrame:
+        landed = LandingFolder(spark, input_dir).archive(datasets, spec.file_names)
+        output = OutputFolder(spark, output_dir)
+        counts = _publish_abilities(CheckedFiles(landed, spec), output, _linked_only)
+        outcome = F.when(F.isnull("n_documents"), "failed").otherwise("converted")
+        outcomes = datasets.select("dataset").join(counts, "dataset", "left")
+        return outcomes.select("dataset", outcome.alias("outcome"), "n_documents")
+
+    report = stage_result(spark, convert)
     conversion_reports(spark, output_dir).write(report)
     return report
 

@@ -66,7 +66,7 @@ def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     def archived_id(path: Column) -> Column:
         return F.substring_index(F.substring_index(path, "/", -1), ".", 1).cast("bigint")
 
-    return catalog.read_export(LandingFolder(spark, folder, archived_id).archive().lines)
+    return catalog.read_export(LandingFolder(spark, folder, archived_id).archive().text())
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,20 @@ SELECT id, name, faction_id,
 FROM units p
 """
 
-PUBLISH_ALL_DOCUMENTS = f"""{EXPORT_VIEWS},
+# Goes on from the export views, and ends in the view ``publication``.
+PUBLICATION_VIEWS = """
+further_tables(kind, table_names) AS (VALUES
+    ('units', ['abilities', 'datasheets_abilities', 'datasheets_keywords', 'datasheets_leader',
+        'datasheets_models', 'datasheets_models_cost', 'datasheets_wargear', 'factions']),
+    ('abilities', []),
+    ('keywords', []),
+    ('factions', ['abilities', 'datasheets', 'detachments']),
+    ('detachments', ['detachment_abilities', 'enhancements', 'factions', 'stratagems']),
+    ('enhancements', ['datasheets', 'datasheets_enhancements', 'detachments'])),
+damaged AS (
+    SELECT dataset, kind FROM checked SEMI JOIN current_files USING (file_id)
+    JOIN further_tables ON list_contains(table_names, table_name)
+    WHERE status IN ('unreadable', 'bad_schema')),
 document_keys AS (
     SELECT dataset, if(table_name = 'datasheets', 'units', table_name) AS kind, fields[1] AS key
     FROM loaded WHERE table_name IN ('datasheets', 'factions', 'detachments', 'enhancements')
@@ -104,15 +117,17 @@ document_keys AS (
     UNION SELECT k.dataset, 'keywords', if(u.id <> '', lower(keyword), '')
     FROM loaded_datasheets_keywords k
     LEFT JOIN loaded_datasheets u ON u.dataset = k.dataset AND u.id = datasheet_id
-    WHERE k.dataset IN (SELECT dataset FROM loaded_datasheets))
-SELECT dataset, kind, if(n_documents IS NULL, 'failed', 'published') AS outcome, n_documents
-FROM (SELECT dataset, unnest(
-    ['units', 'abilities', 'keywords', 'factions', 'detachments', 'enhancements']) AS kind
-    FROM datasets)
-LEFT JOIN (SELECT dataset, kind, count(nullif(key, '')) AS n_documents
-    FROM document_keys GROUP BY ALL) USING (dataset, kind)
+    WHERE k.dataset IN (SELECT dataset FROM loaded_datasheets)),
+publication AS (
+    SELECT dataset, kind, if(n_documents IS NULL, 'failed', 'published') AS outcome, n_documents
+    FROM (SELECT dataset, kind FROM datasets, further_tables)
+    LEFT JOIN (SELECT dataset, kind, count(nullif(key, '')) AS n_documents
+        FROM document_keys ANTI JOIN damaged USING (dataset, kind) GROUP BY ALL)
+        USING (dataset, kind))
 """
 
+PUBLISH_ALL_DOCUMENTS = f"{EXPORT_VIEWS}, {PUBLICATION_VIEWS} SELECT * FROM publication"
+
 _RULE_KINDS = {
     "stratagem": "stratagems",
     "enhancement": "enhancements",

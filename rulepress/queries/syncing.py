@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulepress.operators.ordering import consecutive_ranges
-from rulepress.plans import sync, versions
+from rulepress.plans import publishing, sync, versions
+from rulepress.plans.publishing import PUBLICATION_MANIFEST
 from rulepress.sources.archive import Archive
-from rulepress.sources.documents import OutputFolder
+from rulepress.sources.documents import MANIFEST_FILE, OutputFolder
 from rulepress.sources.folders import restore_folders
 from rulepress.storage.scratch import checkpoint, scratch_path
 
@@ -52,6 +53,12 @@ def run_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.run_sync(*_restored_folders(spark, data_dir), RUN_TIME)
 
 
+def sync_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six kinds of documents for the datasets whose version is not the archived manifest's."""
+    datasets, input_dir, output_dir = _restored_folders(spark, data_dir, PUBLICATION_MANIFEST)
+    return publishing.sync_all_documents(datasets, input_dir, output_dir, RUN_TIME)
+
+
 def resume_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents after a sync that stopped halfway through storing state and was run again."""
     datasets, input_dir, output_dir = _restored_folders(spark, data_dir)
@@ -70,15 +77,19 @@ def convert_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.ability_documents(spark, output_dir)
 
 
-def _restored_output(datasets: DataFrame) -> OutputFolder:
-    output = OutputFolder(datasets.sparkSession, scratch_path(datasets.sparkSession, "output"))
+def _restored_output(datasets: DataFrame, manifest_file: str = MANIFEST_FILE) -> OutputFolder:
+    spark = datasets.sparkSession
+    output = OutputFolder(spark, scratch_path(spark, "output"), manifest_file)
     output.write_manifests(datasets)
     return output
 
 
-def _restored_folders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str, str]:
+def _restored_folders(
+    spark: SparkSession, data_dir: str, manifest_file: str = MANIFEST_FILE
+) -> tuple[DataFrame, str, str]:
     """The dataset list, an input folder of current files and an output folder of manifests."""
     archive = Archive.read(spark, data_dir)
     input_dir = scratch_path(spark, "exports")
     restore_folders(archive.current(), input_dir)
-    return archive.datasets.select("dataset"), input_dir, _restored_output(archive.datasets).root
+    output = _restored_output(archive.datasets, manifest_file)
+    return archive.datasets.select("dataset"), input_dir, output.root

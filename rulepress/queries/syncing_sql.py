@@ -1,5 +1,6 @@
 """DuckDB statements of the results of :mod:`rulepress.queries.syncing`."""
 
+from rulepress.queries.publishing_sql import PUBLICATION_VIEWS
 from rulepress.queries.views_sql import EXPORT_VIEWS, VERSION_VIEWS
 
 READ_SOURCE_VERSIONS = f"{VERSION_VIEWS} SELECT * FROM source_versions"
@@ -28,6 +29,15 @@ LEFT JOIN (SELECT dataset, true AS is_synced FROM synced) USING (dataset)
 LEFT JOIN (SELECT dataset, count(*) AS n FROM masters GROUP BY ALL) USING (dataset)
 """
 
+SYNC_ALL_DOCUMENTS = f"""{VERSION_VIEWS}, {PUBLICATION_VIEWS}
+SELECT dataset, version AS source_version, kind,
+    CASE WHEN reason IS NULL THEN 'skipped' WHEN reason = 'unreadable' THEN 'failed'
+        ELSE outcome END AS outcome,
+    if(reason <> 'unreadable', n_documents, NULL) AS n_documents
+FROM publication JOIN source_versions USING (dataset)
+LEFT JOIN (SELECT dataset, reason FROM changed) USING (dataset)
+"""
+
 RESUME_SYNC = f"{VERSION_VIEWS} SELECT * FROM masters SEMI JOIN synced USING (dataset)"
 
 CONVERT_DATASETS = f"""{EXPORT_VIEWS}

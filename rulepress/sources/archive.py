@@ -78,6 +78,10 @@ class Archive:
         for name, rows in additions.items():
             rows.write.parquet(table_path(folder, name), mode="append")
 
+    def text(self) -> DataFrame:
+        """The files' text for record repair: the lines, or ready blocks if those come cheaper."""
+        return self.lines
+
     def with_files(self, files: DataFrame) -> Archive:
         """The archive narrowed to some of its downloads."""
         return replace(self, files=files)

@@ -13,7 +13,7 @@ from rulepress.functions.control_files import MANIFEST_KEYS
 from rulepress.operators.joins import lookup_join
 from rulepress.operators.sizing import task_count
 from rulepress.session import concurrently
-from rulepress.storage import hadoop
+from rulepress.storage import hadoop, names
 from rulepress.storage.files import read_small_files, write_small_files
 from rulepress.storage.scratch import checkpoint, measured, stage
 
@@ -21,9 +21,6 @@ MANIFEST_FILE = "manifest.json"
 
 _WRITTEN_BY_SPARK = re.compile(r"part-.*\.json(\.\w+)?|_SUCCESS|_temporary|\..*\.crc")
 
-# The characters that Spark percent-encodes in the name of a partition folder.
-_ENCODED_IN_PARTITIONS = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
-
 
 def write_json_documents(documents: DataFrame, path: str) -> int:
     """Replace the documents at ``path`` and return how many were written.
@@ -31,8 +28,8 @@ def write_json_documents(documents: DataFrame, path: str) -> int:
     Keys stand in column order, and a null value is written as JSON null rather than left out.
     A folder that holds anything but earlier documents is refused, so a mistyped path costs nothing.
     """
-    names = hadoop.names_in(documents.sparkSession, path)
-    foreign = [name for name in names if not _WRITTEN_BY_SPARK.fullmatch(name)]
+    present = hadoop.names_in(documents.sparkSession, path)
+    foreign = [name for name in present if not _WRITTEN_BY_SPARK.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} holds more than JSON documents, such as {foreign[0]}")
 
@@ -52,10 +49,13 @@ class OutputFolder:
 
         dataset=<name>/manifest.json
         dataset=<name>/documents=<kind>/part-*.json
+
+    Jobs that write different documents keep their state apart by naming another ``manifest_file``.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, manifest_file: str = MANIFEST_FILE):
         self._spark = spark
+        self._manifest_file = manifest_file
         self.root = root
 
     def publish(self, kind: str, documents: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -70,11 +70,15 @@ class OutputFolder:
         ranged = documents.repartitionByRange(task_count(documents), *documents.columns[:2])
         found = documents.groupBy("dataset").agg(F.count("*").alias("n_documents"))
         totals = datasets.join(found, "dataset", "left").fillna({"n_documents": 0})
-        _, (counts, any_empty) = concurrently(
+        folder = names.partition_value("dataset")
+        oddities = F.bool_or(F.col("n_documents") == 0), F.bool_or(F.col("dataset") != folder)
+        _, (counts, any_empty, any_digest) = concurrently(
             self._spark,
             lambda: _replacing(ranged, kind).json(self.root, ignoreNullFields=False),
-            lambda: measured(checkpoint, totals, F.bool_or(F.col("n_documents") == 0)),
+            lambda: measured(checkpoint, totals, *oddities),
         )
+        if any_digest:
+            names.record_names(counts.select("dataset", folder), self.root)
         if any_empty:
             # Only a partition that is written to is replaced, so these get one blank line.
             blank = counts.where("n_documents = 0").select("dataset", F.lit("").alias("value"))
@@ -91,22 +95,27 @@ class OutputFolder:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return nothing
-        return found.select(*nothing.columns)
+        return names.with_recorded_names(found.select(*nothing.columns), "dataset", self.root)
 
     def write_manifests(self, manifests: DataFrame) -> None:
         """Store rows of ``(dataset, manifest)``. Each file is replaced in one step."""
-        files = manifests.select(_manifest_path(), F.col("manifest").alias("content"))
+        files = manifests.select(self._manifest_path(), F.col("manifest").alias("content"))
         write_small_files(files.dropna(subset="content"), self.root)
 
     def manifests(self, datasets: DataFrame) -> DataFrame:
         """``(dataset, manifest)`` as stored right now; the text is null where there is none."""
-        files = read_small_files(datasets.select("dataset", _manifest_path()), self.root)
+        files = read_small_files(datasets.select("dataset", self._manifest_path()), self.root)
         return checkpoint(files.selectExpr("dataset", "string(content) as manifest"))
 
+    def _manifest_path(self) -> Column:
+        folder = names.partition_folder("dataset")
+        return F.concat(folder, F.lit(f"/{self._manifest_file}")).alias("path")
+
 
 def _replacing(rows: DataFrame, kind: str) -> DataFrameWriter:
     """A writer that replaces the folders of this kind for exactly the datasets among the rows."""
-    writer = rows.withColumn("documents", F.lit(kind)).write.partitionBy("dataset", "documents")
+    folders = {"dataset": names.partition_value("dataset"), "documents": F.lit(kind)}
+    writer = rows.withColumns(folders).write.partitionBy(*folders)
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
@@ -114,12 +123,3 @@ def render_manifest(version: Column, last_sync_run: Column) -> Column:
     """The text of a manifest."""
     values = (version, last_sync_run)
     return F.to_json(F.struct(*(value.alias(key) for key, value in zip(MANIFEST_KEYS, values))))
-
-
-def _manifest_path() -> Column:
-    def encode(character: Column) -> Column:
-        escape = F.format_string("%%%02X", F.ascii(character))
-        return F.when(character.rlike(_ENCODED_IN_PARTITIONS), escape).otherwise(character)
-
-    folder = F.array_join(F.transform(F.split("dataset", ""), encode), "")
-    return F.format_string(f"dataset=%s/{MANIFEST_FILE}", folder).alias("path")

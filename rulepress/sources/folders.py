@@ -1,149 +1,111 @@
 """Landing folders: ``<root>/<dataset>/<file name>``, as a downloader leaves them.
 
-A very large file may also be a folder of that name that holds ``part-<number>`` files. Names that
-could not be a folder or file, or that Spark would take for hidden, are percent-encoded.
+A very large file may also be a folder of that name that holds ``part-<number>`` files. See
+:mod:`rulepress.storage.names` for names that no file system would take.
 """
 
 from __future__ import annotations
 
-import re
+import posixpath
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulepress.sources.archive import Archive
 from rulepress.storage import hadoop
 from rulepress.storage.files import write_line_files
-from rulepress.storage.scratch import stage
+from rulepress.storage.names import NAMES_FOLDER, file_element, record_names, with_recorded_names
+from rulepress.storage.ranges import BLOCK_BYTES, FileRanges, find_files, list_folders
+from rulepress.storage.scratch import measured, stage
 
-# Up to this many folder and file names are put into a scan, so that other files are not opened.
-MAX_NAMES_IN_SCAN = 10_000
 
-# The paths below the root that are read, and their elements.
-_EXPORT_PATH = r"^[^/]+/[^/]+(/part-[0-9]{1,6})?$"
-_FOLDER, _FILE, _PART = 1, 2, 3
+def restore_folders(archive: Archive, root: str) -> None:
+    """Write the downloads of an archive, at most one per dataset and name, into an empty folder."""
+    names = F.array("dataset", "file_name")
+    elements = F.transform(names, lambda name: file_element(name))
+    files, any_digest = measured(
+        stage,
+        archive.files.select("file_id", names.alias("names"), elements.alias("elements")),
+        F.bool_or(F.col("names") != F.col("elements")),
+    )
+    paths = files.select("file_id", F.array_join("elements", "/").alias("path"))
+    write_line_files(paths, archive.lines, root)
+    if any_digest:
+        record_names(files.select(F.inline(F.arrays_zip("names", "elements"))), root)
 
-# Each part of a file has this many line numbers, enough for half as many bytes.
-_LINES_PER_PART = 1 << 40
 
-# ``monotonically_increasing_id`` counts the rows of a task in these bits.
-_ROW_IN_TASK = (1 << 33) - 1
+def read_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """One text file as rows of ``(file_id, block, text)``; none if it does not exist."""
+    root, name = posixpath.split(hadoop.qualify(spark, path))
+    here = spark.range(1).select(F.col("id").alias("file_id"), F.lit("").alias("folder"))
+    return _staged(find_files(here, root, [name]), root, BLOCK_BYTES)[1].blocks()
 
 
-def restore_folders(archive: Archive, root: str) -> None:
-    """Write the downloads of an archive, at most one per dataset and name, into an empty folder."""
-    path = F.concat_ws("/", _encoded("dataset"), _encoded("file_name"))
-    files = stage(archive.files.select("file_id", path.alias("path")))
-    write_line_files(files, archive.lines, root)
+@dataclass(frozen=True)
+class LandedArchive(Archive):
+    """An archive that reads its files where they lie, and only when and if it needs them."""
 
+    ranges: FileRanges
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One text file as rows of ``(file_id, line_no, content)``."""
-    text = spark.read.text(path)
-    if len(hadoop.listed_files(text)) > 1:
-        raise ValueError(f"{path} names more than one file")
-    return _as_lines(text, file_id=F.lit(0).cast("bigint"), first_line_no=F.lit(0))
+    def text(self) -> DataFrame:
+        return self.ranges.blocks()
+
+    def trimmed(self) -> LandedArchive:
+        ranges = self.ranges.only(self.files)
+        return LandedArchive(self.datasets, self.files, ranges.lines(), ranges)
 
 
 class LandingFolder:
-    """The files below ``root``, listed once and read in splits like any other large text.
+    """The files below ``root``. Tasks find them, and each reads a range of bounded size.
 
-    ``file_id`` turns the path ``<dataset>/<file name>`` into a number of its own, so that a line
-    knows its file without a join.
+    ``file_id`` turns the path ``<dataset>/<file name>`` into a number of its own.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, file_id: Callable[[Column], Column] = F.xxhash64
+        self,
+        spark: SparkSession,
+        root: str,
+        file_id: Callable[[Column], Column] = F.xxhash64,
+        block_bytes: int = BLOCK_BYTES,
     ):
-        root_url = hadoop.folder_url(spark, root)
-        self._text = spark.read.text(root, recursiveFileLookup=True)
-        self._path = F.substr("_metadata.file_path", F.lit(len(root_url) + 1))
-        self._file_id = file_id(_without_part(self._path))
-
-        # An empty file gives no rows, so the files are taken from Spark's listing instead.
-        paths = [url.removeprefix(root_url) for url in hadoop.listed_files(self._text)]
-        exports = [path for path in paths if re.match(_EXPORT_PATH, path)]
-        if len(exports) < len(paths):
-            self._text = self._text.where(self._path.rlike(_EXPORT_PATH))
-        listing = spark.createDataFrame(pa.table({"path": pa.array(exports, pa.string())}))
-        self._files = stage(_number_files(listing, file_id))
+        if not hadoop.exists(spark, root):
+            raise FileNotFoundError(root)
+        self._spark = spark
+        self._root = root
+        self._file_id = file_id
+        self._block_bytes = block_bytes
+
+    def datasets(self) -> DataFrame:
+        """A ``dataset`` for every folder, whatever its name."""
+        folders = list_folders(self._spark, self._root).toDF("dataset")
+        folders = stage(folders.where(F.col("dataset") != NAMES_FOLDER))
+        return with_recorded_names(folders, "dataset", self._root)
 
     def archive(
         self, datasets: DataFrame | None = None, file_names: Sequence[str] | None = None
-    ) -> Archive:
-        """The files as an archive, optionally only those of some datasets or with some names."""
-        files, text = self._files, self._text
-        if file_names is not None:
-            files = files.where(F.col("file_name").isin(*file_names))
-            text = text.where(self._may_be_among(files, _FILE))
-        if datasets is None:
-            datasets = self._files.select("dataset").distinct()
-        else:
-            files = files.join(datasets, "dataset", "left_semi")
-            text = text.where(self._may_be_among(files, _FOLDER))
-
-        name = F.col("_metadata.file_name")
-        part = F.when(name.startswith("part-"), F.substring(name, 6, 6).try_cast("bigint"))
-        lines = _as_lines(text, self._file_id, F.coalesce(part, F.lit(0)) * _LINES_PER_PART)
-        undated = files.drop("path").withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
-        return Archive(datasets, undated, lines)
-
-    def _may_be_among(self, files: DataFrame, element: int) -> Column:
-        """A condition that all of the files meet, and that Spark checks before it opens one."""
-        names = files.select(_element(F.col("path"), element)).distinct()
-        found = names.limit(MAX_NAMES_IN_SCAN + 1).collect()
-        if len(found) > MAX_NAMES_IN_SCAN:
-            return F.lit(True)
-        return _element(self._path, element).isin([name for (name,) in found])
-
-
-def _number_files(listing: DataFrame, file_id: Callable[[Column], Column]) -> DataFrame:
-    whole = _without_part(F.col("path"))
-    clash = F.raise_error(F.format_string("%s and %s share an id", F.min(whole), F.max(whole)))
-    only_path = F.when(F.min(whole) == F.max(whole), F.min(whole)).otherwise(clash)
-    files = listing.groupBy(file_id(whole).alias("file_id")).agg(only_path.alias("path"))
-    names = {"dataset": _FOLDER, "file_name": _FILE}
-    return files.withColumns(
-        {name: _decoded(_element(F.col("path"), element)) for name, element in names.items()}
-    )
-
-
-def _element(path: Column, number: int) -> Column:
-    # This also runs on every line, where ``split_part`` would compile a pattern each time.
-    return F.substring_index(F.substring_index(path, "/", number), "/", -1)
-
-
-def _without_part(path: Column) -> Column:
-    return F.substring_index(path, "/", _FILE)
-
-
-def _encoded(name: str) -> Column:
-    encoded = F.url_encode(name)
-    for pattern, escape in {r"\+": "%20", r"\*": "%2A", r"\A_": "%5F", r"\A\.": "%2E"}.items():
-        encoded = F.regexp_replace(encoded, pattern, escape)
-    return encoded
-
-
-def _decoded(element: Column) -> Column:
-    """The name behind one element of a file's URL, where it has been encoded a second time."""
-    for _ in range(2):
-        decoded = F.try_url_decode(F.replace(element, F.lit("+"), F.lit("%2B")))
-        element = F.coalesce(decoded, element)
-    return element
-
-
-def _as_lines(text: DataFrame, file_id: Column, first_line_no: Column) -> DataFrame:
-    """Number the lines of a scan by twice the offset of their split plus a row count.
-
-    Splits cannot overlap because a line has at least one byte, and because Spark gives every split
-    but a file's last a task of its own, unless the number of tasks is capped.
-    """
-    start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
-    has_room = (F.col("row") < 2 * length) | (start + length >= F.col("_metadata.file_size"))
-    overrun = F.raise_error("too many splits in one task; raise spark.sql.files.maxPartitionNum")
-    counted = text.withColumn("row", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK))
-    line_no = F.when(has_room, first_line_no + 2 * start + F.col("row")).otherwise(overrun)
-    content = F.col("value").cast("binary")
-    return counted.select(file_id, line_no, content).toDF("file_id", "line_no", "content")
+    ) -> LandedArchive:
+        """The files of some datasets, or those with some names. No other is even looked for."""
+        datasets = self.datasets() if datasets is None else datasets
+        folders = datasets.select("dataset", file_element(F.col("dataset")).alias("folder"))
+        found = find_files(folders, self._root, file_names, self._block_bytes)
+        files, ranges = _staged(_numbered(found, self._file_id), self._root, self._block_bytes)
+        if file_names is None:
+            files = with_recorded_names(files, "file_name", self._root)
+        undated = files.withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
+        return LandedArchive(datasets, undated, ranges.lines(), ranges)
+
+
+def _numbered(files: DataFrame, file_id: Callable[[Column], Column]) -> DataFrame:
+    path = F.concat_ws("/", "folder", "file_name")
+    clash = F.raise_error(F.format_string("%s and %s share an id", F.min(path), F.max(path)))
+    file = F.first(F.struct("dataset", "file_name", "parts"))
+    only_file = F.when(F.min(path) == F.max(path), file).otherwise(clash).alias("file")
+    return files.groupBy(file_id(path).alias("file_id")).agg(only_file).select("file_id", "file.*")
+
+
+def _staged(files: DataFrame, root: str, block_bytes: int) -> tuple[DataFrame, FileRanges]:
+    size = F.aggregate("parts.size", F.lit(0).cast("bigint"), lambda total, more: total + more)
+    files, n_bytes = measured(stage, files, F.sum(size))
+    return files.drop("parts"), FileRanges.of(files, root, n_bytes or 0, block_bytes)

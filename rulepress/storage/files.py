@@ -7,8 +7,9 @@ renamed, so a reader sees it whole or not at all and a lost task can simply run
 
 from __future__ import annotations
 
+import posixpath
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -16,7 +17,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,37 +35,52 @@ Batches = Iterator[pa.RecordBatch]
 _START, _LINE, _END = range(3)
 
 
-class _Folder:
+class TaskFolder:
     """A folder as a task sees it."""
 
     def __init__(self, url: str):
         self._file_system, self._root = FileSystem.from_uri(url)
 
+    def entries(self, folder: str, names: Sequence[str] | None = None) -> list[FileInfo]:
+        """What a folder holds, or which of some names it holds. Nothing if it is no folder."""
+        if names is not None:
+            found = self._file_system.get_file_info([self._full(folder, name) for name in names])
+            return [entry for entry in found if entry.type != FileType.NotFound]
+        if self._file_system.get_file_info(self._full(folder)).type != FileType.Directory:
+            return []
+        return self._file_system.get_file_info(FileSelector(self._full(folder)))
+
+    def open(self, path: str) -> pa.NativeFile:
+        return self._file_system.open_input_file(self._full(path))
+
     def read(self, path: str) -> bytes | None:
         try:
-            with self._file_system.open_input_file(f"{self._root}/{path}") as file:
+            with self.open(path) as file:
                 return file.read()
         except FileNotFoundError:
             return None
 
     def draft(self, chunks: Iterable[bytes]) -> str:
-        draft = f"{self._root}/.draft-{uuid4().hex}"
+        draft = self._full(f".draft-{uuid4().hex}")
         with self._file_system.open_output_stream(draft) as stream:
             stream.writelines(chunks)
         return draft
 
     def publish(self, draft: str, path: str) -> None:
-        target = f"{self._root}/{path}"
+        target = self._full(path)
         self._file_system.create_dir(target.rpartition("/")[0])
         self._file_system.move(draft, target)
 
+    def _full(self, *path: str) -> str:
+        return posixpath.normpath("/".join([self._root, *path]))
+
 
 def read_small_files(files: DataFrame, root: str) -> DataFrame:
     """Add ``content``, the bytes of the file ``root/path`` or null, without listing any folder."""
-    url = _arrow_url(files.sparkSession, root)
+    url = arrow_url(files.sparkSession, root)
 
     def read(batches: Batches) -> Batches:
-        folder = _Folder(url)
+        folder = TaskFolder(url)
         for batch in batches:
             contents = [folder.read(path) for path in batch["path"].to_pylist()]
             yield batch.append_column("content", pa.array(contents, pa.binary()))
@@ -75,7 +91,7 @@ def read_small_files(files: DataFrame, root: str) -> DataFrame:
 def write_small_files(files: DataFrame, root: str) -> None:
     """Write each row of ``(path, content)`` as the file ``root/path``."""
 
-    def write(folder: _Folder, batches: Batches) -> None:
+    def write(folder: TaskFolder, batches: Batches) -> None:
         for batch in batches:
             for file in batch.to_pylist():
                 folder.publish(folder.draft([file["content"]]), file["path"])
@@ -101,7 +117,7 @@ def write_line_files(files: DataFrame, lines: DataFrame, root: str) -> None:
     _write_in_tasks(rows.select("path", "section", content), root, _write_sorted_lines)
 
 
-def _write_sorted_lines(folder: _Folder, batches: Batches) -> None:
+def _write_sorted_lines(folder: TaskFolder, batches: Batches) -> None:
     def chunks(runs: Iterable[tuple[str, pa.RecordBatch]], seen: set[int]) -> Iterator[bytes]:
         for _, run in runs:
             seen.update((run["section"][0].as_py(), run["section"][-1].as_py()))
@@ -122,17 +138,18 @@ def _runs_by_path(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
             yield path, batch.slice(start, end - start)
 
 
-def _write_in_tasks(rows: DataFrame, root: str, write: Callable[[_Folder, Batches], None]) -> None:
+def _write_in_tasks(rows: DataFrame, root: str, write: Callable[[TaskFolder, Batches], None]) -> None:
     hadoop.make_folder(rows.sparkSession, root)
-    url = _arrow_url(rows.sparkSession, root)
+    url = arrow_url(rows.sparkSession, root)
 
     def task(batches: Batches) -> Batches:
-        write(_Folder(url), batches)
+        write(TaskFolder(url), batches)
         return iter(())
 
     rows.mapInArrow(task, "nothing int").write.format("noop").mode("append").save()
 
 
-def _arrow_url(spark: SparkSession, path: str) -> str:
+def arrow_url(spark: SparkSession, path: str) -> str:
+    """A path as Spark understands it, written for :class:`TaskFolder`."""
     scheme, _, location = hadoop.qualify(spark, path).partition(":")
     return f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,25 +37,38 @@ def test_restored_files_keep_their_bytes_and_a_long_one_is_written_in_parts(spar
 def test_a_file_read_in_many_splits_keeps_its_order(spark, tmp_path):
     body = "".join(f"{n}|first\r\nsecond|\r\n" for n in range(5000))
     root = write_files(tmp_path / "in put", {"game/Long.csv": "\ufeffid|text|\r\n" + body})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3001"}):
-        rows = catalog.read_export(LandingFolder(spark, root).archive().lines)
-        assert_same_rows(
-            rows.drop("file_id"),
-            [(n + 1, ["id", "text"], [str(n), "firstsecond"]) for n in range(5000)],
-        )
+    landed = LandingFolder(spark, root, block_bytes=301).archive()
+    expected = [(n + 1, ["id", "text"], [str(n), "firstsecond"]) for n in range(5000)]
+    assert landed.ranges.ranges.count() > 2
+    for text in (landed.text(), landed.lines):
+        assert_same_rows(catalog.read_export(text).drop("file_id"), expected)
+
+
+@pytest.mark.parametrize("block_bytes", [1, 3])
+def test_ranges_keep_every_byte_wherever_they_are_cut(spark, tmp_path, block_bytes):
+    random = Random(block_bytes)
+    pieces = [b"\n", b"\n", b"\r\n", b"\r", b"x", b"\xff", "\ufeff".encode(), b"long" * 200]
+    files = {f"{n}": b"".join(random.choices(pieces, k=n)) + b"\n" for n in range(60)}
+    files |= {"blank": b"\n" * 1000, "unended": b"a\nb"}
+    write_files(tmp_path / "game", files)
+    landed = LandingFolder(spark, str(tmp_path), block_bytes=block_bytes).archive()
+    read = brute_force.file_bytes(landed.lines.collect())
+    found = {file.file_name: read[file.file_id] for file in landed.files.collect()}
+    assert found == files | {"unended": b"a\nb\n"}
 
 
-def test_splits_packed_into_few_tasks_are_refused_rather_than_mixed_up(spark, tmp_path):
-    write_files(tmp_path, {"Long.csv": "id|\n" + "1|\n" * 5000})
+def test_settings_that_pack_splits_into_few_tasks_do_not_mix_up_a_file(spark, tmp_path):
+    write_files(tmp_path, {"Long.csv": "id|\n" + "".join(f"{n}\nx|\n" for n in range(5000))})
     packed = {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.maxPartitionNum": "1"}
-    with settings(spark, packed), pytest.raises(Exception, match="too many splits"):
-        catalog.read_export_file(spark, str(tmp_path / "Long.csv"))
+    with settings(spark, packed):
+        read = catalog.read_export_file(spark, str(tmp_path / "Long.csv"))
+        assert_same_rows(read, [(f"{n}x",) for n in range(5000)])
 
 
 def test_two_files_never_share_an_id(spark, tmp_path):
     root = write_files(tmp_path, {"game/A.csv": "", "game/B.csv": ""})
     with pytest.raises(Exception, match="game/A.csv and game/B.csv share an id"):
-        LandingFolder(spark, root, file_id=F.length)
+        LandingFolder(spark, root, file_id=F.length).archive()
 
 
 def test_a_single_file_is_named_by_its_header(spark, tmp_path):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrame
 
 from rulepress.queries import available
 from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, settings
@@ -33,12 +36,33 @@ def check(spark, name: str, data_dir: str) -> None:
         assert_matches_sql(result, data_dir, statement)
     else:
         result.collect()
+    assert_scalable(result)
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
+
+def assert_scalable(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
     for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
         assert slow not in plan
 
 
+@contextmanager
+def checking_every_step(spark) -> Iterator[None]:
+    """Check the plan of all that is written or checkpointed, not just that of the last read."""
+    frame = type(spark.range(0))
+
+    def checked(step):
+        def check_first(rows: DataFrame):
+            assert_scalable(rows)
+            return step(rows)
+
+        return check_first
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(checked(frame.write.fget)))
+        patch.setattr(frame, "checkpoint", checked(frame.checkpoint))
+        yield
+
+
 @pytest.fixture(scope="module", params=SCENARIOS)
 def outcomes(request, spark):
     """The selected queries' checks. They mostly wait for planning, so they run side by side."""
@@ -46,7 +70,8 @@ def outcomes(request, spark):
     tests = (item for item in request.session.items if "outcomes" in item.fixturenames)
     selected = (test.callspec.params for test in tests)
     names = [params["name"] for params in selected if params["outcomes"] == request.param]
-    with settings(spark, SCENARIOS[request.param]), ThreadPoolExecutor(6) as threads:
+    scenario = settings(spark, SCENARIOS[request.param])
+    with scenario, checking_every_step(spark), ThreadPoolExecutor(6) as threads:
         return {name: threads.submit(check, spark, name, data_dir) for name in names}
 
 

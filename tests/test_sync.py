@@ -10,10 +10,13 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from rulepress import cli
-from rulepress.plans import history, sync
-from rulepress.sources.archive import Archive
+from rulepress.plans import history, publishing, sync
+from rulepress.sources.archive import FILES_SCHEMA, Archive
 from rulepress.sources.documents import OutputFolder
-from tests.support import assert_same_rows, table, write_files
+from rulepress.sources.folders import restore_folders
+from rulepress.storage.ranges import FileRanges
+from rulepress.storage.scratch import shared_folder
+from tests.support import assert_same_rows, lines_of, table, write_files
 
 FIRST_RUN, SECOND_RUN = datetime(2026, 1, 1), datetime(2026, 1, 2, 3, 4, 5)
 
@@ -164,5 +167,83 @@ def test_load_takes_another_layout_and_replaces_only_on_request(spark, tmp_path)
     command = ["load", f"{tmp_path}/in", f"{tmp_path}/out", "--spec", f"{tmp_path}/spec.json"]
     assert cli.main(command) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/parts.parquet"), [("shop", 1, "Bolt")])
+    report = sync.load_reports(spark, f"{tmp_path}/out").read()
+    assert_same_rows(report, [("shop", "parts", "loaded", 1, [])])
     with pytest.raises(AnalysisException, match="already exists"):
         cli.main(command)
+
+
+def test_any_name_is_synced_under_its_own_key_and_skipped_the_next_time(spark, tmp_path):
+    literal = ["_beta", ".hidden", "x._COPYING_", "\u044f" * 45, "a%20b c", "#" * 200]
+    impossible = ["", "..", "a/b", "\u044f" * 200, "sha256-" + "0" * 64]
+    names = [*literal, *impossible, "__HIVE_DEFAULT_PARTITION__"]
+    texts = {path[1:]: (text.rstrip() + "\n").encode() for path, text in export("").items()}
+    files = list(enumerate((name, file_name) for name in names for file_name in texts))
+    archive = Archive(
+        named(spark, *names),
+        table(spark, FILES_SCHEMA, [(at, *file, None) for at, file in files]),
+        lines_of(spark, {at: texts[file_name] for at, (_, file_name) in files}),
+    )
+    folders = str(tmp_path / "in"), str(tmp_path / "out")
+    restore_folders(archive, folders[0])
+    assert {path.name for path in (tmp_path / "in").iterdir()} > set(literal)
+
+    assert cli.main(["sync", *folders]) == 0
+    expected = [(name, *document) for name in names for document in DOCUMENTS]
+    assert_same_rows(sync.ability_documents(spark, folders[1]), expected)
+    again = sync.run_sync(archive.datasets, *folders, SECOND_RUN)
+    assert_same_rows(again.select("dataset", "outcome"), [(name, "skipped") for name in names])
+
+
+def test_bytes_count_exactly_and_skipped_exports_stay_unopened(spark, tmp_path, monkeypatch):
+    files = export("quoted", '"a\r\nb"') | export("one_mark") | export("two_marks")
+    files["one_mark/Abilities.csv"] = "\ufeff" + ABILITIES
+    files["two_marks/Abilities.csv"] = "\ufeff\ufeff" + ABILITIES
+    manifest = {"dataset=quoted/manifest.json": json.dumps({"source_version": "a\r\nb"})}
+    folders = write_files(tmp_path / "in", files), write_files(tmp_path / "out", manifest)
+
+    readable, read = set(), FileRanges._read
+
+    def noting_paths(ranges: FileRanges, as_lines: bool):
+        readable.update(row.path for row in ranges.ranges.collect())
+        return read(ranges, as_lines)
+
+    monkeypatch.setattr(FileRanges, "_read", noting_paths)
+    report = sync.run_sync(named(spark, "quoted", "one_mark", "two_marks"), *folders, FIRST_RUN)
+    outcomes = dict(report.select("dataset", "outcome").collect())
+    assert outcomes == {"quoted": "skipped", "one_mark": "synced", "two_marks": "failed"}
+    assert set(files) - readable == set(export("quoted", None))
+
+
+def test_publishing_skips_keeps_what_damage_would_spoil_and_leaves_no_scratch(spark, tmp_path):
+    def staged_tables() -> set[Path]:
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("rulepress-*/*"))
+
+    def complete(dataset: str) -> dict[str, str]:
+        tables = {
+            "Factions": "id|name|link|\nF1|Free Towns||\n",
+            "Detachments": "id|faction_id|name|\nT1|F1|Vanguard|\n",
+            "Enhancements": "id|name|cost|detachment_id|description|\nE1|Banner|5|T1||\n",
+            "Datasheets_keywords": "datasheet_id|keyword|model|is_faction_keyword|\nD1|Foot|||\n",
+        }
+        return export(dataset) | {f"{dataset}/{name}.csv": text for name, text in tables.items()}
+
+    output, scratch = tmp_path / "out", staged_tables()
+    folders = write_files(tmp_path / "in", complete("same") | complete("breaks")), str(output)
+    assert cli.main(["publish", *folders]) == 0
+    assert staged_tables() == scratch
+    units = {path for path in stored_files(output, "breaks") if "documents=units" in path.parts}
+
+    # Deliberately corrupted for the test.
+    write_files(tmp_path / "in", export("breaks", "v2") | {"breaks/Datasheets_wargear.csv": b"\xff"})
+    report = publishing.sync_all_documents(named(spark, "same", "breaks"), *folders, SECOND_RUN)
+    assert_same_rows(
+        report.select("dataset", "kind", "outcome"),
+        [("same", kind, "skipped") for kind in publishing.DOCUMENT_KINDS]
+        + [("breaks", kind, "published") for kind in publishing.DOCUMENT_KINDS if kind != "units"]
+        + [("breaks", "units", "failed")],
+    )
+    assert units and units <= set(stored_files(output, "breaks"))
+    assert '"v1"' in (output / "dataset=breaks" / publishing.PUBLICATION_MANIFEST).read_text()
+    unreadable = sync.load_reports(spark, str(output)).read().where("status = 'unreadable'")
+    assert_same_rows(unreadable.select("dataset", "table_name"), [("breaks", "datasheets_wargear")])
