@@ -249,7 +249,6 @@ def _export_tables(random: Random) -> dict[str, pa.Table]:
     files, lines = [], []
     for file_id, (*described, data) in enumerate(downloads):
         files.append((file_id, *described))
-        # Wide gaps between line numbers put even a short file into several blocks.
         first, step = random.choice([(1, 1), (0, 300), (-2000, 700)])
         for at, row in enumerate(data.split(b"\n")[:-1]):
             lines.append((file_id, first + at * step, row))

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from importlib import import_module
 
 import pytest
 from pyspark.sql import DataFrame
 
+from rulepress.operators import blocks
+from rulepress.operators.gathering import gather_blocks
 from rulepress.queries import available
 from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, settings
 
 QUERIES = available()
 
-# The awkward tables also take the code paths of large data, in a session set up unusually.
+# The awkward tables also take the code paths of large data, such as several blocks per file, in a
+# session set up unusually.
 SCENARIOS = {
     "sample_dir": {},
     "odd_dir": LARGE_DATA_SETTINGS
@@ -45,8 +46,7 @@ def assert_scalable(rows: DataFrame) -> None:
         assert slow not in plan
 
 
-@contextmanager
-def checking_every_step(spark) -> Iterator[None]:
+def check_every_step(spark, patch: pytest.MonkeyPatch) -> None:
     """Check the plan of all that is written or checkpointed, not just that of the last read."""
     frame = type(spark.range(0))
 
@@ -57,10 +57,8 @@ def checking_every_step(spark) -> Iterator[None]:
 
         return check_first
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(frame, "write", property(checked(frame.write.fget)))
-        patch.setattr(frame, "checkpoint", checked(frame.checkpoint))
-        yield
+    patch.setattr(frame, "write", property(checked(frame.write.fget)))
+    patch.setattr(frame, "checkpoint", checked(frame.checkpoint))
 
 
 @pytest.fixture(scope="module", params=SCENARIOS)
@@ -71,7 +69,10 @@ def outcomes(request, spark):
     selected = (test.callspec.params for test in tests)
     names = [params["name"] for params in selected if params["outcomes"] == request.param]
     scenario = settings(spark, SCENARIOS[request.param])
-    with scenario, checking_every_step(spark), ThreadPoolExecutor(6) as threads:
+    with scenario, pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as threads:
+        check_every_step(spark, patch)
+        if request.param == "odd_dir":
+            patch.setattr(blocks, "gather_blocks", lambda lines, _: gather_blocks(lines, 3))
         return {name: threads.submit(check, spark, name, data_dir) for name in names}
 
 
