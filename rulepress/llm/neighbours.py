@@ -166,7 +166,8 @@ class VectorIndex:
     def _nearest(self, queries: DataFrame, n_queries: int, k: int, n_leaves: float) -> DataFrame:
         """Search with the queries dealt into lanes, so that no task gets all who visit a shard."""
         n_lanes = max(math.ceil(n_queries / self.settings.lane_queries), 1)
-        visits = queries.mapInArrow(
+        n_tasks = max(n_lanes, queries.sparkSession.sparkContext.defaultParallelism)
+        visits = queries.repartition(n_tasks, "vec_id").mapInArrow(
             partial(_route, layout=self.layout, n_leaves=n_leaves, min_rows=k + 1),
             f"{queries.schema.toDDL()}, shard long, leaves array<int>",
         ).withColumn("lane", F.pmod(F.hash("vec_id", F.lit(1)), F.lit(n_lanes)))
@@ -241,7 +242,7 @@ def _search_shard(visitors: pa.Table, shard: pa.Table, k: int, dimension: int) -
         exact = (queries[query] * vectors[row]).sum(axis=1)
         exact /= np.linalg.norm(queries, axis=1)[query] * norms[row]
         order = np.lexsort((ids[row], -exact, query))
-        best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+        best = order[_rank_among_equals(query) < k]
         found = [query_ids[query[best]], ids[row[best]], exact[best], leaves[row[best]]]
         return pa.table(found, ["query_id", "vec_id", "score", "leaf"])
 
@@ -253,4 +254,8 @@ def _without_surplus_copies(vectors: np.ndarray, most: int) -> np.ndarray:
     """The positions of the first ``most`` copies of each vector. Later ones lose every tie."""
     _, kinds = np.unique(vectors.view(f"V{vectors.shape[1] * 8}").ravel(), return_inverse=True)
     order = np.argsort(kinds, kind="stable")
-    return np.sort(order[np.arange(len(order)) - np.searchsorted(kinds[order], kinds[order]) < most])
+    return np.sort(order[_rank_among_equals(kinds[order]) < most])
+
+
+def _rank_among_equals(ascending: np.ndarray) -> np.ndarray:
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)

@@ -45,8 +45,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, library_i
     docs = with_clashes(table(spark, SCHEMAS["documents"], rows))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 
-    remaining = {at: [*library_ids(" ".join(words)), 0] for at, words in (clean | {62: own}).items()}
-    assert_packs(corpus_pipeline.run(spark, str(tmp_path)).collect(), remaining)
+    left = {at: [*library_ids(" ".join(words)), 0] for at, words in (clean | {62: own}).items()}
+    assert_packs(corpus_pipeline.run(spark, str(tmp_path)).collect(), left)
 
 
 def test_cutting_keeps_the_columns_and_corrects_the_length(spark):

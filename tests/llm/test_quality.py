@@ -53,13 +53,13 @@ def test_a_text_is_judged_by_its_source_or_if_that_is_small_by_its_language(spar
         return " ".join(word + mark for word in prose(random, 150))
 
     usual = [("", "en", "news")] * 200 + [("$", "en", "shell"), ("$", None, None)] * 35
-    odd_ones = {("en", "news"): False, ("en", "shell"): True, ("en", "new"): False, (None, "x"): True}
+    passes = {("en", "news"): False, ("en", "shell"): True, ("en", "new"): False, (None, "x"): True}
     rows = [(at, text(mark), *group) for at, (mark, *group) in enumerate(usual)]
-    rows += [(-1, text("$"), *group) for group in odd_ones]
+    rows += [(-1, text("$"), *group) for group in passes]
     docs = with_clashes(table(spark, SCHEMA, rows))
 
     rejected = judge_quality(docs).where("NOT kept").select("doc_id", "lang", "source", "failed")
-    assert_same_rows(rejected, [(-1, *at, ["symbols"]) for at, kept in odd_ones.items() if not kept])
+    assert_same_rows(rejected, [(-1, *at, ["symbols"]) for at, kept in passes.items() if not kept])
     kept = filter_by_quality(docs)
     assert (kept.columns, kept.count()) == (docs.columns, len(rows) - 2)
 
