@@ -93,9 +93,8 @@ def _likeliest_labels(tokens: DataFrame, training: DataFrame, priors: DataFrame)
     vocabulary = stage(counts.select("token").distinct())
     gains = counts.select("token", "label", F.log1p(F.col("count") / SMOOTHING).alias("gain"))
     gains = gains.unionByName(vocabulary.withColumn("gain", F.lit(1.0)), allowMissingColumns=True)
-    evidence = stage(
-        lookup_join(tokens, gains, ["token"]).groupBy("id", "label").agg(F.sum("gain").alias("gain"))
-    )
+    matches = lookup_join(tokens, gains, ["token"])
+    evidence = stage(matches.groupBy("id", "label").agg(F.sum("gain").alias("gain")))
 
     unseen = F.log(SMOOTHING / (F.sum("count") + SMOOTHING * vocabulary.count())).alias("unseen")
     labels = counts.groupBy("label").agg(unseen).join(priors, "label")

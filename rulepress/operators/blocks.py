@@ -143,8 +143,8 @@ def _edge_pieces(blocks: DataFrame, sep: str) -> DataFrame:
     follows, precedes = F.col("place") > 0, ~F.col("is_last")
     first_no, leaving = F.col("entry.closed") + 1, F.get("exits", F.col("entry.state"))
     head = F.when(follows, shapes.first_piece("text", "entry.state", sep))
-    open_lines = F.call_function("substring_index", F.col("text"), F.lit("\n"), -1 - leaving["open"])
-    tail = F.when(precedes & (~follows | (leaving["closed"] > 0)), open_lines)
+    unclosed = F.call_function("substring_index", F.col("text"), F.lit("\n"), -1 - leaving["open"])
+    tail = F.when(precedes & (~follows | (leaving["closed"] > 0)), unclosed)
     both = F.stack(F.lit(2), first_no, head, first_no + leaving["closed"], tail)
     pieces = blocks.where(follows | precedes).select("*", both.alias("record_no", "lines"))
     return pieces.where("lines is not null")

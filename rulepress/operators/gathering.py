@@ -59,6 +59,6 @@ def _block_starts(files: np.ndarray, cells: np.ndarray, block_rows: int) -> np.n
 
 
 def _joined(rows: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
-    contents = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), rows["content"].fill_null(b""))
+    contents = pa.ListArray.from_arrays(bounds.astype(np.int32), rows["content"].fill_null(b""))
     firsts = rows.drop_columns("content").take(bounds[:-1])
     return firsts.append_column("content", pc.binary_join(contents, b"\n"))

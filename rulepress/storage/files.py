@@ -138,7 +138,9 @@ def _runs_by_path(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
             yield path, batch.slice(start, end - start)
 
 
-def _write_in_tasks(rows: DataFrame, root: str, write: Callable[[TaskFolder, Batches], None]) -> None:
+def _write_in_tasks(
+    rows: DataFrame, root: str, write: Callable[[TaskFolder, Batches], None]
+) -> None:
     hadoop.make_folder(rows.sparkSession, root)
     url = arrow_url(rows.sparkSession, root)
 

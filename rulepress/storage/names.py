@@ -54,7 +54,8 @@ def with_recorded_names(rows: DataFrame, column: str, root: str) -> DataFrame:
         return rows
     digests = rows.select(column).where(F.col(column).rlike(_DIGEST)).distinct()
     notes = read_small_files(digests.withColumn("path", F.col(column)), f"{root}/{NAMES_FOLDER}")
-    named = lookup_join(rows, notes.selectExpr(column, "string(content) AS _name"), [column], "left")
+    meanings = notes.selectExpr(column, "string(content) AS _name")
+    named = lookup_join(rows, meanings, [column], "left")
     return named.withColumn(column, F.coalesce("_name", column)).select(*rows.columns)
 
 

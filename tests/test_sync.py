@@ -235,7 +235,8 @@ def test_publishing_skips_keeps_what_damage_would_spoil_and_leaves_no_scratch(sp
     units = {path for path in stored_files(output, "breaks") if "documents=units" in path.parts}
 
     # Deliberately corrupted for the test.
-    write_files(tmp_path / "in", export("breaks", "v2") | {"breaks/Datasheets_wargear.csv": b"\xff"})
+    damage = {"breaks/Datasheets_wargear.csv": b"\xff"}
+    write_files(tmp_path / "in", export("breaks", "v2") | damage)
     report = publishing.sync_all_documents(named(spark, "same", "breaks"), *folders, SECOND_RUN)
     assert_same_rows(
         report.select("dataset", "kind", "outcome"),

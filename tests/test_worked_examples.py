@@ -19,14 +19,17 @@ SUMMER, AUTUMN = datetime(2025, 7, 1), datetime(2025, 10, 1)
 def export(table: str, *records: str) -> tuple[str, list[str]]:
     """A file's name and lines, with the declared header and the records padded to its width."""
     declared = RULE_EXPORT.table(table)
-    rows = ["|".join(declared.columns), *records]
-    return declared.file_name, [row + "|" * (len(declared.columns) - row.count("|")) for row in rows]
+    rows, width = ["|".join(declared.columns), *records], len(declared.columns)
+    return declared.file_name, [row + "|" * (width - row.count("|")) for row in rows]
 
 
 # By file id: the dataset, the time of the download, the file's name and its lines.
 DOWNLOADS = {
     1: ("g", SUMMER, *export("abilities", "1|Shield|Stops|F1", "2|Gone|Old|F1")),
-    2: ("g", AUTUMN, *export("abilities", "1|Shield|Blocks|F1", "1|Shield|Blocks|F9", "3|Aim|&lt;&lt;")),
+    2: (
+        *("g", AUTUMN),
+        *export("abilities", "1|Shield|Blocks|F1", "1|Shield|Blocks|F9", "3|Aim|&lt;&lt;"),
+    ),
     3: ("g", SUMMER, *export("datasheets_abilities", "D1|1|1", "D1|2|2", "D2|1|3")),
     4: ("g", SUMMER, *export("factions", "F1|Towns|t", "F1|Cities|c", "F2|Idle")),
     5: ("g", AUTUMN, *export("factions", "F1|Towns|t", "F1|Cities|c", "F2|Idle")),
@@ -35,8 +38,8 @@ DOWNLOADS = {
     8: ("g", SUMMER, *export("enhancements", "E1|Flag|5|T1|Waves", "E2|Horn|10|T9|Loud")),
     9: ("g", SUMMER, *export("datasheets", "D1|Pikers|F1", "D2|Riders|F1")),
     10: ("g", SUMMER, *export("datasheets_enhancements", "D2|E1", "D1|E1", "D1|E1", "D9|E1")),
-    11: ("g", SUMMER, *export("datasheets_models_cost", "D1|1|5 models|80", "D2|1|1 model|50")),
-    12: ("g", AUTUMN, *export("datasheets_models_cost", "D1|1|5 models|100", "D2|1|1 model|50 pts")),
+    11: ("g", SUMMER, *export("datasheets_models_cost", "D1|1|5 models|80", "D2|1|alone|50")),
+    12: ("g", AUTUMN, *export("datasheets_models_cost", "D1|1|5 models|100", "D2|1|alone|50 pts")),
     13: ("h", SUMMER, *export("abilities", "7|Shield|Blocks", "8|Shield|Blocks", "3|Aim|Other")),
     14: ("h", SUMMER, "Notes.csv", ["a|b|c|"]),
     15: ("h", AUTUMN, "Notes.csv", ["b|a|d|", "1|2|3|", "4|5|6|", "7|8|9|wide|"]),
@@ -156,7 +159,7 @@ EXPECTED = {
 def results(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("worked")
     files = [(at, dataset, name, time) for at, (dataset, time, name, _) in DOWNLOADS.items()]
-    lines = [(at, n, text.encode()) for at, file in DOWNLOADS.items() for n, text in enumerate(file[3])]
+    lines = [(at, n, text.encode()) for at in DOWNLOADS for n, text in enumerate(DOWNLOADS[at][3])]
     tables = {
         "datasets": arrow_table(DATASETS_SCHEMA, [(name, None, None) for name in "gh"]),
         "export_files": arrow_table(FILES_SCHEMA, files),
