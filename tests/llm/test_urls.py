@@ -26,7 +26,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "http://anexample.net/en/": ("anexample.net", "/en/", "net/", "block"),
         "http://example.net?/en/": ("example.net", "", None, "allow"),
         "http://example.net:80/": ("example.net:80", "/", None, "allow"),
-        "http://\u00c9.example.com/de/\nx": ("\u00c9.example.com", "/de/\nx", "example.com/de/", "block"),
+        "http://\u00c9.ORG/": ("\u00c9.org", "/", None, "allow"),
+        "http://example.com/de/\nx": ("example.com", "/de/\nx", "example.com/de/", "block"),
         "://net/a://b": ("net", "/a://b", "net/", "block"),
         "http://warez.example.org/fr/": ("warez.example.org", "/fr/", "org/fr/", "allow"),
         "http://warez.example.org/es/": ("warez.example.org", "/es/", None, "block"),
