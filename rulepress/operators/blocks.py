@@ -44,20 +44,27 @@ _FOR_LARGE_ROWS = {
 class BlockedFiles:
     """Lines of ``(file_id, line_no, content)``, stored as blocks of text.
 
-    A source that reads its files in order may hand over ``(file_id, block, text)`` instead.
+    A source that reads its files in order may hand over ``(file_id, block, text)`` instead. Blocks
+    that fail ``keeps_text`` are stored as shapes alone, which is enough to check and count records.
+
     ``layouts`` has one row per file that has lines: ``file_id``, ``is_utf8``, ``header``,
     ``names``, the inferred ``width``, ``has_records`` and the ``extent`` of its blocks.
     """
 
     def __init__(
-        self, lines: DataFrame, sep: str = "|", block_rows: int = BLOCK_ROWS, fan_in: int = FAN_IN
+        self,
+        lines: DataFrame,
+        sep: str = "|",
+        block_rows: int = BLOCK_ROWS,
+        fan_in: int = FAN_IN,
+        keeps_text: Column | bool = True,
     ):
         self._sep = sep
         self._fan_in = fan_in
         blocks = lines if "block" in lines.columns else gather_blocks(lines, block_rows)
         self._blocks, spread = measured(
             partial(stage, **_FOR_LARGE_ROWS),
-            _describe(blocks, sep),
+            _describe(blocks, sep).withColumn("text", F.when(F.lit(keeps_text), F.col("text"))),
             F.max("block") - F.min("block"),
         )
         self._n_places = (spread or 0) + 1

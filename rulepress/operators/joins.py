@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulepress.operators.sizing import check_for_broadcast, shuffle_partitions
-from rulepress.storage.scratch import checkpoint
+from rulepress.operators.sizing import check_for_broadcast, is_plain_scan, shuffle_partitions
+from rulepress.storage.scratch import checkpoint, stage
 
 ROWS_PER_SALT = 200_000
 
@@ -52,8 +52,9 @@ def salted_join(
     """A shuffle join that spreads each hot key of ``rows`` over as many tasks as it needs.
 
     Only the hot keys' rows of ``other`` are repeated. The keys must have the same types on both
-    sides.
+    sides. ``rows`` are read twice, so they are staged first unless they are stored already.
     """
+    rows = rows if is_plain_scan(rows) else stage(rows)
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     most_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     hot_keys = checkpoint(

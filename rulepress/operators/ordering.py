@@ -25,7 +25,11 @@ def number_rows(
     sizes = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_row").alias("first"))
     before = F.coalesce(F.sum("size").over(_earlier_slices()), F.lit(0))
     shifts = sizes.select("_slice", (before + 1 - F.col("first")).alias("_shift"))
-    numbered = lookup_join(sliced, shifts, ["_slice"])
+    if group:
+        numbered = lookup_join(sliced, shifts, ["_slice"])
+    else:
+        # Without groups there is just one slice per partition.
+        numbered = sliced.join(F.broadcast(shifts), "_slice")
     return numbered.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
 
 

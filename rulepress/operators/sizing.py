@@ -32,16 +32,17 @@ def check_for_broadcast(rows: DataFrame) -> tuple[DataFrame, bool]:
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     threshold = settings.autoBroadcastJoinThreshold()
     total = F.sum(_memory_bytes(F.struct("*"), rows.schema))
-    if estimated_bytes(rows) <= threshold and _is_plain_scan(rows):
+    if estimated_bytes(rows) <= threshold and is_plain_scan(rows):
         size = rows.coalesce(1).agg(total).first()[0]
     else:
         rows, size = measured(stage, rows, total)
     return rows, (size or 0) <= MEMORY_PER_STORED_BYTE * threshold
 
 
-def _is_plain_scan(rows: DataFrame) -> bool:
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from a stored table, and so are cheap to read again."""
     plan = rows._jdf.queryExecution().optimizedPlan()
-    while plan.nodeName() in ("Project", "Filter"):
+    while plan.nodeName() in ("Project", "Filter", "Generate"):
         plan = plan.child()
     return plan.children().isEmpty()
 

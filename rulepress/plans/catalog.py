@@ -98,14 +98,22 @@ class CheckedFiles:
     ``files`` adds ``table_name``, ``status`` and ``missing_columns`` to the archive's columns.
     The status is ``unreadable`` (not UTF-8), ``empty`` (no records), ``bad_schema`` (a declared
     column is not in the header) or ``loaded``. A bad file never affects another.
+
+    If tables ``to_load`` are named, the others are checked and counted but left out of the catalog.
     """
 
-    def __init__(self, archive: Archive, spec: ExportSpec = RULE_EXPORT):
+    def __init__(
+        self, archive: Archive, spec: ExportSpec = RULE_EXPORT, to_load: Sequence[str] = ()
+    ):
         self.spec = spec
+        self._to_load = to_load
         self.datasets = archive.datasets
         archive = archive.named(*spec.file_names).trimmed()
         declared = archive.files.withColumn("table_name", spec.table_of(F.col("file_name")))
-        self._blocks = BlockedFiles(archive.text(), spec.sep)
+        text, keeps_text = archive.text(), True
+        if to_load and "file_name" in text.columns:
+            keeps_text = F.col("file_name").isin(spec.only(*to_load).file_names)
+        self._blocks = BlockedFiles(text, spec.sep, keeps_text=keeps_text)
 
         columns = spec.columns_of(F.col("table_name"))
         absent = F.array_except(columns, "names")
@@ -141,7 +149,8 @@ class CheckedFiles:
             layouts = files.join(self._layouts.select("file_id", *_NEEDED_TO_LOAD), "file_id")
             scanned, carried = self._blocks.scan(layouts), files.columns
         fields = pick_fields(F.col("record"), F.col("positions"), self.spec.sep).alias("fields")
-        return Catalog(scanned.records().select(*carried, "record_no", fields), self.spec)
+        catalog = Catalog(scanned.records().select(*carried, "record_no", fields), self.spec)
+        return catalog.only(*self._to_load) if self._to_load else catalog
 
     def report(self) -> DataFrame:
         """One row per listed dataset and declared table; ``missing`` where there is no file.

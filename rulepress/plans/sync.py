@@ -73,7 +73,7 @@ def publish_changes(
     landing, output = LandingFolder(spark, input_dir), OutputFolder(spark, output_dir)
     compared = check_versions(datasets, landing, output, spec)
     due = compared.where("reason is not null and source_version is not null")
-    checked = CheckedFiles(landing.archive(due, spec.file_names), spec)
+    checked = CheckedFiles(landing.archive(due, spec.file_names), spec, ABILITY_TABLES)
     counts = _publish_abilities(checked, output, _full_master)
 
     outcome = (
@@ -120,8 +120,8 @@ def convert_datasets(
 
     def convert() -> DataFrame:
         landed = LandingFolder(spark, input_dir).archive(datasets, spec.file_names)
-        output = OutputFolder(spark, output_dir)
-        counts = _publish_abilities(CheckedFiles(landed, spec), output, _linked_only)
+        checked = CheckedFiles(landed, spec, ABILITY_TABLES)
+        counts = _publish_abilities(checked, OutputFolder(spark, output_dir), _linked_only)
         outcome = F.when(F.isnull("n_documents"), "failed").otherwise("converted")
         outcomes = datasets.select("dataset").join(counts, "dataset", "left")
         return outcomes.select("dataset", outcome.alias("outcome"), "n_documents")

@@ -37,7 +37,7 @@ def restore_folders(archive: Archive, root: str) -> None:
 
 
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """One text file as rows of ``(file_id, block, text)``; none if it does not exist."""
+    """One text file as rows of ``(file_id, file_name, block, text)``; none if it does not exist."""
     root, name = posixpath.split(hadoop.qualify(spark, path))
     here = spark.range(1).select(F.col("id").alias("file_id"), F.lit("").alias("folder"))
     return _staged(find_files(here, root, [name]), root, BLOCK_BYTES)[1].blocks()
@@ -45,13 +45,22 @@ def read_blocks(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class LandedArchive(Archive):
-    """An archive that reads its files where they lie, and only when and if it needs them."""
+    """An archive that reads its files where they lie, and only when and if it needs them.
+
+    It holds one download of each file, and none of a dataset that it does not list.
+    """
 
     ranges: FileRanges
 
     def text(self) -> DataFrame:
         return self.ranges.blocks()
 
+    def named(self, *file_names: str) -> Archive:
+        return self.with_files(self.files.where(F.col("file_name").isin(*file_names)))
+
+    def current(self) -> Archive:
+        return self
+
     def trimmed(self) -> LandedArchive:
         ranges = self.ranges.only(self.files)
         return LandedArchive(self.datasets, self.files, ranges.lines(), ranges)

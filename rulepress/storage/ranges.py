@@ -88,10 +88,10 @@ class FileRanges:
 
     @classmethod
     def of(cls, files: DataFrame, root: str, n_bytes: int, block_bytes: int) -> FileRanges:
-        """Cut up rows of ``(file_id, parts)`` whose parts have ``n_bytes`` in all."""
+        """Cut up rows of ``(file_id, file_name, parts)`` whose parts have ``n_bytes`` in all."""
         range_bytes = block_bytes * BLOCKS_PER_RANGE
         starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))
-        parts = files.select("file_id", F.inline("parts")).where("size > 0")
+        parts = files.select("file_id", "file_name", F.inline("parts")).where("size > 0")
         n_tasks = max(n_bytes // range_bytes, files.sparkSession.sparkContext.defaultParallelism)
         return cls(parts.withColumn("start", F.explode(starts)), root, block_bytes, n_tasks)
 
@@ -100,7 +100,7 @@ class FileRanges:
         return replace(self, ranges=self.ranges.join(files, "file_id", "left_semi"))
 
     def blocks(self) -> DataFrame:
-        """``(file_id, block, text)``: whole lines, each with its LF."""
+        """``(file_id, file_name, block, text)``: whole lines, each with its LF."""
         return self._read(as_lines=False).withColumn("text", F.col("text").cast("string"))
 
     def lines(self) -> DataFrame:
@@ -119,6 +119,7 @@ class FileRanges:
                     for number, text in _blocks_in_range(file, row["start"], block_bytes):
                         yield {
                             "file_id": row["file_id"],
+                            "file_name": row["file_name"],
                             "block": row["first_block"] + number,
                             "text": text.split(b"\n")[:-1] if as_lines else text,
                         }
@@ -127,7 +128,8 @@ class FileRanges:
             for some in batched(blocks(batches), _ROWS_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(list(some))
 
-        schema = f"file_id bigint, block bigint, text {'array<binary>' if as_lines else 'binary'}"
+        text_type = "array<binary>" if as_lines else "binary"
+        schema = f"file_id bigint, file_name string, block bigint, text {text_type}"
         return self.ranges.repartition(self.n_tasks).mapInArrow(read, schema)
 
 
