@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import SparkFiles
@@ -14,7 +15,7 @@ from rulepress.llm.batches import sized_batches
 from rulepress.llm.bpe import ENCODING_BATCH_BYTES, BytePairModel, interleaved
 from rulepress.llm.lexicon import Lexicon, compile_lexicon
 from rulepress.storage.hadoop import write_file
-from rulepress.storage.scratch import lasting_path
+from rulepress.storage.scratch import lasting_path, stage
 
 LEXICON_WORDS = 50_000
 MAX_LEXICON_WORD_BYTES = 64
@@ -34,15 +35,18 @@ def build_lexicon(
         for batch in sized_batches(batches, ENCODING_BATCH_BYTES):
             yield pa.record_batch([*model.count_words(batch["text"])], ["word", "n"])
 
-    commonest = (
+    counts = stage(
         docs.select(valid_text())
         .mapInArrow(count, "word binary, n long")
         .where(F.length("word") <= MAX_LEXICON_WORD_BYTES)
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .limit(n_words)
     )
+    # The counts of counts tell how common a word must be, so only such words meet in the sort.
+    spectrum = counts.groupBy("n").count().orderBy(F.desc("n")).take(n_words)
+    running = zip(spectrum, accumulate(row["count"] for row in spectrum))
+    least = next((row.n for row, n_so_far in running if n_so_far >= n_words), 0)
+    commonest = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(n_words)
     words = commonest.toArrow()["word"].combine_chunks()
     entries = dict(zip(words.to_pylist(), model.merge(words).to_pylist()))
     path = path or lasting_path(docs.sparkSession, "lexicon")
