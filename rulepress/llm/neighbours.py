@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from rulepress.llm.batches import as_lists, bounds_of, flat, ranges, run_starts
 from rulepress.llm.kmeans_tree import KMeansTree
+from rulepress.operators.joins import lookup_join
+from rulepress.operators.sizing import task_count
 from rulepress.storage.scratch import measured, stage
 
 _QUERIES_AT_ONCE = 256
@@ -164,14 +166,16 @@ class VectorIndex:
         return self.layout.tree.centres.shape[1]
 
     def _nearest(self, queries: DataFrame, n_queries: int, k: int, n_leaves: float) -> DataFrame:
-        """Search with the queries dealt into lanes, so that no task gets all who visit a shard."""
-        n_lanes = max(math.ceil(n_queries / self.settings.lane_queries), 1)
-        n_tasks = max(n_lanes, queries.sparkSession.sparkContext.defaultParallelism)
-        visits = queries.repartition(n_tasks, "vec_id").mapInArrow(
+        """Search with a busy shard's visitors dealt into lanes, so that no task gets them all."""
+        per_lane, cores = self.settings.lane_queries, task_count(queries)
+        visits = queries.repartition(max(n_queries // per_lane, cores), "vec_id").mapInArrow(
             partial(_route, layout=self.layout, n_leaves=n_leaves, min_rows=k + 1),
             f"{queries.schema.toDDL()}, shard long, leaves array<int>",
-        ).withColumn("lane", F.pmod(F.hash("vec_id", F.lit(1)), F.lit(n_lanes)))
-        rows = self.rows.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+        )
+        if n_queries <= per_lane:
+            visits, rows = (side.withColumn("lane", F.lit(0)) for side in (visits, self.rows))
+        else:
+            visits, rows = _in_lanes(stage(visits), self.rows, per_lane)
         together = visits.groupBy("shard", "lane").cogroup(rows.groupBy("shard", "lane"))
         dimension = self._dimension
         found = together.applyInArrow(
@@ -182,6 +186,16 @@ class VectorIndex:
         return ranked.where(F.col("rank") <= k).select("query_id", "rank", *found.columns[1:])
 
 
+def _in_lanes(visits: DataFrame, rows: DataFrame, per_lane: int) -> tuple[DataFrame, DataFrame]:
+    """Give each visit one ``lane`` of its shard, and repeat the shard's rows for each lane."""
+    lanes = stage(visits.groupBy("shard").agg(F.ceil(F.count("*") / per_lane).alias("n_lanes")))
+    one, every = F.expr("pmod(hash(vec_id), n_lanes)"), F.expr("explode(sequence(0, n_lanes - 1))")
+    return (
+        lookup_join(visits, lanes, ["shard"]).withColumn("lane", one),
+        lookup_join(rows, lanes, ["shard"]).withColumn("lane", every),
+    )
+
+
 def _sample(rows: DataFrame, n_rows: int, n_wanted: int) -> pa.Table:
     """The rows with the least hashes of their ids. A filter spares the sort nearly all others."""
     draw = F.xxhash64("vec_id") / 2.0**64 + 0.5
