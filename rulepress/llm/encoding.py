@@ -65,6 +65,7 @@ def encode(
     Words are looked up in the lexicon, by default one built from these documents, and all others
     are merged exactly. A null or empty text has no ids, invalid UTF-8 is read as U+FFFD, and the
     text of a special token gives that token. Rows are independent, so ids may be null or repeat.
+    Nothing is truncated, columns that are not carried are ignored, and no rows give none.
     """
     lexicon_path = lexicon_path or build_lexicon(docs, model)
     docs.sparkSession.sparkContext.addFile(lexicon_path)

@@ -44,7 +44,8 @@ def scan_licenses(
     apart are merged, except for phrases.
 
     A null or empty text has no words and no spans. Rows are scanned one by one, so ids may be null
-    or repeat.
+    or repeat. Texts of any length are scanned whole, other columns are ignored, and no rows give
+    none.
     """
     grams, sizes = _template_grams(docs.sparkSession, templates, gram_words, max_drift)
     hits = _hits(docs, grams, sizes)

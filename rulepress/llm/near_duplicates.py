@@ -32,7 +32,7 @@ def near_duplicate_groups(
     ``component_id`` is the least id that a chain of near copies leads to, and ``kept`` says that
     it is the row's own. A null or wordless text has no shingles and is linked with nothing. Rows
     that share an id are each judged by their own text. A null id names a group only if the group
-    has no other.
+    has no other. Texts of any length count whole, other columns are ignored, and no rows give none.
     """
     return _grouped(docs, method).select(
         "doc_id",
@@ -45,7 +45,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, method: CirculantMinHash = CirculantMinHash()
 ) -> DataFrame:
-    """Exactly one whole row of each group: that with the least id, even if rows or ids repeat."""
+    """Exactly one row of each of the :func:`near_duplicate_groups`, with all its columns.
+
+    It has the least id. Ties go by a hash of the text, then by the other columns.
+    """
     firsts = _grouped(docs, method).where("key = first_key").select("key").distinct()
     details = F.to_json(F.struct("*").dropFields("text"))
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"), details.alias("by"))

@@ -101,7 +101,10 @@ class VectorIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, settings: TreeSettings = TreeSettings()) -> VectorIndex:
-        """Index the :func:`usable_vectors` that have the commonest dimension."""
+        """Index the :func:`usable_vectors` that have the commonest dimension.
+
+        Other columns are ignored, and an index of no rows finds nothing.
+        """
         usable = stage(usable_vectors(vectors))
         by_size = usable.groupBy(F.size("embedding").alias("size")).count()
         dimension, n_rows = by_size.orderBy(F.desc("count"), "size").first() or (1, 0)

@@ -33,6 +33,7 @@ def cut_into_pieces(
 
     ``ids`` holds little-endian unsigned 32-bit numbers. Every document ends with ``end_id``, which
     is all there is of a null or empty text. Rows with a null or repeated id are cut like any other.
+    Nothing is truncated, other columns are ignored, and no rows give none.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +63,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     """Add ``sequence_id`` and ``offset`` to ``(doc_id, start, length, ...)``.
 
     Sequences are numbered from 0 and filled without gaps. Pieces of one length take their places
-    in the order of id and start. Only these columns are ranked; the others move once, at the end.
+    in the order of id, start and a hash of their content. Only these are ranked; the other columns
+    move once, at the end. Columns with the two new names are replaced, and no rows give none.
     """
     columns = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
     stored = stage(

@@ -75,7 +75,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     ``failed`` names the signals outside their thresholds, and ``kept`` says that neither they nor
     the base rule object. A value on a threshold passes. A null or wordless text measures 0
     throughout and fails the base rule. Null is a language or source like any other, and repeated
-    rows each count.
+    rows each count. Texts of any length are measured whole, other columns are ignored, and no rows
+    give none.
     """
     return _judged(docs, rules).drop("key")
 

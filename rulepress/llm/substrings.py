@@ -65,7 +65,8 @@ def remove_repeats(
     repeats, null included, is returned as it is.
 
     Null ids come last. Rows equal in id and text are one document and get the same result; texts
-    that only share an id are ordered by their hash.
+    that only share an id are ordered by their hash. Texts of any length are searched whole, columns
+    that are not carried are ignored, and no rows give none.
     """
     texts = docs.select(document_key().alias("doc"), F.col("text").cast("binary"))
     spans = stage_result(docs.sparkSession, lambda: _repeated_spans(texts, method))

@@ -23,7 +23,11 @@ _LENGTHS_PER_BLOCK = 1024
 
 
 def length_histogram(docs: DataFrame, model: BytePairModel) -> DataFrame:
-    """``(length, n_docs)`` over every whole ``text``. Null has length 0; repeated rows count."""
+    """``(length, n_docs)`` over every whole ``text``, however long.
+
+    A null or empty text has length 0, repeated rows each count, other columns are ignored, and no
+    rows give none.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, ENCODING_BATCH_BYTES):

@@ -61,7 +61,8 @@ def judge_urls(
     lower-cased, and count only with no letter on either side.
 
     A null URL, or one without ``://``, has an empty host and path. Each row is judged by itself,
-    so nothing is shuffled and a hot host costs nothing extra.
+    so nothing is shuffled and a hot host costs nothing extra. Ids may be null or repeat, URLs of
+    any length are searched whole, columns that are not carried are ignored, and no rows give none.
     """
     url = F.coalesce("url", F.lit(""))
     parts = pages.select(
