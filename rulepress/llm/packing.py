@@ -72,7 +72,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
             F.struct(*columns).alias("piece"),
             F.xxhash64(*columns).alias("content"),
             F.monotonically_increasing_id().alias("number"),
-        )
+        ),
+        compression="zstd",
     )
     order = stored.select("piece.length", "piece.doc_id", "piece.start", "content", "number")
     slots = _slots(pieces.sparkSession, *plan_patterns(_demand(order, capacity)))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulepress.functions.arrays import let
-from rulepress.llm.words import document_key, words_of
+from rulepress.llm.words import words_of
 from rulepress.operators.joins import lookup_join
 from rulepress.storage.scratch import stage
 
@@ -78,14 +78,16 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     rows each count. Texts of any length are measured whole, other columns are ignored, and no rows
     give none.
     """
-    return _judged(docs, rules).drop("key")
+    return _judged(docs, "doc_id", rules)
 
 
 def filter_by_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The whole rows that :func:`judge_quality` keeps."""
-    rejected = _judged(docs, rules).where("NOT kept").select("key").distinct()
-    rows = docs.select(_row_key(), F.struct("*").alias("row"))
-    return lookup_join(rows, rejected, ["key"], "left_anti").select("row.*")
+    """The whole rows that :func:`judge_quality` keeps.
+
+    The rows are stored beside their measures, so the texts are measured once and never shuffled.
+    """
+    judged = _judged(docs, F.struct("*").alias("document"), rules)
+    return judged.where("kept").select("document.*")
 
 
 def measure(docs: DataFrame, *carry: Column | str) -> DataFrame:
@@ -195,12 +197,8 @@ def apply_thresholds(
     )
 
 
-def _row_key() -> Column:
-    return F.struct(document_key().alias("doc"), *_GROUP).alias("key")
-
-
-def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    measures = stage(measure(docs, _row_key(), "doc_id", *_GROUP))
+def _judged(docs: DataFrame, carried: Column | str, rules: QualityRules) -> DataFrame:
+    measures = stage(measure(docs, carried, *_GROUP), compression="zstd")
     return apply_thresholds(measures, thresholds(sketch_signals(measures, rules), rules), rules)
 
 
