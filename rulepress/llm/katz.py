@@ -131,22 +131,25 @@ class KatzModel:
 
         ``score`` is the log10 probability of the whole text, and ``base_score`` that under add-one
         unigrams. Both are finite. A null or empty text is scored as its end mark. Rows keep their
-        place within a shard, so ids may be null or repeat.
+        place within a shard, so ids may be null or repeat. Texts of any length are scored whole,
+        columns that are not carried are ignored, and no rows give none.
         """
         rows = docs.select(F.struct(*carry).alias("row"), "text")
         summary = self.summary
 
-        def answers(shards: DataFrame, order: int) -> DataFrame:
-            asked = _requests(shards, order, summary.n_parts).drop("counts").groupBy("part")
-            table = self.tables.where(F.col("order") == order).groupBy("part")
+        def answers(shards: DataFrame, order: int, wave: int) -> DataFrame:
+            is_due = F.col("part") % order == wave
+            asked = _requests(shards, order, summary.n_parts).where(is_due).drop("counts")
+            table = self.tables.where((F.col("order") == order) & is_due).groupBy("part")
             schema = "part int, shard long, counts array<long>, backoffs array<double>"
-            found = asked.cogroup(table).applyInArrow(_look_up, schema)
+            found = asked.groupBy("part").cogroup(table).applyInArrow(_look_up, schema)
             return stage(found.withColumn("order", F.lit(order)), **_LARGE_ROWS)
 
         def build() -> DataFrame:
             shards, _ = _shards(rows, shard_bytes)
-            orders = range(summary.order, 0, -1)
-            replies = reduce(DataFrame.union, (answers(shards, order) for order in orders))
+            # Longer n-grams repeat less, so order n is asked in n waves to bound the disk in use.
+            waves = ((n, wave) for n in range(summary.order, 0, -1) for wave in range(n))
+            replies = reduce(DataFrame.union, (answers(shards, *wave) for wave in waves))
             scores = "n_tokens long, n_known long, base_score double, score double"
             together = shards.groupBy("shard").cogroup(replies.groupBy("shard"))
             return together.applyInArrow(
