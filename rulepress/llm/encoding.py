@@ -20,7 +20,7 @@ from rulepress.storage.scratch import lasting_path, stage
 LEXICON_WORDS = 50_000
 MAX_LEXICON_WORD_BYTES = 64
 
-_ROWS_DECODED_AT_ONCE = 1024
+_ROWS_AT_ONCE = 256
 
 
 def build_lexicon(
@@ -59,6 +59,7 @@ def encode(
     model: BytePairModel,
     lexicon_path: str | None = None,
     carry: Sequence[str] = ("doc_id",),
+    round_trip: bool = False,
 ) -> DataFrame:
     """The ``carry`` columns and the ``ids`` of each whole ``text``, without a shuffle.
 
@@ -66,6 +67,8 @@ def encode(
     are merged exactly. A null or empty text has no ids, invalid UTF-8 is read as U+FFFD, and the
     text of a special token gives that token. Rows are independent, so ids may be null or repeat.
     Nothing is truncated, columns that are not carried are ignored, and no rows give none.
+
+    ``round_trip`` adds the ``decoded`` text in the same pass, which spares :func:`decode`'s worker.
     """
     lexicon_path = lexicon_path or build_lexicon(docs, model)
     docs.sparkSession.sparkContext.addFile(lexicon_path)
@@ -80,11 +83,16 @@ def encode(
 
         for batch in sized_batches(batches, ENCODING_BATCH_BYTES):
             ids = model.encode(batch["text"], encode_words)
-            yield pa.record_batch({"row": batch["row"], "ids": ids})
+            for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                some = pa.record_batch({"row": batch["row"], "ids": ids}).slice(at, _ROWS_AT_ONCE)
+                if round_trip:
+                    some = some.append_column("decoded", model.decode(some["ids"]))
+                yield some
 
     rows = docs.select(F.struct(*carry).alias("row"), valid_text())
     schema = f"{rows.select('row').schema.toDDL()}, ids array<int>"
-    return rows.mapInArrow(encode_batches, schema).select("row.*", "ids")
+    encoded = rows.mapInArrow(encode_batches, f"{schema}, decoded string" if round_trip else schema)
+    return encoded.select("row.*", *encoded.columns[1:])
 
 
 def decode(ids: Column | str, model: BytePairModel) -> Column:
@@ -92,7 +100,7 @@ def decode(ids: Column | str, model: BytePairModel) -> Column:
 
     @F.arrow_udf("string")
     def decode_batch(lists: pa.Array) -> pa.Array:
-        starts = range(0, max(len(lists), 1), _ROWS_DECODED_AT_ONCE)
+        starts = range(0, max(len(lists), 1), _ROWS_AT_ONCE)
         return pa.concat_arrays(model.decode(lists.slice(at, starts.step)) for at in starts)
 
     return decode_batch(ids)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulepress.llm.bpe import BytePairModel, tokenizer_file
-from rulepress.llm.encoding import decode, encode
+from rulepress.llm.encoding import encode
 from rulepress.llm.katz import KatzModel
 from rulepress.llm.license_texts import BASE_PHRASES, TEMPLATES
 from rulepress.llm.licenses import scan_licenses
@@ -100,11 +100,11 @@ def token_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     model = BytePairModel(tokenizer_file(WORD_TOKENIZER))
-    return encode(read_table(spark, data_dir, "documents"), model).select(
+    return encode(read_table(spark, data_dir, "documents"), model, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
