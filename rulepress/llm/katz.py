@@ -107,14 +107,16 @@ class KatzModel:
         if order < 1:
             raise ValueError("order must be at least 1")
         spark = docs.sparkSession
-        path = path or scratch_path(spark, "katz")
+        path, mode = path or scratch_path(spark, "katz"), "errorifexists"
         with scratch_scope(spark):
             shards, n_bytes = _shards(docs.select("text"), shard_bytes)
             n_parts = max(shuffle_partitions(spark), n_bytes // TEXT_BYTES_PER_PART)
             counted, spectra = zip(*(_count(shards, n, n_parts) for n in range(1, order + 1)))
             summary = _summarise(spectra, n_parts)
-            tables = _with_backoffs(shards, reduce(DataFrame.union, counted), summary)
-            store(tables, f"{path}/tables", "order", **_LARGE_ROWS)
+            # One write after the other, so that the first's shuffle files are gone by the second.
+            for tables in _with_backoffs(shards, reduce(DataFrame.union, counted), summary):
+                store(tables, f"{path}/tables", "order", mode=mode, **_LARGE_ROWS)
+                mode = "append"
         about = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(summary))))
         about.write.text(f"{path}/summary")
         return cls.load(spark, path)
@@ -145,17 +147,23 @@ class KatzModel:
             found = asked.groupBy("part").cogroup(table).applyInArrow(_look_up, schema)
             return stage(found.withColumn("order", F.lit(order)), **_LARGE_ROWS)
 
+        def scores(shards: DataFrame, replies: DataFrame) -> DataFrame:
+            columns = "n_tokens long, n_known long, base_score double, score double"
+            together = shards.groupBy("shard").cogroup(replies.groupBy("shard"))
+            return stage(
+                together.applyInArrow(
+                    lambda shard, found: _score_shard(shard, found, summary),
+                    f"{rows.select('row').schema.toDDL()}, {columns}",
+                )
+            )
+
         def build() -> DataFrame:
             shards, _ = _shards(rows, shard_bytes)
-            # Longer n-grams repeat less, so order n is asked in n waves to bound the disk in use.
+            # Waves bound the shuffle files on disk. Longer n-grams repeat less and so take more.
             waves = ((n, wave) for n in range(summary.order, 0, -1) for wave in range(n))
             replies = reduce(DataFrame.union, (answers(shards, *wave) for wave in waves))
-            scores = "n_tokens long, n_known long, base_score double, score double"
-            together = shards.groupBy("shard").cogroup(replies.groupBy("shard"))
-            return together.applyInArrow(
-                lambda shard, found: _score_shard(shard, found, summary),
-                f"{rows.select('row').schema.toDDL()}, {scores}",
-            )
+            halves = (F.pmod(F.hash("shard"), F.lit(2)) == half for half in range(2))
+            return reduce(DataFrame.union, (scores(shards[own], replies[own]) for own in halves))
 
         scored = stage_result(docs.sparkSession, build)
         return scored.select("row.*", *scored.columns[1:])
@@ -304,13 +312,13 @@ def _summarise(spectra: Sequence[list[int]], n_parts: int) -> Summary:
     return Summary(n_parts, n_tokens, n_types, discounts, freed / n_tokens if n_tokens else 1.0)
 
 
-def _with_backoffs(shards: DataFrame, counted: DataFrame, summary: Summary) -> DataFrame:
-    """The model's tables. The highest order is no history, and so has no weights."""
+def _with_backoffs(shards: DataFrame, counted: DataFrame, summary: Summary) -> list[DataFrame]:
+    """The tables of the lower orders, then that of the highest, which needs no weights."""
     tables = counted.where(F.col("shard") == _NO_SHARD).select("order", "part", "keys", "counts")
     is_highest = F.col("order") == summary.order
     highest = tables.where(is_highest).withColumn("backoffs", F.array().cast("array<double>"))
     if summary.order == 1:
-        return highest
+        return [highest]
     replies = counted.where(F.col("shard") != _NO_SHARD).select("shard", "order", "part", "counts")
     together = shards.groupBy("shard").cogroup(replies.groupBy("shard"))
     masses = together.applyInArrow(
@@ -319,7 +327,7 @@ def _with_backoffs(shards: DataFrame, counted: DataFrame, summary: Summary) -> D
     )
     lower = tables.where(~is_highest).groupBy("order", "part")
     weighted = lower.cogroup(masses.groupBy("order", "part")).applyInArrow(_weigh, _TABLE_SCHEMA)
-    return weighted.union(highest)
+    return [weighted, highest]
 
 
 def _history_masses(packed: pa.Table, replies: pa.Table, summary: Summary) -> pa.Table:
