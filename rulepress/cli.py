@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from rulepress import queries
-from rulepress.plans import catalog, publishing, sync
+from rulepress.plans import archiving, catalog, layouts, publishing, sync
 from rulepress.session import build_session
 from rulepress.sources.folders import LandingFolder
 from rulepress.spec import RULE_EXPORT, ExportSpec
@@ -63,8 +63,8 @@ def _parser() -> ArgumentParser:
     add_on_tables("convert", _convert)
     publish = add_on_tables("publish", _publish)
     publish.add_argument("--force", action="store_true", help="publish unchanged datasets too")
-    load = add_on_tables("load", _load)
-    load.add_argument("--replace", action="store_true", help="replace an earlier load's tables")
+    for load in (add_on_tables("load", _load), add_on_tables("load-layouts", _load_layouts)):
+        load.add_argument("--replace", action="store_true", help="replace an earlier load's tables")
     add_on_folders("archive", _archive)
 
     add("list", _list)
@@ -96,19 +96,28 @@ def _load(arguments: Namespace) -> int:
     spark, spec = build_session(), arguments.spec
     landing = LandingFolder(spark, arguments.input)
     checked = catalog.CheckedFiles(landing.archive(_datasets(arguments), spec.file_names), spec)
-    mode = "overwrite" if arguments.replace else "errorifexists"
-    catalog.store_catalog(checked.catalog(), arguments.output, mode)
+    catalog.store_catalog(checked.catalog(), arguments.output, _write_mode(arguments))
     report = checked.report().drop("file_id")
     sync.load_reports(spark, arguments.output).write(report)
-    problems = report.where(report["status"] != catalog.LOADED)
-    problems.orderBy(report["status"] == "missing", "dataset").show(SHOWN_ROWS, truncate=False)
-    return 0
+    return _show_problems(report)
+
+
+def _load_layouts(arguments: Namespace) -> int:
+    """Load every dataset with its own tables and columns, as its files first had them."""
+    spark, spec = build_session(), arguments.spec
+    landed = LandingFolder(spark, arguments.input).archive(_datasets(arguments))
+    register = layouts.LayoutRegister(spark, arguments.output)
+    register.learn(landed, spec)
+    wanted = register.read().join(landed.datasets, "dataset", "left_semi")
+    mode = _write_mode(arguments)
+    loaded = layouts.load_layouts(landed, wanted, arguments.output, spec.sep, mode)
+    return _show_problems(loaded.report.drop("file_id", "column_names"))
 
 
 def _archive(arguments: Namespace) -> int:
-    """Add the landed files to an archive of downloads, which the queries can then read."""
+    """Add the new and changed files to an archive of downloads, which the queries can read."""
     landed = LandingFolder(build_session(), arguments.input).archive(_datasets(arguments))
-    landed.append_to(arguments.output, datetime.now())
+    archiving.archive_landed_files(landed, arguments.output, datetime.now())
     return 0
 
 
@@ -140,6 +149,16 @@ def _folders(arguments: Namespace) -> tuple[DataFrame, str, str]:
     return _datasets(arguments), arguments.input, arguments.output
 
 
+def _write_mode(arguments: Namespace) -> str:
+    return "overwrite" if arguments.replace else "errorifexists"
+
+
+def _show_problems(report: DataFrame) -> int:
+    problems = report.where(report["status"] != catalog.LOADED)
+    problems.orderBy(report["status"] == "missing", "dataset").show(SHOWN_ROWS, truncate=False)
+    return 0
+
+
 def _show_outcomes(report: DataFrame) -> int:
     failed = report["outcome"] == "failed"
     report.orderBy(failed.desc(), "dataset").show(SHOWN_ROWS, truncate=False)

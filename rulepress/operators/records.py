@@ -18,14 +18,19 @@ from rulepress.operators.blocks import BLOCK_ROWS, BlockedFiles
 
 
 def file_headers(lines: DataFrame, sep: str = "|") -> DataFrame:
-    """``(file_id, names)``, the column names in each file's first line."""
+    """``(file_id, names, has_records)``: each file's first line, and whether any text follows."""
+    has_text = delimited.row_text().rlike(f"[^{delimited.PADDING}{delimited.OTHER_LINE_BREAKS}]")
+    last_text = F.coalesce(F.max(F.when(has_text, F.col("line_no"))), F.min("line_no"))
     files = lines.groupBy("file_id").agg(
         F.bool_and(F.is_valid_utf8(delimited.row_text())).alias("is_utf8"),
         F.min_by("content", "line_no").alias("content"),
+        (last_text > F.min("line_no")).alias("has_later_text"),
     )
-    first_line = F.substring_index(delimited.unify_line_breaks(delimited.row_text()), "\n", 1)
-    names = delimited.split_fields(delimited.without_byte_order_mark(first_line), sep)
-    return files.where("is_utf8").select("file_id", names.alias("names"))
+    first_row = F.split(delimited.unify_line_breaks(delimited.row_text()), "\n", 2)
+    names = delimited.split_fields(delimited.without_byte_order_mark(first_row[0]), sep)
+    has_records = F.col("has_later_text") | ~delimited.is_blank(first_row[1])
+    readable = files.where("is_utf8")
+    return readable.select("file_id", names.alias("names"), has_records.alias("has_records"))
 
 
 def infer_record_width(lines: DataFrame, sep: str = "|") -> DataFrame:

@@ -24,13 +24,13 @@ from rulepress.storage.scratch import stage, store
 LOADED = "loaded"
 
 _FILE_COLUMNS = ("file_id", "dataset", "table_name", "fetched_at")
-_NEEDED_TO_LOAD = ("positions", "width", "extent")
+NEEDED_TO_LOAD = ("positions", "width", "extent")
 
 
 def read_export(lines: DataFrame, sep: str = "|") -> DataFrame:
     """Files of any layout as ``(file_id, record_no, names, fields)``, repaired and cleaned."""
     parsed = parse_delimited(repair_split_records(lines, sep), sep)
-    return parsed.withColumn("fields", _scrub_each("fields"))
+    return parsed.withColumn("fields", scrub_each("fields"))
 
 
 def read_export_file(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
@@ -49,7 +49,8 @@ def named_fields(names: Sequence[str]) -> list[Column]:
     return [F.get("fields", names.index(name)).alias(name) for name in dict.fromkeys(names)]
 
 
-def _scrub_each(values: str) -> Column:
+def scrub_each(values: str) -> Column:
+    """The named array column with every value cleaned."""
     return F.transform(values, lambda value: scrub(value))
 
 
@@ -74,7 +75,7 @@ class Catalog:
 
     def records(self) -> DataFrame:
         """All records, with the cleaned values in the array ``fields``."""
-        return self.raw.withColumn("fields", _scrub_each("fields"))
+        return self.raw.withColumn("fields", scrub_each("fields"))
 
     def cells(self) -> DataFrame:
         """One row per record and declared column: ``column_name``, ``raw_value`` and ``value``."""
@@ -92,6 +93,32 @@ class Catalog:
         return replace(self, raw=stage(self.raw, "table_name"))
 
 
+def judge_files(files: DataFrame, blocks: BlockedFiles, columns: Column) -> DataFrame:
+    """Stage ``files`` with ``status``, ``missing_columns`` and what is ``NEEDED_TO_LOAD`` them.
+
+    ``columns`` gives, for each file, the array of column names that its header must have.
+    """
+    absent = F.array_except(columns, "names")
+    status = (
+        F.when(~F.col("is_utf8"), "unreadable")
+        .when(~F.coalesce("has_records", F.lit(False)), "empty")
+        .when(F.size(absent) > 0, "bad_schema")
+        .otherwise(LOADED)
+    )
+    missing = F.when(status == "bad_schema", absent).otherwise(empty_strings())
+    positions = F.transform(columns, lambda name: F.array_position("names", name) - 1)
+    return stage(
+        files.join(blocks.layouts, "file_id", "left").select(
+            *files.columns,
+            status.alias("status"),
+            missing.alias("missing_columns"),
+            positions.cast("array<int>").alias("positions"),
+            "width",
+            "extent",
+        )
+    )
+
+
 class CheckedFiles:
     """The downloads of listed datasets and declared tables, each with a verdict.
 
@@ -115,27 +142,8 @@ class CheckedFiles:
             keeps_text = F.col("file_name").isin(spec.only(*to_load).file_names)
         self._blocks = BlockedFiles(text, spec.sep, keeps_text=keeps_text)
 
-        columns = spec.columns_of(F.col("table_name"))
-        absent = F.array_except(columns, "names")
-        status = (
-            F.when(~F.col("is_utf8"), "unreadable")
-            .when(~F.coalesce("has_records", F.lit(False)), "empty")
-            .when(F.size(absent) > 0, "bad_schema")
-            .otherwise(LOADED)
-        )
-        missing = F.when(status == "bad_schema", absent).otherwise(empty_strings())
-        positions = F.transform(columns, lambda name: F.array_position("names", name) - 1)
-        self._layouts = stage(
-            declared.join(self._blocks.layouts, "file_id", "left").select(
-                *declared.columns,
-                status.alias("status"),
-                missing.alias("missing_columns"),
-                positions.cast("array<int>").alias("positions"),
-                "width",
-                "extent",
-            )
-        )
-        self.files = self._layouts.drop(*_NEEDED_TO_LOAD)
+        self._layouts = judge_files(declared, self._blocks, spec.columns_of(F.col("table_name")))
+        self.files = self._layouts.drop(*NEEDED_TO_LOAD)
 
     def loaded(self) -> DataFrame:
         """``(file_id, dataset, table_name, fetched_at)`` of the files that load."""
@@ -146,7 +154,7 @@ class CheckedFiles:
         if files is None:
             scanned, carried = self._all_scanned, _FILE_COLUMNS
         else:
-            layouts = files.join(self._layouts.select("file_id", *_NEEDED_TO_LOAD), "file_id")
+            layouts = files.join(self._layouts.select("file_id", *NEEDED_TO_LOAD), "file_id")
             scanned, carried = self._blocks.scan(layouts), files.columns
         fields = pick_fields(F.col("record"), F.col("positions"), self.spec.sep).alias("fields")
         catalog = Catalog(scanned.records().select(*carried, "record_no", fields), self.spec)
@@ -185,7 +193,7 @@ class CheckedFiles:
     @cached_property
     def _all_scanned(self) -> ScannedBlocks:
         good = self._layouts.where(F.col("status") == LOADED)
-        return self._blocks.scan(good.select(*_FILE_COLUMNS, *_NEEDED_TO_LOAD))
+        return self._blocks.scan(good.select(*_FILE_COLUMNS, *NEEDED_TO_LOAD))
 
 
 def current_catalog(archive: Archive, spec: ExportSpec = RULE_EXPORT) -> Catalog:

@@ -12,18 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulepress.functions.values import points
+from rulepress.operators.digests import hash_sums
 from rulepress.operators.ordering import number_rows, with_previous
 from rulepress.operators.records import file_headers
 from rulepress.plans.catalog import Catalog, CheckedFiles
-from rulepress.sources.archive import DOWNLOAD_ORDER, Archive
+from rulepress.sources.archive import DOWNLOAD_ORDER, SAME_FILE, Archive
 from rulepress.spec import RULE_EXPORT, ExportSpec
 from rulepress.storage.scratch import checkpoint
 
-SAME_FILE = ("dataset", "file_name")
-
-# A file's fingerprint is this many independent 64-bit sums.
-_FINGERPRINT_WORDS = 3
-
 
 def header_drift(archive: Archive, sep: str = "|") -> DataFrame:
     """The readable downloads whose column names differ from those of the one before."""
@@ -62,10 +58,7 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
         (F.octet_length("content") + 1).alias("n_bytes"),
         F.unhex(F.sha2("content", 256)).alias("digest"),
     )
-    sums = (
-        F.sum(F.xxhash64(F.lit(word), "rank", "digest").cast("decimal(28, 0)")).alias(f"sum_{word}")
-        for word in range(_FINGERPRINT_WORDS)
-    )
+    sums = hash_sums("rank", "digest")
     fingerprint = F.struct(F.sum("n_bytes").alias("n_bytes"), *sums).alias("fingerprint")
     ranked = number_rows(digests, ["file_id"], ["line_no"], "rank")
     return ranked.groupBy("file_id").agg(fingerprint)

@@ -15,6 +15,7 @@ from rulepress.plans import documents, sync
 from rulepress.plans.catalog import CheckedFiles
 from rulepress.plans.master import build_entity_master
 from rulepress.plans.sync import ABILITY_DOCUMENTS, ABILITY_TABLES
+from rulepress.plans.versions import load_sync_state
 from rulepress.session import concurrently
 from rulepress.sources.documents import OutputFolder
 from rulepress.sources.folders import LandingFolder
@@ -143,6 +144,27 @@ def publish_all_documents(checked: CheckedFiles, output: OutputFolder) -> DataFr
     return union_entities(*outcomes)
 
 
+def publication_state(datasets: DataFrame, output_dir: str) -> DataFrame:
+    """What an output folder holds right now, per dataset and kind, read from its files.
+
+    ``n_documents`` and ``n_list_items`` are null for a kind that was never published.
+    ``stored_version`` and ``last_sync_run`` are those of the last run that published every kind.
+    """
+    spark, kinds = datasets.sparkSession, list(DOCUMENT_KINDS)
+    output = OutputFolder(spark, output_dir, PUBLICATION_MANIFEST)
+
+    def read() -> DataFrame:
+        counts, manifests = concurrently(
+            spark, lambda: output.inventory(datasets, kinds), lambda: output.manifests(datasets)
+        )
+        state = load_sync_state(manifests).withColumn("kind", F.explode(F.lit(kinds)))
+        return state.join(counts, ["dataset", "kind"], "left").select(
+            *counts.columns, F.col("version").alias("stored_version"), "last_sync_run"
+        )
+
+    return stage_result(spark, read)
+
+
 def _kinds_of(spec: ExportSpec) -> list[str]:
     """The kinds of documents whose tables a layout declares."""
     declared = set(spec.names)

@@ -9,7 +9,7 @@ from rulepress.functions import delimited
 from rulepress.operators import records
 from rulepress.operators.relational import union_entities
 from rulepress.operators.sizing import spread
-from rulepress.plans import catalog, quality
+from rulepress.plans import catalog, layouts, quality
 from rulepress.sources.archive import Archive
 from rulepress.sources.folders import LandingFolder, restore_folders
 from rulepress.spec import RULE_EXPORT
@@ -94,3 +94,11 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
             for name, table in tables.items()
         )
     )
+
+
+def load_dataset_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dataset's current files, loaded with the columns that its own first downloads had."""
+    archive, folder = Archive.read(spark, data_dir), scratch_path(spark, "layouts")
+    register = layouts.LayoutRegister(spark, folder)
+    register.learn(archive)
+    return layouts.load_layouts(archive, register.read(), folder).records_and_failures()

@@ -46,3 +46,28 @@ LEFT JOIN (SELECT * FROM checked SEMI JOIN current_files USING (file_id))
 """
 
 LOAD_CATALOG = f"{EXPORT_VIEWS} SELECT * FROM loaded"
+
+LOAD_DATASET_LAYOUTS = f"""{EXPORT_VIEWS},
+own_layouts AS (
+    SELECT dataset, file_name,
+        [name FOR name, nth IN names IF list_position(names, name) = nth] AS column_names
+    FROM export_files JOIN datasets USING (dataset) JOIN layouts USING (file_id)
+    WHERE ends_with(file_name, '.csv') AND file_name <> 'Last_update.csv'
+        AND file_id IN (SELECT file_id FROM records)
+    QUALIFY row_number() OVER (PARTITION BY dataset, file_name ORDER BY fetched_at, file_id) = 1),
+verdicts AS (
+    SELECT dataset, file_name, file_id, column_names,
+        [name FOR name IN column_names IF NOT list_contains(names, name)] AS absent,
+        CASE WHEN NOT is_utf8 THEN 'unreadable'
+            WHEN file_id NOT IN (SELECT file_id FROM records) THEN 'empty'
+            WHEN len(absent) > 0 THEN 'bad_schema' ELSE 'loaded' END AS status
+    FROM own_layouts JOIN current_files USING (dataset, file_name)
+    LEFT JOIN texts USING (file_id) LEFT JOIN layouts USING (file_id))
+SELECT dataset, file_name, record_no, file_id, status, column_names, absent AS missing_columns,
+    [{scrubbed("fields[list_position(names, name)]")} FOR name IN column_names] AS fields
+FROM verdicts JOIN parsed USING (file_id) WHERE status = 'loaded'
+UNION ALL
+SELECT dataset, file_name, 0, file_id, status, column_names,
+    if(status = 'bad_schema', absent, []), NULL
+FROM verdicts WHERE status <> 'loaded'
+"""

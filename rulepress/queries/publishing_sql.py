@@ -126,6 +126,54 @@ publication AS (
         USING (dataset, kind))
 """
 
+_UNIT_DETAIL_ITEMS = " UNION ".join(
+    f"SELECT dataset, 'units', datasheet_id, ['{table}', {', '.join(fields.split())}] "
+    f"FROM loaded_datasheets_{table}"
+    for table, fields in {
+        "models": _MODEL_FIELDS,
+        "wargear": _WARGEAR_FIELDS,
+        "models_cost": "line description cost",
+    }.items()
+)
+_DETACHMENT_ITEMS = " UNION ".join(
+    f"SELECT dataset, 'detachments', detachment_id, ['{table}', id] FROM {_entities(table)}"
+    for table in ("detachment_abilities", "stratagems", "enhancements")
+)
+
+# Goes on from the publication views: ``list_items`` has each element of a document's lists.
+LIST_ITEM_VIEWS = f"""
+catalog_ids AS (SELECT DISTINCT dataset, id FROM master_candidates WHERE preference = 1),
+inline_ids AS (
+    SELECT dataset, datasheet_id, (111000000 + dense_rank() OVER (
+        PARTITION BY dataset ORDER BY name, description, type))::VARCHAR AS id
+    FROM loaded_datasheets_abilities WHERE ability_id = ''),
+unit_factions AS (SELECT dataset, id AS datasheet_id, faction_id FROM {_entities("datasheets")}),
+candidate_items(dataset, kind, key, item) AS (
+    SELECT dataset, 'abilities', id, [generate_subscripts(faction_ids, 1)::VARCHAR] FROM masters
+    UNION SELECT dataset, 'factions', faction_id, ['detachment', id]
+    FROM loaded_detachments WHERE id <> ''
+    UNION SELECT dataset, 'factions', faction_id, [id] FROM loaded_abilities WHERE id <> ''
+    UNION SELECT dataset, 'enhancements', enhancement_id, [datasheet_id]
+    FROM loaded_datasheets_enhancements JOIN unit_factions USING (dataset, datasheet_id)
+    UNION SELECT dataset, 'keywords', lower(keyword), [faction_id]
+    FROM loaded_datasheets_keywords JOIN unit_factions USING (dataset, datasheet_id)
+    WHERE faction_id <> ''
+    UNION SELECT dataset, 'units', datasheet_id, ['keyword', keyword]
+    FROM loaded_datasheets_keywords WHERE keyword <> ''
+    UNION SELECT dataset, 'units', leader_id, ['leads', attached_id]
+    FROM loaded_datasheets_leader WHERE attached_id <> ''
+    UNION SELECT l.dataset, 'units', datasheet_id, [id]
+    FROM loaded_datasheets_abilities l JOIN catalog_ids c
+        ON c.dataset = l.dataset AND id = ability_id
+    UNION SELECT dataset, 'units', datasheet_id, [id]
+    FROM inline_ids ANTI JOIN catalog_ids USING (dataset, id)
+    UNION {_UNIT_DETAIL_ITEMS}
+    UNION {_DETACHMENT_ITEMS}),
+list_items AS (
+    SELECT * FROM candidate_items SEMI JOIN document_keys USING (dataset, kind, key)
+    WHERE key <> '')
+"""
+
 PUBLISH_ALL_DOCUMENTS = f"{EXPORT_VIEWS}, {PUBLICATION_VIEWS} SELECT * FROM publication"
 
 _RULE_KINDS = {

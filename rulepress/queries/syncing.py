@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulepress.operators.ordering import consecutive_ranges
-from rulepress.plans import publishing, sync, versions
+from rulepress.plans import archiving, publishing, sync, versions
 from rulepress.plans.publishing import PUBLICATION_MANIFEST
+from rulepress.session import concurrently
 from rulepress.sources.archive import Archive
 from rulepress.sources.documents import MANIFEST_FILE, OutputFolder
-from rulepress.sources.folders import restore_folders
+from rulepress.sources.folders import LandingFolder, restore_folders
 from rulepress.storage.scratch import checkpoint, scratch_path
 
-# A fixed run time keeps these queries repeatable. The command line uses the clock.
+# Fixed run times keep these queries repeatable. The command line uses the clock.
+EARLIER_RUN_TIME = datetime(2025, 9, 1)
 RUN_TIME = datetime(2026, 1, 1)
 
 
@@ -54,9 +56,28 @@ def run_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All six kinds of documents for the datasets whose version is not the archived manifest's."""
-    datasets, input_dir, output_dir = _restored_folders(spark, data_dir, PUBLICATION_MANIFEST)
-    return publishing.sync_all_documents(datasets, input_dir, output_dir, RUN_TIME)
+    """Two successive syncs of all six kinds of documents, and what is stored after each."""
+    archive = Archive.read(spark, data_dir)
+    datasets = archive.datasets.select("dataset")
+    output_dir = _restored_output(archive.datasets, PUBLICATION_MANIFEST).root
+
+    def run(run_no: int, run_time: datetime) -> DataFrame:
+        input_dir = _restored_input(archive, run_time)
+        report = publishing.sync_all_documents(datasets, input_dir, output_dir, run_time)
+        stored = publishing.publication_state(datasets, output_dir)
+        both = report.drop("n_documents").join(stored, ["dataset", "kind"])
+        return both.select(F.lit(run_no).alias("run_no"), "*")
+
+    return run(1, EARLIER_RUN_TIME).unionByName(run(2, RUN_TIME))
+
+
+def archive_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copies that two successive runs keep of new and changed files, with their digests."""
+    archive, folder = Archive.read(spark, data_dir), scratch_path(spark, "archive")
+    for run_time in (EARLIER_RUN_TIME, RUN_TIME):
+        landed = LandingFolder(spark, _restored_input(archive, run_time)).archive()
+        archiving.archive_landed_files(landed, folder, run_time)
+    return archiving.stored_copies(spark, folder)
 
 
 def resume_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +105,18 @@ def _restored_output(datasets: DataFrame, manifest_file: str = MANIFEST_FILE) ->
     return output
 
 
-def _restored_folders(
-    spark: SparkSession, data_dir: str, manifest_file: str = MANIFEST_FILE
-) -> tuple[DataFrame, str, str]:
+def _restored_input(archive: Archive, run_time: datetime = RUN_TIME) -> str:
+    """A landing folder as a run found it. The latest run sees every download."""
+    seen = archive if run_time == RUN_TIME else archive.as_of(run_time)
+    input_dir = scratch_path(archive.files.sparkSession, "exports")
+    restore_folders(seen.current(), input_dir)
+    return input_dir
+
+
+def _restored_folders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str, str]:
     """The dataset list, an input folder of current files and an output folder of manifests."""
     archive = Archive.read(spark, data_dir)
-    input_dir = scratch_path(spark, "exports")
-    restore_folders(archive.current(), input_dir)
-    output = _restored_output(archive.datasets, manifest_file)
+    input_dir, output = concurrently(
+        spark, lambda: _restored_input(archive), lambda: _restored_output(archive.datasets)
+    )
     return archive.datasets.select("dataset"), input_dir, output.root

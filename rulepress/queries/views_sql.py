@@ -223,8 +223,8 @@ EXPORT_VIEWS = export_views()
 
 _CSV_FIELD = r'(?:"(?:[^"]|"")*"(?:[^"|\r\n][^|\r\n]*)?|[^"|\r\n][^|\r\n]*|)'
 
-# Beyond the export views: the version in each file, and each dataset's stored state.
-VERSION_VIEWS = rf"""{EXPORT_VIEWS},
+# Goes on from the export views: the version in each file, and each dataset's stored state.
+STATE_VIEWS = rf"""
 second_rows AS (
     SELECT file_id,
         regexp_extract(text, '(?s)^{_CSV_FIELD}(?:\|{_CSV_FIELD})*(?:\r\n|\r|\n)(.*)', 1) AS rest,
@@ -259,3 +259,5 @@ changed AS (
     WHERE nullif(v.version, '') IS DISTINCT FROM s.version),
 synced AS (SELECT dataset FROM changed JOIN ready USING (dataset) WHERE reason <> 'unreadable')
 """
+
+VERSION_VIEWS = f"{EXPORT_VIEWS}, {STATE_VIEWS}"

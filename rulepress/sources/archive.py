@@ -9,17 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulepress.operators.joins import lookup_join
-from rulepress.operators.ordering import number_rows
 from rulepress.sources.tables import table_path
-from rulepress.storage import hadoop
 from rulepress.storage.scratch import checkpoint, measured
 
 DATASETS_SCHEMA = "dataset string, title string, manifest string"
 FILES_SCHEMA = "file_id bigint, dataset string, file_name string, fetched_at timestamp_ntz"
 LINES_SCHEMA = "file_id bigint, line_no bigint, content binary"
-_SCHEMAS = {"datasets": DATASETS_SCHEMA, "export_files": FILES_SCHEMA, "export_lines": LINES_SCHEMA}
+SCHEMAS = {"datasets": DATASETS_SCHEMA, "export_files": FILES_SCHEMA, "export_lines": LINES_SCHEMA}
 
-# Downloads of one file are ordered by these columns; the last is the current one.
+# Downloads of one file agree in the first columns and are ordered by the second. The last download
+# is the current one.
+SAME_FILE = ("dataset", "file_name")
 DOWNLOAD_ORDER = ("fetched_at", "file_id")
 
 
@@ -28,7 +28,8 @@ def download() -> Column:
     return F.struct(*DOWNLOAD_ORDER)
 
 
-def _local_time(moment: datetime) -> Column:
+def local_time(moment: datetime) -> Column:
+    """A time without zone, whatever the zones of the session and the machine."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
@@ -48,36 +49,10 @@ class Archive:
         """Open the Parquet tables ``datasets``, ``export_files`` and ``export_lines``."""
         tables = (
             spark.read.schema(schema).parquet(table_path(folder, name))
-            for name, schema in _SCHEMAS.items()
+            for name, schema in SCHEMAS.items()
         )
         return cls(*tables)
 
-    def append_to(self, folder: str, fetched_at: datetime) -> None:
-        """Add these files to the archive in ``folder`` as new downloads.
-
-        Lines are written first, so whoever sees a download in ``export_files`` finds it complete.
-        """
-        spark = self.files.sparkSession
-        for name in _SCHEMAS:
-            hadoop.make_folder(spark, table_path(folder, name))
-        stored = Archive.read(spark, folder)
-
-        # Lines count too: a stopped append may have left some behind without their files.
-        used = stored.files.select("file_id").union(stored.lines.select("file_id"))
-        last_id = used.agg(F.max("file_id")).first()[0] or 0
-        files = number_rows(self.files, [], ["file_id"], "new_id")
-        lines = lookup_join(self.lines, files.select("file_id", "new_id"), ["file_id"])
-        file_id = (F.col("new_id") + last_id).alias("file_id")
-        additions = {
-            "export_lines": lines.select(file_id, "line_no", "content"),
-            "datasets": self.datasets.select("dataset").subtract(stored.datasets.select("dataset")),
-            "export_files": files.select(
-                file_id, "dataset", "file_name", _local_time(fetched_at).alias("fetched_at")
-            ),
-        }
-        for name, rows in additions.items():
-            rows.write.parquet(table_path(folder, name), mode="append")
-
     def text(self) -> DataFrame:
         """The files' text for record repair: the lines, or ready blocks if those come cheaper."""
         return self.lines
@@ -88,9 +63,12 @@ class Archive:
 
     def named(self, *file_names: str) -> Archive:
         """Only the downloads with these names that belong to a listed dataset."""
-        files = self.files.where(F.col("file_name").isin(*file_names))
-        listed = self.datasets.select("dataset")
-        return self.with_files(lookup_join(files, listed, ["dataset"], "left_semi"))
+        return self.with_files(self.files.where(F.col("file_name").isin(*file_names))).listed()
+
+    def listed(self) -> Archive:
+        """Only the downloads that belong to a listed dataset."""
+        datasets = self.datasets.select("dataset")
+        return self.with_files(lookup_join(self.files, datasets, ["dataset"], "left_semi"))
 
     def current(self) -> Archive:
         """Only the latest download of each file, however broken it is."""
@@ -99,7 +77,7 @@ class Archive:
 
     def as_of(self, cut_off: datetime) -> Archive:
         """Only what had been fetched at a past time, however late it arrived."""
-        return self.with_files(self.files.where(F.col("fetched_at") <= _local_time(cut_off)))
+        return self.with_files(self.files.where(F.col("fetched_at") <= local_time(cut_off)))
 
     def trimmed(self) -> Archive:
         """The archive with ``lines`` narrowed to the downloads that are left in ``files``."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -15,6 +16,7 @@ from rulepress.operators.sizing import task_count
 from rulepress.session import concurrently
 from rulepress.storage import hadoop, names
 from rulepress.storage.files import read_small_files, write_small_files
+from rulepress.storage.ranges import find_files, staged_ranges
 from rulepress.storage.scratch import checkpoint, measured, stage
 
 MANIFEST_FILE = "manifest.json"
@@ -97,6 +99,27 @@ class OutputFolder:
             return nothing
         return names.with_recorded_names(found.select(*nothing.columns), "dataset", self.root)
 
+    def inventory(self, datasets: DataFrame, kinds: Sequence[str]) -> DataFrame:
+        """``(dataset, kind, n_documents, n_list_items)`` for each of these kinds that is published.
+
+        List items are the elements of the documents' top-level arrays. Tasks find and read the
+        files, so the counts say what a consumer would get, whichever run wrote it.
+        """
+        kind = F.explode(F.lit(list(kinds))).alias("kind")
+        folder = F.concat(names.partition_folder("dataset"), F.lit("/documents="), "kind")
+        folders = datasets.select("dataset", kind).withColumn("folder", folder)
+        found = find_files(folders, self.root, None).where(F.col("file_name").startswith("part-"))
+        numbered = found.withColumn("file_id", F.monotonically_increasing_id())
+        files, ranges = staged_ranges(numbered, self.root)
+
+        documents = ranges.lines().where(F.octet_length("content") > 0)
+        per_file = documents.groupBy("file_id").agg(
+            F.count("*").alias("n_documents"),
+            F.sum(_list_items(F.col("content").cast("string"))).alias("n_list_items"),
+        )
+        totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in per_file.columns[1:])
+        return files.join(per_file, "file_id", "left").groupBy("dataset", "kind").agg(*totals)
+
     def write_manifests(self, manifests: DataFrame) -> None:
         """Store rows of ``(dataset, manifest)``. Each file is replaced in one step."""
         files = manifests.select(self._manifest_path(), F.col("manifest").alias("content"))
@@ -112,6 +135,14 @@ class OutputFolder:
         return F.concat(folder, F.lit(f"/{self._manifest_file}")).alias("path")
 
 
+def _list_items(document: Column) -> Column:
+    def add_items(total: Column, value: Column) -> Column:
+        return total + F.coalesce(F.array_size(value.try_cast("array<variant>")), F.lit(0))
+
+    values = F.map_values(F.parse_json(document).cast("map<string, variant>"))
+    return F.aggregate(values, F.lit(0), add_items)
+
+
 def _replacing(rows: DataFrame, kind: str) -> DataFrameWriter:
     """A writer that replaces the folders of this kind for exactly the datasets among the rows."""
     folders = {"dataset": names.partition_value("dataset"), "documents": F.lit(kind)}

@@ -17,7 +17,13 @@ from rulepress.sources.archive import Archive
 from rulepress.storage import hadoop
 from rulepress.storage.files import write_line_files
 from rulepress.storage.names import NAMES_FOLDER, file_element, record_names, with_recorded_names
-from rulepress.storage.ranges import BLOCK_BYTES, FileRanges, find_files, list_folders
+from rulepress.storage.ranges import (
+    BLOCK_BYTES,
+    FileRanges,
+    find_files,
+    list_folders,
+    staged_ranges,
+)
 from rulepress.storage.scratch import measured, stage
 
 
@@ -40,7 +46,7 @@ def read_blocks(spark: SparkSession, path: str) -> DataFrame:
     """One text file as rows of ``(file_id, file_name, block, text)``; none if it does not exist."""
     root, name = posixpath.split(hadoop.qualify(spark, path))
     here = spark.range(1).select(F.col("id").alias("file_id"), F.lit("").alias("folder"))
-    return _staged(find_files(here, root, [name]), root, BLOCK_BYTES)[1].blocks()
+    return staged_ranges(find_files(here, root, [name]), root)[1].blocks()
 
 
 @dataclass(frozen=True)
@@ -99,7 +105,8 @@ class LandingFolder:
         datasets = self.datasets() if datasets is None else datasets
         folders = datasets.select("dataset", file_element(F.col("dataset")).alias("folder"))
         found = find_files(folders, self._root, file_names, self._block_bytes)
-        files, ranges = _staged(_numbered(found, self._file_id), self._root, self._block_bytes)
+        numbered = _numbered(found, self._file_id)
+        files, ranges = staged_ranges(numbered, self._root, self._block_bytes)
         if file_names is None:
             files = with_recorded_names(files, "file_name", self._root)
         undated = files.withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
@@ -112,9 +119,3 @@ def _numbered(files: DataFrame, file_id: Callable[[Column], Column]) -> DataFram
     file = F.first(F.struct("dataset", "file_name", "parts"))
     only_file = F.when(F.min(path) == F.max(path), file).otherwise(clash).alias("file")
     return files.groupBy(file_id(path).alias("file_id")).agg(only_file).select("file_id", "file.*")
-
-
-def _staged(files: DataFrame, root: str, block_bytes: int) -> tuple[DataFrame, FileRanges]:
-    size = F.aggregate("parts.size", F.lit(0).cast("bigint"), lambda total, more: total + more)
-    files, n_bytes = measured(stage, files, F.sum(size))
-    return files.drop("parts"), FileRanges.of(files, root, n_bytes or 0, block_bytes)

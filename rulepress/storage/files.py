@@ -12,6 +12,7 @@ import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
+from typing import Any
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -124,18 +125,19 @@ def _write_sorted_lines(folder: TaskFolder, batches: Batches) -> None:
             yield b"".join(run["content"].to_numpy(zero_copy_only=False))
 
     part = f"part-{TaskContext.get().partitionId():06d}"
-    for path, runs in groupby(_runs_by_path(batches), key=itemgetter(0)):
+    for path, runs in groupby(runs_of(batches, "path"), key=itemgetter(0)):
         sections: set[int] = set()
         draft = folder.draft(chunks(runs, sections))
         folder.publish(draft, path if {_START, _END} <= sections else f"{path}/{part}")
 
 
-def _runs_by_path(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
+def runs_of(batches: Batches, column: str) -> Iterator[tuple[Any, pa.RecordBatch]]:
+    """The batches cut wherever a column's value changes, each piece with that value."""
     for batch in batches:
-        paths = pc.run_end_encode(batch["path"])
-        ends = paths.run_ends.to_pylist()
-        for path, start, end in zip(paths.values.to_pylist(), [0, *ends], ends):
-            yield path, batch.slice(start, end - start)
+        runs = pc.run_end_encode(batch[column])
+        ends = runs.run_ends.to_pylist()
+        for value, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield value, batch.slice(start, end - start)
 
 
 def _write_in_tasks(

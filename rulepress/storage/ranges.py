@@ -11,7 +11,7 @@ import re
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import batched
+from itertools import accumulate, batched
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileType
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from rulepress.operators.sizing import task_count
 from rulepress.storage.files import Batches, TaskFolder, arrow_url
+from rulepress.storage.scratch import measured, stage
 
 # The task code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,7 +32,10 @@ BLOCK_BYTES = 128 << 10
 BLOCKS_PER_RANGE = 128
 
 _PART_NAME = re.compile(r"part-([0-9]+)")
-_PARTS_TYPE = "array<struct<path: string, size: bigint, first_block: bigint>>"
+_PARTS_TYPE = "array<struct<path: string, size: bigint, offset: bigint, first_block: bigint>>"
+_BLOCK_SCHEMA = "file_id bigint, file_name string, block bigint, text binary"
+# ``before`` is a line's offset in its file, less the line feeds before it in its own block.
+_CUT_BLOCK_SCHEMA = "file_id bigint, content array<binary>, before array<bigint>, end bigint"
 _ROWS_PER_BATCH = 128
 
 
@@ -61,10 +65,11 @@ def find_files(
 
     def files_of(row: dict, store: TaskFolder) -> Iterator[dict]:
         for entry in store.entries(row["folder"], names):
-            parts, first_block = [], 0
+            parts, offset, block = [], 0, 0
             for path, size in _parts(entry, f"{row['folder']}/{entry.base_name}", store):
-                parts.append({"path": path, "size": size, "first_block": first_block})
-                first_block += -(-size // block_bytes)
+                parts.append({"path": path, "size": size, "offset": offset, "first_block": block})
+                offset += size
+                block += -(-size // block_bytes)
             if parts:
                 yield row | {"file_name": entry.base_name, "parts": parts}
 
@@ -104,35 +109,53 @@ class FileRanges:
         return self._read(as_lines=False).withColumn("text", F.col("text").cast("string"))
 
     def lines(self) -> DataFrame:
-        """``(file_id, line_no, content)``: the bytes cut at LF."""
-        rows = self._read(as_lines=True).select("*", F.posexplode("text").alias("at", "content"))
-        line_no = F.col("block") * self.block_bytes + F.col("at")
-        return rows.select("file_id", line_no.alias("line_no"), "content")
+        """``(file_id, line_no, content)``: the bytes cut at LF, numbered by their offset."""
+        return self.exact_lines().drop("lacks_lf")
+
+    def exact_lines(self) -> DataFrame:
+        """:meth:`lines` with ``lacks_lf``, which marks a last line that no line feed follows."""
+        lines = F.posexplode(F.arrays_zip("content", "before")).alias("at", "line")
+        rows = self._read(as_lines=True).select("file_id", "end", lines)
+        offset, content = F.col("line.before") + F.col("at"), F.col("line.content")
+        lacks_lf = offset + F.octet_length(content) == F.col("end")
+        return rows.select("file_id", offset.alias("line_no"), content, lacks_lf.alias("lacks_lf"))
 
     def _read(self, as_lines: bool) -> DataFrame:
         url, block_bytes = arrow_url(self.ranges.sparkSession, self.root), self.block_bytes
 
+        def whole(part: dict, position: int, text: bytes) -> dict:
+            block = part["first_block"] + position // block_bytes
+            return {"file_name": part["file_name"], "block": block, "text": text}
+
+        def cut(part: dict, position: int, text: bytes) -> dict:
+            lines = text.split(b"\n")[:-1]
+            before = list(accumulate(map(len, lines[:-1]), initial=part["offset"] + position))
+            return {"content": lines, "before": before, "end": part["offset"] + part["size"]}
+
         def blocks(batches: Batches) -> Iterator[dict]:
-            store = TaskFolder(url)
+            store, describe = TaskFolder(url), cut if as_lines else whole
             for row in (row for batch in batches for row in batch.to_pylist()):
                 with store.open(row["path"]) as file:
-                    for number, text in _blocks_in_range(file, row["start"], block_bytes):
-                        yield {
-                            "file_id": row["file_id"],
-                            "file_name": row["file_name"],
-                            "block": row["first_block"] + number,
-                            "text": text.split(b"\n")[:-1] if as_lines else text,
-                        }
+                    for position, text in _blocks_in_range(file, row["start"], block_bytes):
+                        yield {"file_id": row["file_id"]} | describe(row, position, text)
 
         def read(batches: Batches) -> Batches:
             for some in batched(blocks(batches), _ROWS_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(list(some))
 
-        text_type = "array<binary>" if as_lines else "binary"
-        schema = f"file_id bigint, file_name string, block bigint, text {text_type}"
+        schema = _CUT_BLOCK_SCHEMA if as_lines else _BLOCK_SCHEMA
         return self.ranges.repartition(self.n_tasks).mapInArrow(read, schema)
 
 
+def staged_ranges(
+    files: DataFrame, root: str, block_bytes: int = BLOCK_BYTES
+) -> tuple[DataFrame, FileRanges]:
+    """Stage a result of :func:`find_files` that has been given a ``file_id``, and cut it up."""
+    size = F.aggregate("parts.size", F.lit(0).cast("bigint"), lambda total, more: total + more)
+    files, n_bytes = measured(stage, files, F.sum(size))
+    return files.drop("parts"), FileRanges.of(files, root, n_bytes or 0, block_bytes)
+
+
 def _parts(entry: FileInfo, path: str, store: TaskFolder) -> list[tuple[str, int]]:
     if entry.is_file:
         return [(path, entry.size)]
@@ -148,7 +171,7 @@ def _parts(entry: FileInfo, path: str, store: TaskFolder) -> list[tuple[str, int
 def _blocks_in_range(
     file: pa.NativeFile, start: int, block_bytes: int
 ) -> Iterator[tuple[int, bytes]]:
-    """The number and the text of each block in which a line starts."""
+    """The position and the text of each block in which a line starts."""
     # The byte before the range tells whether a line starts right at its beginning.
     origin, end = max(start - 1, 0), start + block_bytes * BLOCKS_PER_RANGE
     file.seek(origin)
@@ -161,5 +184,5 @@ def _blocks_in_range(
         while not pieces[-1].endswith(b"\n"):
             more = file.read(block_bytes) or b"\n"
             pieces.append(more[: more.find(b"\n") + 1 or None])
-        yield number, b"".join(pieces)
+        yield origin + at, b"".join(pieces)
         at = stop

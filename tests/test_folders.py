@@ -150,3 +150,13 @@ def test_publishing_replaces_only_the_named_datasets_even_by_nothing(spark, tmp_
     assert_same_rows(counts, [("01", 1), ("emptied", 0)])
     assert_same_rows(output.documents("units", schema), [("01", "new"), ("kept", "old")])
     assert_same_rows(output.documents("factions", schema), earlier)
+
+
+def test_the_inventory_counts_stored_documents_and_the_items_of_their_lists(spark, tmp_path):
+    schema = "dataset string, id string, tags array<string>, parts array<struct<ids: array<int>>>"
+    rows = [("", "[1, 2]", ["a", None], [([1, 2, 3],)]), ("", "x", None, [])]
+    datasets = table(spark, "dataset string", zip(["", "emptied", "never"]))
+    output = OutputFolder(spark, str(tmp_path))
+    output.publish("units", table(spark, schema, rows), datasets.where("dataset != 'never'"))
+    counts = output.inventory(datasets, ["units", "factions"])
+    assert_same_rows(counts, [("", "units", 2, 3), ("emptied", "units", 0, 0)])

@@ -82,7 +82,10 @@ def test_layouts_and_counts_need_no_records(spark):
     lines = lines_of(spark, files)
     assert_same_rows(
         records.infer_record_width(lines).join(records.file_headers(lines), "file_id"),
-        [(at, f.header_pipes, f.width, f.n_lines, f.names) for at, f in parsed.items()],
+        [
+            (at, f.header_pipes, f.width, f.n_lines, f.names, bool(f.records))
+            for at, f in parsed.items()
+        ],
     )
 
     blocked = BlockedFiles(lines, block_rows=2)
