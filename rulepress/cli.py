@@ -63,8 +63,9 @@ def _parser() -> ArgumentParser:
     add_on_tables("convert", _convert)
     publish = add_on_tables("publish", _publish)
     publish.add_argument("--force", action="store_true", help="publish unchanged datasets too")
-    for load in (add_on_tables("load", _load), add_on_tables("load-layouts", _load_layouts)):
-        load.add_argument("--replace", action="store_true", help="replace an earlier load's tables")
+    load = add_on_tables("load", _load)
+    load.add_argument("--replace", action="store_true", help="replace an earlier load's tables")
+    add_on_tables("load-layouts", _load_layouts)
     add_on_folders("archive", _archive)
 
     add("list", _list)
@@ -96,7 +97,8 @@ def _load(arguments: Namespace) -> int:
     spark, spec = build_session(), arguments.spec
     landing = LandingFolder(spark, arguments.input)
     checked = catalog.CheckedFiles(landing.archive(_datasets(arguments), spec.file_names), spec)
-    catalog.store_catalog(checked.catalog(), arguments.output, _write_mode(arguments))
+    mode = "overwrite" if arguments.replace else "errorifexists"
+    catalog.store_catalog(checked.catalog(), arguments.output, mode)
     report = checked.report().drop("file_id")
     sync.load_reports(spark, arguments.output).write(report)
     return _show_problems(report)
@@ -109,8 +111,9 @@ def _load_layouts(arguments: Namespace) -> int:
     register = layouts.LayoutRegister(spark, arguments.output)
     register.learn(landed, spec)
     wanted = register.read().join(landed.datasets, "dataset", "left_semi")
-    mode = _write_mode(arguments)
-    loaded = layouts.load_layouts(landed, wanted, arguments.output, spec.sep, mode)
+    folder = f"{arguments.output}/load-{datetime.now():%Y%m%d-%H%M%S}"
+    loaded = layouts.load_layouts(landed, wanted, folder, spec.sep)
+    print(f"Stored the records and the report in {folder}")
     return _show_problems(loaded.report.drop("file_id", "column_names"))
 
 
@@ -149,10 +152,6 @@ def _folders(arguments: Namespace) -> tuple[DataFrame, str, str]:
     return _datasets(arguments), arguments.input, arguments.output
 
 
-def _write_mode(arguments: Namespace) -> str:
-    return "overwrite" if arguments.replace else "errorifexists"
-
-
 def _show_problems(report: DataFrame) -> int:
     problems = report.where(report["status"] != catalog.LOADED)
     problems.orderBy(report["status"] == "missing", "dataset").show(SHOWN_ROWS, truncate=False)

@@ -70,12 +70,13 @@ class LoadedLayouts:
 
 
 def load_layouts(
-    archive: Archive, layouts: DataFrame, folder: str, sep: str = "|", mode: str = "errorifexists"
+    archive: Archive, layouts: DataFrame, folder: str, sep: str = "|"
 ) -> LoadedLayouts:
     """Check each current file against its own layout, and store records and report in ``folder``.
 
     Fields follow ``column_names``, wherever the file has those columns, and other columns are
     dropped. Statuses are those of :class:`CheckedFiles`, and a bad file never affects another.
+    Each load needs a folder of its own, so one that stops never harms the one before.
     """
     keys, current = list(SAME_FILE), archive.current()
     declared = current.with_files(current.files.join(layouts, keys)).trimmed()
@@ -99,7 +100,7 @@ def load_layouts(
     )
     stored = concurrently(
         layouts.sparkSession,
-        lambda: store(cleaned, table_path(folder, "records"), mode=mode),
-        lambda: store(report, table_path(folder, "report"), mode=mode),
+        lambda: store(cleaned, table_path(folder, "records")),
+        lambda: store(report, table_path(folder, "report")),
     )
     return LoadedLayouts(*stored)

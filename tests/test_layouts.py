@@ -55,8 +55,10 @@ def test_a_later_load_keeps_the_registered_layout_and_learns_new_tables(spark, t
     assert cli.main(command) == 0
     later = {"shop/Parts.csv": "name|size|id|\nBolt|9|2|\n", "yard/Parts.csv": "size|\n7|\n"}
     write_files(tmp_path / "in", later)
-    assert cli.main([*command, "--replace"]) == 0
+    assert cli.main(command) == 0
+    first, second = map(str, sorted(tmp_path.glob("out/load-*/records.parquet")))
+    assert_same_rows(spark.read.parquet(first), [("shop", "Parts.csv", 1, ["1", "Nut"])])
     assert_same_rows(
-        spark.read.parquet(str(tmp_path / "out" / "records.parquet")),
+        spark.read.parquet(second),
         [("shop", "Parts.csv", 1, ["2", "Bolt"]), ("yard", "Parts.csv", 1, ["7"])],
     )
