@@ -17,6 +17,7 @@ from rulepress.operators.joins import lookup_join
 from rulepress.operators.relational import dedupe_by_key, most_frequent, union_entities
 from rulepress.plans.master import resolve_unit_abilities
 from rulepress.plans.units import units_up_to
+from rulepress.session import concurrently
 from rulepress.sources.tables import Tables
 from rulepress.spec import RULE_EXPORT
 
@@ -177,20 +178,37 @@ def keyword_documents(
 
 def unit_documents(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
     """Per unit: its profiles, weapons, prices, keywords, abilities and the units it can lead."""
+    links = tables["datasheets_abilities"]
 
     def per_unit(rows: DataFrame, entries: Column, owner: str = "datasheet_id") -> DataFrame:
-        return rows.groupBy(*scope, F.col(owner).alias("id")).agg(entries.alias("entries"))
-
-    resolved = resolve_unit_abilities(tables["abilities"], tables["datasheets_abilities"], scope)
-    followers = sorted_set(non_empty("attached_id"))
-    lists = {
-        "keywords": per_unit(tables["datasheets_keywords"], sorted_set(non_empty("keyword"))),
-        "ability_ids": per_unit(resolved, sorted_set("master_id")),
-        "leads": per_unit(tables["datasheets_leader"], followers, owner="leader_id"),
-    }
-    for name, (table, fields) in UNIT_DETAILS.items():
-        lists[name] = per_unit(tables[table], _in_line_order(fields.split()))
+        return rows.groupBy(*scope, F.col(owner).alias("id")).agg(entries)
+
+    def ability_ids() -> DataFrame:
+        resolved = resolve_unit_abilities(tables["abilities"], links, scope)
+        return per_unit(resolved, sorted_set("master_id").alias("ability_ids"))
+
+    def all_else() -> DataFrame:
+        keywords = sorted_set(non_empty("keyword")).alias("keywords")
+        followers = sorted_set(non_empty("attached_id")).alias("leads")
+        lists = [
+            per_unit(tables["datasheets_keywords"], keywords),
+            per_unit(tables["datasheets_leader"], followers, owner="leader_id"),
+        ]
+        for name, (table, fields) in UNIT_DETAILS.items():
+            lists.append(per_unit(tables[table], _in_line_order(fields.split()).alias(name)))
+        units = _units_with_faction_name(tables, scope)
+        for entries in lists:
+            units = units.join(entries, [*scope, "id"], "left")
+        return units
+
+    # Resolving the abilities takes several jobs, so the rest is prepared meanwhile.
+    abilities, units = concurrently(links.sparkSession, ability_ids, all_else)
+    own = ("id", "name", "faction_id", "faction_name", "role", "loadout")
+    lists = map(or_empty, ("keywords", "ability_ids", "leads", *UNIT_DETAILS))
+    return units.join(abilities, [*scope, "id"], "left").select(*scope, *own, *lists)
+
 
+def _units_with_faction_name(tables: Tables, scope: Sequence[str]) -> DataFrame:
     factions = (
         tables["factions"]
         .where("id != ''")
@@ -198,11 +216,7 @@ def unit_documents(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
         .agg(F.min("name").alias("faction_name"))
     )
     units = units_up_to(tables["datasheets"], "loadout", scope)
-    units = lookup_join(units, factions, [*scope, "faction_id"], "left")
-    for name, entries in lists.items():
-        units = units.join(entries.withColumnRenamed("entries", name), [*scope, "id"], "left")
-    own = ("id", "name", "faction_id", "faction_name", "role", "loadout")
-    return units.select(*scope, *own, *map(or_empty, lists))
+    return lookup_join(units, factions, [*scope, "faction_id"], "left")
 
 
 def _in_line_order(fields: Sequence[str]) -> Column:
