@@ -1,8 +1,4 @@
-"""Jobs on a stream of units' raw ability rows.
-
-Both count in Spark's state store, so a batch hands over one row per key that it changed, however
-many rows that key had.
-"""
+"""Jobs on a stream of units' raw ability rows."""
 
 from __future__ import annotations
 
@@ -10,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulepress.functions.text import scrub_columns
-from rulepress.operators.relational import assign_stable_ids
+from rulepress.operators.relational import assign_stable_ids, inline_rows
 from rulepress.plans.master import DEFINITION, catalog_entries, inline_definitions, link_summary
 from rulepress.storage.batched import KeyedTable
 from rulepress.storage.scratch import stage
@@ -18,7 +14,10 @@ from rulepress.streaming.job import StreamJob
 
 
 class LinkedAbilities(StreamJob):
-    """The catalog rows of the ability master, for a fixed, cleaned ability catalog."""
+    """The catalog rows of the ability master, for a fixed, cleaned ability catalog.
+
+    Links are counted in Spark's state store, so a batch hands over one row per id that it changed.
+    """
 
     output_mode = "update"
 
@@ -42,9 +41,11 @@ class LinkedAbilities(StreamJob):
 
 
 class InlineDefinitions(StreamJob):
-    """Every inline definition seen so far, under the id that it got when it first appeared."""
+    """Every inline definition seen so far, under the id that it got when it first appeared.
 
-    output_mode = "update"
+    The registry is the only state: a batch adds its own counts to those of the definitions that it
+    mentions, so no executor holds on to any text between batches.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -52,12 +53,14 @@ class InlineDefinitions(StreamJob):
         self._registry = KeyedTable(spark, f"{folder}/registry", schema, DEFINITION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return inline_definitions(scrub_columns(stream.select("ability_id", *DEFINITION)))
+        return inline_rows(scrub_columns(stream.select("ability_id", *DEFINITION)), "ability_id")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        known = self._registry.look_up(rows, batch)
+        known = stage(self._registry.look_up(rows, batch))
+        counts = inline_definitions(rows).unionByName(known.drop("id"))
+        totals = counts.groupBy(*DEFINITION).agg(F.sum("n_rows").alias("n_rows"))
         last_id = self._registry.greatest(F.col("id").cast("bigint"), batch)
-        numbered = assign_stable_ids(rows, known, DEFINITION, DEFINITION, last_id=last_id)
+        numbered = assign_stable_ids(totals, known, DEFINITION, DEFINITION, last_id=last_id)
         self._registry.write(numbered, batch)
 
     def result(self) -> DataFrame:
