@@ -13,8 +13,8 @@ Text only ever moves by block, so one huge file spreads as evenly as many small
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from rulepress.functions.delimited import count_character, is_blank
 from rulepress.operators.block_scan import FAN_IN, with_entry_states
 from rulepress.operators.gathering import gather_blocks
 from rulepress.operators.joins import lookup_join
-from rulepress.operators.sizing import check_for_broadcast
+from rulepress.operators.sizing import check_for_broadcast, total_bytes
 from rulepress.storage.scratch import measured, stage
 
 BLOCK_ROWS = 1024
@@ -46,6 +46,8 @@ class BlockedFiles:
 
     A source that reads its files in order may hand over ``(file_id, block, text)`` instead. Blocks
     that fail ``keeps_text`` are stored as shapes alone, which is enough to check and count records.
+    Such blocks may be ``stored_by`` columns of their own that are constant within a file; a filter
+    on these, however late, then keeps the other files' text from being read.
 
     ``layouts`` has one row per file that has lines: ``file_id``, ``is_utf8``, ``header``,
     ``names``, the inferred ``width``, ``has_records`` and the ``extent`` of its blocks.
@@ -58,27 +60,32 @@ class BlockedFiles:
         block_rows: int = BLOCK_ROWS,
         fan_in: int = FAN_IN,
         keeps_text: Column | bool = True,
+        stored_by: Sequence[str] = (),
     ):
         self._sep = sep
         self._fan_in = fan_in
+        self.stored_by = stored_by
         blocks = lines if "block" in lines.columns else gather_blocks(lines, block_rows)
         self._blocks, spread = measured(
-            partial(stage, **_FOR_LARGE_ROWS),
+            lambda rows: stage(rows, *stored_by, **_FOR_LARGE_ROWS),
             _describe(blocks, sep).withColumn("text", F.when(F.lit(keeps_text), F.col("text"))),
             F.max("block") - F.min("block"),
         )
         self._n_places = (spread or 0) + 1
         self.layouts = _layouts(self._blocks, sep)
 
-    def scan(self, layouts: DataFrame) -> ScannedBlocks:
+    def scan(self, layouts: DataFrame, layout_bytes: int | None = None) -> ScannedBlocks:
         """Work out where the records of some files begin.
 
-        ``layouts`` is derived from :attr:`layouts` and keeps ``file_id``, ``extent`` and a
-        ``width``. Any other columns are carried along to the records.
+        ``layouts`` is derived from :attr:`layouts` and has ``file_id``, ``extent``, a ``width``
+        and whatever the blocks are stored by. Any other columns are carried along to the records.
+        ``layout_bytes`` bounds their size, if that was measured when they were stored.
         """
         carried = [name for name in layouts.columns if name not in ("file_id", "extent")]
         outlines = self._blocks.select("file_id", "block", "shape")
-        blocks = lookup_join(outlines, layouts, ["file_id"], rows_per_salt=_BLOCKS_PER_SALT)
+        blocks = lookup_join(
+            outlines, layouts, ["file_id"], "inner", _BLOCKS_PER_SALT, lookup_bytes=layout_bytes
+        )
 
         block = F.col("block")
         place = block - F.col("extent.first_block")
@@ -93,9 +100,10 @@ class BlockedFiles:
             F.when(~is_last, shapes.moves("shape", self._sep)).alias("moves"),
         )
         steps = steps.withColumn("exits", F.col("moves"))
-        entries = stage(with_entry_states(steps, self._n_places, self._fan_in))
-        texts = self._blocks.select("file_id", "block", "text")
-        return ScannedBlocks(texts, entries, carried, self._sep)
+        entries = with_entry_states(steps, self._n_places, self._fan_in)
+        entries, entry_bytes = measured(stage, entries, total_bytes(entries.drop("last_shape")))
+        texts = self._blocks.select("file_id", "block", *self.stored_by, "text")
+        return ScannedBlocks(texts, entries, entry_bytes, carried, self._sep)
 
 
 @dataclass(frozen=True)
@@ -104,6 +112,7 @@ class ScannedBlocks:
 
     texts: DataFrame
     entries: DataFrame
+    entry_bytes: int
     carried: list[str]
     sep: str
 
@@ -128,9 +137,9 @@ class ScannedBlocks:
         return records if keep_blank_tail else records.where(~is_blank(F.col("lines")))
 
     def _bodies(self) -> DataFrame:
-        entries, is_small = check_for_broadcast(self.entries.drop("last_shape"))
+        entries, is_small = check_for_broadcast(self.entries.drop("last_shape"), self.entry_bytes)
         strategy = "broadcast" if is_small else "shuffle_hash"
-        blocks = self.texts.join(entries.hint(strategy), ["file_id", "block"])
+        blocks = self.texts.join(entries.hint(strategy), self.texts.drop("text").columns)
         return blocks.withColumn("text", _body(F.col("text"), F.col("place")))
 
 

@@ -30,13 +30,15 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Join rows whose keys may be skewed to a table with few rows per key.
 
     The lookup is broadcast if its size allows it, and joined by :func:`salted_join` otherwise.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The size is measured here, unless
+    ``lookup_bytes`` bounds it from when the lookup was stored.
     """
-    lookup, is_small = check_for_broadcast(lookup)
+    lookup, is_small = check_for_broadcast(lookup, lookup_bytes)
     if is_small:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how, rows_per_salt)

@@ -23,20 +23,33 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def check_for_broadcast(rows: DataFrame) -> tuple[DataFrame, bool]:
+def check_for_broadcast(rows: DataFrame, n_bytes: int | None = None) -> tuple[DataFrame, bool]:
     """The rows, and whether their uncompressed size allows a broadcast.
 
     The size is always measured, since repeated values can make a stored table thousands of times
     smaller than its rows. Rows that may be costly to compute again are staged in the same pass.
+    That pass is spared if ``n_bytes`` bounds their :func:`total_bytes` from when they were stored.
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     threshold = settings.autoBroadcastJoinThreshold()
-    total = F.sum(_memory_bytes(F.struct("*"), rows.schema))
-    if estimated_bytes(rows) <= threshold and is_plain_scan(rows):
-        size = rows.coalesce(1).agg(total).first()[0]
-    else:
-        rows, size = measured(stage, rows, total)
-    return rows, (size or 0) <= MEMORY_PER_STORED_BYTE * threshold
+    if n_bytes is None:
+        if estimated_bytes(rows) <= threshold and is_plain_scan(rows):
+            n_bytes = rows.coalesce(1).agg(total_bytes(rows)).first()[0]
+        else:
+            rows, n_bytes = stage_sized(rows)
+    return rows, n_bytes <= MEMORY_PER_STORED_BYTE * threshold
+
+
+def stage_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The staged rows and their :func:`total_bytes`, from one pass."""
+    staged, n_bytes = measured(stage, rows, total_bytes(rows))
+    return staged, n_bytes or 0
+
+
+def total_bytes(like: DataFrame, where: Column | bool = True) -> Column:
+    """Aggregate: the memory that the columns of ``like`` take, in all rows or in some."""
+    in_row = F.expr(_fields_bytes(like.schema))
+    return F.coalesce(F.sum(F.when(F.lit(where), in_row)), F.lit(0))
 
 
 def is_plain_scan(rows: DataFrame) -> bool:
@@ -47,21 +60,28 @@ def is_plain_scan(rows: DataFrame) -> bool:
     return plan.children().isEmpty()
 
 
-def _memory_bytes(value: Column, kind: T.DataType) -> Column:
-    """What a value takes in one of Spark's rows: a slot, and its content if the length varies."""
-    zero = F.lit(0).cast("long")
+def _fields_bytes(fields: T.StructType, prefix: str = "") -> str:
+    sizes = (
+        _memory_bytes(f"{prefix}`{field.name.replace('`', '``')}`", field.dataType)
+        for field in fields
+    )
+    return " + ".join(sizes) or "0L"
+
+
+def _memory_bytes(value: str, kind: T.DataType) -> str:
+    """SQL for what a value takes in a row: a slot, and its content if the length varies."""
     if isinstance(kind, T.StringType | T.BinaryType):
-        content = F.octet_length(value)
+        content = f"octet_length({value})"
     elif isinstance(kind, T.StructType):
-        content = sum((_memory_bytes(value[field.name], field.dataType) for field in kind), zero)
+        content = _fields_bytes(kind, f"{value}.")
     elif isinstance(kind, T.ArrayType):
-        content = F.aggregate(value, zero, lambda n, x: n + _memory_bytes(x, kind.elementType))
+        content = f"aggregate({value}, 0L, (n, x) -> n + {_memory_bytes('x', kind.elementType)})"
     elif isinstance(kind, T.MapType):
         entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
-        content = _memory_bytes(F.map_entries(value), T.ArrayType(entry))
+        content = _memory_bytes(f"map_entries({value})", T.ArrayType(entry))
     else:
-        return F.lit(_SLOT_BYTES)
-    return F.coalesce(content, zero) + _SLOT_BYTES
+        return f"{_SLOT_BYTES}L"
+    return f"(coalesce({content}, 0L) + {_SLOT_BYTES})"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -14,9 +14,10 @@ from rulepress.functions.delimited import pick_fields, split_fields
 from rulepress.functions.text import scrub, scrub_columns
 from rulepress.operators.blocks import BlockedFiles, ScannedBlocks
 from rulepress.operators.records import parse_delimited, repair_split_records
+from rulepress.operators.sizing import stage_sized
 from rulepress.session import concurrently
 from rulepress.sources.archive import Archive
-from rulepress.sources.folders import read_blocks
+from rulepress.sources.folders import LandedArchive, read_blocks
 from rulepress.sources.tables import table_path
 from rulepress.spec import RULE_EXPORT, ExportSpec
 from rulepress.storage.scratch import stage, store
@@ -26,6 +27,9 @@ LOADED = "loaded"
 _FILE_COLUMNS = ("file_id", "dataset", "table_name", "fetched_at")
 NEEDED_TO_LOAD = ("positions", "width", "extent")
 
+# Up to this much text, one copy of all records costs less than planning their cut once per table.
+MAX_COPIED_BYTES = 256 << 20
+
 
 def read_export(lines: DataFrame, sep: str = "|") -> DataFrame:
     """Files of any layout as ``(file_id, record_no, names, fields)``, repaired and cleaned."""
@@ -60,11 +64,13 @@ class Catalog:
 
     ``raw`` has ``dataset``, ``table_name``, ``record_no``, whatever else was known about the file,
     and ``fields``, the declared columns' values before cleaning. Each view below cleans them as
-    its last step, so a job pays only for the columns it reads.
+    its last step, so a job pays only for the columns it reads. ``is_by_table`` says that a view of
+    one table reads no text of the others.
     """
 
     raw: DataFrame
     spec: ExportSpec
+    is_by_table: bool = False
 
     def __getitem__(self, name: str) -> DataFrame:
         """One table with its declared columns."""
@@ -86,17 +92,19 @@ class Catalog:
 
     def only(self, *names: str) -> Catalog:
         """The catalog narrowed to some tables. The files of the others are not even cut."""
-        return Catalog(self.raw.where(F.col("table_name").isin(*names)), self.spec.only(*names))
+        raw = self.raw.where(F.col("table_name").isin(*names))
+        return replace(self, raw=raw, spec=self.spec.only(*names))
 
     def staged(self) -> Catalog:
         """The catalog stored by table, for jobs that read several tables or one of them twice."""
-        return replace(self, raw=stage(self.raw, "table_name"))
+        return replace(self, raw=stage(self.raw, "table_name"), is_by_table=True)
 
 
-def judge_files(files: DataFrame, blocks: BlockedFiles, columns: Column) -> DataFrame:
+def judge_files(files: DataFrame, blocks: BlockedFiles, columns: Column) -> tuple[DataFrame, int]:
     """Stage ``files`` with ``status``, ``missing_columns`` and what is ``NEEDED_TO_LOAD`` them.
 
-    ``columns`` gives, for each file, the array of column names that its header must have.
+    ``columns`` gives, for each file, the array of column names that its header must have. The
+    size of the result in memory is returned with it.
     """
     absent = F.array_except(columns, "names")
     status = (
@@ -107,7 +115,7 @@ def judge_files(files: DataFrame, blocks: BlockedFiles, columns: Column) -> Data
     )
     missing = F.when(status == "bad_schema", absent).otherwise(empty_strings())
     positions = F.transform(columns, lambda name: F.array_position("names", name) - 1)
-    return stage(
+    return stage_sized(
         files.join(blocks.layouts, "file_id", "left").select(
             *files.columns,
             status.alias("status"),
@@ -137,12 +145,10 @@ class CheckedFiles:
         self.datasets = archive.datasets
         archive = archive.named(*spec.file_names).trimmed()
         declared = archive.files.withColumn("table_name", spec.table_of(F.col("file_name")))
-        text, keeps_text = archive.text(), True
-        if to_load and "file_name" in text.columns:
-            keeps_text = F.col("file_name").isin(spec.only(*to_load).file_names)
-        self._blocks = BlockedFiles(text, spec.sep, keeps_text=keeps_text)
+        self._blocks = _table_blocks(archive, spec, to_load)
 
-        self._layouts = judge_files(declared, self._blocks, spec.columns_of(F.col("table_name")))
+        columns = spec.columns_of(F.col("table_name"))
+        self._layouts, self._layout_bytes = judge_files(declared, self._blocks, columns)
         self.files = self._layouts.drop(*NEEDED_TO_LOAD)
 
     def loaded(self) -> DataFrame:
@@ -157,7 +163,8 @@ class CheckedFiles:
             layouts = files.join(self._layouts.select("file_id", *NEEDED_TO_LOAD), "file_id")
             scanned, carried = self._blocks.scan(layouts), files.columns
         fields = pick_fields(F.col("record"), F.col("positions"), self.spec.sep).alias("fields")
-        catalog = Catalog(scanned.records().select(*carried, "record_no", fields), self.spec)
+        raw = scanned.records().select(*carried, "record_no", fields)
+        catalog = Catalog(raw, self.spec, is_by_table=bool(self._blocks.stored_by))
         return catalog.only(*self._to_load) if self._to_load else catalog
 
     def report(self) -> DataFrame:
@@ -193,7 +200,18 @@ class CheckedFiles:
     @cached_property
     def _all_scanned(self) -> ScannedBlocks:
         good = self._layouts.where(F.col("status") == LOADED)
-        return self._blocks.scan(good.select(*_FILE_COLUMNS, *NEEDED_TO_LOAD))
+        return self._blocks.scan(good.select(*_FILE_COLUMNS, *NEEDED_TO_LOAD), self._layout_bytes)
+
+
+def _table_blocks(archive: Archive, spec: ExportSpec, to_load: Sequence[str]) -> BlockedFiles:
+    """Landed text is kept only for the tables to load or, if all are wanted, stored by table."""
+    text, table = archive.text(), spec.table_of(F.col("file_name"))
+    is_landed = isinstance(archive, LandedArchive)
+    if is_landed and to_load:
+        return BlockedFiles(text, spec.sep, keeps_text=table.isin(*to_load))
+    if not is_landed or archive.ranges.n_bytes <= MAX_COPIED_BYTES:
+        return BlockedFiles(text, spec.sep)
+    return BlockedFiles(text.withColumn("table_name", table), spec.sep, stored_by=["table_name"])
 
 
 def current_catalog(archive: Archive, spec: ExportSpec = RULE_EXPORT) -> Catalog:
@@ -209,11 +227,14 @@ def load_report(archive: Archive, spec: ExportSpec = RULE_EXPORT) -> DataFrame:
 def store_catalog(
     catalog: Catalog, folder: str, mode: str = "errorifexists"
 ) -> dict[str, DataFrame]:
-    """Store every table, cleaned, below ``folder`` and register a view under its name."""
-    staged = catalog.staged()
+    """Store every table, cleaned, below ``folder`` and register a view under its name.
+
+    A large landing goes from its blocks straight into the tables, with no copy in between.
+    """
+    by_table = catalog if catalog.is_by_table else catalog.staged()
 
     def store_table(name: str) -> DataFrame:
-        rows = staged[name].drop("file_id", "fetched_at")
+        rows = by_table[name].drop("file_id", "fetched_at")
         table = store(rows, table_path(folder, name), mode=mode)
         table.createOrReplaceTempView(name)
         return table

@@ -81,10 +81,10 @@ def load_layouts(
     keys, current = list(SAME_FILE), archive.current()
     declared = current.with_files(current.files.join(layouts, keys)).trimmed()
     blocks = BlockedFiles(declared.text(), sep)
-    judged = judge_files(declared.files, blocks, F.col("column_names"))
+    judged, n_bytes = judge_files(declared.files, blocks, F.col("column_names"))
 
     good = judged.where(F.col("status") == LOADED)
-    scanned = blocks.scan(good.select("file_id", *keys, *NEEDED_TO_LOAD))
+    scanned = blocks.scan(good.select("file_id", *keys, *NEEDED_TO_LOAD), n_bytes)
     raw = pick_fields(F.col("record"), F.col("positions"), sep).alias("fields")
     records = scanned.records().select(*keys, "record_no", raw)
     cleaned = records.withColumn("fields", scrub_each("fields"))

@@ -22,8 +22,9 @@ from rulepress.operators.relational import (
     union_entities,
     with_empty_array,
 )
+from rulepress.operators.sizing import total_bytes
 from rulepress.session import concurrently
-from rulepress.storage.scratch import checkpoint, stage
+from rulepress.storage.scratch import checkpoint, measured, stage
 
 WORDING = ("name", "description")
 DEFINITION = (*WORDING, "type")
@@ -111,14 +112,18 @@ def _master_parts(
     abilities: DataFrame, links: DataFrame, scope: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The linked abilities, and the generated ones whose ids those leave free."""
-    linked, generated = concurrently(
-        links.sparkSession,
-        lambda: stage(linked_abilities(abilities, links, scope)),
-        lambda: generated_abilities(links, scope).drop("n_rows"),
+    keys, is_rival = [*scope, "id"], F.col("id").rlike(_LIKE_GENERATED_ID)
+
+    def stage_linked() -> tuple[DataFrame, int]:
+        rows = linked_abilities(abilities, links, scope)
+        return measured(stage, rows, total_bytes(rows.select(keys), is_rival))
+
+    (linked, rival_bytes), generated = concurrently(
+        links.sparkSession, stage_linked, lambda: generated_abilities(links, scope).drop("n_rows")
     )
     # Few catalog ids even look like generated ones, so the definitions are hardly ever shuffled.
-    rivals = linked.where(F.col("id").rlike(_LIKE_GENERATED_ID)).select(*scope, "id")
-    return linked, lookup_join(generated, rivals, [*scope, "id"], "left_anti")
+    rivals = linked.where(is_rival).select(keys)
+    return linked, lookup_join(generated, rivals, keys, "left_anti", lookup_bytes=rival_bytes)
 
 
 def resolve_unit_abilities(

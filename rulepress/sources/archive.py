@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulepress.operators.joins import lookup_join
+from rulepress.operators.sizing import total_bytes
 from rulepress.sources.tables import table_path
 from rulepress.storage.scratch import checkpoint, measured
 
@@ -81,8 +82,10 @@ class Archive:
 
     def trimmed(self) -> Archive:
         """The archive with ``lines`` narrowed to the downloads that are left in ``files``."""
-        files, first, last = measured(checkpoint, self.files, F.min("file_id"), F.max("file_id"))
+        measures = F.min("file_id"), F.max("file_id"), total_bytes(self.files.select("file_id"))
+        files, first, last, id_bytes = measured(checkpoint, self.files, *measures)
         # Ids rise with arrival, so for a batch of recent files this range skips most of the table.
         nearby = self.lines.where(F.col("file_id").between(first, last))
-        lines = lookup_join(nearby, files.select("file_id"), ["file_id"], "left_semi")
+        ids = files.select("file_id")
+        lines = lookup_join(nearby, ids, ["file_id"], "left_semi", lookup_bytes=id_bytes)
         return Archive(self.datasets, files, lines)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulepress.operators.sizing import total_bytes
 from rulepress.sources.archive import Archive
 from rulepress.storage import hadoop
 from rulepress.storage.files import write_line_files
@@ -31,13 +32,15 @@ def restore_folders(archive: Archive, root: str) -> None:
     """Write the downloads of an archive, at most one per dataset and name, into an empty folder."""
     names = F.array("dataset", "file_name")
     elements = F.transform(names, lambda name: file_element(name))
-    files, any_digest = measured(
+    files = archive.files.select("file_id", names.alias("names"), elements.alias("elements"))
+    files = files.withColumn("path", F.array_join("elements", "/"))
+    files, any_digest, path_bytes = measured(
         stage,
-        archive.files.select("file_id", names.alias("names"), elements.alias("elements")),
+        files,
         F.bool_or(F.col("names") != F.col("elements")),
+        total_bytes(files.select("file_id", "path")),
     )
-    paths = files.select("file_id", F.array_join("elements", "/").alias("path"))
-    write_line_files(paths, archive.lines, root)
+    write_line_files(files.select("file_id", "path"), archive.lines, root, path_bytes)
     if any_digest:
         record_names(files.select(F.inline(F.arrays_zip("names", "elements"))), root)
 

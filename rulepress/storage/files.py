@@ -100,17 +100,21 @@ def write_small_files(files: DataFrame, root: str) -> None:
     _write_in_tasks(files.select("path", F.col("content").cast("binary")), root, write)
 
 
-def write_line_files(files: DataFrame, lines: DataFrame, root: str) -> None:
+def write_line_files(
+    files: DataFrame, lines: DataFrame, root: str, path_bytes: int | None = None
+) -> None:
     """Write the ``lines`` of each row of ``(file_id, path)`` as the file ``root/path``.
 
     A file that spans several tasks becomes a folder of that name with numbered parts. A task knows
     that it has a whole file if it sees the marker rows before and after the file's lines.
+    ``path_bytes`` is the size of ``files`` in memory, if that was measured when they were stored.
     """
     markers = files.withColumn("section", F.explode(F.lit([_START, _END])))
-    body = lookup_join(lines, files, ["file_id"]).withColumn("section", F.lit(_LINE))
+    body = lookup_join(lines, files, ["file_id"], lookup_bytes=path_bytes)
     order = ("file_id", "section", "line_no")
     rows = (
-        body.unionByName(markers, allowMissingColumns=True)
+        body.withColumn("section", F.lit(_LINE))
+        .unionByName(markers, allowMissingColumns=True)
         .repartitionByRange(task_count(lines), *order)
         .sortWithinPartitions(*order)
     )

@@ -89,7 +89,7 @@ class FileRanges:
     ranges: DataFrame
     root: str
     block_bytes: int
-    n_tasks: int
+    n_bytes: int
 
     @classmethod
     def of(cls, files: DataFrame, root: str, n_bytes: int, block_bytes: int) -> FileRanges:
@@ -97,8 +97,7 @@ class FileRanges:
         range_bytes = block_bytes * BLOCKS_PER_RANGE
         starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))
         parts = files.select("file_id", "file_name", F.inline("parts")).where("size > 0")
-        n_tasks = max(n_bytes // range_bytes, files.sparkSession.sparkContext.defaultParallelism)
-        return cls(parts.withColumn("start", F.explode(starts)), root, block_bytes, n_tasks)
+        return cls(parts.withColumn("start", F.explode(starts)), root, block_bytes, n_bytes)
 
     def only(self, files: DataFrame) -> FileRanges:
         """The ranges of some of the files. The others are then never opened."""
@@ -144,7 +143,9 @@ class FileRanges:
                 yield pa.RecordBatch.from_pylist(list(some))
 
         schema = _CUT_BLOCK_SCHEMA if as_lines else _BLOCK_SCHEMA
-        return self.ranges.repartition(self.n_tasks).mapInArrow(read, schema)
+        cores = self.ranges.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(self.n_bytes // (block_bytes * BLOCKS_PER_RANGE), cores)
+        return self.ranges.repartition(n_tasks).mapInArrow(read, schema)
 
 
 def staged_ranges(

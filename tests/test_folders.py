@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from random import Random
 
 import pytest
@@ -120,6 +121,24 @@ def test_each_bad_file_is_reported_and_the_good_ones_load(spark, tmp_path):
         assert_same_rows(parts, [("good", 1, "007", "Bolt")])
 
 
+def test_large_tables_are_stored_from_their_own_blocks_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(catalog, "MAX_COPIED_BYTES", 0)
+    parts = "id;Name;\n" + "".join(f"{n};split\nname;\n" for n in range(300))
+    files = {"game/Parts.csv": parts, "game/Notes.csv": "text;\nnote;\n"}
+    landed = LandingFolder(spark, write_files(tmp_path / "in", files), block_bytes=101).archive()
+    loaded = catalog.CheckedFiles(landed, SPEC).catalog()
+
+    plan = loaded["parts"]._jdf.queryExecution().sparkPlan().toString()
+    text_scans = [line for line in plan.splitlines() if "FileScan" in line and "text#" in line]
+    assert text_scans
+    assert all(re.search(r"PartitionFilters: \[[^]]*= parts", scan) for scan in text_scans)
+
+    monkeypatch.setattr(catalog, "stage", lambda *_: pytest.fail("the records were copied"))
+    stored = catalog.store_catalog(loaded, str(tmp_path / "out"))
+    assert_same_rows(stored["parts"], [("game", n + 1, str(n), "splitname") for n in range(300)])
+    assert_same_rows(stored["notes"], [("game", 1, "note")])
+
+
 def test_json_keeps_nulls_and_key_order_and_replaces_earlier_output(spark, tmp_path):
     schema = "z string, a array<string>"
     write_json_documents(table(spark, schema, [("old", [])] * 5), str(tmp_path))

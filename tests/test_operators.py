@@ -16,7 +16,7 @@ from rulepress.operators.ordering import (
     with_preceding_max,
     with_previous,
 )
-from rulepress.operators.sizing import check_for_broadcast, estimated_bytes
+from rulepress.operators.sizing import check_for_broadcast, estimated_bytes, stage_sized
 from rulepress.storage.scratch import stage
 from tests.support import assert_same_rows, table
 
@@ -73,6 +73,23 @@ def test_a_lookup_that_is_only_small_when_compressed_is_not_broadcast(spark):
     assert check_for_broadcast(lookup.where("id < 100"))[1]
 
 
+def test_a_size_from_staging_decides_the_broadcast(spark):
+    wide = spark.range(4000).select(F.repeat(F.lit("the same wording "), 1000).alias("text"))
+    staged, n_bytes = stage_sized(wide)
+    assert n_bytes == 4000 * (8 + 17_000)
+    assert not check_for_broadcast(staged, n_bytes)[1]
+    assert check_for_broadcast(*stage_sized(wide.where("false")))[1]
+
+
+def test_sizes_cover_nested_values_nulls_and_awkward_names(spark):
+    row = spark.sql(
+        "SELECT array(named_struct('x', array('ab', null))) AS x, map('k', 1) AS `a.b``c`,"
+        " string(null) AS n"
+    )
+    nested, mapping, nothing = 5 * 8 + 2, 5 * 8 + 1, 8
+    assert stage_sized(row)[1] == nested + mapping + nothing
+
+
 def test_number_rows_within_groups(as_if_large, rows, skewed):
     expected = [(*row, at) for group in groups_in_order(skewed) for at, row in enumerate(group, 1)]
     assert_same_rows(number_rows(rows, ["key"], ["n"], "at"), expected)

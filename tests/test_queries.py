@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from rulepress.operators import blocks
 from rulepress.operators.gathering import gather_blocks
+from rulepress.plans import catalog
 from rulepress.queries import available
 from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, settings
 
@@ -73,6 +74,7 @@ def outcomes(request, spark):
         check_every_step(spark, patch)
         if request.param == "odd_dir":
             patch.setattr(blocks, "gather_blocks", lambda lines, _: gather_blocks(lines, 3))
+            patch.setattr(catalog, "MAX_COPIED_BYTES", 0)
         return {name: threads.submit(check, spark, name, data_dir) for name in names}
 
 
