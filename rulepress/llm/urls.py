@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -12,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rulepress.operators.joins import lookup_join
+
 STRICT_WEIGHT = 1.0
 SOFT_WEIGHT = 0.5
 
@@ -26,6 +29,7 @@ SOFT_TERMS = (
 VOCABULARY = dict.fromkeys(SOFT_TERMS, SOFT_WEIGHT) | dict.fromkeys(STRICT_TERMS, STRICT_WEIGHT)
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_RULE_TYPE = "struct<rank: int, path: string, name: string, verdict: string>"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -41,11 +45,6 @@ class UrlRule:
     def name(self) -> str:
         return self.host + self.path
 
-    def fits(self) -> Column:
-        host = F.col("host")
-        on_host = (host == self.host) | host.endswith(f".{self.host}")
-        return on_host & F.col("path").startswith(self.path)
-
 
 def judge_urls(
     pages: DataFrame,
@@ -60,22 +59,19 @@ def judge_urls(
     strict term, or two soft ones. Terms are sought in the whole URL, percent-decoded and
     lower-cased, and count only with no letter on either side.
 
-    A null URL, or one without ``://``, has an empty host and path. Each row is judged by itself,
-    so nothing is shuffled and a hot host costs nothing extra. Ids may be null or repeat, URLs of
-    any length are searched whole, columns that are not carried are ignored, and no rows give none.
+    A null URL, or one without ``://``, has an empty host and path. Rules are looked up by host,
+    so a URL costs only those of its own domains. Pages are shuffled, with hot hosts salted, only if
+    the rules are too many to broadcast. Ids may be null or repeat, URLs of any length are searched
+    whole, columns that are not carried are ignored, and no rows give none.
     """
     url = F.coalesce("url", F.lit(""))
     parts = pages.select(
         F.struct(*carry).alias("row"),
         F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), _UPPER, _LOWER).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
-        _find_terms(F.make_valid_utf8(url), vocabulary).alias("hits"),
-    )
-    by_length = sorted(rules, key=lambda rule: (-len(rule.name), -len(rule.host)))
-    ruling = F.coalesce(
-        *(F.when(rule.fits(), F.lit([rule.name, rule.verdict])) for rule in by_length),
-        F.lit(None).cast("array<string>"),
+        F.make_valid_utf8(url).alias("url"),
     )
+    parts = _with_ruling(parts, rules).withColumn("hits", _find_terms(F.col("url"), vocabulary))
     weights = F.map_values("hits")
     weight = F.aggregate(weights, F.lit(0.0), lambda total, one: total + one)
     by_terms = F.when(F.round(weight, 9) >= STRICT_WEIGHT, "block").otherwise("allow")
@@ -83,8 +79,8 @@ def judge_urls(
         "row.*",
         "host",
         "path",
-        ruling[0].alias("rule"),
-        F.coalesce(ruling[1], by_terms).alias("verdict"),
+        F.col("ruling.name").alias("rule"),
+        F.coalesce("ruling.verdict", by_terms).alias("verdict"),
         F.size(F.filter(weights, lambda one: one >= STRICT_WEIGHT)).alias("n_strict"),
         F.size(F.filter(weights, lambda one: one < STRICT_WEIGHT)).alias("n_soft"),
         weight.alias("weight"),
@@ -92,6 +88,26 @@ def judge_urls(
     )
 
 
+def _with_ruling(parts: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+    """Add ``ruling``, the deciding rule or null, by one join per number of labels in a host."""
+    by_labels = defaultdict(lambda: defaultdict(list))
+    longest_first = sorted(rules, key=lambda rule: (-len(rule.name), -len(rule.host)))
+    for rank, rule in enumerate(longest_first):
+        of_host = by_labels[rule.host.count(".") + 1][rule.host]
+        of_host.append((rank, rule.path, rule.name, rule.verdict))
+
+    schema = f"domain string, rules array<{_RULE_TYPE}>"
+    fitting = F.filter("rules", lambda rule: F.col("path").startswith(rule["path"]))
+    ruled = parts.withColumn("ruling", F.lit(None).cast(_RULE_TYPE))
+    for n_labels, hosts in by_labels.items():
+        domains = ruled.withColumn("domain", F.substring_index("host", ".", -n_labels))
+        listed = parts.sparkSession.createDataFrame(list(hosts.items()), schema)
+        ruled = lookup_join(domains, listed, ["domain"], "left").select(
+            *parts.columns, F.least("ruling", F.get(fitting, 0)).alias("ruling")
+        )
+    return ruled
+
+
 def _find_terms(url: Column, vocabulary: Mapping[str, float]) -> Column:
     """A map of the distinct terms in a URL to their weights, from one Aho-Corasick pass."""
     weights = {term.lower(): float(weight) for term, weight in vocabulary.items() if term}

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 from random import Random
 
+import pytest
+
 from rulepress.llm import queries, queries_sql
-from rulepress.llm.urls import judge_urls
+from rulepress.llm.urls import UrlRule, judge_urls
 from tests.llm.corpus import with_clashes
 from tests.support import assert_matches_sql, assert_same_rows, table
 
@@ -36,6 +38,27 @@ def test_hosts_paths_and_the_longest_rule(spark):
     assert {url: row[1:5] for url, row in found.items()} == expected
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_long_rule_list_against_trying_every_rule(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    random = Random(0)
+
+    def place(most_labels: int) -> tuple[str, str]:
+        labels = random.choices(["a", "b", "ab", ""], k=random.randint(1, most_labels))
+        return ".".join(labels), "/" + "".join(random.choices("x/", k=random.randrange(4)))
+
+    rules = [UrlRule(random.choice(["allow", "block"]), *place(3)) for _ in range(150)]
+    rules += [UrlRule("block", f"site{n}.b") for n in range(20_000)]
+    places = {place(4) for _ in range(300)} | {("www.site19999.b", "/"), ("mysite1.b", "")}
+    for row in judged(spark, [f"http://{host}{path}" for host, path in places], rules).values():
+        dotted = f".{row.host}"
+        on_host = (rule for rule in rules if dotted.endswith(f".{rule.host}"))
+        fitting = (rule for rule in on_host if row.path.startswith(rule.path))
+        best = max(fitting, key=lambda rule: (len(rule.name), len(rule.host)), default=None)
+        assert (row.rule, row.verdict) == ((best.name, best.verdict) if best else (None, "allow"))
+
+
 def test_one_strict_or_two_distinct_soft_terms_at_word_boundaries(spark):
     expected = {
         "http://example.org/KEYGEN2": ("block", ["keygen"]),
