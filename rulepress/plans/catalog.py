@@ -27,8 +27,9 @@ LOADED = "loaded"
 _FILE_COLUMNS = ("file_id", "dataset", "table_name", "fetched_at")
 NEEDED_TO_LOAD = ("positions", "width", "extent")
 
-# Up to this much text, one copy of all records costs less than planning their cut once per table.
-MAX_COPIED_BYTES = 256 << 20
+# One staged copy of all records is quicker than a cut per table, but stores the text once more.
+# Beyond this much text, the scratch space is spared.
+MAX_COPIED_BYTES = 4 << 30
 
 
 def read_export(lines: DataFrame, sep: str = "|") -> DataFrame:
