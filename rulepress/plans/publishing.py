@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rulepress.operators.relational import union_entities
 from rulepress.plans import documents, sync
-from rulepress.plans.catalog import CheckedFiles
+from rulepress.plans.catalog import Catalog, CheckedFiles
 from rulepress.plans.master import build_entity_master
 from rulepress.plans.sync import ABILITY_DOCUMENTS, ABILITY_TABLES
 from rulepress.plans.versions import load_sync_state
@@ -28,6 +28,9 @@ PER_DATASET = ("dataset",)
 # A sync of the abilities alone must not make a full publication look done, so each has its file.
 PUBLICATION_MANIFEST = "publication.json"
 
+# The large tables that several kinds of documents read.
+_SHARED_TABLES = (*ABILITY_TABLES, "datasheets_keywords")
+
 
 class DocumentKind(NamedTuple):
     """How to build one kind of document, and from which tables.
@@ -125,7 +128,7 @@ def publish_all_documents(checked: CheckedFiles, output: OutputFolder) -> DataFr
     and the dataset keeps its earlier documents of that kind. The stored load report says why.
     """
     spark, datasets = checked.datasets.sparkSession, checked.datasets.select("dataset")
-    names, catalog = _kinds_of(checked.spec), checked.catalog().staged()
+    names, catalog = _kinds_of(checked.spec), _cleaned_once(checked.catalog().staged())
 
     def publish(name: str) -> DataFrame:
         kind = DOCUMENT_KINDS[name]
@@ -165,6 +168,17 @@ def publication_state(datasets: DataFrame, output_dir: str) -> DataFrame:
     return stage_result(spark, read)
 
 
+def _cleaned_once(catalog: Catalog) -> Tables:
+    """The catalog's tables. Shared ones are staged, or each of their readers would clean them."""
+
+    def prepare(name: str) -> DataFrame:
+        table = catalog[name].select("dataset", *catalog.spec.table(name).columns)
+        return stage(table) if name in _SHARED_TABLES else table
+
+    jobs = (partial(prepare, name) for name in catalog.spec.names)
+    return dict(zip(catalog.spec.names, concurrently(catalog.raw.sparkSession, *jobs)))
+
+
 def _kinds_of(spec: ExportSpec) -> list[str]:
     """The kinds of documents whose tables a layout declares."""
     declared = set(spec.names)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -11,16 +12,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rulepress.functions.control_files import MANIFEST_KEYS
+from rulepress.functions.text import column_named
 from rulepress.operators.joins import lookup_join
-from rulepress.operators.sizing import task_count
+from rulepress.operators.sizing import task_count, total_bytes
 from rulepress.session import concurrently
 from rulepress.storage import hadoop, names
-from rulepress.storage.files import read_small_files, write_small_files
+from rulepress.storage.files import (
+    read_small_files,
+    with_entry_names,
+    write_small_files,
+    write_whole_files,
+)
 from rulepress.storage.ranges import find_files, staged_ranges
 from rulepress.storage.scratch import checkpoint, measured, stage
 
 MANIFEST_FILE = "manifest.json"
 
+# A dataset with more documents of a kind than this is spread over several tasks and files.
+MAX_DOCUMENTS_IN_ONE_FILE = 20_000
+
+_ONLY_PART = "part-00000.json"
 _WRITTEN_BY_SPARK = re.compile(r"part-.*\.json(\.\w+)?|_SUCCESS|_temporary|\..*\.crc")
 
 
@@ -65,27 +76,58 @@ class OutputFolder:
 
         The first two columns of ``documents`` are ``dataset`` and the documents' key. Returns
         ``(dataset, n_documents)``.
+
+        Spark's writer pays for every folder, and commits them one after another on one machine. So
+        a small dataset gets a single file, which a task replaces in one step. The writer is left
+        with the large datasets and with folders that hold other files, which it clears.
         """
-        datasets = datasets.select("dataset")
-        documents = lookup_join(stage(documents), datasets, ["dataset"], "left_semi")
-        # Ranges keep a small dataset in one file and spread a large one over many.
-        ranged = documents.repartitionByRange(task_count(documents), *documents.columns[:2])
+        datasets, documents = datasets.select("dataset"), stage(documents)
+        folders = with_entry_names(datasets.withColumn("folder", _folder(F.lit(kind))), self.root)
         found = documents.groupBy("dataset").agg(F.count("*").alias("n_documents"))
-        totals = datasets.join(found, "dataset", "left").fillna({"n_documents": 0})
-        folder = names.partition_value("dataset")
-        oddities = F.bool_or(F.col("n_documents") == 0), F.bool_or(F.col("dataset") != folder)
-        _, (counts, any_empty, any_digest) = concurrently(
-            self._spark,
-            lambda: _replacing(ranged, kind).json(self.root, ignoreNullFields=False),
-            lambda: measured(checkpoint, totals, *oddities),
+        totals = folders.join(found, "dataset", "left").fillna({"n_documents": 0})
+        is_clear = F.forall("entries", lambda name: name == _ONLY_PART).eqNullSafe(True)
+        fits = is_clear & (F.col("n_documents") <= MAX_DOCUMENTS_IN_ONE_FILE)
+        in_one_file, value = F.col("in_one_file"), names.partition_value("dataset")
+        totals = totals.withColumn("in_one_file", fits).drop("entries")
+        targets, n_bytes, any_single, any_replaced, any_emptied, any_digest = measured(
+            checkpoint,
+            totals,
+            total_bytes(totals, in_one_file),
+            F.bool_or(in_one_file),
+            F.bool_or(~in_one_file & (F.col("n_documents") > 0)),
+            F.bool_or(~in_one_file & (F.col("n_documents") == 0)),
+            F.bool_or(F.col("dataset") != value),
         )
+        singles, others = targets.where(in_one_file), targets.where(~in_one_file)
+        writes = []
+        if any_single:
+            writes.append(partial(self._write_single_files, documents, singles, n_bytes))
+        if any_replaced:
+            writes.append(partial(self._replace_folders, kind, documents, others))
+        concurrently(self._spark, *writes)
         if any_digest:
-            names.record_names(counts.select("dataset", folder), self.root)
-        if any_empty:
+            names.record_names(targets.select("dataset", value), self.root)
+        if any_emptied:
             # Only a partition that is written to is replaced, so these get one blank line.
-            blank = counts.where("n_documents = 0").select("dataset", F.lit("").alias("value"))
+            blank = others.where("n_documents = 0").select("dataset", F.lit("").alias("value"))
             _replacing(blank, kind).text(self.root)
-        return counts
+        return targets.select("dataset", "n_documents")
+
+    def _write_single_files(self, documents: DataFrame, targets: DataFrame, n_bytes: int) -> None:
+        fields = [column_named(name) for name in documents.columns[1:]]
+        line = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+        path = F.concat("folder", F.lit(f"/{_ONLY_PART}"))
+        paths = targets.select("dataset", path.alias("_path")).distinct()
+        placed = lookup_join(documents, paths, ["dataset"], lookup_bytes=n_bytes)
+        lines = placed.select("_path", fields[0], line).toDF("path", "order", "line")
+        blank = targets.where("n_documents = 0").select(path, F.lit(None), F.lit(""))
+        write_whole_files(lines.union(blank), self.root, task_count(documents))
+
+    def _replace_folders(self, kind: str, documents: DataFrame, targets: DataFrame) -> None:
+        documents = lookup_join(documents, targets.select("dataset"), ["dataset"], "left_semi")
+        # Ranges keep a small dataset in one file and spread a large one over many.
+        ranged = documents.repartitionByRange(task_count(documents), *documents.columns[:2])
+        _replacing(ranged, kind).json(self.root, ignoreNullFields=False)
 
     def documents(self, kind: str, schema: StructType | str) -> DataFrame:
         """All published documents of a kind. ``schema`` includes the ``dataset`` column."""
@@ -106,8 +148,7 @@ class OutputFolder:
         files, so the counts say what a consumer would get, whichever run wrote it.
         """
         kind = F.explode(F.lit(list(kinds))).alias("kind")
-        folder = F.concat(names.partition_folder("dataset"), F.lit("/documents="), "kind")
-        folders = datasets.select("dataset", kind).withColumn("folder", folder)
+        folders = datasets.select("dataset", kind).withColumn("folder", _folder(F.col("kind")))
         found = find_files(folders, self.root, None).where(F.col("file_name").startswith("part-"))
         numbered = found.withColumn("file_id", F.monotonically_increasing_id())
         files, ranges = staged_ranges(numbered, self.root)
@@ -135,6 +176,11 @@ class OutputFolder:
         return F.concat(folder, F.lit(f"/{self._manifest_file}")).alias("path")
 
 
+def _folder(kind: Column) -> Column:
+    """Where a kind of documents of each row's ``dataset`` lies below the root."""
+    return F.concat(names.partition_folder("dataset"), F.lit("/documents="), kind)
+
+
 def _list_items(document: Column) -> Column:
     def add_items(total: Column, value: Column) -> Column:
         return total + F.coalesce(F.array_size(value.try_cast("array<variant>")), F.lit(0))

@@ -89,6 +89,23 @@ def read_small_files(files: DataFrame, root: str) -> DataFrame:
     return files.mapInArrow(read, StructType([*files.schema]).add("content", "binary"))
 
 
+def with_entry_names(folders: DataFrame, root: str) -> DataFrame:
+    """Add ``entries``, the names in the folder ``root/folder``. It is null where ``folder`` is."""
+    url = arrow_url(folders.sparkSession, root)
+
+    def look(batches: Batches) -> Batches:
+        store = TaskFolder(url)
+        for batch in batches:
+            names = [
+                None if folder is None else [entry.base_name for entry in store.entries(folder)]
+                for folder in batch["folder"].to_pylist()
+            ]
+            yield batch.append_column("entries", pa.array(names, pa.list_(pa.string())))
+
+    schema = f"{folders.schema.toDDL()}, entries array<string>"
+    return folders.repartition(task_count(folders), "folder").mapInArrow(look, schema)
+
+
 def write_small_files(files: DataFrame, root: str) -> None:
     """Write each row of ``(path, content)`` as the file ``root/path``."""
 
@@ -100,6 +117,19 @@ def write_small_files(files: DataFrame, root: str) -> None:
     _write_in_tasks(files.select("path", F.col("content").cast("binary")), root, write)
 
 
+def write_whole_files(lines: DataFrame, root: str, n_tasks: int) -> None:
+    """Write rows of ``(path, order, line)`` as the files ``root/path``, each from a single task."""
+
+    def write(folder: TaskFolder, batches: Batches) -> None:
+        for path, runs in groupby(runs_of(batches, "path"), key=itemgetter(0)):
+            chunks = (b"".join(run["content"].to_numpy(zero_copy_only=False)) for _, run in runs)
+            folder.publish(folder.draft(chunks), path)
+
+    in_order = lines.repartition(n_tasks, "path").sortWithinPartitions("path", "order")
+    content = F.concat("line", F.lit("\n")).cast("binary").alias("content")
+    _write_in_tasks(in_order.select("path", content), root, write)
+
+
 def write_line_files(
     files: DataFrame, lines: DataFrame, root: str, path_bytes: int | None = None
 ) -> None:

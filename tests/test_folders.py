@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rulepress.plans import catalog
+from rulepress.sources import documents as sink
 from rulepress.sources.archive import FILES_SCHEMA, Archive
 from rulepress.sources.documents import OutputFolder, read_json_documents, write_json_documents
 from rulepress.sources.folders import LandingFolder, restore_folders
@@ -171,6 +172,33 @@ def test_publishing_replaces_only_the_named_datasets_even_by_nothing(spark, tmp_
     assert_same_rows(output.documents("factions", schema), earlier)
 
 
+def test_only_large_datasets_go_through_the_folder_by_folder_commit(spark, tmp_path, monkeypatch):
+    committed, replacing = set(), sink._replacing
+
+    def noting_datasets(rows, kind: str):
+        committed.update(row.dataset for row in rows.collect())
+        return replacing(rows, kind)
+
+    monkeypatch.setattr(sink, "_replacing", noting_datasets)
+    monkeypatch.setattr(sink, "MAX_DOCUMENTS_IN_ONE_FILE", 2, raising=False)
+    schema = "dataset string, id string, path string"
+    output = OutputFolder(spark, str(tmp_path))
+
+    def publish(**sizes: int) -> None:
+        rows = [(name, str(n), None) for name, size in sizes.items() for n in range(size, 0, -1)]
+        committed.clear()
+        listed_twice = table(spark, "dataset string", zip([*sizes, *sizes]))
+        output.publish("units", table(spark, schema, rows), listed_twice)
+        assert_same_rows(output.documents("units", schema), rows)
+
+    publish(small=1, emptied=2, grows=1, shrinks=5, vanishes=5)
+    assert committed == {"shrinks", "vanishes"}
+    publish(small=2, emptied=0, grows=5, shrinks=1, vanishes=0)
+    assert committed == {"grows", "shrinks", "vanishes"}
+    stored = [part.read_text() for part in (tmp_path / "dataset=small/documents=units").iterdir()]
+    assert stored == ['{"id":"1","path":null}\n{"id":"2","path":null}\n']
+
+
 def test_the_inventory_counts_stored_documents_and_the_items_of_their_lists(spark, tmp_path):
     schema = "dataset string, id string, tags array<string>, parts array<struct<ids: array<int>>>"
     rows = [("", "[1, 2]", ["a", None], [([1, 2, 3],)]), ("", "x", None, [])]
