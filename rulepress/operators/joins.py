@@ -31,17 +31,18 @@ def lookup_join(
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
     lookup_bytes: int | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Join rows whose keys may be skewed to a table with few rows per key.
 
     The lookup is broadcast if its size allows it, and joined by :func:`salted_join` otherwise.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The size is measured here, unless
-    ``lookup_bytes`` bounds it from when the lookup was stored.
+    ``lookup_bytes`` bounds it from when the lookup was stored. ``n_tasks`` sizes the shuffle.
     """
     lookup, is_small = check_for_broadcast(lookup, lookup_bytes)
     if is_small:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how, rows_per_salt)
+    return salted_join(rows, lookup, keys, how, rows_per_salt, n_tasks)
 
 
 def salted_join(
@@ -50,15 +51,17 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over as many tasks as it needs.
 
     Only the hot keys' rows of ``other`` are repeated. The keys must have the same types on both
     sides. ``rows`` are read twice, so they are staged first unless they are stored already.
+    The join runs in ``n_tasks`` tasks, by default in the session's shuffle partitions.
     """
     rows = rows if is_plain_scan(rows) else stage(rows)
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    most_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    most_salts = _SALTS_PER_PARTITION * (n_tasks or shuffle_partitions(rows.sparkSession))
     hot_keys = checkpoint(
         rows.groupBy(key_hash)
         .agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(most_salts)).alias("_salts"))
@@ -69,7 +72,8 @@ def salted_join(
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
+        salted = marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
+        return salted.repartition(n_tasks, *keys, "_salt") if n_tasks else salted
 
     # The partition number separates exact copies and, unlike a random number, is the same when a
     # lost task is run again.

@@ -101,6 +101,11 @@ def task_count(rows: DataFrame) -> int:
     return max(needed, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_bytes: int, bytes_per_task: int) -> int:
+    """Partitions that give each task a bounded share, however few the session's shuffles have."""
+    return max(-(-n_bytes // bytes_per_task), spark.sparkContext.defaultParallelism)
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Share a stored table among the cores if it is too small for Spark to split it.
 

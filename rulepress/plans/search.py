@@ -7,30 +7,35 @@ from pyspark.sql import functions as F
 
 from rulepress.functions.text import words
 from rulepress.operators.joins import lookup_join
-from rulepress.operators.sizing import task_count
+from rulepress.operators.sizing import stage_sized, task_count, tasks_for
+from rulepress.plans.master import WORDING
 from rulepress.plans.units import unit_ids
 from rulepress.storage.scratch import stage
 
+# Counting and sorting the words of a text takes over ten times the memory of the text itself.
+TEXT_BYTES_PER_TASK = 8 << 20
+
 
 def ability_search_index(master: DataFrame) -> DataFrame:
     """Per term and ability: how often name and description hold it, and how many abilities do."""
+    texts, n_bytes = stage_sized(master.select("id", *WORDING).dropna(subset=WORDING))
+    n_tasks = tasks_for(master.sparkSession, n_bytes, TEXT_BYTES_PER_TASK)
+    fields = F.posexplode(F.array(*WORDING)).alias("field", "text")
 
-    def terms(column: str) -> Column:
-        in_name = F.lit(column == "name").alias("in_name")
-        return F.transform(words(column), lambda term: F.struct(term.alias("term"), in_name))
-
-    # Placing the texts by id first is cheaper than shuffling their words to count them.
-    postings = stage(
-        master.repartition(task_count(master), "id")
-        .select("id", F.inline(F.concat(terms("name"), terms("description"))))
+    # Placing the texts by id first is cheaper than shuffling their words to count them. The
+    # postings are not staged: they compress so well that one task would read back far too many.
+    postings = (
+        texts.repartition(n_tasks, "id")
+        .select("id", fields)
+        .select("id", "field", F.explode(words("text")).alias("term"))
         .groupBy("term", "id")
         .agg(
-            F.count_if("in_name").cast("int").alias("n_in_name"),
-            F.count_if(~F.col("in_name")).cast("int").alias("n_in_description"),
+            F.count_if(F.col("field") == 0).cast("int").alias("n_in_name"),
+            F.count_if(F.col("field") == 1).cast("int").alias("n_in_description"),
         )
     )
     holders = postings.groupBy("term").agg(F.count("*").alias("n_abilities"))
-    return lookup_join(postings, holders, ["term"])
+    return lookup_join(postings, holders, ["term"], n_tasks=n_tasks)
 
 
 def unit_keywords(datasheets: DataFrame, keywords: DataFrame) -> DataFrame:
