@@ -6,7 +6,6 @@ import re
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,7 +22,7 @@ from rulepress.storage.files import (
     write_small_files,
     write_whole_files,
 )
-from rulepress.storage.ranges import find_files, staged_ranges
+from rulepress.storage.ranges import find_files, list_folders, staged_ranges
 from rulepress.storage.scratch import checkpoint, measured, stage
 
 MANIFEST_FILE = "manifest.json"
@@ -130,16 +129,25 @@ class OutputFolder:
         _replacing(ranged, kind).json(self.root, ignoreNullFields=False)
 
     def documents(self, kind: str, schema: StructType | str) -> DataFrame:
-        """All published documents of a kind. ``schema`` includes the ``dataset`` column."""
+        """All published documents of a kind. ``schema`` includes the ``dataset`` column.
+
+        Tasks find and read the files. Spark's own reader would visit each dataset's folder from one
+        machine, and then start a task for every folder just to list it.
+        """
         nothing = self._spark.createDataFrame([], schema).limit(0)
-        reader = self._spark.read.schema(schema).option("basePath", self.root)
-        try:
-            found = reader.json(f"{self.root}/dataset=*/documents={kind}", mode="FAILFAST")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        if not hadoop.exists(self._spark, self.root):
             return nothing
-        return names.with_recorded_names(found.select(*nothing.columns), "dataset", self.root)
+        folders = list_folders(self._spark, self.root).where(F.col("folder").startswith("dataset="))
+        files, lines = self._stored_lines(
+            folders.select(
+                names.partition_value_in(F.col("folder"), "dataset").alias("dataset"),
+                F.concat("folder", F.lit(f"/documents={kind}")).alias("folder"),
+            )
+        )
+        owners = names.with_recorded_names(files.select("file_id", "dataset"), "dataset", self.root)
+        document = F.from_json("line", nothing.drop("dataset").schema, {"mode": "FAILFAST"})
+        found = lookup_join(lines, owners, ["file_id"]).withColumn("document", document)
+        return found.select("dataset", "document.*").select(*map(column_named, nothing.columns))
 
     def inventory(self, datasets: DataFrame, kinds: Sequence[str]) -> DataFrame:
         """``(dataset, kind, n_documents, n_list_items)`` for each of these kinds that is published.
@@ -149,18 +157,22 @@ class OutputFolder:
         """
         kind = F.explode(F.lit(list(kinds))).alias("kind")
         folders = datasets.select("dataset", kind).withColumn("folder", _folder(F.col("kind")))
-        found = find_files(folders, self.root, None).where(F.col("file_name").startswith("part-"))
-        numbered = found.withColumn("file_id", F.monotonically_increasing_id())
-        files, ranges = staged_ranges(numbered, self.root)
-
-        documents = ranges.lines().where(F.octet_length("content") > 0)
-        per_file = documents.groupBy("file_id").agg(
+        files, lines = self._stored_lines(folders)
+        per_file = lines.groupBy("file_id").agg(
             F.count("*").alias("n_documents"),
-            F.sum(_list_items(F.col("content").cast("string"))).alias("n_list_items"),
+            F.sum(_list_items(F.col("line"))).alias("n_list_items"),
         )
         totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in per_file.columns[1:])
         return files.join(per_file, "file_id", "left").groupBy("dataset", "kind").agg(*totals)
 
+    def _stored_lines(self, folders: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The part files in each row's ``folder``, and their documents as ``(file_id, line)``."""
+        found = find_files(folders, self.root, None).where(F.col("file_name").startswith("part-"))
+        numbered = found.withColumn("file_id", F.monotonically_increasing_id())
+        files, ranges = staged_ranges(numbered, self.root)
+        lines = ranges.lines().select("file_id", F.col("content").cast("string").alias("line"))
+        return files, lines.where(F.col("line").rlike(r"\S"))
+
     def write_manifests(self, manifests: DataFrame) -> None:
         """Store rows of ``(dataset, manifest)``. Each file is replaced in one step."""
         files = manifests.select(self._manifest_path(), F.col("manifest").alias("content"))

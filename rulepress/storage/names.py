@@ -22,7 +22,9 @@ _NOT_A_FILE_NAME = rf"[/\x00]|\A(\.{{0,2}}|{NAMES_FOLDER})\z"
 # The characters that Spark percent-encodes in the name of a partition folder, and the values that
 # it would read back as null or take for an unfinished copy.
 _ENCODED_IN_PARTITIONS = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
-_NOT_A_PARTITION_VALUE = r"\x00|\A(__HIVE_DEFAULT_PARTITION__)?\z|\._COPYING_\z"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NOT_A_PARTITION_VALUE = rf"\x00|\A({_NULL_PARTITION})?\z|\._COPYING_\z"
+_STRAY_PERCENT = r"%(?!\p{XDigit}{2})"
 
 
 def file_element(name: Column) -> Column:
@@ -41,6 +43,14 @@ def partition_folder(column: str) -> Column:
     return _as_spark_writes(column, partition_value(column))
 
 
+def partition_value_in(folder: Column, column: str) -> Column:
+    """The :func:`partition_value` that a folder of Spark's for this column stands for."""
+    written = F.substr(folder, F.lit(len(column) + 2))
+    # Unlike in a URL, a plus sign and a percent sign that starts no escape stand for themselves.
+    literal = F.replace(F.regexp_replace(written, _STRAY_PERCENT, "%25"), F.lit("+"), F.lit("%2B"))
+    return F.when(written != _NULL_PARTITION, F.url_decode(literal))
+
+
 def record_names(names: DataFrame, root: str) -> None:
     """Note the meaning of the digests among rows of ``(name, element)``."""
     digests = names.toDF("content", "element").where("content != element").distinct()

@@ -199,6 +199,22 @@ def test_only_large_datasets_go_through_the_folder_by_folder_commit(spark, tmp_p
     assert stored == ['{"id":"1","path":null}\n{"id":"2","path":null}\n']
 
 
+def test_tasks_find_published_documents_and_refuse_torn_ones(spark, tmp_path):
+    schema = "dataset string, id string"
+    rows = [(name, "007") for name in ("a+b c", "100%", "a%20b", "x/y=z", "\u044f", "")]
+    output = OutputFolder(spark, str(tmp_path / "out"))
+    assert output.documents("units", schema).count() == 0
+    output.publish("units", table(spark, schema, rows), table(spark, schema, rows))
+    found = output.documents("units", schema)
+    assert_same_rows(found, rows)
+    assert not [path for path in found.inputFiles() if "documents=units" in path]
+
+    # A made-up leftover of a write that was cut off.
+    write_files(tmp_path / "out", {"dataset=torn/documents=units/part-1.json": '{"id": "1'})
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        output.documents("units", schema).collect()
+
+
 def test_the_inventory_counts_stored_documents_and_the_items_of_their_lists(spark, tmp_path):
     schema = "dataset string, id string, tags array<string>, parts array<struct<ids: array<int>>>"
     rows = [("", "[1, 2]", ["a", None], [([1, 2, 3],)]), ("", "x", None, [])]
