@@ -6,18 +6,20 @@ by a join, so every token counts however rare it is, and neither tokens nor labe
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulepress.functions.arrays import let
 from rulepress.functions.text import words
 from rulepress.learning.holdout import Predictions, evaluate, held_out
 from rulepress.operators.joins import lookup_join
+from rulepress.operators.sizing import stage_sized, tasks_for
 from rulepress.plans.master import generated_abilities
 from rulepress.plans.units import MODEL_STATISTICS, typed_model_profiles, units_up_to
 from rulepress.storage.scratch import stage
 
 SMOOTHING = 0.1
+TOKEN_BYTES_PER_TASK = 32 << 20
 
 # Sums differ in their last bits with the order of their terms, which must not decide a tie.
 _SCORE_DIGITS = 8
@@ -26,15 +28,16 @@ _SCORE_DIGITS = 8
 def predict_unit_role(datasheets: DataFrame, models: DataFrame, keywords: DataFrame) -> Predictions:
     """``predicted_role`` for every unit, from its model profiles and keywords."""
     statistics = F.array(*(F.concat(F.lit(f"{name}="), name) for name in MODEL_STATISTICS))
-    tokens = (
+    listed, n_bytes = stage_sized(
         typed_model_profiles(models)
         .select(F.col("datasheet_id").alias("id"), F.explode(statistics).alias("token"))
         .union(keywords.select("datasheet_id", F.concat(F.lit("keyword="), F.lower("keyword"))))
         .dropna()
-        .distinct()
     )
+    n_tasks = tasks_for(listed.sparkSession, n_bytes, TOKEN_BYTES_PER_TASK)
+    tokens = listed.repartition(n_tasks, "id", "token").distinct()
     units = stage(units_up_to(datasheets, "role").select(*_example("role", split_by="id")))
-    return _classify(units, lookup_join(tokens, units, ["id"]), "role")
+    return _classify(units, lookup_join(tokens, units, ["id"], n_tasks=n_tasks), "role")
 
 
 def predict_ability_type(links: DataFrame) -> Predictions:
@@ -65,8 +68,10 @@ def _classify(examples: DataFrame, tokens: DataFrame, label: str) -> Predictions
     is_training = "label != '' AND NOT held_out"
     priors = stage(examples.where(is_training).groupBy("label").count())
     commonest, _ = priors.orderBy(F.desc("count"), "label").first() or (None, 0)
-    tokens = stage(tokens)
-    best = _likeliest_labels(tokens.select("id", "token"), tokens.where(is_training), priors)
+    tokens, n_bytes = stage_sized(tokens)
+    n_tasks = tasks_for(tokens.sparkSession, n_bytes, TOKEN_BYTES_PER_TASK)
+    training = tokens.where(is_training)
+    best = _likeliest_labels(tokens.select("id", "token"), training, priors, n_tasks)
 
     predicted = f"predicted_{label}"
     answered = examples.join(best, "id", "left").select(
@@ -83,22 +88,32 @@ def _classify(examples: DataFrame, tokens: DataFrame, label: str) -> Predictions
     )
 
 
-def _likeliest_labels(tokens: DataFrame, training: DataFrame, priors: DataFrame) -> DataFrame:
+def _likeliest_labels(
+    tokens: DataFrame, training: DataFrame, priors: DataFrame, n_tasks: int
+) -> DataFrame:
     """``(id, likeliest)``, chosen among the labels that were seen with one of the id's tokens.
 
     Under a label, every known token costs what an unseen one would, and gains by its count there.
     """
     counts = stage(training.groupBy("token", "label").count())
-    # These rows, without a label, count an example's known tokens in the same join.
-    vocabulary = stage(counts.select("token").distinct())
-    gains = counts.select("token", "label", F.log1p(F.col("count") / SMOOTHING).alias("gain"))
-    gains = gains.unionByName(vocabulary.withColumn("gain", F.lit(1.0)), allowMissingColumns=True)
-    matches = lookup_join(tokens, gains, ["token"])
-    evidence = stage(matches.groupBy("id", "label").agg(F.sum("gain").alias("gain")))
-
+    gain = F.struct("label", F.log1p(F.col("count") / SMOOTHING).alias("gain"))
+    vocabulary, n_bytes = stage_sized(
+        counts.groupBy("token").agg(F.collect_list(gain).alias("gains"))
+    )
     unseen = F.log(SMOOTHING / (F.sum("count") + SMOOTHING * vocabulary.count())).alias("unseen")
     labels = counts.groupBy("label").agg(unseen).join(priors, "label")
-    n_known = evidence.where("label IS NULL").selectExpr("id", "gain AS n_known")
+
+    # An example's tokens are brought together before they are multiplied by their labels.
+    # Otherwise every task would hold partial sums for nearly all examples.
+    matches = lookup_join(tokens, vocabulary, ["token"], lookup_bytes=n_bytes, n_tasks=n_tasks)
+    evidence = (
+        matches.repartition(n_tasks, "id")
+        .select("id", F.posexplode("gains").alias("at", "seen"))
+        .groupBy("id", F.col("seen.label").alias("label"))
+        .agg(F.sum("seen.gain").alias("gain"), F.count_if(F.col("at") == 0).alias("n_first"))
+    )
+    # Each known token has exactly one first label.
+    evidence = evidence.withColumn("n_known", F.sum("n_first").over(Window.partitionBy("id")))
     cost = -F.round(F.expr("ln(count) + n_known * unseen + gain"), _SCORE_DIGITS)
-    scored = lookup_join(evidence, labels, ["label"]).join(n_known, "id")
+    scored = lookup_join(evidence, labels, ["label"], n_tasks=n_tasks)
     return scored.groupBy("id").agg(F.min(F.struct(cost, "label"))["label"].alias("likeliest"))

@@ -14,7 +14,7 @@ from rulepress.learning.holdout import Predictions, held_out
 from rulepress.plans.related import known_attachments
 from rulepress.plans.units import typed_model_profiles, unit_ids
 from rulepress.sources.tables import FieldTables
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, settings, table
 
 
 @pytest.fixture
@@ -73,6 +73,26 @@ def test_roles_beat_the_commonest_without_seeing_held_out_roles(tables):
     assert_same_rows(again.rows.drop("role"), predictions.rows.drop("role"))
 
 
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "2k"])
+def test_roles_are_scored_in_as_many_tasks_as_their_tokens_need(
+    spark, tables, monkeypatch, broadcast_threshold
+):
+    inputs = [tables[name] for name in ("datasheets", "datasheets_models", "datasheets_keywords")]
+    expected = labels.predict_unit_role(*inputs).rows
+    tasks, score = set(), labels._likeliest_labels
+
+    def noting_tasks(*arguments):
+        best = score(*arguments)
+        tasks.update(row[-1] for row in best.select("*", F.spark_partition_id()).collect())
+        return best
+
+    monkeypatch.setattr(labels, "_likeliest_labels", noting_tasks)
+    monkeypatch.setattr(labels, "TOKEN_BYTES_PER_TASK", 40_000, raising=False)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        assert_same_rows(labels.predict_unit_role(*inputs).rows, expected)
+    assert len(tasks) >= 12
+
+
 def test_ability_types_beat_the_commonest(tables):
     assert_halves_the_error(labels.predict_ability_type(tables["datasheets_abilities"]), "type")
 
