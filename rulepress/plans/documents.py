@@ -15,7 +15,7 @@ from rulepress.functions.text import non_empty
 from rulepress.functions.values import leading_date, line_number
 from rulepress.operators.joins import lookup_join
 from rulepress.operators.relational import dedupe_by_key, most_frequent, union_entities
-from rulepress.plans.master import resolve_unit_abilities
+from rulepress.plans.master import PreparedMaster, resolve_unit_abilities
 from rulepress.plans.units import units_up_to
 from rulepress.session import concurrently
 from rulepress.sources.tables import Tables
@@ -176,15 +176,20 @@ def keyword_documents(
     )
 
 
-def unit_documents(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
-    """Per unit: its profiles, weapons, prices, keywords, abilities and the units it can lead."""
+def unit_documents(
+    tables: Tables, scope: Sequence[str] = (), master: PreparedMaster | None = None
+) -> DataFrame:
+    """Per unit: its profiles, weapons, prices, keywords, abilities and the units it can lead.
+
+    The tables' ability ``master`` is prepared here unless it is given.
+    """
     links = tables["datasheets_abilities"]
 
     def per_unit(rows: DataFrame, entries: Column, owner: str = "datasheet_id") -> DataFrame:
         return rows.groupBy(*scope, F.col(owner).alias("id")).agg(entries)
 
     def ability_ids() -> DataFrame:
-        resolved = resolve_unit_abilities(tables["abilities"], links, scope)
+        resolved = resolve_unit_abilities(tables["abilities"], links, scope, master)
         return per_unit(resolved, sorted_set("master_id").alias("ability_ids"))
 
     def all_else() -> DataFrame:

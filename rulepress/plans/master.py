@@ -7,6 +7,7 @@ A unit's ability row either *links* to the shared catalog by ``ability_id`` or d
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,29 +98,61 @@ def generated_abilities(links: DataFrame, scope: Sequence[str] = ()) -> DataFram
     return assign_surrogate_ids(inline_definitions(links, scope), DEFINITION, scope)
 
 
-def build_entity_master(
+class PreparedMaster(NamedTuple):
+    """The ability rows that link or define inline, and the master entries that each sort gives."""
+
+    linking: DataFrame
+    inline: DataFrame
+    linked: DataFrame
+    generated: DataFrame
+
+
+def prepare_master(
     abilities: DataFrame, links: DataFrame, scope: Sequence[str] = ()
+) -> PreparedMaster:
+    """Do once what :func:`build_entity_master` and :func:`resolve_unit_abilities` both need.
+
+    Linking and inline rows are staged apart, since no later step reads both.
+    """
+    rows = links.select(*scope, "datasheet_id", "line", "ability_id", *DEFINITION, "parameter")
+    linking, inline = concurrently(
+        links.sparkSession,
+        lambda: stage(linked_rows(rows, "ability_id").drop(*WORDING)),
+        lambda: stage(inline_rows(rows, "ability_id")),
+    )
+    return PreparedMaster(linking, inline, *_master_parts(abilities, linking, inline, scope))
+
+
+def build_entity_master(
+    abilities: DataFrame,
+    links: DataFrame,
+    scope: Sequence[str] = (),
+    prepared: PreparedMaster | None = None,
 ) -> DataFrame:
     """Linked catalog abilities plus inline ones under generated ids, separately for each scope.
 
-    Where a generated id is also a catalog id, the catalog wins and no number shifts.
+    Where a generated id is also a catalog id, the catalog wins and no number shifts. ``prepared``
+    is the result of :func:`prepare_master` for the same tables and scope, if there is one already.
     """
-    linked, generated = _master_parts(abilities, links, scope)
+    if prepared:
+        linked, generated = prepared.linked, prepared.generated
+    else:
+        linked, generated = _master_parts(abilities, links, links, scope)
     return union_entities(linked, with_empty_array(generated, "faction_ids"))
 
 
 def _master_parts(
-    abilities: DataFrame, links: DataFrame, scope: Sequence[str]
+    abilities: DataFrame, linking: DataFrame, inline: DataFrame, scope: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The linked abilities, and the generated ones whose ids those leave free."""
     keys, is_rival = [*scope, "id"], F.col("id").rlike(_LIKE_GENERATED_ID)
 
     def stage_linked() -> tuple[DataFrame, int]:
-        rows = linked_abilities(abilities, links, scope)
+        rows = linked_abilities(abilities, linking, scope)
         return measured(stage, rows, total_bytes(rows.select(keys), is_rival))
 
     (linked, rival_bytes), generated = concurrently(
-        links.sparkSession, stage_linked, lambda: generated_abilities(links, scope).drop("n_rows")
+        inline.sparkSession, stage_linked, lambda: generated_abilities(inline, scope).drop("n_rows")
     )
     # Few catalog ids even look like generated ones, so the definitions are hardly ever shuffled.
     rivals = linked.where(is_rival).select(keys)
@@ -127,24 +160,29 @@ def _master_parts(
 
 
 def resolve_unit_abilities(
-    abilities: DataFrame, links: DataFrame, scope: Sequence[str] = ()
+    abilities: DataFrame,
+    links: DataFrame,
+    scope: Sequence[str] = (),
+    prepared: PreparedMaster | None = None,
 ) -> DataFrame:
-    """Every ability row of a unit with its ``origin``, its ``master_id`` and the master's text."""
+    """Every ability row of a unit with its ``origin``, its ``master_id`` and the master's text.
+
+    ``prepared`` is as for :func:`build_entity_master`.
+    """
     place = (*scope, "datasheet_id", "line")
-    links = stage(links.select(*place, "ability_id", *DEFINITION, "parameter"))
-    used, generated = _master_parts(abilities, links, scope)
+    prepared = prepared or prepare_master(abilities, links, scope)
     master_id = F.col("id").alias("master_id")
 
     linked = lookup_join(
-        linked_rows(links, "ability_id").drop(*WORDING),
-        used.select(*scope, F.col("id").alias("ability_id"), master_id, *WORDING),
+        prepared.linking,
+        prepared.linked.select(*scope, F.col("id").alias("ability_id"), master_id, *WORDING),
         [*scope, "ability_id"],
         "left",
     ).withColumn("origin", F.when(F.isnull("master_id"), "unknown").otherwise("catalog"))
 
     inline = lookup_join(
-        inline_rows(links, "ability_id").withColumn("digest", _definition_digest()),
-        generated.select(*scope, _definition_digest().alias("digest"), master_id),
+        prepared.inline.withColumn("digest", _definition_digest()),
+        prepared.generated.select(*scope, _definition_digest().alias("digest"), master_id),
         [*scope, "digest"],
         "left",
     ).withColumn("origin", F.lit("inline"))

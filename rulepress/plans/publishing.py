@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rulepress.operators.relational import union_entities
 from rulepress.plans import documents, sync
 from rulepress.plans.catalog import Catalog, CheckedFiles
-from rulepress.plans.master import build_entity_master
+from rulepress.plans.master import PreparedMaster, build_entity_master, prepare_master
 from rulepress.plans.sync import ABILITY_DOCUMENTS, ABILITY_TABLES
 from rulepress.plans.versions import load_sync_state
 from rulepress.session import concurrently
@@ -28,23 +28,25 @@ PER_DATASET = ("dataset",)
 # A sync of the abilities alone must not make a full publication look done, so each has its file.
 PUBLICATION_MANIFEST = "publication.json"
 
-# The large tables that several kinds of documents read.
-_SHARED_TABLES = (*ABILITY_TABLES, "datasheets_keywords")
+# The large tables that several kinds of documents read, other than through the ability master.
+_SHARED_TABLES = ("datasheets_keywords",)
 
 
 class DocumentKind(NamedTuple):
     """How to build one kind of document, and from which tables.
 
     It is replaced only if the tables that it ``needs`` load, and none that it ``adds`` is damaged.
+    ``build`` takes the tables and, if the kind ``uses_master``, their prepared ability master.
     """
 
-    build: Callable[[Tables], DataFrame]
+    build: Callable[..., DataFrame]
     needs: tuple[str, ...]
     adds: tuple[str, ...] = ()
+    uses_master: bool = False
 
 
-def _abilities(catalog: Tables) -> DataFrame:
-    return build_entity_master(catalog["abilities"], catalog["datasheets_abilities"], PER_DATASET)
+def _abilities(catalog: Tables, master: PreparedMaster) -> DataFrame:
+    return build_entity_master(*(catalog[name] for name in ABILITY_TABLES), PER_DATASET, master)
 
 
 def _keywords(catalog: Tables) -> DataFrame:
@@ -52,8 +54,8 @@ def _keywords(catalog: Tables) -> DataFrame:
     return documents.keyword_documents(catalog["datasheets"], keywords, PER_DATASET)
 
 
-def _units(catalog: Tables) -> DataFrame:
-    return documents.unit_documents(catalog, PER_DATASET)
+def _units(catalog: Tables, master: PreparedMaster) -> DataFrame:
+    return documents.unit_documents(catalog, PER_DATASET, master)
 
 
 _UNIT_PARTS = (
@@ -63,8 +65,8 @@ _UNIT_PARTS = (
 )
 
 DOCUMENT_KINDS = {
-    "units": DocumentKind(_units, ("datasheets",), _UNIT_PARTS),
-    ABILITY_DOCUMENTS: DocumentKind(_abilities, ABILITY_TABLES),
+    "units": DocumentKind(_units, ("datasheets",), _UNIT_PARTS, uses_master=True),
+    ABILITY_DOCUMENTS: DocumentKind(_abilities, ABILITY_TABLES, uses_master=True),
     "keywords": DocumentKind(_keywords, ("datasheets", "datasheets_keywords")),
     "factions": DocumentKind(
         documents.faction_documents, ("factions",), ("detachments", "abilities", "datasheets")
@@ -129,11 +131,15 @@ def publish_all_documents(checked: CheckedFiles, output: OutputFolder) -> DataFr
     """
     spark, datasets = checked.datasets.sparkSession, checked.datasets.select("dataset")
     names, catalog = _kinds_of(checked.spec), _cleaned_once(checked.catalog().staged())
+    master = None
+    if any(DOCUMENT_KINDS[name].uses_master for name in names):
+        master = prepare_master(*(catalog[name] for name in ABILITY_TABLES), PER_DATASET)
 
     def publish(name: str) -> DataFrame:
         kind = DOCUMENT_KINDS[name]
         ready = checked.datasets_with(*kind.needs, undamaged=kind.adds)
-        counts = output.publish(name, kind.build(catalog), ready)
+        built = kind.build(catalog, master) if kind.uses_master else kind.build(catalog)
+        counts = output.publish(name, built, ready)
         outcome = F.when(F.isnull("n_documents"), "failed").otherwise("published")
         return datasets.join(counts, "dataset", "left").select(
             "dataset", F.lit(name).alias("kind"), outcome.alias("outcome"), "n_documents"

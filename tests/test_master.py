@@ -73,6 +73,24 @@ def test_resolved_rows_point_into_the_master(tables):
     )
 
 
+def test_a_prepared_master_keeps_null_and_repeated_rows(spark, tables, as_if_large):
+    abilities, like = tables
+    inline, linking = (None, None, None, "Heals", None), ("D1", "20", None, None, "Core")
+    rows = [(*row, "1", None) for row in (inline, inline, linking, linking)]
+    links = table(spark, like.schema.toDDL(), rows)
+    prepared = master.prepare_master(abilities, links)
+    assert (prepared.linking.count(), prepared.inline.count()) == (2, 2)
+    assert_same_rows(
+        master.build_entity_master(abilities, links, prepared=prepared),
+        [("20", "Dash", "Moves", "Core", [""]), ("111000001", None, "Heals", None, [])],
+    )
+    resolved = master.resolve_unit_abilities(abilities, links, prepared=prepared)
+    assert_same_rows(
+        resolved.select("datasheet_id", "origin", "master_id"),
+        2 * [(None, "inline", "111000001"), ("D1", "catalog", "20")],
+    )
+
+
 def test_loss_report_accounts_for_what_is_left_out(tables):
     assert_same_rows(
         master.master_loss_report(*tables),

@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from rulepress import cli
-from rulepress.plans import history, publishing, sync
+from rulepress.plans import history, master, publishing, sync
 from rulepress.sources.archive import FILES_SCHEMA, Archive
 from rulepress.sources.documents import OutputFolder
 from rulepress.sources.folders import restore_folders
@@ -215,6 +216,20 @@ def test_bytes_count_exactly_and_skipped_exports_stay_unopened(spark, tmp_path,
     assert set(files) - readable == set(export("quoted", None))
 
 
+def test_units_and_abilities_are_published_from_one_master(spark, tmp_path, monkeypatch):
+    steps = ("linked_abilities", "generated_abilities")
+    for step in steps:
+        monkeypatch.setattr(master, step, Mock(wraps=getattr(master, step)))
+    folders = write_files(tmp_path / "in", export("game")), str(tmp_path / "out")
+    publishing.sync_all_documents(named(spark, "game"), *folders, FIRST_RUN)
+
+    assert_same_rows(sync.ability_documents(spark, folders[1]).drop("dataset"), DOCUMENTS)
+    schema = "dataset string, id string, ability_ids array<string>"
+    units = OutputFolder(spark, folders[1]).documents("units", schema)
+    assert_same_rows(units, [("game", "D1", ["1", "111000001"])])
+    assert [getattr(master, step).call_count for step in steps] == [1, 1]
+
+
 def test_publishing_skips_keeps_what_damage_would_spoil_and_leaves_no_scratch(spark, tmp_path):
     def staged_tables() -> set[Path]:
         return set(Path(shared_folder(spark).removeprefix("file:")).glob("rulepress-*/*"))
