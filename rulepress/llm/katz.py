katz_scores: score training texts while the model is fitted

Symptom: Scoring a corpus under its own Katz model shuffled 8.26 times its input.
Evidence: On 0.51 GB, scoring made 2,313 of 4,208 shuffled MB, mostly to fetch counts that the training texts had already received for the backoff weights.
Fix: KatzModel.fit(carry=...) scores its own rows from those counts, so only held-out texts go through score(); the whole model is still built and nothing is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 629 -> 536 s, shuffle 4.58 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 4.39 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 4137 -> 2647 s, shuffle 43.58 -> 26.61 GB, spill 0.00 -> 0.00 GB, read 64.09 -> 41.35 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 237 -> 203 MB; with hot keys, at 0.6 GB of input CPU 399 -> 365 s, shuffle 1.31 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.31 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rulepress.llm.batches import as_lists, bounds_of, flat, owners, run_starts, sized_batches
 from rulepress.llm.words import GOLDEN, Words, mix
@@ -46,6 +47,8 @@ FALLBACK_DISCOUNT = 0.5
 _START, _END = 0, 1
 _NO_SHARD = -1
 _TABLE_SCHEMA = "order int, part int, keys array<long>, counts array<long>, backoffs array<double>"
+_MASS_SCHEMA = "part int, keys array<long>, freed array<double>, taken array<double>, order int"
+_SCORE_SCHEMA = "n_tokens long, n_known long, base_score double, score double"
 
 # Parquet settings for rows of megabytes. Version 2 stores ascending keys as differences.
 _LARGE_ROWS = {
@@ -90,6 +93,7 @@ class KatzModel:
 
     tables: DataFrame
     summary: Summary
+    training_scores: DataFrame | None = None
 
     @classmethod
     def fit(
@@ -98,28 +102,38 @@ class KatzModel:
         order: int = 2,
         path: str | None = None,
         shard_bytes: int = SHARD_BYTES,
+        carry: Sequence[str] = (),
     ) -> KatzModel:
         """Learn from the ``text`` of every row, and store the model in a new folder.
 
         A null or empty text is just an end mark, and repeated rows each count. A model of no rows
         knows only the unknown token, whose probability is then 1.
+
+        Given columns to ``carry``, the model's ``training_scores`` are what :meth:`score` gives for
+        these rows. They cost no shuffle, and lie in scratch space rather than with the model.
         """
         if order < 1:
             raise ValueError("order must be at least 1")
         spark = docs.sparkSession
         path, mode = path or scratch_path(spark, "katz"), "errorifexists"
+        rows = docs.select(F.struct(*carry).alias("row"), "text") if carry else docs.select("text")
+        scores, scores_path = None, scratch_path(spark, "scores")
         with scratch_scope(spark):
-            shards, n_bytes = _shards(docs.select("text"), shard_bytes)
+            shards, n_bytes = _shards(rows, shard_bytes)
             n_parts = max(shuffle_partitions(spark), n_bytes // TEXT_BYTES_PER_PART)
             counted, spectra = zip(*(_count(shards, n, n_parts) for n in range(1, order + 1)))
-            summary = _summarise(spectra, n_parts)
+            counted, summary = reduce(DataFrame.union, counted), _summarise(spectra, n_parts)
+            revisited = _revisit(shards, counted, summary, rows.schema)
+            if carry:
+                revisited = store(revisited, scores_path, **_LARGE_ROWS)
+                scores = _unpacked(revisited.where(F.isnotnull("n_tokens")))
             # One write after the other, so that the first's shuffle files are gone by the second.
-            for tables in _with_backoffs(shards, reduce(DataFrame.union, counted), summary):
+            for tables in _with_backoffs(revisited, counted, summary):
                 store(tables, f"{path}/tables", "order", mode=mode, **_LARGE_ROWS)
                 mode = "append"
         about = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(summary))))
         about.write.text(f"{path}/summary")
-        return cls.load(spark, path)
+        return replace(cls.load(spark, path), training_scores=scores)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> KatzModel:
@@ -148,12 +162,11 @@ class KatzModel:
             return stage(found.withColumn("order", F.lit(order)), **_LARGE_ROWS)
 
         def scores(shards: DataFrame, replies: DataFrame) -> DataFrame:
-            columns = "n_tokens long, n_known long, base_score double, score double"
             together = shards.groupBy("shard").cogroup(replies.groupBy("shard"))
             return stage(
                 together.applyInArrow(
                     lambda shard, found: _score_shard(shard, found, summary),
-                    f"{rows.select('row').schema.toDDL()}, {columns}",
+                    f"{rows.select('row').schema.toDDL()}, {_SCORE_SCHEMA}",
                 )
             )
 
@@ -165,8 +178,7 @@ class KatzModel:
             halves = (F.pmod(F.hash("shard"), F.lit(2)) == half for half in range(2))
             return reduce(DataFrame.union, (scores(shards[own], replies[own]) for own in halves))
 
-        scored = stage_result(docs.sparkSession, build)
-        return scored.select("row.*", *scored.columns[1:])
+        return _unpacked(stage_result(docs.sparkSession, build))
 
 
 def good_turing_discounts(spectrum: Sequence[int]) -> list[float]:
@@ -312,27 +324,53 @@ def _summarise(spectra: Sequence[list[int]], n_parts: int) -> Summary:
     return Summary(n_parts, n_tokens, n_types, discounts, freed / n_tokens if n_tokens else 1.0)
 
 
-def _with_backoffs(shards: DataFrame, counted: DataFrame, summary: Summary) -> list[DataFrame]:
+def _revisit(
+    shards: DataFrame, counted: DataFrame, summary: Summary, packed: StructType
+) -> DataFrame:
+    """Hand each training shard its counts, for rows of history masses.
+
+    If the ``packed`` columns include a ``row``, each text also gives a row of scores. Either sort
+    of row has nulls in the columns of the other.
+    """
+    schema = StructType.fromDDL(_MASS_SCHEMA) if summary.order > 1 else StructType()
+    if "row" in packed.names:
+        schema.add("row", packed["row"].dataType)
+        schema = StructType([*schema, *StructType.fromDDL(_SCORE_SCHEMA)])
+    replies = counted.where(F.col("shard") != _NO_SHARD).select("shard", "order", "part", "counts")
+    together = shards.groupBy("shard").cogroup(replies.groupBy("shard"))
+    return together.applyInArrow(lambda shard, found: _revisit_shard(shard, found, summary), schema)
+
+
+def _revisit_shard(packed: pa.Table, replies: pa.Table, summary: Summary) -> pa.Table:
+    shard = _Shard(packed["payload"][0])
+    tables, counts = _history_masses(shard, replies, summary)
+    if "row" in shard.rows.column_names:
+        # The model has seen every n-gram of a training text, so no backoff weight is needed.
+        probabilities = summary.seen_probability(summary.order, counts)
+        tables.append(_text_scores(shard, counts[1], probabilities, summary))
+    return pa.concat_tables(tables, promote_options="default")
+
+
+def _with_backoffs(revisited: DataFrame, counted: DataFrame, summary: Summary) -> list[DataFrame]:
     """The tables of the lower orders, then that of the highest, which needs no weights."""
     tables = counted.where(F.col("shard") == _NO_SHARD).select("order", "part", "keys", "counts")
     is_highest = F.col("order") == summary.order
     highest = tables.where(is_highest).withColumn("backoffs", F.array().cast("array<double>"))
     if summary.order == 1:
         return [highest]
-    replies = counted.where(F.col("shard") != _NO_SHARD).select("shard", "order", "part", "counts")
-    together = shards.groupBy("shard").cogroup(replies.groupBy("shard"))
-    masses = together.applyInArrow(
-        lambda shard, found: _history_masses(shard, found, summary),
-        "part int, keys array<long>, freed array<double>, taken array<double>, order int",
-    )
+    masses = revisited.where(F.isnotnull("part")).select(StructType.fromDDL(_MASS_SCHEMA).names)
     lower = tables.where(~is_highest).groupBy("order", "part")
     weighted = lower.cogroup(masses.groupBy("order", "part")).applyInArrow(_weigh, _TABLE_SCHEMA)
     return [weighted, highest]
 
 
-def _history_masses(packed: pa.Table, replies: pa.Table, summary: Summary) -> pa.Table:
-    """Per history, what its n-grams' discounts have ``freed`` and the lower order has ``taken``."""
-    shard = _Shard(packed["payload"][0])
+def _history_masses(
+    shard: _Shard, replies: pa.Table, summary: Summary
+) -> tuple[list[pa.Table], dict[int, np.ndarray]]:
+    """Per history, what its n-grams' discounts have ``freed`` and the lower order has ``taken``.
+
+    Each order's counts by token are returned with these tables.
+    """
     counts, tables = {}, []
     for order in range(1, summary.order + 1):
         rank, signed = shard.answers(replies, order, "counts")
@@ -350,7 +388,7 @@ def _history_masses(packed: pa.Table, replies: pa.Table, summary: Summary) -> pa
         columns = _by_part(histories, summary.n_parts, **sums)
         orders = np.full(len(columns["part"]), order - 1, np.int32)
         tables.append(pa.table(columns | {"order": orders}))
-    return pa.concat_tables(tables)
+    return tables, counts
 
 
 def _weigh(table: pa.Table, masses: pa.Table) -> pa.Table:
@@ -396,13 +434,23 @@ def _score_shard(packed: pa.Table, replies: pa.Table, summary: Summary) -> pa.Ta
             unseen = np.roll(backoffs[order - 1], 1) * probability(order - 1)
         return np.where(counts[order] > 0, summary.seen_probability(order, counts), unseen)
 
-    add_one = (counts[1] + 1) / (summary.n_tokens + summary.n_types + 1)
+    return _text_scores(shard, counts[1], probability(summary.order), summary)
+
+
+def _text_scores(
+    shard: _Shard, unigram_counts: np.ndarray, probabilities: np.ndarray, summary: Summary
+) -> pa.Table:
+    add_one = (unigram_counts + 1) / (summary.n_tokens + summary.n_types + 1)
     return pa.table(
         {
             "row": shard.rows["row"],
             "n_tokens": np.diff(shard.bounds) - 1,
-            "n_known": shard.totals(np.minimum(counts[1], 1)),
+            "n_known": shard.totals(np.minimum(unigram_counts, 1)),
             "base_score": shard.totals(np.log10(add_one)),
-            "score": shard.totals(np.log10(probability(summary.order))),
+            "score": shard.totals(np.log10(probabilities)),
         }
     )
+
+
+def _unpacked(scored: DataFrame) -> DataFrame:
+    return scored.select("row.*", *StructType.fromDDL(_SCORE_SCHEMA).names)

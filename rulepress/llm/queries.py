@@ -46,9 +46,11 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string")) % N_FOLDS
     held_out = fold.eqNullSafe(HELD_OUT_FOLD).alias("held_out")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", held_out)
-    model = KatzModel.fit(docs.where("NOT held_out"))
+    carry = ["doc_id", "held_out"]
+    model = KatzModel.fit(docs.where("NOT held_out"), carry=carry)
+    scores = model.training_scores.unionByName(model.score(docs.where("held_out"), carry))
     train_tokens = F.lit(model.summary.n_tokens).cast("long").alias("train_tokens")
-    return model.score(docs, ["doc_id", "held_out"]).select(
+    return scores.select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

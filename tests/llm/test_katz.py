@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from functools import cache
 from math import log10
 from random import Random
+from unittest.mock import patch
 from zlib import crc32
 
 import pytest
@@ -83,6 +84,32 @@ def test_scores_of_a_stored_model_over_many_shards(spark, as_if_large, tmp_path,
         assert row[1:] == pytest.approx(textbook.row(text_of[row.doc_id]), rel=1e-9)
 
 
+@pytest.mark.parametrize("order", [1, 3])
+def test_fitting_scores_its_own_rows_however_odd(spark, as_if_large, order):
+    random = Random(order)
+    texts = [prose(random, random.randrange(150), 900) for _ in range(30)]
+    rows = numbered([*corpus.ODD_TEXTS, *texts]) + [(None, "one two"), (-1, None), (-2, "")] * 2
+    model = KatzModel.fit(documents(spark, rows), order, shard_bytes=4000, carry=["doc_id"])
+    scored = model.training_scores.collect()
+
+    textbook, text_of = Textbook([text for _, text in rows], order), dict(rows)
+    assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in rows)
+    for row in scored:
+        assert row[1:] == pytest.approx(textbook.row(text_of[row.doc_id]), rel=1e-9)
+
+
+@pytest.mark.parametrize("ids", [[], [None, None], [*range(30), *range(30), None]])
+def test_only_held_out_documents_are_looked_up_in_the_model(spark, tmp_path, ids):
+    docs = documents(spark, [(doc_id, f"word {doc_id}") for doc_id in ids])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    with patch.object(KatzModel, "score", autospec=True, side_effect=KatzModel.score) as score:
+        scored = queries.katz_scores(spark, str(tmp_path))
+
+    assert_same_rows(scored.select("doc_id"), zip(ids))
+    held_out = [doc_id for doc_id in ids if doc_id is not None and crc32(b"%d" % doc_id) % 7 == 2]
+    assert_same_rows(score.call_args.args[1].select("doc_id"), zip(held_out))
+
+
 def test_probabilities_after_any_history_sum_to_one(spark):
     random = Random(5)
     texts = [prose(random, 30, 40) for _ in range(30)]
