@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from rulepress.functions.delimited import count_character, is_terminated
 from rulepress.operators.blocks import BlockedFiles
 from rulepress.operators.records import header_width
+from rulepress.operators.sizing import total_bytes
 from rulepress.plans.catalog import LOADED, CheckedFiles, named_fields
 from rulepress.sources.archive import LINES_SCHEMA, Archive
 from rulepress.spec import RULE_EXPORT, ExportSpec
 from rulepress.storage.batched import AppendTable, KeyedTable
-from rulepress.storage.scratch import checkpoint, stage
+from rulepress.storage.scratch import checkpoint, measured, stage
 from rulepress.streaming.job import StreamJob
 
 
@@ -68,6 +69,8 @@ class RecordRepair(StreamJob):
     Rows that are not UTF-8 go to :attr:`quarantine`.
     """
 
+    copies_batches = False
+
     def __init__(self, spark: SparkSession, folder: str, sep: str = "|"):
         super().__init__(spark, folder)
         self._sep = sep
@@ -84,26 +87,33 @@ class RecordRepair(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         is_utf8 = F.is_valid_utf8(F.col("content").cast("string"))
-        self.quarantine.write(rows.where(~is_utf8), batch)
-        lines = rows.where(is_utf8)
+        per_file = rows.groupBy("file_id").agg(
+            F.min(F.when(is_utf8, F.col("line_no"))).alias("start"),
+            F.bool_or(is_utf8).alias("has_valid"),
+            F.bool_or(~is_utf8).alias("has_invalid"),
+        )
+        arrived, any_invalid = measured(checkpoint, per_file, F.bool_or("has_invalid"))
+        self.quarantine.write(rows.where(~is_utf8) if any_invalid else rows.limit(0), batch)
 
-        starts = lines.groupBy("file_id").agg(F.min("line_no").alias("start"))
-        resumed = checkpoint(starts.join(self._open_files.look_up(rows, batch), "file_id"))
+        # With the stored rows on the left, the rest runs in the job's session, not the stream's.
+        starts = arrived.where("has_valid").select("file_id", "start")
+        resumed = checkpoint(self._open_files.look_up(starts, batch).join(starts, "file_id"))
         lead_in = resumed.selectExpr(
             "file_id",
             "stack(2, start - 2, binary(header), start - 1, binary(unfinished))"
             " as (line_no, content)",
         )
-        text = BlockedFiles(lines.unionByName(lead_in), self._sep)
-        files = stage(
+        text = BlockedFiles(lead_in.unionByName(rows.where(is_utf8)), self._sep)
+        files = (
             text.layouts.join(resumed.select("file_id", "n_records"), "file_id", "left")
             .select("file_id", "header", header_width().alias("width"), "extent", "n_records")
             .fillna({"n_records": 0})
         )
+        files, layout_bytes = measured(stage, files, total_bytes(files.drop("header")))
 
         record = F.col("record")
         reached = count_character(record, self._sep) + is_terminated(record, self._sep).cast("int")
-        scanned = text.scan(files.drop("header"))
+        scanned = text.scan(files.drop("header"), layout_bytes)
         records = checkpoint(
             scanned.records(keep_blank_tail=True).select(
                 "file_id",

@@ -29,6 +29,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # A job for which Spark keeps no state can do without, and read each batch where it lies.
+    copies_batches = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -58,10 +60,12 @@ class StreamJob(ABC):
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
         with scratch_scope(self.spark):
-            # Stored once, the batch can be read repeatedly without updating Spark's state again.
-            path = scratch_path(self.spark, "batch")
-            rows.write.parquet(path)
-            self.apply(self.spark.read.schema(rows.schema).parquet(path), batch)
+            if self.copies_batches:
+                # Stored once, a batch can be read repeatedly without updating Spark's state again.
+                path = scratch_path(self.spark, "batch")
+                rows.write.parquet(path)
+                rows = self.spark.read.schema(rows.schema).parquet(path)
+            self.apply(rows, batch)
 
 
 def replay(job: StreamJob, table: DataFrame, order: Column, n_batches: int = 3) -> DataFrame:

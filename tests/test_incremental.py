@@ -117,6 +117,32 @@ def test_a_record_is_emitted_only_once_it_is_complete(spark, tmp_path):
     assert_same_rows(job.quarantine.read().select("line_no"), [(1,), (6,)])
 
 
+def test_repair_reads_a_clean_batch_at_most_three_times(spark, tmp_path):
+    job, n_read = RecordRepair(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    job.apply(table(spark, LINES_SCHEMA, [(1, 1, b"a|b|"), (1, 2, b"1|x")]), 0)
+    later = table(spark, LINES_SCHEMA, [(1, 3, b"y|"), (1, 4, b"2|z|")])
+    job.apply(later.mapInArrow(counting, LINES_SCHEMA), 1)
+    assert_same_rows(job.result(), [(1, 1, "1|xy|"), (1, 2, "2|z|")])
+    assert n_read.value <= 3 * later.count()
+
+
+def test_repair_takes_null_repeated_and_wholly_invalid_rows(spark, tmp_path):
+    job = RecordRepair(spark, str(tmp_path))
+    # Made-up files. The second batch has nothing but deliberately corrupted rows.
+    invalid = [(1, 4, b"\xff"), (1, 4, b"\xff"), (None, 1, b"\xc3")]
+    first = [(1, 1, b"a|b|"), (1, 2, None), (1, 3, b"1|x"), (2, 1, None)]
+    for rows in (first, invalid, [], [(1, 5, b"y|"), (1, 6, b"2|z|"), (1, 6, b"2|z|")]):
+        deliver(job, table(spark, LINES_SCHEMA, rows))
+    assert_same_rows(job.result(), [(1, 1, "1|xy|"), (1, 2, "2|z|"), (1, 3, "2|z|")])
+    assert_same_rows(job.quarantine.read(), invalid)
+
+
 def good_downloads(archive: Archive, name: str) -> tuple[DataFrame, DataFrame]:
     checked = CheckedFiles(archive, RULE_EXPORT.only(name))
     return checkpoint(checked.loaded()), checked.catalog().staged()[name]
